@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 from cellarwork.functions.vectors import entries, sized, vector_width, zero_vector
 
 
-def assemble(rows: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
-    """Add or replace ``output``: the columns' values end to end, with NaN for a null number."""
-    filled = [
-        name
+def assemble(
+    rows: DataFrame, columns: Sequence[str], output: str, name_slots: bool = True
+) -> DataFrame:
+    """Add or replace ``output``: the columns' values end to end, with NaN for a null number.
+
+    Without ``name_slots`` the column's metadata holds only the width. That suits unreduced text,
+    whose slot names would travel with every plan and file.
+    """
+    widths = {
+        name: vector_width(rows, name) if isinstance(rows.schema[name].dataType, VectorUDT) else 1
         for name in columns
-        if not isinstance(rows.schema[name].dataType, VectorUDT) or vector_width(rows, name)
-    ]
+    }
     rows = rows.drop(output)
-    if not filled:
+    if not any(widths.values()):
         return rows.select("*", sized(zero_vector(0), output, 0))
-    return VectorAssembler(inputCols=filled, outputCol=output, handleInvalid="keep").transform(rows)
+    filled = [name for name in columns if widths[name]]
+    assembler = VectorAssembler(inputCols=filled, outputCol=output, handleInvalid="keep")
+    assembled = assembler.transform(rows)
+    if name_slots:
+        return assembled
+    return assembled.select(*rows.columns, sized(F.col(output), output, sum(widths.values())))
 
 
 def refuse_missing(rows: DataFrame, numbers: Sequence[str]) -> tuple[DataFrame, DataFrame]:

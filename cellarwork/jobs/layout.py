@@ -21,6 +21,9 @@ class OutputLayout:
     def model(self, name: str) -> str:
         return f"{self.models}/{name}"
 
+    def predictions(self, name: str) -> str:
+        return f"{self.root}/predictions/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 

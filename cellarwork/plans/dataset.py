@@ -11,6 +11,7 @@ from cellarwork.execution import scratch_path, spread, stage
 from cellarwork.features.vocabulary import TextSettings
 from cellarwork.jobs.cleaning import PriceRules, first_copies, standardize
 from cellarwork.jobs.layout import OutputLayout
+from cellarwork.jobs.training import Problem, mark_test_rows
 from cellarwork.sources.dictionaries import stop_words_of
 from cellarwork.sources.tables import read_table, select_present
 
@@ -28,8 +29,9 @@ def outputs(spark: SparkSession, output_dir: str | None) -> OutputLayout:
 class Dataset:
     """A folder with one ``<name>.parquet`` per table.
 
-    The methods for cleaned reviews take the clean columns that are wanted besides ``review_id``.
-    Only what those need is read, shuffled and staged.
+    The methods for cleaned reviews take the columns that are wanted besides ``review_id``: those of
+    the clean table, ``fingerprint``, ``copies`` or ``is_test``. Only what they need is read,
+    shuffled and staged.
     """
 
     spark: SparkSession
@@ -63,7 +65,8 @@ class Dataset:
         wanted = ["review_id", *columns, *(PRICE_INPUTS if _needs_rules(columns) else ())]
         survivors = first_copies(self.reviews(table), [RAW_SOURCE.get(c, c) for c in wanted])
         synonyms = self.synonyms if "variety_canonical" in wanted else None
-        return select_present(standardize(survivors, synonyms), wanted)
+        rows = standardize(survivors, synonyms)
+        return select_present(mark_test_rows(rows) if "is_test" in wanted else rows, wanted)
 
     def clean_with_rules(
         self, *columns: str, table: str = "raw_reviews"
@@ -79,6 +82,10 @@ class Dataset:
             return self.clean_with_rules(*columns, table=table)[0]
         return stage(self.distinct(*columns, table=table), "survivors")
 
+    def labeled(self, problem: Problem) -> DataFrame:
+        """The clean reviews whose label for ``problem`` is known, with its inputs and the split."""
+        return problem.labeled(self.clean(*problem.columns))
+
     def clean_new(self, rules: PriceRules, *columns: str) -> DataFrame:
         """The new reviews, cleaned with ``rules`` from the raw ones, as a lazy plan."""
         survivors = self.distinct(*columns, *PRICE_INPUTS, table="new_reviews")
