@@ -15,6 +15,7 @@ from cellarwork.errors import SettingError, TooLargeError
 from cellarwork.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_WORK = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +59,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key)
 
 
+def for_iterating(rows: DataFrame, work: int) -> DataFrame:
+    """Merge partitions too small to be worth a task in every iteration. Large tables keep theirs.
+
+    ``work`` is the number of rows, times the number of classes where each one costs a pass.
+    """
+    return rows.coalesce(min(1 + work // TASK_WORK, 1 << 30))
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a model-sized table whole, or fail without fetching more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()
@@ -66,8 +75,8 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)

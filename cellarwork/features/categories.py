@@ -28,7 +28,7 @@ LABEL_SCHEMA = pa.schema(
 
 
 def count_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, non-null ``label`` and its number of ``rows``, for all columns in one pass."""
+    """``column_name``, non-null ``label`` and its ``rows``, for all columns in one pass."""
     labels = rows.unpivot([], list(columns), "column_name", "label").where(F.isnotnull("label"))
     return labels.groupBy("column_name", "label").agg(F.count("*").alias("rows"))
 

@@ -196,7 +196,7 @@ def _refine(
     count: int,
     noise: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Extend the axes by their residuals and keep the best axes of that space, until they settle."""
+    """Extend the axes by their residuals and keep that space's best axes, until they settle."""
     image = covariance_times(axes)
     for _ in range(MAX_PASSES):
         fresh = _new_directions(_new_directions(image, axes, noise), axes, 0.5)

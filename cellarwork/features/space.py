@@ -63,7 +63,7 @@ class Layout:
     @classmethod
     def of(cls, slot_names: Mapping[str, Sequence[str]]) -> "Layout":
         starts = accumulate(map(len, slot_names.values()), initial=0)
-        return cls([Block(name, start, slot_names[name]) for name, start in zip(slot_names, starts)])
+        return cls(list(map(Block, slot_names.keys(), starts, slot_names.values())))
 
     @property
     def width(self) -> int:

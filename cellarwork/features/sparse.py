@@ -140,7 +140,6 @@ def sum_over_rows(
 
 
 def _slice_row(start: int, cells: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(cells).astype(np.int32)
-    return pa.record_batch(
-        {"start": [start], "places": as_lists(places[None]), "values": as_lists(cells[places][None])}
-    )
+    places = np.flatnonzero(cells).astype(np.int32)[None]
+    columns = {"start": [start], "places": as_lists(places), "values": as_lists(cells[places])}
+    return pa.record_batch(columns)

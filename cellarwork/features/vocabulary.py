@@ -1,6 +1,5 @@
 """Words, their vocabulary and TF-IDF weights."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -35,16 +34,11 @@ class TextSettings:
 
 def tokenize(rows: DataFrame, settings: TextSettings) -> DataFrame:
     """Add ``words``, and ``tokens``: those that are not stop words, in order and with repeats."""
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="tokens", stopWords=list(settings.stop_words), caseSensitive=True
-    )
+    remover = StopWordsRemover(inputCol="words", outputCol="tokens", caseSensitive=True)
+    remover.setStopWords(list(settings.stop_words))
     return remover.transform(rows.withColumn("words", words(F.col(settings.column))))
 
 
-def is_stop_word(word: Column, stop_words: Sequence[str]) -> Column:
-    return word.isin([stop for stop in stop_words if stop.isalpha()])
-
-
 def count_tokens(rows: DataFrame, settings: TextSettings) -> DataFrame:
     """Per ``term``: the rows that hold it (``doc_count``) and its occurrences (``total_count``).
 
@@ -59,10 +53,9 @@ def count_tokens(rows: DataFrame, settings: TextSettings) -> DataFrame:
         F.posexplode(F.concat("distinct", "words")).alias("position", "term"),
     )
     is_distinct = F.col("position") < F.col("boundary")
-    return (
-        occurrences.where(~is_stop_word(F.col("term"), settings.stop_words))
-        .groupBy("term")
-        .agg(F.count_if(is_distinct).alias("doc_count"), F.count_if(~is_distinct).alias("total_count"))
+    tokens = occurrences.where(~F.col("term").isin(*filter(str.isalpha, settings.stop_words)))
+    return tokens.groupBy("term").agg(
+        F.count_if(is_distinct).alias("doc_count"), F.count_if(~is_distinct).alias("total_count")
     )
 
 
@@ -121,15 +114,15 @@ class Vocabulary:
         return F.get(array_constant(self.terms, "string"), index)
 
     def weights_by_term(self, weighed: DataFrame, *kept: str) -> DataFrame:
-        """The result of ``weigh`` with one row per term of each text, beside the ``kept`` columns."""
+        """The vectors of ``weigh`` as one row per term, beside the ``kept`` columns."""
         terms = F.arrays_zip(
             stored_slots("tf").alias("term_index"),
             stored_values("tf").cast("array<int>").alias("term_count"),
             stored_values("tfidf").alias("weight"),
         )
-        return weighed.select(*kept, F.inline(terms)).select(
-            *kept, self.term_at(F.col("term_index")).alias("term"), "term_index", "term_count", "weight"
-        )
+        listed = weighed.select(*kept, F.inline(terms))
+        term = self.term_at(F.col("term_index")).alias("term")
+        return listed.select(*kept, term, "term_index", "term_count", "weight")
 
     def state(self) -> State:
         parameters = {"text": asdict(self.settings), "documents": self.documents}

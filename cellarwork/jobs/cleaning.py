@@ -35,6 +35,13 @@ def review_fingerprint(columns: Sequence[str]) -> Column:
     return fingerprint(title, F.col("winery"), ignoring_punctuation(F.col("description")))
 
 
+def with_fingerprint(reviews: DataFrame) -> DataFrame:
+    """Add ``fingerprint``, unless the table keeps it already."""
+    if "fingerprint" in reviews.columns:
+        return reviews
+    return reviews.withColumn("fingerprint", review_fingerprint(reviews.columns))
+
+
 def read_numbers(reviews: DataFrame) -> DataFrame:
     """Make ``points`` an integer and ``price`` a finite number, be they text or typed already."""
     types = dict(reviews.dtypes)
@@ -88,8 +95,7 @@ def first_copies(
     if order_by is None:
         stored = [name for name in STORED_COLUMNS if name in raw.columns]
         order_by = ["review_id"] if "review_id" in stored else stored
-    keyed = raw.withColumn("fingerprint", review_fingerprint(raw.columns))
-    carried = select_present(keyed, ["fingerprint", *order_by, *columns])
+    carried = select_present(with_fingerprint(raw), ["fingerprint", *order_by, *columns])
     return keep_first(carried, "fingerprint", order_by)
 
 
@@ -117,24 +123,47 @@ class PriceRules:
         filled = self.groups.fill(reviews, "price", "price_imputed")
         return filled.withColumn("price_winsor", self.bounds.clip(F.col("price_imputed")))
 
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """Everything needed to clean later reviews the way the stored ones were cleaned."""
+
+    synonyms: DataFrame
+    prices: PriceRules
+
+    def apply(self, reviews: DataFrame) -> DataFrame:
+        """Clean each row on its own; nothing is learned from them. They may be a stream."""
+        return self.prices.apply(standardize(reviews, self.synonyms))
+
+    def clean_batch(self, raw: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
+        """The first copy of each review in ``raw``, with the columns of the clean table."""
+        return select_present(self.apply(first_copies(raw, order_by=order_by)), STORED_COLUMNS)
+
     def save(self, spark: SparkSession, path: str) -> None:
-        medians = self.groups.medians
-        parameters = {"median_keys": self.groups.keys, "bounds": asdict(self.bounds)}
-        table = medians.table.coalesce(1) if medians.fits_broadcast else medians.table
-        save_state(spark, path, "cleaning", State(parameters, {"medians": table}))
+        groups, bounds = self.prices.groups, self.prices.bounds
+        medians = groups.medians.table
+        tables = {
+            "medians": medians.coalesce(1) if groups.medians.fits_broadcast else medians,
+            "synonyms": self.synonyms,
+        }
+        parameters = {"median_keys": groups.keys, "bounds": asdict(bounds)}
+        save_state(spark, path, "cleaning", State(parameters, tables))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PriceRules":
+    def load(cls, spark: SparkSession, path: str) -> "CleaningRules":
         state = load_state(spark, path, "cleaning")
         keys = tuple(state.parameters["median_keys"])
         groups = GroupMedians(keys, Lookup.of(state.tables["medians"]))
-        return cls(groups, ClipBounds(**state.parameters["bounds"]))
+        prices = PriceRules(groups, ClipBounds(**state.parameters["bounds"]))
+        return cls(state.tables["synonyms"], prices)
 
 
 @dataclass(frozen=True)
 class CleaningRun:
+    """The stored clean table, its rules, and the row counts before and after deduplication."""
+
     table: DataFrame
-    rules: PriceRules
+    rules: CleaningRules
     raw_rows: int
     distinct_rows: int
 
@@ -155,28 +184,21 @@ def run_cleaning(
     spark = raw.sparkSession
     survivors = standardize(first_copies(raw, order_by=order_by), synonyms)
     survivors = stage(select_present(survivors, [*STORED_COLUMNS, "copies"]), "survivors")
-    rules, (raw_rows, distinct_rows) = concurrently(
+    prices, (raw_rows, distinct_rows) = concurrently(
         spark,
         lambda: PriceRules.fit(survivors, clip_percents),
         survivors.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first,
     )
     log.info("Deduplication kept %d of %d rows.", distinct_rows, raw_rows)
+    rules = CleaningRules(synonyms, prices)
     table, _ = concurrently(
         spark,
-        lambda: write_table(select_present(rules.apply(survivors), STORED_COLUMNS), table_path),
+        lambda: write_table(select_present(prices.apply(survivors), STORED_COLUMNS), table_path),
         lambda: rules.save(spark, state_path),
     )
     return CleaningRun(table, rules, raw_rows, distinct_rows)
 
 
-def clean_batch(
-    raw: DataFrame, synonyms: DataFrame, rules: PriceRules, order_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Clean later reviews with saved ``rules``. Nothing is learned from the batch itself."""
-    rows = rules.apply(standardize(first_copies(raw, order_by=order_by), synonyms))
-    return select_present(rows, STORED_COLUMNS)
-
-
 def audit(reviews: DataFrame) -> DataFrame:
     """One row of counts on what cleaning did, from clean rows that still have their ``copies``."""
     raw_rows, kept_rows = F.zeroifnull(F.sum("copies")), F.count("*")
@@ -194,7 +216,7 @@ def audit(reviews: DataFrame) -> DataFrame:
 
 
 def conflicts_among_copies(raw: DataFrame) -> DataFrame:
-    """One row per review with several copies, saying how far they differ in note, score or price."""
+    """One row per review with several copies, on how they differ in note, score or price."""
     copies = repair_numbers(raw).select(
         review_fingerprint(raw.columns).alias("fingerprint"),
         "review_id",

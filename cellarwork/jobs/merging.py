@@ -10,21 +10,16 @@ from cellarwork.jobs.cleaning import (
     first_copies,
     review_fingerprint,
     standardize,
+    with_fingerprint,
 )
 from cellarwork.operators.deduplication import absent_from
-from cellarwork.sources.tables import read_table, select_present, write_table
+from cellarwork.sources.tables import append_to_table, read_table, select_present, write_table
 
 STORE_COLUMNS = ("fingerprint", "origin", *STORED_COLUMNS)
 
 
-def _with_fingerprint(clean: DataFrame) -> DataFrame:
-    if "fingerprint" in clean.columns:
-        return clean
-    return clean.withColumn("fingerprint", review_fingerprint(clean.columns))
-
-
 def _store_rows(clean: DataFrame, origin: str) -> DataFrame:
-    labeled = _with_fingerprint(clean).withColumn("origin", F.lit(origin))
+    labeled = with_fingerprint(clean).withColumn("origin", F.lit(origin))
     return select_present(labeled, STORE_COLUMNS)
 
 
@@ -42,8 +37,8 @@ def merge_batch(clean: DataFrame, origin: str, path: str) -> DataFrame:
     """
     stored = read_table(clean.sparkSession, path)
     batch = stage(_store_rows(clean, origin), "batch")
-    additions = absent_from(batch, _with_fingerprint(stored), "fingerprint")
-    return write_table(additions.to(stored.schema), path, mode="append")
+    additions = absent_from(batch, with_fingerprint(stored), "fingerprint")
+    return append_to_table(additions.to(stored.schema), path)
 
 
 def merge_layouts(

@@ -40,11 +40,11 @@ def preprocess(
     cleaned = run_cleaning(
         raw, synonyms, clean_path, cleaning_state(models_path), order_by=delivery_order(raw)
     )
-    clean = cleaned.table
+    clean, state_path = cleaned.table, feature_state(models_path)
     featurized, _ = concurrently(
         spark,
         lambda: run_featurizing(
-            clean, settings, model_ready_path, feature_state(models_path), num_files, sample_fraction
+            clean, settings, model_ready_path, state_path, num_files, sample_fraction
         ),
         lambda: _log_most_missing(clean),
     )

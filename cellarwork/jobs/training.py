@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellarwork.columns import CATEGORY_FEATURES
 from cellarwork.features.vocabulary import TextSettings
+from cellarwork.jobs.cleaning import with_fingerprint
 from cellarwork.models.encoding import Task
 from cellarwork.models.learners import Learner
 from cellarwork.models.metrics import regression_errors
@@ -21,7 +22,7 @@ HIGH_SCORE = 90
 
 @dataclass(frozen=True)
 class Problem:
-    """A label and the inputs it may be predicted from. Only rows with ``known_from`` are labeled."""
+    """A label and its permitted inputs. Only rows with a value in ``known_from`` are labeled."""
 
     label: str
     known_from: str
@@ -56,8 +57,9 @@ COLOR = Problem("color", "color")
 
 
 def mark_test_rows(reviews: DataFrame) -> DataFrame:
-    """Add ``is_test`` from the last digit of the ``fingerprint``."""
-    return reviews.withColumn("is_test", F.substring("fingerprint", -1, 1).isin(*TEST_ENDINGS))
+    """Add ``is_test`` from the last digit of the fingerprint."""
+    is_test = F.substring("fingerprint", -1, 1).isin(*TEST_ENDINGS)
+    return with_fingerprint(reviews).withColumn("is_test", is_test)
 
 
 def training_rows(labeled: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def write_predictions(predictions: DataFrame, columns: Sequence[str], path: str)
     return write_table(select_present(predictions, ["review_id", *columns]), path)
 
 
-def evaluate_regression(predictor: Predictor, labeled: DataFrame, label: str, path: str) -> DataFrame:
+def evaluate_regression(
+    predictor: Predictor, labeled: DataFrame, label: str, path: str
+) -> DataFrame:
     """Write the predictions for the test rows to ``path`` and return one row of their errors."""
     predictions = predictor.predict(held_out_rows(labeled))
     written = write_predictions(predictions, [label, "prediction"], path)

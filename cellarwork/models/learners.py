@@ -1,6 +1,6 @@
 """The baseline algorithms and their settings."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Model, classification, regression
@@ -14,10 +14,23 @@ TREE = {"minWeightFractionPerNode": LEAF_SHARE, "seed": SEED}
 
 @dataclass(frozen=True)
 class Learner:
+    """An MLlib algorithm with its settings. ``penalty`` is the ridge strength of a linear one."""
+
     name: str
     estimator: type[Estimator]
     model: type[Model]
     settings: dict[str, Any] = field(default_factory=dict)
+    penalty: float = 0.0
+
+    def penalized(self, slots_per_row: float, label_deviation: float) -> "Learner":
+        """The learner with a ridge that is strong on a small sample and fades as rows are added.
+
+        MLlib divides a regression's ``regParam`` by the label's deviation, which is undone here.
+        """
+        if not self.penalty:
+            return self
+        ridge = {"regParam": self.penalty * slots_per_row * label_deviation}
+        return replace(self, settings=self.settings | ridge)
 
     @property
     def classifies(self) -> bool:
@@ -38,7 +51,8 @@ LINEAR = Learner(
     regression.LinearRegression,
     regression.LinearRegressionModel,
     # The normal equations would be quadratic in the vocabulary size.
-    {"solver": "l-bfgs", "regParam": 0.1, "maxIter": 20, "tol": 1e-4},
+    {"solver": "l-bfgs", "maxIter": 15, "tol": 1e-4},
+    penalty=0.5,
 )
 FOREST = Learner(
     "forest",
@@ -56,7 +70,8 @@ LOGISTIC = Learner(
     "logistic",
     classification.LogisticRegression,
     classification.LogisticRegressionModel,
-    {"regParam": 0.02, "maxIter": 20, "tol": 1e-4},
+    {"maxIter": 12, "tol": 1e-4},
+    penalty=0.25,
 )
 NAIVE_BAYES = Learner(
     "naive_bayes", classification.NaiveBayes, classification.NaiveBayesModel, {"smoothing": 1.0}

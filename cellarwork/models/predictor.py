@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarwork.execution import collect_bounded, concurrently
+from cellarwork.execution import collect_bounded, concurrently, for_iterating
 from cellarwork.functions.vectors import array_constant
 from cellarwork.models.encoding import InputEncoder, Task
 from cellarwork.models.learners import LEARNERS, Learner
@@ -25,26 +25,28 @@ SCORE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelSummary:
-    """The training labels: their number, and their sorted classes or their mean."""
+    """The training labels: their number, and their sorted classes or their mean and spread."""
 
     rows: int
     classes: list[str]
-    mean: float | None
+    mean: float | None = None
+    deviation: float | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, label: str, classifies: bool) -> "LabelSummary":
         if not classifies:
-            rows, mean = training.agg(F.count("*"), F.avg(label)).first()
-            return cls(rows, [], mean)
+            rows, *moments = training.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).first()
+            return cls(rows, [], *moments)
         counts = training.groupBy(F.col(label).cast("string").alias("name")).count()
         counts = collect_bounded(counts, MAX_CLASSES, f"classes of {label}").to_pydict()
-        return cls(sum(counts["count"]), sorted(counts["name"]), None)
+        return cls(sum(counts["count"]), sorted(counts["name"]))
 
     def encode(self, label: str) -> Column:
         """The label as the number that MLlib trains on."""
         if not self.classes:
             return F.col(label).cast("double").alias("label")
-        place = F.array_position(array_constant(self.classes, "string"), F.col(label).cast("string"))
+        name = F.col(label).cast("string")
+        place = F.array_position(array_constant(self.classes, "string"), name)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
         return (place - 1.0).alias("label", metadata=nominal)
 
@@ -89,8 +91,12 @@ class Predictor:
             "labels": vars(self.labels),
             "trained": self.model is not None,
         }
-        writes = [partial(self.model.write().overwrite().save, f"{path}/mllib")] if self.model else []
-        save_state(spark, path, "model", State(parameters) | self.encoder.state(), *writes)
+
+        def save_model() -> None:
+            if self.model is not None:
+                self.model.write().overwrite().save(f"{path}/mllib")
+
+        save_state(spark, path, "model", State(parameters) | self.encoder.state(), save_model)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":
@@ -114,7 +120,9 @@ class Predictor:
             scored = self._apply(rows)
             scores, chances = vector_to_array("rawPrediction"), vector_to_array("probability")
         scored = scored.select(*rows.columns, scores.alias("_scores"), chances.alias("chances"))
-        is_best = F.transform("_scores", lambda score: score >= F.col("score") - SCORE_TOLERANCE)
+        # The bar is an argument: inside the lambda, Catalyst would find it anew for every class.
+        bar = F.array_repeat(F.col("score") - SCORE_TOLERANCE, F.size("_scores"))
+        is_best = F.zip_with("_scores", bar, lambda score, lowest: score >= lowest)
         return (
             scored.withColumn("score", F.array_max("_scores"))
             .withColumn("_best", F.array_position(is_best, True).cast("int") - 1)
@@ -124,7 +132,7 @@ class Predictor:
         )
 
 
-def train(training: DataFrame, task: Task, learners: Sequence[Learner]) -> list[Predictor]:
+def train(training: DataFrame, task: Task, learners: Sequence[Learner]) -> Sequence[Predictor]:
     """Fit one encoder and, side by side, one model per learner on the same input vectors.
 
     The learners must all regress or all classify. Every row of ``training`` must have a label, and
@@ -145,15 +153,17 @@ def train_encoded(
     encoder: InputEncoder,
     labels: LabelSummary,
     learners: Sequence[Learner],
-) -> list[Predictor]:
+) -> Sequence[Predictor]:
     """``train`` with an encoder that is fitted already."""
     encoder = encoder.at_least(labels.rows * max(learner.min_share for learner in learners))
     if labels.rows == 0 or len(labels.classes) == 1:
         return [Predictor(learner, encoder, labels, None) for learner in learners]
 
     def fit(learner: Learner) -> Predictor:
+        learner = learner.penalized(encoder.layout.width / labels.rows, labels.deviation or 1.0)
         columns = {"featuresCol": "_inputs", "predictionCol": "_prediction"}
-        model = learner.estimator(**columns, **learner.settings).fit(examples)
+        work = labels.rows * max(len(labels.classes) - 1, 1)
+        model = learner.estimator(**columns, **learner.settings).fit(for_iterating(examples, work))
         return Predictor(learner, encoder, labels, model)
 
     examples = encoder.encode(training, "_inputs").select(labels.encode(label), "_inputs")

@@ -46,7 +46,9 @@ def missing_report(rows: DataFrame, columns: Sequence[str], count: int | None =
     return ranked.select("column_name", "missing", "missing_ratio", "rank")
 
 
-def fill_or_drop(rows: DataFrame, required: Sequence[str], fills: Mapping[str, object]) -> DataFrame:
+def fill_or_drop(
+    rows: DataFrame, required: Sequence[str], fills: Mapping[str, object]
+) -> DataFrame:
     """Drop the rows that lack a ``required`` value and put ``fills`` in place of other nulls."""
     kept = rows.dropna(subset=list(required)) if required else rows
     return kept.fillna(dict(fills)) if fills else kept

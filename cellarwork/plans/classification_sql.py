@@ -3,7 +3,7 @@
 from cellarwork.plans.cleaning_sql import WITH_CLEAN
 from cellarwork.plans.text_sql import token_counts, vocabulary, weights
 
-# A score is the one for a variety that has seen none of the terms, plus a bonus per term it has seen.
+# A variety scores as if it had seen none of the terms, plus a bonus for each that it has seen.
 _WITH_PREDICTIONS = f"""{WITH_CLEAN},
     labeled AS MATERIALIZED (
         SELECT review_id, right(fingerprint, 1) IN ('0', '1', '2') AS is_test, variety_canonical,

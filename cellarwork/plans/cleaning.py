@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cellarwork.columns import CLEAN_COLUMNS, NAME_COLUMNS, PRICE_GROUP, REVIEW_COLUMNS
 from cellarwork.jobs import cleaning, merging
-from cellarwork.jobs.cleaning import PriceRules
 from cellarwork.operators.imputation import GroupMedians, impute_with_fallback
 from cellarwork.operators.missing import fill_or_drop
 from cellarwork.operators.sampling import SEED, sample_rows
@@ -24,7 +23,7 @@ FILL_VALUES = MappingProxyType(
 def fix_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and price of every raw row as numbers, and whether a value was lost as unreadable."""
     raw = Dataset(spark, data_dir).table("raw_reviews")
-    given = raw.withColumns({"had_points": F.isnotnull("points"), "had_price": F.isnotnull("price")})
+    given = raw.withColumns({f"had_{name}": F.isnotnull(name) for name in ("points", "price")})
     return cleaning.repair_numbers(given).select(
         "review_id",
         "points",
@@ -41,7 +40,7 @@ def normalize_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine names of every raw row in plain ASCII, as ``<name>_ascii``, whatever their script."""
+    """The nine names of every raw row in ASCII, as ``<name>_ascii``, whatever their script."""
     ascii_names = {name: f"{name}_ascii" for name in NAME_COLUMNS}
     rows = transliterate(Dataset(spark, data_dir).reviews(), ascii_names)
     return rows.select("review_id", *ascii_names.values())
@@ -56,8 +55,8 @@ def deduplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variety of every raw row, with synonyms and blend labels merged into one name."""
     data = Dataset(spark, data_dir)
-    rows = cleaning.standardize(data.table("raw_reviews").select("review_id", "variety"), data.synonyms)
-    return rows.select("review_id", "variety_norm", "variety_canonical")
+    varieties = data.table("raw_reviews").select("review_id", "variety")
+    return cleaning.standardize(varieties, data.synonyms).drop("variety")
 
 
 def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def impute_prices_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled prices clipped to their exact 1% and 99% quantiles, with those bounds."""
-    rows, rules = Dataset(spark, data_dir).clean_with_rules("price_imputed", "price_winsor")
+    rows, rules = Dataset(spark, data_dir).clean_with_prices("price_imputed", "price_winsor")
     return rows.withColumns(
         {
             "lower_bound": F.lit(rules.bounds.lower).cast("double"),
@@ -90,7 +89,7 @@ def apply_missing_rules(
     required: Sequence[str] = REQUIRED_VALUES,
     fills: Mapping[str, object] = FILL_VALUES,
 ) -> DataFrame:
-    """Clean reviews without gaps: rows lacking a ``required`` value go, ``fills`` close the rest."""
+    """The clean reviews that have all ``required`` values, with ``fills`` in their other gaps."""
     return fill_or_drop(Dataset(spark, data_dir).clean(*required, *fills), required, fills)
 
 
@@ -123,10 +122,10 @@ def clean_new_reviews(
 ) -> DataFrame:
     """Save the price rules of the main export, load them, and clean the new reviews with them."""
     data, out = Dataset(spark, data_dir), outputs(spark, output_dir)
-    _, rules = data.clean_with_rules()
-    rules.save(spark, out.cleaning_state)
-    return data.clean_new(
-        PriceRules.load(spark, out.cleaning_state),
+    _, prices = data.clean_with_prices()
+    rules = data.saved_rules(prices, out.cleaning_state)
+    return rules.clean_batch(data.reviews("new_reviews")).select(
+        "review_id",
         "country_norm",
         "province_norm",
         "variety_norm",
@@ -145,10 +144,10 @@ def merge_new_reviews(
 ) -> DataFrame:
     """Store the clean table, then add the new reviews that it does not hold yet."""
     data, path = Dataset(spark, data_dir), outputs(spark, output_dir).table("merged")
-    clean, rules = data.clean_with_rules("fingerprint", *CLEAN_COLUMNS)
+    clean, prices = data.clean_with_prices("fingerprint", *CLEAN_COLUMNS)
     merging.start_store(clean, "raw", path)
-    merged = merging.merge_batch(data.clean_new(rules, "fingerprint", *CLEAN_COLUMNS), "new", path)
-    return merged.select(
+    batch = cleaning.CleaningRules(data.synonyms, prices).clean_batch(data.reviews("new_reviews"))
+    return merging.merge_batch(batch, "new", path).select(
         "fingerprint",
         "origin",
         "review_id",

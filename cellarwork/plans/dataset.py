@@ -1,6 +1,5 @@
 """The folder of input tables that the queries read, and the folder they write to."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarwork.columns import NAME_COLUMNS, PRICE_GROUP
 from cellarwork.execution import scratch_path, spread, stage
-from cellarwork.features.vocabulary import TextSettings
-from cellarwork.jobs.cleaning import PriceRules, first_copies, standardize
+from cellarwork.features.vocabulary import TextSettings, Vocabulary
+from cellarwork.jobs.cleaning import CleaningRules, PriceRules, first_copies, standardize
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.jobs.training import Problem, mark_test_rows
 from cellarwork.sources.dictionaries import stop_words_of
@@ -58,39 +57,37 @@ class Dataset:
         return TextSettings(stop_words_of(self.table("stop_words")))
 
     def distinct(self, *columns: str, table: str = "raw_reviews") -> DataFrame:
-        """Deduplicated, standardized reviews as a lazy plan, for queries that need one pass.
-
-        In place of the fitted prices it holds the columns that they are made from.
-        """
-        wanted = ["review_id", *columns, *(PRICE_INPUTS if _needs_rules(columns) else ())]
+        """Deduplicated, standardized reviews as a lazy plan, without the fitted prices."""
+        wanted = ["review_id", *columns]
         survivors = first_copies(self.reviews(table), [RAW_SOURCE.get(c, c) for c in wanted])
         synonyms = self.synonyms if "variety_canonical" in wanted else None
         rows = standardize(survivors, synonyms)
         return select_present(mark_test_rows(rows) if "is_test" in wanted else rows, wanted)
 
-    def clean_with_rules(
+    def clean_with_prices(
         self, *columns: str, table: str = "raw_reviews"
     ) -> tuple[DataFrame, PriceRules]:
         """The clean reviews, cheap to read again, and the price rules fitted on them."""
         survivors = stage(self.distinct(*columns, *PRICE_INPUTS, table=table), "survivors")
-        rules = PriceRules.fit(survivors)
-        return select_present(rules.apply(survivors), ["review_id", *columns]), rules
+        prices = PriceRules.fit(survivors)
+        return select_present(prices.apply(survivors), ["review_id", *columns]), prices
 
     def clean(self, *columns: str, table: str = "raw_reviews") -> DataFrame:
         """The clean reviews, cheap to read again."""
-        if _needs_rules(columns):
-            return self.clean_with_rules(*columns, table=table)[0]
+        if any(name in FITTED_PRICES for name in columns):
+            return self.clean_with_prices(*columns, table=table)[0]
         return stage(self.distinct(*columns, table=table), "survivors")
 
+    def notes_and_vocabulary(self, *columns: str) -> tuple[DataFrame, Vocabulary]:
+        """The clean reviews' notes, beside other ``columns``, and the vocabulary fitted on them."""
+        rows = self.clean("description", *columns)
+        return rows, Vocabulary.fit(rows, self.text_settings)
+
     def labeled(self, problem: Problem) -> DataFrame:
         """The clean reviews whose label for ``problem`` is known, with its inputs and the split."""
         return problem.labeled(self.clean(*problem.columns))
 
-    def clean_new(self, rules: PriceRules, *columns: str) -> DataFrame:
-        """The new reviews, cleaned with ``rules`` from the raw ones, as a lazy plan."""
-        survivors = self.distinct(*columns, *PRICE_INPUTS, table="new_reviews")
-        return select_present(rules.apply(survivors), ["review_id", *columns])
-
-
-def _needs_rules(columns: Sequence[str]) -> bool:
-    return any(name in FITTED_PRICES for name in columns)
+    def saved_rules(self, prices: PriceRules, path: str) -> CleaningRules:
+        """Save the cleaning rules and return the copy that loading gives back."""
+        CleaningRules(self.synonyms, prices).save(self.spark, path)
+        return CleaningRules.load(self.spark, path)

@@ -21,7 +21,8 @@ def _export_folder(data: Dataset) -> str:
 
 def read_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the CSV exports as raw reviews, each file read by its own header."""
-    records = exports.read_exports(spark, _export_folder(Dataset(spark, data_dir)), allow_empty=True)
+    folder = _export_folder(Dataset(spark, data_dir))
+    records = exports.read_exports(spark, folder, allow_empty=True)
     file_id = F.col("file_id") if "file_id" in records.columns else F.lit(None)
     return records.select(file_id.cast("long").alias("file_id"), *REVIEW_COLUMNS)
 

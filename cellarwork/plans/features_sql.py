@@ -10,8 +10,8 @@ from cellarwork.plans.text_sql import WITH_WEIGHTS, token_counts, weights
 
 def label_rows(source: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT review_id, {block} AS block, '{name}' AS column_name, {name} AS label FROM {source}"
-        for block, name in enumerate(CATEGORY_FEATURES)
+        f"SELECT review_id, {at} AS block, '{name}' AS column_name, {name} AS label FROM {source}"
+        for at, name in enumerate(CATEGORY_FEATURES)
     )
 
 

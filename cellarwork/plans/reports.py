@@ -128,7 +128,7 @@ def price_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact price quartiles and the mean clipped price at each score. Filled prices do not count."""
+    """Exact price quartiles and the mean clipped price at each score, without filled prices."""
     rows = Dataset(spark, data_dir).clean("points", "price", "price_winsor")
     quartiles = (
         exact_quantiles(rows, "price", list(QUARTILES), ["points"])

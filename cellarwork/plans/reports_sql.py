@@ -77,7 +77,8 @@ _LINE = """count(*) AS reviews,
     CASE WHEN count(DISTINCT points) > 1 AND count(DISTINCT price_winsor) > 1
         THEN corr(price_winsor, points) END AS correlation,
     CASE WHEN count(DISTINCT points) > 1 THEN regr_slope(price_winsor, points) END AS slope,
-    CASE WHEN count(DISTINCT points) > 1 THEN regr_intercept(price_winsor, points) END AS intercept"""
+    CASE WHEN count(DISTINCT points) > 1
+        THEN regr_intercept(price_winsor, points) END AS intercept"""
 
 PRICE_SCORE_LINES = f"""{WITH_CLEAN},
     pairs AS (SELECT * FROM clean WHERE points IS NOT NULL AND price IS NOT NULL)

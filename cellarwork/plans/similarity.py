@@ -1,64 +1,35 @@
 """Recommendations: which reviews, and which places, taste alike."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarwork.execution import concurrently, stage
-from cellarwork.features.sparse import sparse_columns
-from cellarwork.features.terms import term_totals
 from cellarwork.features.vocabulary import Vocabulary
+from cellarwork.jobs.recommending import note_vectors, recommend, similar_groups
 from cellarwork.plans.dataset import Dataset, outputs
-from cellarwork.plans.text import notes_and_vocabulary
-from cellarwork.search.exact import exact_neighbors
 from cellarwork.search.neighbors import approximate_neighbors
-from cellarwork.search.scoring import to_unit_length
-
-PLACE = ["country_norm", "province_norm"]
-
-
-def _note_vectors(rows: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    weighed = vocabulary.weigh(rows)
-    return to_unit_length(weighed.select(F.col(key).alias("id"), *sparse_columns("tfidf")))
 
 
 def province_flavor_similarity(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each province, the provinces whose summed term weights are closest by cosine."""
-    rows, vocabulary = notes_and_vocabulary(Dataset(spark, data_dir), *PLACE)
-    totals = term_totals(rows.dropna(subset=PLACE), PLACE, vocabulary)
-    # A profile has at most one entry per term, however many reviews the place has.
-    profile = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
-    profiles = totals.groupBy(*PLACE).agg(
-        profile["term_index"].alias("slots"), profile["weight"].alias("values")
-    )
-    # Ids follow the names' order, so that the search breaks ties by name.
-    numbered = profiles.orderBy(*PLACE).withColumn("id", F.monotonically_increasing_id())
-    places = stage(to_unit_length(numbered), "places")
-    names = places.select("id", *PLACE)
-    return (
-        exact_neighbors(places, places, count, skip_own_id=True)
-        .join(names, "id")
-        .join(names.toDF("neighbor_id", "other_country", "other_province"), "neighbor_id")
-        .select(*PLACE, "rank", "other_country", "other_province", "similarity")
+    place = ("country_norm", "province_norm")
+    rows, vocabulary = Dataset(spark, data_dir).notes_and_vocabulary(*place)
+    return similar_groups(rows, place, vocabulary, count).withColumnsRenamed(
+        {"other_country_norm": "other_country", "other_province_norm": "other_province"}
     )
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each free-text taste request, exactly the reviews whose notes match it best."""
     data = Dataset(spark, data_dir)
-    rows, vocabulary = notes_and_vocabulary(data, "title")
-    requests = _note_vectors(data.table("taste_requests"), "request_id", vocabulary)
-    matches = exact_neighbors(requests, _note_vectors(rows, "review_id", vocabulary), count)
-    # Staged, the matches have a known size, so the titles need not be shuffled to meet them.
-    matches = stage(matches.toDF("request_id", "rank", "review_id", "similarity"), "matches")
-    return matches.join(rows, "review_id").select(
-        "request_id", "rank", "review_id", "title", "similarity"
-    )
+    rows, vocabulary = data.notes_and_vocabulary("title")
+    matches = recommend(data.table("taste_requests"), rows, vocabulary, count)
+    return matches.select("request_id", "rank", "review_id", "title", "similarity")
 
 
 def similar_reviews(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For every review, about the nearest other reviews by cosine of their term weights."""
-    rows, vocabulary = notes_and_vocabulary(Dataset(spark, data_dir))
-    stored = stage(_note_vectors(rows, "review_id", vocabulary), "vectors")
+    rows, vocabulary = Dataset(spark, data_dir).notes_and_vocabulary()
+    stored = stage(note_vectors(rows, "review_id", vocabulary), "vectors")
     return approximate_neighbors(stored, count).withColumnRenamed("id", "review_id")
 
 
@@ -67,10 +38,10 @@ def similar_to_new_reviews(
 ) -> DataFrame:
     """For every new review, about the nearest stored reviews, by the saved vocabulary."""
     data, path = Dataset(spark, data_dir), outputs(spark, output_dir).model("vocabulary")
-    rows, fitted = notes_and_vocabulary(data)
+    rows, fitted = data.notes_and_vocabulary()
     fitted.save(spark, path)
     vocabulary = Vocabulary.load(spark, path)
-    stored = _note_vectors(rows, "review_id", vocabulary)
-    new = _note_vectors(data.distinct("description", table="new_reviews"), "review_id", vocabulary)
+    stored = note_vectors(rows, "review_id", vocabulary)
+    new = note_vectors(data.distinct("description", table="new_reviews"), "review_id", vocabulary)
     stored, new = concurrently(spark, lambda: stage(stored, "vectors"), lambda: stage(new, "new"))
     return approximate_neighbors(stored, count, new).withColumnRenamed("id", "review_id")

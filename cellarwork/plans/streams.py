@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarwork.errors import MissingStateError
+from cellarwork.features.space import FeatureSpace
+from cellarwork.jobs.cleaning import CleaningRules
 from cellarwork.jobs.featurizing import inspect_text, inspect_vectors
 from cellarwork.plans.dataset import Dataset, outputs
 from cellarwork.plans.features import saved_state, structured_slots
@@ -26,12 +29,19 @@ def stream_csv_exports(
 def stream_featurize_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean and featurize arriving reviews with the state saved from the main export."""
+    """Clean and featurize arriving reviews with the saved state.
+
+    The first call fits that state on the main export. Later ones keep to it.
+    """
     data, out = Dataset(spark, data_dir), outputs(spark, output_dir)
     path, schedule = out.table("feed_model_ready"), Schedule(out.checkpoint("feed_model_ready"))
-    rules, space = saved_state(data, out)
+    try:
+        rules = CleaningRules.load(spark, out.cleaning_state)
+        space = FeatureSpace.load(spark, out.feature_state)
+    except MissingStateError:
+        rules, space = saved_state(data, out)
     feed = watch_table(spark, data.path("new_reviews"))
-    reviews.featurize_feed(feed, data.synonyms, rules, space, path, schedule).awaitTermination()
+    reviews.featurize_feed(feed, rules, space, path, schedule).awaitTermination()
     shown = inspect_text(inspect_vectors(read_table(spark, path), space), space.vocabulary)
     return shown.select(
         "review_id", *structured_slots(), "feature_width", "known_terms", "tfidf_length"

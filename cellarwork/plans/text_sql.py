@@ -73,7 +73,8 @@ VARIETY_TERMS = f"""{_contrasts("variety_canonical", "count(*)")}
     SELECT variety_canonical, (row_number() OVER telling)::INTEGER AS rank, term,
         amount AS reviews_with_term, inside AS share_inside, outside AS share_outside
     FROM contrasts WHERE inside > outside
-    WINDOW telling AS (PARTITION BY variety_canonical ORDER BY round(inside - outside, 9) DESC, term)
+    WINDOW telling AS (
+        PARTITION BY variety_canonical ORDER BY round(inside - outside, 9) DESC, term)
     QUALIFY rank <= 10"""
 
 COUNTRY_TERMS = f"""{_contrasts("country_norm", "sum(weight)")}

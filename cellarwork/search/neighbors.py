@@ -1,7 +1,7 @@
 """Approximate nearest neighbors for every row of a large table.
 
 Similar texts share their heavy terms. Each vector is filed under its few heaviest terms, and within
-a term by further terms drawn by weight. One range sort then brings similar vectors together, and
+a term by its other heavy terms. One range sort then brings similar vectors together, and
 each run of adjacent vectors is compared by a small matrix product. The work is linear in the rows,
 and a frequent term or a mass of equal texts just spans more runs and partitions.
 
@@ -14,11 +14,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarwork.execution import concurrently, stage
-from cellarwork.functions.draws import uniform_draw
+from cellarwork.functions.vectors import array_constant
+from cellarwork.operators.deduplication import keep_first
 from cellarwork.operators.lookups import Lookup
 from cellarwork.search.exact import exact_neighbors
 from cellarwork.search.scoring import MATCH_SCHEMA, best_matches, nonzero, rank_matches
@@ -37,12 +38,13 @@ EFFORTS = (Effort(3, 512), Effort(6, 1024), Effort(12, 2048), Effort(24, 4096))
 PROBES = 200
 MIN_QUALITY = 0.9
 FURTHER_TERMS = 3
-# A term is drawn in proportion to this power of its weight.
-DRAW_POWER = 3
 
 
 def approximate_neighbors(
-    stored: DataFrame, count: int, queries: DataFrame | None = None, min_quality: float = MIN_QUALITY
+    stored: DataFrame,
+    count: int,
+    queries: DataFrame | None = None,
+    min_quality: float = MIN_QUALITY,
 ) -> DataFrame:
     """About the ``count`` most similar stored unit vectors of each query, with their true cosines.
 
@@ -57,17 +59,17 @@ def approximate_neighbors(
     if not is_self_search:
         rows = rows.union(_with_roles(queries, asks=True, is_stored=False))
 
-    probe_ids = [row.id for row in queries.select("id").orderBy(F.xxhash64("id")).take(PROBES)]
-    is_probe = F.col("id").isin(probe_ids)
+    probes = queries.select("id").orderBy(F.xxhash64("id")).take(PROBES)
+    is_probe = F.array_contains(array_constant([row.id for row in probes], "long"), F.col("id"))
 
     def probe_similarity(matches: DataFrame) -> float:
         return matches.where(is_probe).agg(F.zeroifnull(F.sum("similarity"))).first()[0]
 
     def best_possible() -> float:
-        probes = queries.where(is_probe)
-        return probe_similarity(exact_neighbors(probes, stored, count, is_self_search))
+        best = exact_neighbors(queries.where(is_probe), stored, count, is_self_search)
+        return probe_similarity(best)
 
-    searches = (stage(_search(rows, count, effort, is_self_search), "matches") for effort in EFFORTS)
+    searches = (stage(_search(rows, count, each, is_self_search), "matches") for each in EFFORTS)
     target, found = concurrently(stored.sparkSession, best_possible, lambda: next(searches))
     while found is not None:
         quality = probe_similarity(found) / target if target else 1.0
@@ -84,16 +86,13 @@ def _with_roles(vectors: DataFrame, asks: bool, is_stored: bool) -> DataFrame:
 
 def _file_under_terms(rows: DataFrame, terms: int) -> DataFrame:
     """One copy of each vector per heavy ``term``, with the ``further`` terms to sort it by."""
-    by_weight = F.sort_array(F.arrays_zip("values", "slots"), asc=False)
-    filed = rows.withColumn("term", F.explode(F.slice(by_weight, 1, terms)["slots"]))
-
-    def drawn(slot: Column, value: Column) -> Column:
-        # Vectors under one term share the random numbers, so similar ones draw the same terms.
-        luck = F.try_divide(F.pow(value, DRAW_POWER), -F.log(uniform_draw(0, "term", slot)))
-        return F.struct(F.when(slot != F.col("term"), luck), slot.alias("slot"))
-
-    draws = F.sort_array(F.zip_with("slots", "values", drawn), asc=False)
-    return filed.withColumn("further", F.slice(draws, 1, FURTHER_TERMS)["slot"])
+    by_weight = F.sort_array(F.arrays_zip("values", "slots"), asc=False)["slots"]
+    return (
+        rows.withColumn("heaviest", by_weight)
+        .withColumn("term", F.explode(F.slice("heaviest", 1, terms)))
+        .withColumn("further", F.slice(F.array_remove("heaviest", F.col("term")), 1, FURTHER_TERMS))
+        .drop("heaviest")
+    )
 
 
 def _search(rows: DataFrame, count: int, effort: Effort, skip_own_id: bool) -> DataFrame:
@@ -111,7 +110,7 @@ def _search(rows: DataFrame, count: int, effort: Effort, skip_own_id: bool) -> D
                 if len(asking) and len(stored):
                     yield best_matches(asking, stored, count, skip_own_id)
 
-    order = ["term", "further", F.xxhash64("id")]
+    order = ["term", "further", F.xxhash64("term", "id")]
     pairs = (
         _file_under_terms(rows, effort.terms)
         .repartitionByRange(*order)
@@ -129,16 +128,16 @@ def _complete_short_lists(
 ) -> DataFrame:
     """Replace lists of fewer than ``count`` with exact ones, searching once per distinct vector."""
     complete = found.where(F.col("rank") == count).select("id")
-    lists, asked = concurrently(found.sparkSession, complete.count, queries.count)
-    if lists == asked:
+    short_ids = Lookup.of(queries.select("id").join(complete, "id", "left_anti"))
+    if short_ids.table.isEmpty():
         return found
     digest = F.sha2(F.to_json(F.struct("slots", "values")), 256)
-    short = stage(queries.join(complete, "id", "left_anti").withColumn("digest", digest), "short")
-    distinct = stage(short.dropDuplicates(["digest"]), "distinct-short")
+    short = stage(short_ids.join_to(queries, ["id"], "inner").withColumn("digest", digest), "short")
+    distinct = keep_first(short, "digest", ["id"])
     # One spare neighbor makes up for the row itself.
     exact = exact_neighbors(distinct, stored, count + 1).join(distinct.select("id", "digest"), "id")
     by_digest = Lookup.of(exact.select("digest", "neighbor_id", "similarity"))
     matches = by_digest.join_to(short.select("id", "digest"), ["digest"], "inner")
     if skip_own_id:
         matches = matches.where(F.col("id") != F.col("neighbor_id"))
-    return found.join(short, "id", "left_anti").union(rank_matches(matches, count))
+    return short_ids.join_to(found, ["id"], "left_anti").union(rank_matches(matches, count))

@@ -17,7 +17,8 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(name: str, cores: int, memory: str) -> SparkSession:

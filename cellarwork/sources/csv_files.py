@@ -19,9 +19,8 @@ from cellarwork.sources.tables import expecting_input
 # A doubled quote closes one quoted stretch and opens the next. Quotes count only at the start of a
 # field, so a stray one harms nothing. Possessive quantifiers keep long fields off the stack.
 FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-RECORD = rf"{FIELD}(?:,{FIELD})*+"
-# A byte order mark and empty lines.
-SKIPPED = r"(?:\A\x{FEFF})?+(?:\r?(?:\n|\z))*+"
+# The next record, after any byte order mark and empty lines.
+NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?(?:\n|\z))*+(?!\z)({FIELD}(?:,{FIELD})*+)\n?"
 
 WHOLE_FILE_BYTES = 32 << 20
 PART_LINES = 4096
@@ -52,7 +51,7 @@ def as_files(whole_texts: DataFrame) -> DataFrame:
 
 def records_of(content: Column | str) -> Column:
     """A file's records as text, header first, without empty lines."""
-    return F.regexp_extract_all(content, F.lit(rf"\G{SKIPPED}(?!\z)({RECORD})\n?"))
+    return F.regexp_extract_all(content, F.lit(NEXT_RECORD))
 
 
 def raw_fields_of(record: Column) -> Column:
@@ -94,7 +93,10 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     positions = F.transform(
         F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1
     )
-    values = F.transform("positions", lambda at: F.get("fields", at))
+    values = [
+        F.nullif(F.get("fields", F.get("positions", at)), F.lit("")).alias(name)
+        for at, name in enumerate(columns)
+    ]
     return (
         split_header(files)
         .select(*identity, positions.alias("positions"), "records")
@@ -102,12 +104,7 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select(*identity, "positions", F.posexplode_outer("records").alias("place", "record"))
         .where(F.isnotnull("record"))
         .withColumn("fields", fields_of(F.col("record")))
-        .withColumn("values", values)
-        .select(
-            *identity,
-            "place",
-            *[F.nullif(F.get("values", at), F.lit("")).alias(n) for at, n in enumerate(columns)],
-        )
+        .select(*identity, "place", *values)
     )
 
 
@@ -175,11 +172,14 @@ def _cut_into_parts(text_lines: DataFrame) -> DataFrame:
         .groupBy(*identity, part.alias("part"))
         .agg(F.array_join(sorted_lines["value"], "\n").alias("body"))
     )
-    parts = stage(parts, "csv-parts")
-    headers = parts.where(F.col("part") == 1).select(
-        "file_path", F.get(records_of("body"), 0).alias("header")
-    )
-    repeated_header = F.when(F.col("part") > 1, F.col("header"))
-    return parts.join(headers, "file_path").select(
-        *identity, "part", F.concat_ws("\n", repeated_header, "body").alias("content")
-    )
+    return _repeat_header(parts).select(*identity, "part", "content")
+
+
+def _repeat_header(parts: DataFrame) -> DataFrame:
+    """Add ``content``: each part's ``body``, led by the first record of its file."""
+    header = F.regexp_extract("body", NEXT_RECORD, 1)
+    first = F.min(F.when(header != "", F.struct("part", header.alias("header"))))
+    headers = parts.groupBy("file_path").agg(first.alias("first"))
+    offset = F.zeroifnull(F.col("part") - F.col("first.part"))
+    content = F.concat_ws("\n", F.when(offset > 0, F.col("first.header")), "body")
+    return parts.join(headers, "file_path").where(offset >= 0).withColumn("content", content)

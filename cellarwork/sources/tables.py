@@ -40,7 +40,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store ``rows`` as Snappy Parquet with 64 MiB row groups and return the stored table."""
-    rows.write.mode(mode).options(**PARQUET_OPTIONS).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with Snappy Parquet in 64 MiB row groups, and return the stored table."""
+    rows.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_to_table(rows: DataFrame, path: str) -> DataFrame:
+    """Add files to the table at ``path``, and return the whole table.
+
+    Each task publishes its own file. With the default committer, the unpublished files of a killed
+    write would be invisible at first and then be published by the next write.
+    """
+    committer = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    rows.write.mode("append").options(**PARQUET_OPTIONS, **committer).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

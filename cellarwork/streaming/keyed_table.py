@@ -11,6 +11,7 @@ from cellarwork.sources import files
 from cellarwork.sources.tables import write_table
 
 SNAPSHOT_EVERY = 32
+MARKER = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -27,9 +28,11 @@ class KeyedTable:
     schema: StructType
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
-        write_table(self._versioned(changed, batch_id), f"{self.path}/changes/{batch_id}")
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            self._write_snapshot(changed.sparkSession, batch_id)
+        spark = changed.sparkSession
+        self._write(changed, "changes", batch_id)
+        is_due = (batch_id + 1) % SNAPSHOT_EVERY == 0
+        if is_due and batch_id not in self._complete(spark, "snapshots"):
+            self._write(self.read(spark), "snapshots", batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. A batch that is still being written is not seen."""
@@ -46,15 +49,12 @@ class KeyedTable:
         latest = F.max_by(F.struct(*self.schema.names), "batch_id").alias("latest")
         return versions.groupBy(*self.keys).agg(latest).select("latest.*")
 
-    def _versioned(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
-
-    def _write_snapshot(self, spark: SparkSession, batch_id: int) -> None:
-        if batch_id not in self._complete(spark, "snapshots"):
-            whole = self._versioned(self.read(spark), batch_id)
-            write_table(whole, f"{self.path}/snapshots/{batch_id}")
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder, version = f"{self.path}/{kind}/{batch_id}", F.lit(batch_id).cast("long")
+        write_table(rows.select(*self.schema.names, version.alias("batch_id")), folder)
+        files.write_text(rows.sparkSession, f"{folder}/{MARKER}", "")
 
     def _complete(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        markers = files.matching(spark, f"{self.path}/{kind}/*/_SUCCESS")
+        markers = files.matching(spark, f"{self.path}/{kind}/*/{MARKER}")
         folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rpartition("/")[2]): folder for folder in folders}

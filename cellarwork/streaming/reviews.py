@@ -10,10 +10,10 @@ from cellarwork.execution import stage
 from cellarwork.features.space import FeatureSpace
 from cellarwork.jobs.cleaning import (
     STORED_COLUMNS,
-    PriceRules,
+    CleaningRules,
     read_numbers,
-    review_fingerprint,
     standardize,
+    with_fingerprint,
 )
 from cellarwork.operators.deduplication import absent_from
 from cellarwork.operators.missing import count_flags, flag_missing
@@ -27,21 +27,15 @@ SECONDS_PER_DAY = 86_400
 
 def stage_exports(files: DataFrame, table_path: str, schedule: Schedule) -> StreamingQuery:
     """Append the records of arriving CSV files to a table: typed, normalized and fingerprinted."""
-    records = parse_files(files, REVIEW_COLUMNS)
-    keyed = records.withColumn("fingerprint", review_fingerprint(REVIEW_COLUMNS))
-    return schedule.append(standardize(keyed), table_path)
+    records = with_fingerprint(parse_files(files, REVIEW_COLUMNS))
+    return schedule.append(standardize(records), table_path)
 
 
 def featurize_feed(
-    feed: DataFrame,
-    synonyms: DataFrame,
-    rules: PriceRules,
-    space: FeatureSpace,
-    table_path: str,
-    schedule: Schedule,
+    feed: DataFrame, rules: CleaningRules, space: FeatureSpace, table_path: str, schedule: Schedule
 ) -> StreamingQuery:
     """Append each review once, cleaned and with its vectors. The state holds only the ids seen."""
-    cleaned = rules.apply(standardize(feed.dropDuplicates(["review_id"]), synonyms))
+    cleaned = rules.apply(feed.dropDuplicates(["review_id"]))
     vectors = space.transform(select_present(cleaned, STORED_COLUMNS)).drop("tfidf")
     return schedule.append(vectors, table_path)
 
@@ -63,12 +57,12 @@ def register_new_reviews(
     for its own, and shuffles them only if it is too large to broadcast.
     """
     register = register_table(table_path)
-    known = stage(stored.select(review_fingerprint(stored.columns).alias("fingerprint")), "known")
+    known = stage(with_fingerprint(stored).select("fingerprint"), "known")
 
     def update(changed: DataFrame, batch_id: int) -> None:
         register.update(absent_from(stage(changed, "changed"), known, "fingerprint"), batch_id)
 
-    reviews = feed.groupBy(review_fingerprint(feed.columns).alias("fingerprint")).agg(
+    reviews = with_fingerprint(feed).groupBy("fingerprint").agg(
         F.min("review_id").alias("review_id"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
@@ -79,12 +73,14 @@ def register_new_reviews(
 
 
 def missing_table(path: str) -> KeyedTable:
-    columns = "posted_day date, column_name string, reviews long, missing long, missing_ratio double"
+    columns = (
+        "posted_day date, column_name string, reviews long, missing long, missing_ratio double"
+    )
     return KeyedTable(path, ["posted_day", "column_name"], StructType.fromDDL(columns))
 
 
 def report_missing_by_day(feed: DataFrame, table_path: str, schedule: Schedule) -> StreamingQuery:
-    """Keep ``missing_table`` up to date: missing values per posting day, each review counted once."""
+    """Keep the missing values per posting day in ``missing_table``, counting each review once."""
     # Only the day and one flag per column go through the shuffle that finds repeated deliveries.
     flags = flag_missing(read_numbers(feed), REVIEW_COLUMNS).select(
         "review_id", _utc_day("posted_at").alias("posted_day"), *REVIEW_COLUMNS

@@ -3,8 +3,10 @@
 import math
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
+from cellarwork.plans.text_sql import VOCABULARY, WITH_WEIGHTS, token_counts, weights
 from tests.sample_tables import SCHEMAS
 
 
@@ -45,3 +47,23 @@ def assert_same_table(actual, expected):
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, found, wanted)), f"{found}\n!=\n{wanted}"
+
+
+def to_pandas(result, index=None):
+    frame = result.toArrow().to_pandas()
+    return frame.set_index(index).sort_index() if index else frame
+
+
+def weight_matrix(data_dir, table="clean"):
+    """The TF-IDF weights that SQL gives, as a dense frame of review ids by term index."""
+    counts = f"({token_counts(table)})"
+    found = run_sql(data_dir, f"{WITH_WEIGHTS} {weights(counts)}").to_pandas()
+    ids = run_sql(data_dir, f"{WITH_WEIGHTS} SELECT review_id FROM {table} ORDER BY 1")[0]
+    width = run_sql(data_dir, VOCABULARY).num_rows
+    matrix = found.pivot(index="review_id", columns="term_index", values="weight")
+    return matrix.reindex(index=ids.to_numpy(), columns=range(width)).fillna(0.0)
+
+
+def unit_rows(matrix):
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

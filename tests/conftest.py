@@ -36,3 +36,20 @@ def blank_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables without rows."""
     return sample_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -11,11 +11,11 @@ import pyarrow.parquet as pq
 from cellarwork.columns import REVIEW_COLUMNS
 
 TEXT = {name: pa.string() for name in REVIEW_COLUMNS}
-UTC_TIME = pa.timestamp("us", "UTC")
+TIMES = dict.fromkeys(["received_at", "posted_at"], pa.timestamp("us", "UTC"))
 LEGACY_TEXT = {name: pa.string() for name in TEXT if not name.startswith(("title", "taster"))}
 SCHEMAS = {
     "raw_reviews": {"review_id": pa.int64(), **TEXT},
-    "new_reviews": {"review_id": pa.int64(), "received_at": UTC_TIME, "posted_at": UTC_TIME, **TEXT},
+    "new_reviews": {"review_id": pa.int64(), **TIMES, **TEXT},
     "legacy_reviews": {
         "review_id": pa.int64(),
         **LEGACY_TEXT,
@@ -37,20 +37,21 @@ NAMES = [
     "  ",
     "\t",
     " São  Paulo ",
-    "SAO PAULO",
-    "São Paulo",
+    "SAO\u00a0PAULO",
+    "Sa\u0303o Paulo",
     "Weiß’s “Œuvre” – Łąka—Ǽ",
     "Йошкар",
     "ガラ\nス",
     "İzmir",
 ]
 VARIETIES = ["Shiraz", "SYRAH", "Red Blend", "Cabernet Blend", "a blend b Blend", "Twin", "Rosé"]
+REQUESTS = ["Lemon, chalk", "CHALK lemon", "oak oak plum", "zzz", "", None]
 NUMBERS = [
     *"85 88 90 92 95 87.5 +88 .5 5. 1e2 -3 0 -0.9 1,200 12,50 3000000000".split(),
     *"n/a 88-90 NaN Infinity 1e999 $20 12d 0x1p3 ８８".split(),
     " 90\t",
     "91\n",
-    " 91",
+    "\u00a091",
     "",
     None,
 ]
@@ -86,7 +87,7 @@ def odd_tables():
     values = [_random_values(dice) for _ in range(130)]
     values += [{"title": f"n{at}", "points": n, "price": n} for at, n in enumerate(NUMBERS)]
     values += [{"title": "t", "description": note} for note in ("Good.", "GOOD!", "Good", "Goodé")]
-    values += [{}, {"title": "", "price": "9"}, {"description": "123 !!"}, {"description": "K İ"}]
+    values += [{}, {"title": "", "price": "9"}, {"description": "123 !! \u212a İ"}]
     values += [{"title": "a||b", "winery": "c"}, {"title": "a", "winery": "b||c"}]
     values += [{"title": "long", "description": "oak plum " * 5000 + "lime"}]
     values += [{"title": f"same note {at}", "description": "lemon chalk"} for at in range(12)]
@@ -136,7 +137,7 @@ def odd_tables():
         "stop_words": [{"word": word} for word in ("the", "and", "t", "isn't")],
         "taste_requests": [
             {"request_id": at, "description": text}
-            for at, text in enumerate(["Lemon, chalk", "CHALK lemon", "oak oak plum", "zzz", "", None])
+            for at, text in enumerate(REQUESTS)
         ],
     }
 
