@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,19 @@ PROBLEMS = {
     "province": training.PROVINCE,
 }
 
+
+def count(text: str) -> int:
+    if int(text) < 0:
+        raise ArgumentTypeError("must not be negative")
+    return int(text)
+
+
+def fraction(text: str) -> float:
+    if not float(text) > 0:
+        raise ArgumentTypeError("must be above 0")
+    return float(text)
+
+
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
     "--data": {"required": True, "help": "folder with one <name>.parquet per input table"},
@@ -49,12 +62,12 @@ OPTIONS = {
     "--synonyms": {"help": "Parquet table of canonical and aliases; default: eight common grapes"},
     "--stop-words": {"help": "Parquet table with a column word; default: Spark's English list"},
     "--files": {
-        "type": int,
+        "type": count,
         "default": featurizing.FEATURE_FILES,
         "help": "files of the model-ready table; 0 for one per input split (default: %(default)s)",
     },
-    "--csv-files": {"type": int, "default": 1, "help": "files to write (default: %(default)s)"},
-    "--sample-fraction": {"type": float, "default": 1.0, "help": "featurize only this share"},
+    "--csv-files": {"type": count, "default": 1, "help": "files to write; 0 for one per split"},
+    "--sample-fraction": {"type": fraction, "default": 1.0, "help": "featurize only this share"},
     "--origin": {"default": "new", "help": "label of the added rows, if the table keeps origins"},
     "--predict": {"required": True, "choices": PROBLEMS},
     "--learner": {"required": True, "choices": LEARNERS},
@@ -125,7 +138,8 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
         raise SettingError(f"The learner {learner.name} cannot predict {options.predict}.")
     marked = training.mark_test_rows(read_table(spark, options.clean))
     rows = problem.labeled(stage(select_present(marked, problem.columns), "examples"))
-    predictor = training.train_on_split(rows, problem.task(_text_settings(spark, options)), learner)
+    task = problem.task(_text_settings(spark, options))
+    predictor = training.training_set(rows, task).train(learner)
     predictor.save(spark, options.model)
     predictions = predictor.predict(training.held_out_rows(rows))
     if learner.classifies:

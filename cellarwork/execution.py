@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -15,7 +16,8 @@ from cellarwork.errors import SettingError, TooLargeError
 from cellarwork.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-TASK_WORK = 10_000
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +47,20 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     Later passes read only the columns they need, and a lost executor costs them one file split
     instead of the whole lineage.
     """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, name))
+
+
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, after which the space is given back."""
     spark = rows.sparkSession
-    path = scratch_path(spark, name)
+    with files.temporary_folder(spark, _session_folder(spark, shared_folder(spark))) as folder:
+        yield _write_and_read(rows, f"{folder}/{name}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -64,7 +76,14 @@ def for_iterating(rows: DataFrame, work: int) -> DataFrame:
 
     ``work`` is the number of rows, times the number of classes where each one costs a pass.
     """
-    return rows.coalesce(min(1 + work // TASK_WORK, 1 << 30))
+    return rows.coalesce(min(1 + work // MIN_TASK_ROWS, 1 << 30))
+
+
+def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Arrange ``count`` rows by key alone, so that a seeded fit does not depend on file layout."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(1 + count // MIN_TASK_ROWS, cores), count // MAX_TASK_ROWS)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

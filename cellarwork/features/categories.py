@@ -48,10 +48,14 @@ class CategoryIndex:
     columns: tuple[str, ...]
     table: pa.Table
 
+    @classmethod
+    def empty(cls) -> "CategoryIndex":
+        return cls((), LABEL_SCHEMA.empty_table())
+
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
         if not columns:
-            return cls((), LABEL_SCHEMA.empty_table())
+            return cls.empty()
         what = f"labels in {', '.join(columns)}"
         return cls(tuple(columns), collect_bounded(index_labels(rows, columns), MAX_LABELS, what))
 
@@ -100,8 +104,7 @@ class CategoryIndex:
     @classmethod
     def from_state(cls, state: State) -> "CategoryIndex":
         columns = tuple(state.parameters["categories"])
-        table = state.tables["labels"].toArrow() if columns else LABEL_SCHEMA.empty_table()
-        return cls(columns, table)
+        return cls(columns, state.tables["labels"].toArrow()) if columns else cls.empty()
 
     @cached_property
     def _indexers(self) -> list[StringIndexerModel]:

@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarwork.execution import stage
+from cellarwork.execution import staged
 from cellarwork.features.sparse import (
     SparseRows,
     as_lists,
@@ -58,7 +58,8 @@ class Projection:
             return cls(np.zeros((width, 0)), np.zeros(0), 0.0)
         if width <= max(EXACT_WIDTH, count + SPARE_AXES):
             return cls.of_covariance(_covariance(rows, vector, np.arange(width)), count)
-        return _fit_wide(stage(rows.select(vector), "vectors"), vector, count)
+        with staged(rows.select(vector), "vectors") as vectors:
+            return _fit_wide(vectors, vector, count)
 
     @classmethod
     def of_covariance(cls, covariance: np.ndarray, count: int) -> "Projection":

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.columns import CLEAN_COLUMNS, NAME_COLUMNS, PRICE_GROUP, REQUIRED_COLUMNS
-from cellarwork.execution import concurrently, stage
+from cellarwork.execution import concurrently, staged
 from cellarwork.functions import numbers
 from cellarwork.functions.names import normalize_name
 from cellarwork.functions.text import fingerprint, ignoring_punctuation
@@ -26,20 +26,17 @@ BLEND_SUFFIX = " blend"
 STORED_COLUMNS = ("review_id", *CLEAN_COLUMNS)
 
 
-def review_fingerprint(columns: Sequence[str]) -> Column:
-    """What copies of a review share: title, winery, and the note apart from case and punctuation.
-
-    The title counts as empty unless it is among ``columns``.
-    """
-    title = F.col("title") if "title" in columns else F.lit("")
+def review_fingerprint(with_title: bool) -> Column:
+    """What copies of a review share: title, winery, and the note but for case and punctuation."""
+    title = F.col("title") if with_title else F.lit("")
     return fingerprint(title, F.col("winery"), ignoring_punctuation(F.col("description")))
 
 
 def with_fingerprint(reviews: DataFrame) -> DataFrame:
-    """Add ``fingerprint``, unless the table keeps it already."""
+    """Add ``fingerprint``, unless the table keeps it already. An absent title counts as empty."""
     if "fingerprint" in reviews.columns:
         return reviews
-    return reviews.withColumn("fingerprint", review_fingerprint(reviews.columns))
+    return reviews.withColumn("fingerprint", review_fingerprint("title" in reviews.columns))
 
 
 def read_numbers(reviews: DataFrame) -> DataFrame:
@@ -96,7 +93,16 @@ def first_copies(
         stored = [name for name in STORED_COLUMNS if name in raw.columns]
         order_by = ["review_id"] if "review_id" in stored else stored
     carried = select_present(with_fingerprint(raw), ["fingerprint", *order_by, *columns])
-    return keep_first(carried, "fingerprint", order_by)
+    return _unpacked(keep_first(_packed(carried), "fingerprint", order_by))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """The fingerprint as bytes. It is most of what a narrow shuffle carries, and this halves it."""
+    return rows.withColumn("fingerprint", F.unhex("fingerprint"))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 
 
 @dataclass(frozen=True)
@@ -176,26 +182,25 @@ def run_cleaning(
     order_by: Sequence[str] | None = None,
     clip_percents: tuple[int, int] = CLIP_PERCENTS,
 ) -> CleaningRun:
-    """Overwrite the clean table and the saved price rules.
+    """Overwrite the clean table and the saved rules.
 
     The reviews are shuffled once, for deduplication. Medians and bounds then read three columns of
     the staged survivors, and are joined back without another shuffle.
     """
     spark = raw.sparkSession
-    survivors = standardize(first_copies(raw, order_by=order_by), synonyms)
-    survivors = stage(select_present(survivors, [*STORED_COLUMNS, "copies"]), "survivors")
-    prices, (raw_rows, distinct_rows) = concurrently(
-        spark,
-        lambda: PriceRules.fit(survivors, clip_percents),
-        survivors.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first,
-    )
-    log.info("Deduplication kept %d of %d rows.", distinct_rows, raw_rows)
-    rules = CleaningRules(synonyms, prices)
-    table, _ = concurrently(
-        spark,
-        lambda: write_table(select_present(prices.apply(survivors), STORED_COLUMNS), table_path),
-        lambda: rules.save(spark, state_path),
-    )
+    distinct = standardize(first_copies(raw, order_by=order_by), synonyms)
+    with staged(select_present(distinct, [*STORED_COLUMNS, "copies"]), "survivors") as survivors:
+        prices, (raw_rows, distinct_rows) = concurrently(
+            spark,
+            lambda: PriceRules.fit(survivors, clip_percents),
+            survivors.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first,
+        )
+        log.info("Deduplication kept %d of %d rows.", distinct_rows, raw_rows)
+        rules = CleaningRules(synonyms, prices)
+        clean = select_present(prices.apply(survivors), STORED_COLUMNS)
+        table, _ = concurrently(
+            spark, lambda: write_table(clean, table_path), lambda: rules.save(spark, state_path)
+        )
     return CleaningRun(table, rules, raw_rows, distinct_rows)
 
 
@@ -217,8 +222,8 @@ def audit(reviews: DataFrame) -> DataFrame:
 
 def conflicts_among_copies(raw: DataFrame) -> DataFrame:
     """One row per review with several copies, on how they differ in note, score or price."""
-    copies = repair_numbers(raw).select(
-        review_fingerprint(raw.columns).alias("fingerprint"),
+    copies = _packed(with_fingerprint(repair_numbers(raw))).select(
+        "fingerprint",
         "review_id",
         "points",
         "price",
@@ -237,4 +242,4 @@ def conflicts_among_copies(raw: DataFrame) -> DataFrame:
             "price_discarded"
         ),
     )
-    return groups.where(F.col("copies") > 1)
+    return _unpacked(groups.where(F.col("copies") > 1))

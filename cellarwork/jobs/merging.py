@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarwork.execution import concurrently, stage
+from cellarwork.execution import staged
 from cellarwork.jobs.cleaning import (
     STORED_COLUMNS,
     PriceRules,
@@ -36,9 +36,9 @@ def merge_batch(clean: DataFrame, origin: str, path: str) -> DataFrame:
     too, at the cost of fingerprinting it anew.
     """
     stored = read_table(clean.sparkSession, path)
-    batch = stage(_store_rows(clean, origin), "batch")
-    additions = absent_from(batch, with_fingerprint(stored), "fingerprint")
-    return append_to_table(additions.to(stored.schema), path)
+    with staged(_store_rows(clean, origin), "batch") as batch:
+        additions = absent_from(batch, with_fingerprint(stored), "fingerprint")
+        return append_to_table(additions.to(stored.schema), path)
 
 
 def merge_layouts(
@@ -49,15 +49,14 @@ def merge_layouts(
     The older layout has no titles, so its reviews are matched by winery and note alone, and give
     way to current ones. Prices are filled and clipped over the combined rows.
     """
-    current_rows, legacy_rows = concurrently(
-        current.sparkSession,
-        lambda: stage(standardize(first_copies(current), synonyms).drop("fingerprint"), "current"),
-        lambda: stage(standardize(first_copies(legacy.drop("title")), synonyms), "legacy"),
-    )
-    untitled = current_rows.select(review_fingerprint(()).alias("fingerprint"))
-    additions = stage(absent_from(legacy_rows, untitled, "fingerprint"), "additions")
-    combined = current_rows.withColumn("origin", F.lit("raw")).unionByName(
-        additions.withColumn("origin", F.lit("legacy")), allowMissingColumns=True
-    )
-    priced = PriceRules.fit(combined).apply(combined)
-    return write_table(select_present(priced, ["origin", *STORED_COLUMNS]), path)
+    current_rows = standardize(first_copies(current), synonyms).withColumn("origin", F.lit("raw"))
+    legacy_rows = standardize(first_copies(legacy), synonyms).withColumn("origin", F.lit("legacy"))
+    both = current_rows.unionByName(legacy_rows, allowMissingColumns=True)
+    untitled = both.withColumn("fingerprint", review_fingerprint(with_title=False))
+    with staged(untitled, "survivors") as rows:
+        is_current = F.col("origin") == "raw"
+        absent = absent_from(rows.where(~is_current), rows.where(is_current), "fingerprint")
+        with staged(absent, "additions") as additions:
+            combined = rows.where(is_current).unionByName(additions)
+            priced = PriceRules.fit(combined).apply(combined)
+            return write_table(select_present(priced, ["origin", *STORED_COLUMNS]), path)

@@ -10,24 +10,27 @@ from cellarwork.columns import CATEGORY_FEATURES
 from cellarwork.features.vocabulary import TextSettings
 from cellarwork.jobs.cleaning import with_fingerprint
 from cellarwork.models.encoding import Task
-from cellarwork.models.learners import Learner
 from cellarwork.models.metrics import regression_errors
-from cellarwork.models.predictor import Predictor, train
+from cellarwork.models.predictor import Predictor, TrainingSet
 from cellarwork.sources.tables import select_present, write_table
 
 # Three of sixteen reviews are held out. Copies of a review always fall on the same side.
 TEST_ENDINGS = ("0", "1", "2")
-HIGH_SCORE = 90
 
 
 @dataclass(frozen=True)
 class Problem:
-    """A label and its permitted inputs. Only rows with a value in ``known_from`` are labeled."""
+    """A label and its permitted inputs.
+
+    Only rows with a value in ``known_from`` are labeled. With a ``threshold``, the label is whether
+    that value reaches it.
+    """
 
     label: str
     known_from: str
     numbers: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
+    threshold: float | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -40,15 +43,15 @@ class Problem:
 
     def labeled(self, clean: DataFrame) -> DataFrame:
         rows = clean.where(F.isnotnull(self.known_from))
-        if self.label == "is_high":
-            return rows.withColumn("is_high", F.col("points") >= HIGH_SCORE)
-        return rows
+        if self.threshold is None:
+            return rows
+        return rows.withColumn(self.label, F.col(self.known_from) >= self.threshold)
 
 
 POINTS = Problem("points", "points", ("price_winsor",), CATEGORY_FEATURES)
 # A filled price is no label.
 PRICE = Problem("price_winsor", "price", ("points",), CATEGORY_FEATURES)
-IS_HIGH = Problem("is_high", "points", ("price_winsor",), CATEGORY_FEATURES)
+IS_HIGH = Problem("is_high", "points", ("price_winsor",), CATEGORY_FEATURES, threshold=90)
 VARIETY = Problem("variety_canonical", "variety_canonical", (), ("country_norm", "province_norm"))
 VARIETY_FROM_NOTE = Problem("variety_canonical", "variety_canonical")
 COUNTRY = Problem("country_norm", "country_norm")
@@ -70,20 +73,18 @@ def held_out_rows(labeled: DataFrame) -> DataFrame:
     return labeled.where("is_test")
 
 
-def train_on_split(labeled: DataFrame, task: Task, learner: Learner) -> Predictor:
-    """Fit the inputs and one model on the training rows alone."""
-    return train(training_rows(labeled), task, [learner])[0]
+def training_set(labeled: DataFrame, task: Task) -> TrainingSet:
+    """The training rows, with the inputs fitted on them alone."""
+    return TrainingSet.prepare(training_rows(labeled), task)
 
 
 def write_predictions(predictions: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     return write_table(select_present(predictions, ["review_id", *columns]), path)
 
 
-def evaluate_regression(
-    predictor: Predictor, labeled: DataFrame, label: str, path: str
-) -> DataFrame:
+def evaluate_regression(predictor: Predictor, labeled: DataFrame, path: str) -> DataFrame:
     """Write the predictions for the test rows to ``path`` and return one row of their errors."""
-    predictions = predictor.predict(held_out_rows(labeled))
-    written = write_predictions(predictions, [label, "prediction"], path)
-    errors = regression_errors(written, label, predictor.labels.mean)
-    return errors.select(F.lit(predictor.labels.rows).cast("long").alias("train_rows"), "*")
+    labels, predictions = predictor.labels, predictor.predict(held_out_rows(labeled))
+    written = write_predictions(predictions, [labels.column, "prediction"], path)
+    errors = regression_errors(written, labels.column, labels.mean)
+    return errors.select(F.lit(labels.rows).cast("long").alias("train_rows"), "*")

@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Model, classification, regression
 SEED = 42
 
 # A tree's leaf holds at least this share of the training rows.
-LEAF_SHARE = 0.005
+LEAF_SHARE = 0.01
 TREE = {"minWeightFractionPerNode": LEAF_SHARE, "seed": SEED}
 
 
@@ -80,7 +80,7 @@ FOREST_CLASSIFIER = Learner(
     "forest_classifier",
     classification.RandomForestClassifier,
     classification.RandomForestClassificationModel,
-    TREE | {"numTrees": 12, "maxDepth": 12, "featureSubsetStrategy": "onethird"},
+    TREE | {"numTrees": 12, "maxDepth": 12, "featureSubsetStrategy": "0.2"},
 )
 BOOSTED_CLASSIFIER = Learner(
     "boosted_classifier",

@@ -1,7 +1,7 @@
 """A trained model together with the state that turns reviews into its inputs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cellarwork.execution import collect_bounded, concurrently, for_iterating
 from cellarwork.functions.vectors import array_constant
@@ -25,27 +26,28 @@ SCORE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelSummary:
-    """The training labels: their number, and their sorted classes or their mean and spread."""
+    """The training labels: the sorted classes of text or booleans, or the moments of numbers."""
 
+    column: str
     rows: int
     classes: list[str]
     mean: float | None = None
     deviation: float | None = None
 
     @classmethod
-    def fit(cls, training: DataFrame, label: str, classifies: bool) -> "LabelSummary":
-        if not classifies:
-            rows, *moments = training.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).first()
-            return cls(rows, [], *moments)
-        counts = training.groupBy(F.col(label).cast("string").alias("name")).count()
-        counts = collect_bounded(counts, MAX_CLASSES, f"classes of {label}").to_pydict()
-        return cls(sum(counts["count"]), sorted(counts["name"]))
-
-    def encode(self, label: str) -> Column:
+    def fit(cls, labeled: DataFrame, column: str) -> "LabelSummary":
+        if isinstance(labeled.schema[column].dataType, NumericType):
+            rows, *moments = labeled.agg(F.count("*"), F.avg(column), F.stddev_pop(column)).first()
+            return cls(column, rows, [], *moments)
+        counts = labeled.groupBy(F.col(column).cast("string").alias("name")).count()
+        counts = collect_bounded(counts, MAX_CLASSES, f"classes of {column}").to_pydict()
+        return cls(column, sum(counts["count"]), sorted(counts["name"]))
+
+    def encoded(self) -> Column:
         """The label as the number that MLlib trains on."""
         if not self.classes:
-            return F.col(label).cast("double").alias("label")
-        name = F.col(label).cast("string")
+            return F.col(self.column).cast("double").alias("label")
+        name = F.col(self.column).cast("string")
         place = F.array_position(array_constant(self.classes, "string"), name)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
         return (place - 1.0).alias("label", metadata=nominal)
@@ -60,6 +62,10 @@ class Predictor:
     labels: LabelSummary
     model: Model | None
 
+    @property
+    def name(self) -> str:
+        return f"{self.labels.column}_{self.learner.name}"
+
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted number or class name. It is null only if there were no training rows.
 
@@ -88,7 +94,7 @@ class Predictor:
         parameters = {
             "learner": self.learner.name,
             "settings": self.learner.settings,
-            "labels": vars(self.labels),
+            "labels": asdict(self.labels),
             "trained": self.model is not None,
         }
 
@@ -132,43 +138,45 @@ class Predictor:
         )
 
 
-def train(training: DataFrame, task: Task, learners: Sequence[Learner]) -> Sequence[Predictor]:
-    """Fit one encoder and, side by side, one model per learner on the same input vectors.
-
-    The learners must all regress or all classify. Every row of ``training`` must have a label, and
-    it should be a stored table, as it is read several times.
-    """
-    spark = training.sparkSession
-    encoder, labels = concurrently(
-        spark,
-        lambda: InputEncoder.fit(training, task),
-        lambda: LabelSummary.fit(training, task.label, learners[0].classifies),
-    )
-    return train_encoded(training, task.label, encoder, labels, learners)
-
-
-def train_encoded(
-    training: DataFrame,
-    label: str,
-    encoder: InputEncoder,
-    labels: LabelSummary,
-    learners: Sequence[Learner],
-) -> Sequence[Predictor]:
-    """``train`` with an encoder that is fitted already."""
-    encoder = encoder.at_least(labels.rows * max(learner.min_share for learner in learners))
-    if labels.rows == 0 or len(labels.classes) == 1:
-        return [Predictor(learner, encoder, labels, None) for learner in learners]
-
-    def fit(learner: Learner) -> Predictor:
-        learner = learner.penalized(encoder.layout.width / labels.rows, labels.deviation or 1.0)
-        columns = {"featuresCol": "_inputs", "predictionCol": "_prediction"}
-        work = labels.rows * max(len(labels.classes) - 1, 1)
-        model = learner.estimator(**columns, **learner.settings).fit(for_iterating(examples, work))
-        return Predictor(learner, encoder, labels, model)
-
-    examples = encoder.encode(training, "_inputs").select(labels.encode(label), "_inputs")
-    examples.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return concurrently(training.sparkSession, *[partial(fit, each) for each in learners])
-    finally:
-        examples.unpersist()
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labeled rows with their inputs fitted, on which any number of models can be trained."""
+
+    rows: DataFrame
+    encoder: InputEncoder
+    labels: LabelSummary
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, task: Task) -> "TrainingSet":
+        """Fit the inputs on the stored table ``rows``. Those with a label are trained on."""
+        labeled = rows.where(F.isnotnull(task.label))
+        encoder, labels = concurrently(
+            rows.sparkSession,
+            lambda: InputEncoder.fit(rows, task),
+            lambda: LabelSummary.fit(labeled, task.label),
+        )
+        return cls(labeled, encoder, labels)
+
+    def train(self, learner: Learner) -> Predictor:
+        return self.train_all([learner])[0]
+
+    def train_all(self, learners: Sequence[Learner]) -> Sequence[Predictor]:
+        """Fit one model per learner, side by side and on the very same input vectors."""
+        labels = self.labels
+        encoder = self.encoder.at_least(labels.rows * max(each.min_share for each in learners))
+        if labels.rows == 0 or len(labels.classes) == 1:
+            return [Predictor(learner, encoder, labels, None) for learner in learners]
+
+        def fit(learner: Learner) -> Predictor:
+            learner = learner.penalized(encoder.layout.width / labels.rows, labels.deviation or 1.0)
+            estimator = learner.estimator(**learner.settings)
+            estimator.setFeaturesCol("_inputs").setPredictionCol("_prediction")
+            work = labels.rows * max(len(labels.classes) - 1, 1)
+            return Predictor(learner, encoder, labels, estimator.fit(for_iterating(examples, work)))
+
+        examples = encoder.encode(self.rows, "_inputs").select(labels.encoded(), "_inputs")
+        examples.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return concurrently(examples.sparkSession, *[partial(fit, each) for each in learners])
+        finally:
+            examples.unpersist()

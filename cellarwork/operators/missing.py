@@ -39,13 +39,17 @@ def count_flags(flags: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     )
 
 
-def missing_report(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
-    """The ``count`` columns with the most missing values, or all. Ties keep the order given."""
-    counts = count_flags(flag_missing(rows, columns), columns)
-    ranked = top(counts, [F.desc("missing"), "position"], count or len(columns))
+def rank_flags(flags: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` columns of ``flag_missing`` with the most flags. Ties keep the order given."""
+    ranked = top(count_flags(flags, columns), [F.desc("missing"), "position"], count)
     return ranked.select("column_name", "missing", "missing_ratio", "rank")
 
 
+def missing_report(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
+    """The ``count`` columns with the most missing values, or all of them."""
+    return rank_flags(flag_missing(rows, columns), columns, count or len(columns))
+
+
 def fill_or_drop(
     rows: DataFrame, required: Sequence[str], fills: Mapping[str, object]
 ) -> DataFrame:

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Scores are compared at this many decimals, so that summation order cannot break a tie.
-SCORE_PLACES = 9
+# Scores are compared in billionths, so that the order of summation cannot break a tie.
+SCORE_STEPS = 1e9
 
 
-def falling(score: Column | str) -> Column:
+def comparable(score: Column) -> Column:
+    """The score in whole steps. ``round`` would go through a decimal and be many times slower."""
+    return F.floor(score * SCORE_STEPS + 0.5)
+
+
+def falling(score: Column) -> Column:
     """The sort order of a floating-point score, best first."""
-    return F.round(score, SCORE_PLACES).desc()
+    return comparable(score).desc()
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

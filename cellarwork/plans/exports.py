@@ -33,7 +33,7 @@ def validate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int | None = 1
 ) -> DataFrame:
     """Write the clean table as merged CSV for sharing, and return what reading it back gives."""
     clean = Dataset(spark, data_dir).clean(*CLEAN_COLUMNS)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.columns import CLEAN_COLUMNS, NAME_COLUMNS, PRICE_GROUP, REVIEW_COLUMNS
+from cellarwork.execution import stage
 from cellarwork.jobs import cleaning
 from cellarwork.operators import profiling
 from cellarwork.operators.imputation import GroupMedians
-from cellarwork.operators.missing import missing_report
+from cellarwork.operators.missing import flag_missing, missing_report, rank_flags
 from cellarwork.operators.quantiles import approx_quantiles, exact_quantiles
-from cellarwork.plans.dataset import FITTED_PRICES, RAW_SOURCE, Dataset
+from cellarwork.plans.dataset import FITTED_PRICES, PRICE_INPUTS, RAW_SOURCE, Dataset
 
 COUNTED_CATEGORIES = (
     "country_norm",
@@ -39,7 +40,13 @@ def raw_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_missing_columns(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
     """The columns of the clean table with the most missing values."""
-    return missing_report(Dataset(spark, data_dir).clean(*CLEAN_COLUMNS), CLEAN_COLUMNS, count)
+    data, priced = Dataset(spark, data_dir), (*PRICE_INPUTS, *FITTED_PRICES)
+    rows = cleaning.standardize(cleaning.with_fingerprint(data.reviews()), data.synonyms)
+    # All but what the price rules need shrinks to one flag before the shuffle.
+    flags = flag_missing(rows, [name for name in CLEAN_COLUMNS if name not in priced])
+    survivors = stage(cleaning.first_copies(flags).drop("fingerprint"), "survivors")
+    clean = cleaning.PriceRules.fit(survivors).apply(survivors)
+    return rank_flags(flag_missing(clean, priced), CLEAN_COLUMNS, count)
 
 
 def top_countries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

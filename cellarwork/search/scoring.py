@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarwork.features.sparse import SparseRows
 from cellarwork.functions.vectors import euclidean_length
-from cellarwork.operators.ranking import SCORE_PLACES, falling, top_per_group
+from cellarwork.operators.ranking import SCORE_STEPS, falling, top_per_group
 
 MATCH_SCHEMA = "id long, neighbor_id long, similarity double"
 
@@ -42,7 +42,7 @@ def best_matches(
     if skip_own_id:
         cosines[query_ids[:, None] == candidate_ids] = 0
 
-    scores = np.where(cosines > 0, cosines.round(SCORE_PLACES), -1)
+    scores = np.where(cosines > 0, np.floor(cosines * SCORE_STEPS + 0.5), -1)
     rows, columns = [], []
     for _ in range(count):
         best = scores.argmax(axis=1)
@@ -59,5 +59,5 @@ def best_matches(
 
 def rank_matches(matches: DataFrame, count: int) -> DataFrame:
     """Each id's best ``count`` matches, with their ``rank``."""
-    ranked = top_per_group(matches, ["id"], [falling("similarity"), "neighbor_id"], count)
+    ranked = top_per_group(matches, ["id"], [falling(matches.similarity), "neighbor_id"], count)
     return ranked.select("id", "rank", "neighbor_id", "similarity")

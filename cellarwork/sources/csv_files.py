@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cellarwork.errors import MissingInputError
 from cellarwork.execution import stage
-from cellarwork.sources.tables import expecting_input
+from cellarwork.operators.lookups import Lookup
+from cellarwork.sources.tables import require_input
 
 # A doubled quote closes one quoted stretch and opens the next. Quotes count only at the start of a
 # field, so a stray one harms nothing. Possessive quantifiers keep long fields off the stack.
@@ -24,6 +25,7 @@ NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?(?:\n|\z))*+(?!\z)({FIELD}(?:,{FIELD}
 
 WHOLE_FILE_BYTES = 32 << 20
 PART_LINES = 4096
+RUN_KEY = ("file_path", "file_block_start", "run")
 
 
 def read_files(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame:
@@ -32,8 +34,8 @@ def read_files(spark: SparkSession, path: str, allow_empty: bool = False) -> Dat
     A file over ``WHOLE_FILE_BYTES`` comes as several ascending parts, each a CSV text with the
     file's header. Folders named ``key=value`` add their keys as columns.
     """
-    with expecting_input(path):
-        listed = spark.read.text(path, wholetext=True)
+    require_input(spark, path)
+    listed = spark.read.text(path, wholetext=True)
     if not allow_empty and not _selects_files(listed):
         raise MissingInputError(f"There are no files with content at {path}.")
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
@@ -108,12 +110,14 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, num_files: int = 1) -> None:
+def write_csv(rows: DataFrame, path: str, num_files: int | None = 1) -> None:
     """Overwrite ``path`` with UTF-8 CSV files that keep every value but the null/empty difference.
 
-    Each file is written by one task, so raise ``num_files`` with the size of the table.
+    Each file is written by one task. With ``None`` for ``num_files`` there is one per input split
+    and no shuffle, which suits a large table.
     """
-    rows.repartition(num_files).write.csv(
+    merged = rows.repartition(num_files) if num_files else rows
+    merged.write.csv(
         path,
         mode="overwrite",
         header=True,
@@ -131,7 +135,7 @@ def _selects_files(scan: DataFrame) -> bool:
 
 
 def _cut_into_parts(text_lines: DataFrame) -> DataFrame:
-    """Regroup the lines of large files into parts that hold whole records.
+    """Regroup the lines of large files into parts that hold the header and whole records.
 
     Lines are first cut into runs of ``PART_LINES``. A run starts inside a quoted field if an odd
     number of quotes precedes it in the file. Its lines up to the first one that evens the count
@@ -145,41 +149,42 @@ def _cut_into_parts(text_lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
     )
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    run = F.expr(f"line div {PART_LINES}")
-    lines = stage(numbered.withColumns({"run": run, "odd": quotes % 2}), "csv-lines")
-
-    run_key = ["file_path", "file_block_start", "run"]
-    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "run")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    runs = lines.groupBy(*run_key).agg(
-        F.sum("odd").alias("odd_lines"),
-        F.min(F.when(F.col("odd") == 1, F.col("line"))).alias("first_odd_line"),
-    )
-    runs = runs.withColumns(
-        {
-            "own_part": F.row_number().over(in_order),
-            "starts_inside": F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1,
-        }
-    )
-    opens_part = ~F.col("starts_inside") | F.isnotnull("first_odd_line")
-    runs = runs.withColumn("open_part", F.max(F.when(opens_part, F.col("own_part"))).over(earlier))
+    marks = {
+        "run": F.expr(f"line div {PART_LINES}"),
+        "is_odd": quotes % 2 == 1,
+        "has_text": ~F.col("value").isin("", "\r"),
+    }
+    lines = stage(numbered.withColumns(marks), "csv-lines")
 
     continues = F.col("starts_inside") & (F.col("line") <= F.coalesce("first_odd_line", "line"))
     part = F.when(continues, F.col("open_part")).otherwise(F.col("own_part"))
     sorted_lines = F.sort_array(F.collect_list(F.struct("own_part", "line", "value")))
     parts = (
-        lines.join(runs, run_key)
+        Lookup.of(_describe_runs(lines))
+        .join_to(lines, RUN_KEY, "inner")
         .groupBy(*identity, part.alias("part"))
         .agg(F.array_join(sorted_lines["value"], "\n").alias("body"))
     )
-    return _repeat_header(parts).select(*identity, "part", "content")
+    header = F.regexp_extract("body", NEXT_RECORD, 1).alias("header")
+    headers = Lookup.of(parts.where(F.col("part") == 1).select("file_path", header))
+    content = F.concat_ws("\n", F.when(F.col("part") > 1, F.col("header")), "body")
+    return headers.join_to(parts, ["file_path"]).select(*identity, "part", content.alias("content"))
 
 
-def _repeat_header(parts: DataFrame) -> DataFrame:
-    """Add ``content``: each part's ``body``, led by the first record of its file."""
-    header = F.regexp_extract("body", NEXT_RECORD, 1)
-    first = F.min(F.when(header != "", F.struct("part", header.alias("header"))))
-    headers = parts.groupBy("file_path").agg(first.alias("first"))
-    offset = F.zeroifnull(F.col("part") - F.col("first.part"))
-    content = F.concat_ws("\n", F.when(offset > 0, F.col("first.header")), "body")
-    return parts.join(headers, "file_path").where(offset >= 0).withColumn("content", content)
+def _describe_runs(lines: DataFrame) -> DataFrame:
+    """Per run from a file's header on: whether it ``starts_inside`` quotes, and its two parts."""
+    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "run")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    runs = lines.groupBy(*RUN_KEY).agg(
+        F.count_if("is_odd").alias("odd_lines"),
+        F.min(F.when(F.col("is_odd"), F.col("line"))).alias("first_odd_line"),
+        F.bool_or("has_text").alias("has_text"),
+    )
+    opens_part = ~F.col("starts_inside") | F.isnotnull("first_odd_line")
+    return (
+        runs.withColumn("has_begun", F.bool_or("has_text").over(in_order))
+        .where("has_begun")
+        .withColumn("own_part", F.row_number().over(in_order))
+        .withColumn("starts_inside", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1)
+        .withColumn("open_part", F.max(F.when(opens_part, F.col("own_part"))).over(earlier))
+    )

@@ -1,6 +1,8 @@
 """Small file operations on whichever file system the session reads its tables from."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``, which may be a glob pattern."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return bool(system.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -46,3 +49,14 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent``. That folder alone goes when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

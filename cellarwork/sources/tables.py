@@ -1,26 +1,31 @@
 """Parquet tables."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarwork.errors import MissingColumnsError, MissingInputError
+from cellarwork.sources import files
 
 ROW_GROUP_BYTES = 64 << 20
-PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.size": str(ROW_GROUP_BYTES)}
 
 
-@contextmanager
-def expecting_input(path: str) -> Iterator[None]:
-    """Turn Spark's complaints about an absent or empty ``path`` into one plain sentence."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingInputError(f"There is no input at {path}.") from error
-        raise
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """Snappy and 64 MiB row groups. Vector values rarely repeat, so they get no dictionary."""
+    plain = {
+        f"parquet.enable.dictionary#{field.name}.values.list.element": "false"
+        for field in rows.schema
+        if isinstance(field.dataType, VectorUDT)
+    }
+    return {"compression": "snappy", "parquet.block.size": str(ROW_GROUP_BYTES), **plain}
+
+
+def require_input(spark: SparkSession, path: str) -> None:
+    """Fail with one plain sentence where Spark would log a stack trace."""
+    if not files.exists(spark, path):
+        raise MissingInputError(f"There is no input at {path}.")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -36,13 +41,18 @@ def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    with expecting_input(path):
+    require_input(spark, path)
+    try:
         return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"There are no Parquet files at {path}.") from error
+        raise
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with Snappy Parquet in 64 MiB row groups, and return the stored table."""
-    rows.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.mode("overwrite").options(**parquet_options(rows)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -53,5 +63,5 @@ def append_to_table(rows: DataFrame, path: str) -> DataFrame:
     write would be invisible at first and then be published by the next write.
     """
     committer = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-    rows.write.mode("append").options(**PARQUET_OPTIONS, **committer).parquet(path)
+    rows.write.mode("append").options(**parquet_options(rows), **committer).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cellarwork.columns import REVIEW_COLUMNS
-from cellarwork.execution import stage
+from cellarwork.execution import stage, staged
 from cellarwork.features.space import FeatureSpace
 from cellarwork.jobs.cleaning import (
     STORED_COLUMNS,
@@ -60,7 +60,8 @@ def register_new_reviews(
     known = stage(with_fingerprint(stored).select("fingerprint"), "known")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        register.update(absent_from(stage(changed, "changed"), known, "fingerprint"), batch_id)
+        with staged(changed, "changed") as batch:
+            register.update(absent_from(batch, known, "fingerprint"), batch_id)
 
     reviews = with_fingerprint(feed).groupBy("fingerprint").agg(
         F.min("review_id").alias("review_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellarwork.sources.csv_files import as_files
-from cellarwork.sources.tables import PARQUET_OPTIONS, expecting_input, read_table
+from cellarwork.sources.tables import parquet_options, read_table, require_input
 
 # A backlog is worked off in micro-batches of this much input per core.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -31,10 +31,13 @@ def watch_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files that arrive in a folder as a stream, with the columns of ``read_files``."""
+    """The files that arrive in a folder as a stream, with the columns of ``read_files``.
+
+    Each file is read whole by one task. Files of more than some hundred MB need the batch reader.
+    """
+    require_input(spark, path)
     reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-    with expecting_input(path):
-        return as_files(reader.text(path, wholetext=True))
+    return as_files(reader.text(path, wholetext=True))
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,8 @@ class Schedule:
 
     def append(self, rows: DataFrame, table_path: str) -> StreamingQuery:
         """Append to a Parquet table. The sink's commit log makes each row appear exactly once."""
-        writer = rows.writeStream.format("parquet").options(path=table_path, **PARQUET_OPTIONS)
-        return self.start(rows.sparkSession, writer)
+        writer = rows.writeStream.format("parquet").options(**parquet_options(rows))
+        return self.start(rows.sparkSession, writer.option("path", table_path))
 
 
 @contextmanager

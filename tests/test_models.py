@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarwork.jobs import training
 from cellarwork.jobs.layout import OutputLayout
+from cellarwork.jobs.training import training_set
 from cellarwork.models import learners
 from cellarwork.models.predictor import Predictor
 from cellarwork.plans import classification, regression
@@ -159,7 +160,7 @@ def test_nothing_is_learned_from_held_out_rows(spark, odd_dir):
         {name: F.when(rows.is_test, new).otherwise(rows[name]) for name, new in changes.items()}
     )
     first, second = (
-        to_pandas(training.train_on_split(table, task, learners.LINEAR).predict(rows), "review_id")
+        to_pandas(training_set(table, task).train(learners.LINEAR).predict(rows), "review_id")
         for table in (rows, changed)
     )
     assert np.allclose(first["prediction"], second["prediction"], rtol=1e-9)
@@ -170,7 +171,7 @@ def test_a_loaded_model_predicts_as_the_trained_one(spark, odd_dir, tmp_path, le
     data = Dataset(spark, odd_dir)
     problem = training.VARIETY if learner.classifies else training.PRICE
     rows = data.labeled(problem)
-    trained = training.train_on_split(rows, problem.task(data.text_settings), learner)
+    trained = training_set(rows, problem.task(data.text_settings)).train(learner)
     trained.save(spark, str(tmp_path))
     loaded = Predictor.load(spark, str(tmp_path))
     assert loaded.learner == trained.learner
@@ -182,7 +183,7 @@ def test_one_class_or_no_inputs_still_give_predictions(spark, odd_dir):
     rows, task = data.labeled(training.COUNTRY), training.COUNTRY.task(data.text_settings)
     one_class = rows.where("country_norm = 'sao paulo'")
     for table in (one_class, rows.withColumn("description", F.lit(""))):
-        predictor = training.train_on_split(table, task, learners.LOGISTIC)
+        predictor = training_set(table, task).train(learners.LOGISTIC)
         assert {row.prediction for row in predictor.predict(rows).collect()} == {"sao paulo"}
 
 
