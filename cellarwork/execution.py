@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -99,3 +99,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(step.result() for step in running)
+
+
+def stack_results(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+    """Run the steps ``concurrently`` and return their tables as one."""
+    return reduce(DataFrame.unionByName, concurrently(spark, *steps))

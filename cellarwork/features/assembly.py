@@ -22,7 +22,8 @@ def assemble(
         name: vector_width(rows, name) if isinstance(rows.schema[name].dataType, VectorUDT) else 1
         for name in columns
     }
-    rows = rows.drop(output)
+    if output in rows.columns:
+        rows = rows.drop(output)
     if not any(widths.values()):
         return rows.select("*", sized(zero_vector(0), output, 0))
     filled = [name for name in columns if widths[name]]

@@ -32,7 +32,7 @@ from cellarwork.sources.state import State
 
 log = logging.getLogger(__name__)
 
-EXACT_WIDTH = 2560
+EXACT_WIDTH = 2048
 SPARE_AXES = 100
 MAX_PASSES = 20
 # Refinement ends when no variance grows by more than this share in a pass.

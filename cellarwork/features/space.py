@@ -1,7 +1,7 @@
 """The whole fitted feature space: numbers, category indicators and reduced text."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ LAYOUT_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Which columns become features. Numbers and categories that a table lacks are left out."""
+    """Which columns become features, and to how many components the text is reduced."""
 
     text: TextSettings
     numbers: tuple[str, ...] = NUMBER_FEATURES
@@ -41,6 +41,14 @@ class FeatureSettings:
     def text_only(cls, text: TextSettings) -> "FeatureSettings":
         return cls(text, numbers=(), categories=())
 
+    def present_in(self, rows: DataFrame) -> "FeatureSettings":
+        """The settings without the numbers and categories that a table lacks."""
+        return replace(
+            self,
+            numbers=tuple(name for name in self.numbers if name in rows.columns),
+            categories=tuple(name for name in self.categories if name in rows.columns),
+        )
+
     @property
     def columns(self) -> tuple[str, ...]:
         return (*self.numbers, *self.categories, self.text.column)
@@ -99,9 +107,7 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rows: DataFrame, settings: FeatureSettings) -> "FeatureSpace":
         """Learn from ``rows``, which are read several times and so should be a stored table."""
-        require_columns(rows, [settings.text.column])
-        numbers = tuple(name for name in settings.numbers if name in rows.columns)
-        category_columns = [name for name in settings.categories if name in rows.columns]
+        require_columns(rows, [*settings.categories, settings.text.column])
 
         def fit_text() -> tuple[Vocabulary, Projection]:
             terms = Vocabulary.fit(rows, settings.text)
@@ -109,9 +115,9 @@ class FeatureSpace:
             return terms, Projection.fit(weighed, "tfidf", settings.components)
 
         categories, (vocabulary, projection) = concurrently(
-            rows.sparkSession, lambda: CategoryIndex.fit(rows, category_columns), fit_text
+            rows.sparkSession, lambda: CategoryIndex.fit(rows, settings.categories), fit_text
         )
-        return cls(numbers, categories, vocabulary, projection, settings.components)
+        return cls(settings.numbers, categories, vocabulary, projection, settings.components)
 
     @property
     def input_columns(self) -> tuple[str, ...]:

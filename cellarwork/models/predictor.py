@@ -4,8 +4,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
@@ -84,12 +82,6 @@ class Predictor:
             return F.lit(0.0)
         return F.col("chances")[self.labels.classes.index(name)]
 
-    def importances(self) -> pa.Table:
-        """For a tree model: each input's ``block``, ``name`` and share of the error removed."""
-        slots = self.encoder.layout.table().select(["block", "name"])
-        shares = self.model.featureImportances.toArray() if self.model else np.zeros(len(slots))
-        return slots.append_column("importance", pa.array(shares[: len(slots)]))
-
     def save(self, spark: SparkSession, path: str) -> None:
         parameters = {
             "learner": self.learner.name,

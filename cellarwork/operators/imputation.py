@@ -39,6 +39,26 @@ def overall_median(rows: DataFrame, value: str) -> float | None:
     return middle["quantile"] if middle else None
 
 
+def imputation_errors(
+    known: DataFrame, hidden: DataFrame, value: str, keys: Sequence[str]
+) -> DataFrame:
+    """One row on how well medians of the ``known`` rows would have filled the ``hidden`` ones.
+
+    Returns ``hidden_rows``, how many were ``filled``, and their mean absolute error. Without keys,
+    the overall median is used.
+    """
+    gaps = hidden.withColumn("gap", F.lit(None).cast("double"))
+    if keys:
+        guessed = GroupMedians.fit(known, value, keys).fill(gaps, "gap", "guess")
+    else:
+        guessed = gaps.withColumn("guess", F.lit(overall_median(known, value)).cast("double"))
+    return guessed.agg(
+        F.count("*").alias("hidden_rows"),
+        F.count("guess").alias("filled"),
+        F.avg(F.abs(F.col("guess") - F.col(value))).alias("mae"),
+    )
+
+
 def impute_with_fallback(
     rows: DataFrame, value: str, keys: Sequence[str], output: str
 ) -> DataFrame:

@@ -1,13 +1,12 @@
 """Multinomial naive Bayes in DuckDB SQL."""
 
-from cellarwork.plans.cleaning_sql import WITH_CLEAN
+from cellarwork.plans.cleaning_sql import IS_TEST, WITH_CLEAN
 from cellarwork.plans.text_sql import token_counts, vocabulary, weights
 
 # A variety scores as if it had seen none of the terms, plus a bonus for each that it has seen.
 _WITH_PREDICTIONS = f"""{WITH_CLEAN},
     labeled AS MATERIALIZED (
-        SELECT review_id, right(fingerprint, 1) IN ('0', '1', '2') AS is_test, variety_canonical,
-            description
+        SELECT review_id, {IS_TEST} AS is_test, variety_canonical, description
         FROM clean WHERE variety_canonical IS NOT NULL),
     training AS (SELECT review_id, variety_canonical AS class FROM labeled WHERE NOT is_test),
     counts AS MATERIALIZED ({token_counts("labeled")}),

@@ -12,7 +12,7 @@ from cellarwork.operators.imputation import GroupMedians, impute_with_fallback
 from cellarwork.operators.missing import fill_or_drop
 from cellarwork.operators.sampling import SEED, sample_rows
 from cellarwork.operators.transliteration import transliterate
-from cellarwork.plans.dataset import Dataset, outputs
+from cellarwork.plans.dataset import PRICE_INPUTS, Dataset, outputs
 
 REQUIRED_VALUES = ("points", "price_winsor")
 FILL_VALUES = MappingProxyType(
@@ -122,8 +122,7 @@ def clean_new_reviews(
 ) -> DataFrame:
     """Save the price rules of the main export, load them, and clean the new reviews with them."""
     data, out = Dataset(spark, data_dir), outputs(spark, output_dir)
-    _, prices = data.clean_with_prices()
-    rules = data.saved_rules(prices, out.cleaning_state)
+    rules = data.saved_rules(data.clean(*PRICE_INPUTS), out.cleaning_state)
     return rules.clean_batch(data.reviews("new_reviews")).select(
         "review_id",
         "country_norm",

@@ -45,6 +45,7 @@ def quantile(value: str, percent: int) -> str:
 POINTS = f"TRY_CAST(trunc({number('points::VARCHAR')}) AS INTEGER)"
 ANY_PRICE = number("replace(price::VARCHAR, ',', '')")
 PRICE = f"CASE WHEN {ANY_PRICE} > 0 THEN {ANY_PRICE} END"
+IS_TEST = "(right(fingerprint, 1) IN ('0', '1', '2'))"
 
 
 def standardized(source: str, names: Sequence[str] = NAME_COLUMNS) -> str:

@@ -87,7 +87,7 @@ class Dataset:
         """The clean reviews whose label for ``problem`` is known, with its inputs and the split."""
         return problem.labeled(self.clean(*problem.columns))
 
-    def saved_rules(self, prices: PriceRules, path: str) -> CleaningRules:
-        """Save the cleaning rules and return the copy that loading gives back."""
-        CleaningRules(self.synonyms, prices).save(self.spark, path)
+    def saved_rules(self, survivors: DataFrame, path: str) -> CleaningRules:
+        """Fit and save the cleaning rules, and return the copy that loading gives back."""
+        CleaningRules(self.synonyms, PriceRules.fit(survivors)).save(self.spark, path)
         return CleaningRules.load(self.spark, path)

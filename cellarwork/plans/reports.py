@@ -1,13 +1,17 @@
 """Data quality reports, and the tables behind the price and variety charts."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.columns import CLEAN_COLUMNS, NAME_COLUMNS, PRICE_GROUP, REVIEW_COLUMNS
-from cellarwork.execution import stage
+from cellarwork.execution import stack_results, stage
 from cellarwork.jobs import cleaning
+from cellarwork.jobs.training import held_out_rows, training_rows
 from cellarwork.operators import profiling
-from cellarwork.operators.imputation import GroupMedians
+from cellarwork.operators.imputation import GroupMedians, imputation_errors
 from cellarwork.operators.missing import flag_missing, missing_report, rank_flags
 from cellarwork.operators.quantiles import approx_quantiles, exact_quantiles
 from cellarwork.plans.dataset import FITTED_PRICES, PRICE_INPUTS, RAW_SOURCE, Dataset
@@ -22,6 +26,13 @@ COUNTED_CATEGORIES = (
     "taster_name_norm",
     "variety_canonical",
 )
+PRICE_GROUPINGS = {
+    "all": (),
+    "country": ("country_norm",),
+    "variety": ("variety_norm",),
+    "country and variety": ("country_norm", "variety_norm"),
+    "province and variety": ("province_norm", "variety_norm"),
+}
 PRICE_PERCENTS = (1, 25, 50, 75, 99)
 QUARTILES = {25: "price_q1", 50: "price_median", 75: "price_q3"}
 
@@ -73,6 +84,18 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.conflicts_among_copies(Dataset(spark, data_dir).reviews())
 
 
+def price_imputation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which grouping fills prices best: held-out prices are hidden, filled and compared."""
+    rows = Dataset(spark, data_dir).clean("is_test", "province_norm", *PRICE_INPUTS)
+    known, hidden = training_rows(rows), held_out_rows(rows).where(F.isnotnull("price"))
+
+    def measure(name: str, keys: Sequence[str]) -> DataFrame:
+        errors = imputation_errors(known, hidden, "price", keys)
+        return errors.select(F.lit(name).alias("median_of"), "*")
+
+    return stack_results(spark, [partial(measure, *each) for each in PRICE_GROUPINGS.items()])
+
+
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median price of each country and variety, from one mergeable sketch per group."""
     rows = Dataset(spark, data_dir).distinct(*PRICE_GROUP, "price")

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from cellarwork.columns import CLEAN_COLUMNS, REVIEW_COLUMNS
-from cellarwork.plans.cleaning_sql import ANY_PRICE, POINTS, WITH_CLEAN, quantile
+from cellarwork.plans.cleaning_sql import ANY_PRICE, IS_TEST, POINTS, WITH_CLEAN, quantile
 from cellarwork.plans.dataset import RAW_SOURCE
-from cellarwork.plans.reports import COUNTED_CATEGORIES
+from cellarwork.plans.reports import COUNTED_CATEGORIES, PRICE_GROUPINGS
 
 MISSING_RATIO = "((20000 * missing + reviews) // nullif(2 * reviews, 0)) / 10000 AS missing_ratio"
 
@@ -73,6 +73,23 @@ CONFLICTS_AMONG_COPIES = f"""{WITH_CLEAN}
         first(price ORDER BY review_id) IS NULL AND count(price) > 0 AS price_discarded
     FROM standard GROUP BY fingerprint HAVING count(*) > 1"""
 
+
+def _imputation_error(name: str, keys: Sequence[str]) -> str:
+    same_group = " AND ".join(["true", *[f"hidden.{key} = known.{key}" for key in keys]])
+    return f"""
+        SELECT '{name}' AS median_of, count(*) AS hidden_rows, count(median) AS filled,
+            avg(abs(median - price)) AS mae
+        FROM (SELECT * FROM clean WHERE {IS_TEST} AND price IS NOT NULL) AS hidden
+        LEFT JOIN (
+            SELECT {", ".join([*keys, quantile("price", 50)])} AS median
+            FROM clean WHERE NOT {IS_TEST} GROUP BY ALL
+        ) AS known ON {same_group}"""
+
+
+IMPUTATION_ERRORS = WITH_CLEAN + " UNION ALL ".join(
+    _imputation_error(name, keys) for name, keys in PRICE_GROUPINGS.items()
+)
+
 _LINE = """count(*) AS reviews,
     CASE WHEN count(DISTINCT points) > 1 AND count(DISTINCT price_winsor) > 1
         THEN corr(price_winsor, points) END AS correlation,

@@ -55,7 +55,8 @@ def stream_deduplicate_reviews(
     data, out = Dataset(spark, data_dir), outputs(spark, output_dir)
     path, schedule = out.table("register"), Schedule(out.checkpoint("register"))
     feed = watch_table(spark, data.path("new_reviews"))
-    reviews.register_new_reviews(feed, data.reviews(), path, schedule).awaitTermination()
+    with reviews.fingerprint_index(data.reviews()) as known:
+        reviews.register_new_reviews(feed, known, path, schedule).awaitTermination()
     return reviews.register_table(path).read(spark)
 
 

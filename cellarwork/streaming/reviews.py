@@ -1,12 +1,15 @@
 """The streaming jobs. Their results do not depend on arrival order, batching or restarts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cellarwork.columns import REVIEW_COLUMNS
-from cellarwork.execution import stage, staged
 from cellarwork.features.space import FeatureSpace
 from cellarwork.jobs.cleaning import (
     STORED_COLUMNS,
@@ -15,7 +18,6 @@ from cellarwork.jobs.cleaning import (
     standardize,
     with_fingerprint,
 )
-from cellarwork.operators.deduplication import absent_from
 from cellarwork.operators.missing import count_flags, flag_missing
 from cellarwork.sources.csv_files import parse_files
 from cellarwork.sources.tables import select_present
@@ -48,20 +50,31 @@ def register_table(path: str) -> KeyedTable:
     return KeyedTable(path, ["fingerprint"], StructType.fromDDL(columns))
 
 
+@contextmanager
+def fingerprint_index(stored: DataFrame) -> Iterator[DataFrame]:
+    """The stored reviews' fingerprints, partitioned, sorted and cached for the length of a block.
+
+    A micro-batch is then shuffled to meet them, and they never move again.
+    """
+    fingerprints = with_fingerprint(stored).select("fingerprint").distinct()
+    index = fingerprints.sortWithinPartitions("fingerprint").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield index
+    finally:
+        index.unpersist()
+
+
 def register_new_reviews(
-    feed: DataFrame, stored: DataFrame, table_path: str, schedule: Schedule
+    feed: DataFrame, known: DataFrame, table_path: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep one row in ``register_table`` for each review of the feed that ``stored`` lacks.
+    """Keep one row in ``register_table`` for each review of the feed that is not ``known``.
 
-    The stored reviews are fingerprinted once, at the start. A micro-batch scans those fingerprints
-    for its own, and shuffles them only if it is too large to broadcast.
+    ``known`` comes from ``fingerprint_index``.
     """
     register = register_table(table_path)
-    known = stage(with_fingerprint(stored).select("fingerprint"), "known")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        with staged(changed, "changed") as batch:
-            register.update(absent_from(batch, known, "fingerprint"), batch_id)
+        register.update(changed.join(known, "fingerprint", "left_anti"), batch_id)
 
     reviews = with_fingerprint(feed).groupBy("fingerprint").agg(
         F.min("review_id").alias("review_id"),

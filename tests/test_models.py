@@ -141,6 +141,18 @@ def test_importance_covers_every_input_and_favors_the_price(spark, data_dir):
     assert "price_winsor" in ranked["name"].head(10).tolist()
 
 
+def test_weights_say_what_a_change_of_input_adds(spark, odd_dir):
+    data, problem = Dataset(spark, odd_dir), training.PRICE
+    prepared = training_set(data.labeled(problem), problem.task(data.text_settings))
+    changed = [(88, None, ""), (89, None, ""), (88, "syrah", ""), (88, None, "oak")]
+    rows = spark.createDataFrame(changed, ["points", "variety_canonical", "description"])
+    rows = rows.withColumns(dict.fromkeys(["country_norm", "province_norm"], F.lit("unseen")))
+    base, *others = to_pandas(prepared.train(learners.LINEAR).predict(rows))["prediction"]
+    weights = to_pandas(regression.price_model_weights(spark, odd_dir), ["block", "name"])["weight"]
+    named = [("number", "points"), ("variety_canonical", "syrah"), ("term", "oak")]
+    assert weights[named].tolist() == pytest.approx([other - base for other in others])
+
+
 def test_loaded_models_score_new_reviews(spark, data_dir):
     scored = to_pandas(regression.score_new_reviews(spark, data_dir), "review_id")
     new = run_sql(data_dir, CLEAN_NEW_REVIEWS).to_pandas().set_index("review_id").sort_index()
@@ -202,3 +214,9 @@ def test_one_class_or_no_inputs_still_give_predictions(spark, odd_dir):
 )
 def test_without_labels_there_is_nothing_to_measure(spark, blank_dir, query, rows, measure):
     assert [row[measure] for row in query(spark, blank_dir).collect()] == [None] * rows
+
+
+def test_without_labels_no_input_matters(spark, blank_dir):
+    importances = regression.tree_feature_importance(spark, blank_dir).collect()
+    assert importances == [("number", "price_winsor", 0.0, 1)]
+    assert regression.price_model_weights(spark, blank_dir).collect() == [("number", "points", 0.0)]

@@ -9,7 +9,8 @@ from cellarwork.features import projection
 from cellarwork.features.projection import Projection
 from cellarwork.functions.vectors import sized
 from cellarwork.plans import features, text
-from tests.comparison import to_pandas, weight_matrix
+from cellarwork.plans.text_sql import VOCABULARY
+from tests.comparison import run_sql, to_pandas, weight_matrix
 
 
 def eigenvalues(matrix):
@@ -47,6 +48,16 @@ def test_explained_variance_is_within_one_percent(spark, data_dir, monkeypatch,
     assert found["cumulative_share"].to_numpy() == pytest.approx(shares.cumsum(), rel=0.01)
 
 
+def test_components_are_named_by_their_largest_loadings(spark, odd_dir):
+    axes = np.linalg.eigh(np.cov(weight_matrix(odd_dir), rowvar=False))[1][:, ::-1]
+    names = run_sql(odd_dir, VOCABULARY).sort_by("term_index")["term"].to_numpy()
+    found = to_pandas(text.pca_component_terms(spark, odd_dir, count=3), ["component", "rank"])
+    strongest = np.argsort(-np.abs(axes).round(9), axis=0, kind="stable")[:3]
+    assert found["term"].tolist() == names[strongest.T].ravel().tolist()
+    sizes = np.take_along_axis(np.abs(axes), strongest, axis=0)
+    assert found["loading"].abs().to_numpy() == pytest.approx(sizes.T.ravel())
+
+
 @pytest.mark.parametrize("rows", [4, 400])
 def test_refinement_finds_an_axis_spread_over_many_quiet_slots(spark, monkeypatch, rows):
     monkeypatch.setattr(projection, "EXACT_WIDTH", 20)
@@ -64,3 +75,4 @@ def test_refinement_finds_an_axis_spread_over_many_quiet_slots(spark, monkeypatc
 def test_reviews_without_any_term_have_no_components(spark, blank_dir):
     assert text.reduce_text_pca(spark, blank_dir).collect() == [(1, 0, 0.0, [])]
     assert text.pca_explained_variance(spark, blank_dir).collect() == []
+    assert text.pca_component_terms(spark, blank_dir).collect() == []
