@@ -17,7 +17,7 @@ from cellarwork.models import metrics
 from cellarwork.models.learners import LEARNERS
 from cellarwork.models.predictor import Predictor
 from cellarwork.plans.catalog import all_queries
-from cellarwork.session import build_session
+from cellarwork.session import command_session
 from cellarwork.sources import csv_files, dictionaries, exports
 from cellarwork.sources.tables import read_table, select_present, write_table
 from cellarwork.streaming.reviews import stage_exports
@@ -191,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"cellarwork-{options.command}")
+    spark = SparkSession.getActiveSession() or command_session(f"cellarwork-{options.command}")
     try:
         result = options.run(spark, options)
     except CellarworkError as error:

@@ -1,5 +1,6 @@
-"""The Spark session of the command line. Library callers bring their own."""
+"""Spark sessions for the command line and for one machine. Library callers bring their own."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,20 +15,28 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+MAX_LOCAL_GIGABYTES = 16
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(name: str, cores: int, memory: str) -> SparkSession:
-    """Start a single-machine session with one shuffle partition per core."""
+def local_session(name: str, cores: int) -> SparkSession:
+    """A single-machine session with memory and shuffle width to suit its cores."""
     return build_session(
         name,
         {
             "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
+            # Reading or writing the model-ready table takes a few hundred MB per task.
+            "spark.driver.memory": f"{min(cores + 2, MAX_LOCAL_GIGABYTES)}g",
             "spark.sql.shuffle.partitions": str(cores),
         },
     )
+
+
+def command_session(name: str) -> SparkSession:
+    """The session that ``spark-submit`` describes, or else a local one on all cores."""
+    is_submitted = {"PYSPARK_GATEWAY_PORT", "PYSPARK_SUBMIT_ARGS"} & os.environ.keys()
+    return build_session(name) if is_submitted else local_session(name, os.cpu_count() or 1)

@@ -59,6 +59,8 @@ def fingerprint_index(stored: DataFrame) -> Iterator[DataFrame]:
     fingerprints = with_fingerprint(stored).select("fingerprint").distinct()
     index = fingerprints.sortWithinPartitions("fingerprint").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Spark knows how a cached table is partitioned only once it has been built.
+        index.count()
         yield index
     finally:
         index.unpersist()

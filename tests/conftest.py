@@ -8,7 +8,7 @@ from tests import sample_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("cellarwork-tests", cores=4, memory="6g")
+    session = local_session("cellarwork-tests", cores=4)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
