@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,19 @@ OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
     "--interval": {"help": "such as '1 minute'; default: load what has arrived, then end"},
 }
+PATH_OPTIONS = (
+    "data",
+    "input",
+    "synonyms",
+    "stop_words",
+    "clean",
+    "model_ready",
+    "state",
+    "model",
+    "output",
+    "report",
+    "checkpoint",
+)
 
 
 def preprocess(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -193,6 +207,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or command_session(f"cellarwork-{options.command}")
     try:
+        _require_separate_paths(options)
         result = options.run(spark, options)
     except CellarworkError as error:
         log.error("%s", error)
@@ -215,6 +230,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _require_separate_paths(options: Namespace) -> None:
+    """Outputs are overwritten, so a slip of the pen must not put another path inside one."""
+    given = {name: getattr(options, name, None) for name in PATH_OPTIONS}
+    folders = {name: path.rstrip("/") + "/" for name, path in given.items() if path}
+    for outer, inner in permutations(folders, 2):
+        if folders[inner].startswith(folders[outer]):
+            raise SettingError(f"The {inner} path must not be, or lie inside, the {outer} path.")
+
+
 def _raw_reviews(spark: SparkSession, options: Namespace) -> tuple[DataFrame, list[str] | None]:
     """The input, and the order that decides between copies if it is not that of ``review_id``."""
     if options.format == "parquet":

@@ -73,11 +73,15 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: TextSettings) -> "Vocabulary":
-        """Learn terms and weights in one pass. At most ``max_terms`` rows are fetched."""
+        """Learn terms and weights in one pass."""
+        return cls.from_counts(count_tokens(rows, settings), settings)
+
+    @classmethod
+    def from_counts(cls, tokens: DataFrame, settings: TextSettings) -> "Vocabulary":
+        """Pick the terms from ``count_tokens``. At most ``max_terms`` of them are fetched."""
         is_total = F.col("term") == ""
         counts = (
-            count_tokens(rows, settings)
-            .where(is_total | (F.col("doc_count") >= settings.min_documents))
+            tokens.where(is_total | (F.col("doc_count") >= settings.min_documents))
             .orderBy(is_total.desc(), F.desc("total_count"), "term")
             .limit(settings.max_terms + 1)
             .toArrow()

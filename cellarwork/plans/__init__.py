@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that write
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write
 tables or models also take ``output_dir``; without it their outputs last as long as the session.
 
 Each ``*_sql`` module states the results of its neighbor in DuckDB SQL, for the tests.

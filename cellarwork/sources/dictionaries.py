@@ -10,14 +10,14 @@ MAX_STOP_WORDS = 100_000
 
 # Common other names of grape varieties, in normalized spelling, under their preferred name.
 GRAPE_ALIASES = {
-    "cabernet sauvignon": ["cab sauv", "cabernet", "cabernet sauv."],
-    "chenin blanc": ["steen"],
-    "grenache": ["garnacha"],
-    "gruner veltliner": ["gruener veltliner"],
-    "pinot grigio": ["pinot gris"],
-    "pinot noir": ["spatburgunder"],
+    "cabernet sauvignon": ["cabernet sauv.", "cab sauv", "cabernet"],
     "sauvignon blanc": ["sauv. blanc"],
+    "pinot noir": ["spatburgunder"],
+    "pinot grigio": ["pinot gris"],
     "syrah": ["shiraz"],
+    "grenache": ["garnacha"],
+    "chenin blanc": ["steen"],
+    "gruner veltliner": ["gruener veltliner"],
 }
 
 

@@ -55,7 +55,8 @@ def test_queries_run_by_name(run, odd_dir, capsys):
     ("line", "message"),
     [
         ("preprocess --input @none --clean @a --model-ready @b --state @c", "no input at"),
-        ("apply --input @none --state @none --output @a", "no complete feature state"),
+        ("apply --input @a --state @none --output @b", "no complete feature state"),
+        ("export --clean @out/clean --output @out", "must not be, or lie inside"),
         ("train --clean @a --predict points --learner logistic --model @b", "cannot predict"),
     ],
 )
