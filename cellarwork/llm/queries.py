@@ -6,14 +6,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarwork.llm.embedding_dedup import embedding_groups
+from cellarwork.llm.html_extraction import extract_main_text, fit_labeller
+from cellarwork.llm.license_scans import scan_licenses
+from cellarwork.llm.lm_scoring import CorpusModel
+from cellarwork.llm.packing import cut_into_pieces, pack_pieces
 from cellarwork.llm.quality_rules import judge_quality
 from cellarwork.llm.secret_scans import PATTERN_KINDS, scan_secrets
+from cellarwork.llm.sentencepiece_codec import encode_texts
 from cellarwork.llm.simhash import simhash_groups
 from cellarwork.llm.url_filters import ALLOW, BLOCK, UrlRule, judge_urls
+from cellarwork.llm.word_cache import tokenizer_file
 from cellarwork.sources import files
 from cellarwork.sources.tables import read_table
 
 SMALL_SPLIT_BYTES = 4 << 20
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+FOLDS, HELD_OUT_FOLD = 7, 2
 
 SITE_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -33,6 +43,54 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = corpus_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other boilerplate."""
+    pages = corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main licence with the passage that states it, and all licences found."""
+    return scan_licenses(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "license",
+        "dice",
+        F.get("matches.passage", 0).alias("passage"),
+        F.array_join("matches.license", ",").alias("licenses"),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates within its label, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, f"{data_dir}/embeddings.parquet"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under models that never saw a seventh of them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD)
+    scores = CorpusModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's ids, checked against the SentencePiece library and by decoding them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    encoded = encode_texts(docs, tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir), verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = simhash_groups(corpus_table(spark, data_dir, "documents"))
