@@ -54,9 +54,14 @@ class Battery:
 
     @property
     def p_value(self) -> float:
-        """The chance that an ordinary token looks this random; 1 if it cannot be random at all."""
-        statistic = self.classes + self.uniformity**2 + self.runs**2 + self.serial_correlation**2
-        freedom = self.class_freedom + 3
+        """The chance that an ordinary token looks this random; 1 if it cannot be random at all.
+
+        Three tests are one-sided. Ordinary tokens repeat characters and stay in one part of the
+        alphabet, whereas keys that people type err the other way and are no less secret for it.
+        """
+        signs_of_order = (self.uniformity, -self.runs, self.serial_correlation)
+        statistic = self.classes + sum(max(score, 0) ** 2 for score in signs_of_order)
+        freedom = self.class_freedom + len(signs_of_order) / 2
         if _normal_cdf(-_normal_score(statistic, freedom)) < BATTERY_LEVEL:
             return 1.0
         # Patnaik's approximation of the noncentral chi-squared distribution.
