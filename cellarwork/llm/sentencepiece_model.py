@@ -90,7 +90,11 @@ class SentencePieceModel:
     def tokenizer(self) -> Tokenizer:
         """Encodes normalized text that already has its leading space."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        steps = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # Text that spells the name of a byte piece is broken up, or it would match that piece.
+            steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         whole = [p.text.replace(MARKER, " ") for p in self.pieces if p.kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text) for text in whole if " " not in text])
         return tokenizer
@@ -110,17 +114,9 @@ class SentencePieceModel:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
     def _unigram(self) -> models.Unigram:
-        """Reserved pieces must not match text that happens to spell them.
-
-        A leading space rules that out, as marked text has none. Byte pieces have to keep their
-        names, so they get a score that any other reading of their six characters beats.
-        """
-        lowest = 7 * (min(piece.score for piece in self.pieces) - 1)
+        """Reserved pieces get a space, which marked text never has, so that no text spells them."""
         reserved = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
-        scores = [
-            (f" {text}" if kind in reserved else text, lowest if kind == Kind.BYTE else score)
-            for text, score, kind in self.pieces
-        ]
+        scores = [(" " * (kind in reserved) + text, score) for text, score, kind in self.pieces]
         return models.Unigram(scores, self._unknown_id, self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
