@@ -52,12 +52,14 @@ def random_page(words: Sequence[str], random: Random) -> str:
 class _Layout:
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words, self._random = words, random
-        self._tag_rate = random.choice((0, 0, 0.5, 1, 1))
+        self._is_table = self._chance(0.12)
+        self._tag_rate = 0 if self._is_table else random.choice((0, 0, 0.5, 1, 1))
         self._name_rate = random.choice((0, 0.5, 0.9, 1))
 
     def page(self) -> str:
-        if self._chance(0.04):
-            return self._article_text()
+        if self._chance(0.06):
+            bare = self._article_text() if self._chance(0.6) else self._main_text(1, 40)
+            return self._random.choice(("{}", "<div>{}</div>")).format(bare)
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
         before = self._some(self._menu, self._sidebar, self._advert, self._related, rate=0.15)
         article = "" if self._chance(0.04) else self._region("article", self._article_text())
@@ -65,8 +67,8 @@ class _Layout:
         columns = [self._wrapped(before + article + after, "main"), self._some(self._sidebar)]
         self._random.shuffle(columns)
         bottom = self._some(self._footer, rate=0.85) + self._some(self._notice, rate=0.2)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        if self._is_table:
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
     def _article_text(self) -> str:
@@ -161,6 +163,8 @@ class _Layout:
 
     def _region(self, region: str, inner: str, is_declared: bool = False) -> str:
         """Wrap a region in its own tag, under a telling name, or in a ``div`` that tells nothing."""
+        if self._is_table and region in ("header", "article", "footer") and self._chance(0.5):
+            return f"<td>{inner}</td>"
         tags, names = (listed.split() for listed in REGIONS[region])
         has_tag = bool(tags) and self._chance(self._tag_rate * (0.3 if region == "advert" else 1))
         tag = self._random.choice(tags if has_tag else ("div", "div", "div", "section"))
