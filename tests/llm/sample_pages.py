@@ -1,4 +1,4 @@
-"""Hand-written pages in layouts that training does not generate. All their text is made up."""
+"""Hand-written pages that training never sees. All their text is made up."""
 
 TITLE = "Harbor bridge reopens after two years of repairs"
 PARAGRAPHS = [
