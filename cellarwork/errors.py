@@ -23,3 +23,7 @@ class TooLargeError(CellarworkError):
 
 class SettingError(CellarworkError):
     """A session setting or job parameter is absent or cannot be used."""
+
+
+class NotConvergedError(CellarworkError):
+    """An iterative fit or search used up its passes short of the accuracy that it promises."""

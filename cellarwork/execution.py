@@ -4,8 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import cycle
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from cellarwork.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
+SMALL_TABLE_TASKS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,36 +34,67 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+@dataclass(frozen=True)
+class Scratch:
+    """A folder of the application's own making, for tables that only it reads."""
+
+    folder: str
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(path := self.path(name))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+def _session_scratch(spark: SparkSession, parent: str) -> Scratch:
+    return Scratch(files.make_temporary_folder(spark, parent))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for data that may vanish with the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    return _session_scratch(spark, shared_folder(spark)).path(name)
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and continue from there.
+    """Write ``rows`` to the shared folder and continue from there, until the application ends.
 
     Later passes read only the columns they need, and a lost executor costs them one file split
     instead of the whole lineage.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, name))
+    spark = rows.sparkSession
+    return _session_scratch(spark, shared_folder(spark)).stage(rows, name)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """A place to stage tables for the length of a block, after which the space is given back."""
+    parent = _session_scratch(spark, shared_folder(spark)).folder
+    with files.temporary_folder(spark, parent) as folder:
+        yield Scratch(folder)
 
 
 @contextmanager
 def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """``stage`` for the length of a block, after which the space is given back."""
-    spark = rows.sparkSession
-    with files.temporary_folder(spark, _session_folder(spark, shared_folder(spark))) as folder:
-        yield _write_and_read(rows, f"{folder}/{name}")
+    with temporary_scratch(rows.sparkSession) as scratch:
+        yield scratch.stage(rows, name)
+
+
+@contextmanager
+def scratch_per_pass(spark: SparkSession) -> Iterator[Callable[[], Scratch]]:
+    """For a loop whose passes read only the one before: a call frees all but the last scratch."""
+    with ExitStack() as even, ExitStack() as odd:
+        turns = cycle((even, odd))
 
+        def next_scratch() -> Scratch:
+            holder = next(turns)
+            holder.close()
+            return holder.enter_context(temporary_scratch(spark))
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        yield next_scratch
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -80,9 +114,8 @@ def for_iterating(rows: DataFrame, work: int) -> DataFrame:
 
 
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Arrange ``count`` rows by key alone, so that a seeded fit does not depend on file layout."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(1 + count // MIN_TASK_ROWS, cores), count // MAX_TASK_ROWS)
+    """Arrange ``count`` rows by key alone, so that a seeded fit is the same on any cluster."""
+    partitions = max(min(1 + count // MIN_TASK_ROWS, SMALL_TABLE_TASKS), count // MAX_TASK_ROWS)
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 

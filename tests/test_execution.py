@@ -8,6 +8,7 @@ import pytest
 from cellarwork import execution
 from cellarwork.errors import SettingError
 from cellarwork.plans import cleaning, features, reports, text
+from cellarwork.sources import files
 
 
 def plan_of(rows, capsys):
@@ -23,6 +24,13 @@ def test_staged_tables_go_to_the_shared_folder(spark, tmp_path, setting):
     assert all(str(tmp_path) in path for path in staged.inputFiles())
 
 
+def test_a_loop_keeps_only_its_last_two_passes_and_then_nothing(spark):
+    with execution.scratch_per_pass(spark) as next_scratch:
+        folders = [next_scratch().folder for _ in range(4)]
+        assert [files.exists(spark, folder) for folder in folders] == [False, False, True, True]
+    assert not any(files.exists(spark, folder) for folder in folders)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
