@@ -2,8 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import chain
+from collections.abc import Hashable, Iterable, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -13,7 +13,7 @@ from cellarwork.llm.html_blocks import HEADINGS, Block, Element
 
 PATH_BUCKETS = 1 << 14
 WORD_BUCKETS = 1 << 12
-MEASURES = 10
+MEASURES = 12
 # Elements that structure running text. The container of a block is its first ancestor beyond them.
 TEXT_TAGS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 SENTENCE_ENDS = ".!?…。！？\"”»"
@@ -36,7 +36,9 @@ class Features(NamedTuple):
 
 
 def page_features(blocks: Sequence[Block]) -> Features:
-    paths = ([name.encode() for name in _path_names(block)] for block in blocks)
+    all_paths = {block.owner.path for block in blocks} or {frozenset()}
+    everywhere = frozenset.intersection(*all_paths)
+    paths = (_path_names(block, everywhere) for block in blocks)
     words = (block.text.encode().lower().split() for block in blocks)
     measures = np.array(_measures(blocks), np.float32).reshape(-1, MEASURES)
     return Features(
@@ -56,8 +58,10 @@ def _bags(items: Iterable[list[bytes]], buckets: int) -> Bags:
     return Bags(hashes % buckets, np.fromiter(map(len, hashed), np.int64))
 
 
-def _path_names(block: Block) -> list[str]:
-    return [f"leaf {block.owner.enclosing_block().tag}", *sorted(block.owner.path)]
+def _path_names(block: Block, everywhere: frozenset[str]) -> list[bytes]:
+    """A name that all blocks share, like a form around the whole page, has a vector of its own."""
+    names = (f"all {name}" if name in everywhere else name for name in sorted(block.owner.path))
+    return [name.encode() for name in (f"leaf {block.owner.enclosing_block().tag}", *names)]
 
 
 def _container(element: Element) -> Element:
@@ -77,24 +81,36 @@ def _steps_between(start: Element, end: Element) -> tuple[int, int]:
     return up, down
 
 
+def _prose_shares(blocks: Sequence[Block], groups: Sequence[Hashable]) -> list[float]:
+    """For each block, the text outside links in its group, relative to the richest group."""
+    prose: Counter[Hashable] = Counter()
+    for block, group in zip(blocks, groups):
+        prose[group] += len(block.text) * (1 - block.link_share)
+    most = max([1, *prose.values()])
+    return [prose[group] / most for group in groups]
+
+
 def _measures(blocks: Sequence[Block]) -> list[tuple]:
+    """Blocks are of one series if they are siblings with the same path, as paragraphs are."""
     containers = [_container(block.owner) for block in blocks]
-    prose: Counter[Element] = Counter()
-    for block, container in zip(blocks, containers):
-        prose[container] += len(block.text) * (1 - block.link_share)
-    most_prose, sizes = max([1, *prose.values()]), Counter(containers)
+    elements = (block.owner.enclosing_block() for block in blocks)
+    series = [(element.parent, element.path) for element in elements]
+    container_shares, series_shares = (_prose_shares(blocks, x) for x in (containers, series))
+    sizes = Counter(containers)
     with_title = {where for block, where in zip(blocks, containers) if "h1" in block.owner.path}
     return [
         (
             math.log(min(len(block.text), 2000)) / 2 - 2,
             block.link_share,
             block.text[-1] in SENTENCE_ENDS,
-            prose[container] / most_prose,
-            math.log(min(sizes[container], 20)) / 2,
-            container in with_title,
-            container is before,
-            *(min(steps, 4) / 2 for steps in _steps_between(before, container)),
+            container_shares[at],
+            series_shares[at],
+            math.log(min(sizes[containers[at]], 20)) / 2,
+            containers[at] in with_title,
+            containers[at] is containers[before],
+            series[at] == series[before],
+            *(min(steps, 4) / 2 for steps in _steps_between(containers[before], containers[at])),
             1 / len(sizes),
         )
-        for block, container, before in zip(blocks, containers, containers[:1] + containers)
+        for (before, at), block in zip(pairwise([0, *range(len(blocks))]), blocks)
     ]

@@ -34,7 +34,7 @@ class BlockLabeller:
 
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "BlockLabeller":
-        """The embeddings start at zero, so names and words that training never sees stay neutral."""
+        """Embeddings start at zero, so names and words that training never sees stay neutral."""
         gate_bias = np.zeros((2, 1, 4 * HIDDEN))
         gate_bias[..., HIDDEN : 2 * HIDDEN] = 1
         weights = {

@@ -12,7 +12,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
     "template textarea title video".split()
@@ -28,6 +30,8 @@ ENDS_IMPLIED_BY = {
 }
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names like has-sidebar or tag-cookies do not say what the element itself is.
+SIDE_REMARK = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
 MAX_DEPTH = 256
@@ -95,7 +99,8 @@ class _BlockParser(HTMLParser):
         names = [tag]
         for name, value in attrs:
             if name in NAMING_ATTRIBUTES and value:
-                names += [f".{word.lower()}" for word in NAME_WORD.findall(value)]
+                words = NAME_WORD.findall(SIDE_REMARK.sub("", value))
+                names += [f".{word.lower()}" for word in words]
             elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
                 is_shown = False
         is_too_deep = parent.depth >= MAX_DEPTH and is_shown == parent.is_shown

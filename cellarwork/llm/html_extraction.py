@@ -40,8 +40,8 @@ class TrainingSettings:
 
     sample_pages: int = 200
     max_page_chars: int = 200_000
-    layouts: int = 1200
-    epochs: int = 5
+    layouts: int = 1600
+    epochs: int = 8
     seed: int = 0
 
 
@@ -90,7 +90,7 @@ def extract_main_text(
     keep_columns: Sequence[str] = ("page_id", "url"),
     html_column: str = "html",
 ) -> DataFrame:
-    """The ``keep_columns`` of each row, and as ``text`` its main blocks in page order, one per line.
+    """Each row's ``keep_columns``, and as ``text`` its main blocks in page order, one per line.
 
     Every block of the whole page is labelled, however long or malformed the page is. A null or
     empty page, or one without main text, gives the empty text. Repeated rows stay repeated.

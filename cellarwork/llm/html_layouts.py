@@ -30,7 +30,7 @@ REGIONS = {
     "comments": ("", "comments comment comment-list discussion responses replies reply feedback"),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
-NEUTRAL_NAMES = "wrapper container page row col inner box layout site content main body text".split()
+NEUTRAL_NAMES = "wrapper container page row col inner box layout site content main body".split()
 STOCK_PHRASES = {
     "menu": "Home|About|Contact|News|Log in|Next|Previous|Privacy|Terms|Help|Skip to content",
     "sidebar": "About us|Archives|Categories|Most popular|Recent posts|Follow us",
@@ -45,7 +45,7 @@ STOCK_PHRASES = {
 
 
 def random_page(words: Sequence[str], random: Random) -> str:
-    """A page whose text is drawn from ``words``, with ``MAIN_MARK`` in each block of its article."""
+    """A page of text drawn from ``words``, with ``MAIN_MARK`` in each block of its article."""
     return _Layout(words, random).page()
 
 
@@ -57,9 +57,12 @@ class _Layout:
         self._name_rate = random.choice((0, 0.5, 0.9, 1))
 
     def page(self) -> str:
-        if self._chance(0.06):
-            bare = self._article_text() if self._chance(0.6) else self._main_text(1, 40)
-            return self._random.choice(("{}", "<div>{}</div>")).format(bare)
+        if self._chance(0.1):
+            line = self._random.choice(("{}", "<p>{}</p>")).format(self._main_text(1, 12))
+            bare = self._article_text() if self._chance(0.5) else line
+            return self._region("article", bare) if self._chance(0.6) else bare
+        if self._chance(0.03):
+            return self._random.choice((self._menu, self._footer, self._notice, self._sidebar))()
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
         before = self._some(self._menu, self._sidebar, self._advert, self._related, rate=0.15)
         article = "" if self._chance(0.04) else self._region("article", self._article_text())
@@ -69,13 +72,15 @@ class _Layout:
         bottom = self._some(self._footer, rate=0.85) + self._some(self._notice, rate=0.2)
         if self._is_table:
             return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
-        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        page = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        # Some web frameworks put the whole page into one form.
+        return f"<form>{page}</form>" if self._chance(0.04) else page
 
     def _article_text(self) -> str:
-        title = self._random.choice(("<h1>{}</h1>",) * 6 + ("<h2>{}</h2>", ""))
+        title = self._random.choice(("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "", ""))
         if self._chance(0.15):
             title = f"<header{self._name(('entry-header', 'post-title', ''))}>{title}</header>"
-        line = self._random.choice(("<p>{}</p>",) * 8 + ("<div>{}</div>", "{}<br><br>"))
+        line = self._random.choice(("<p>{}</p>",) * 6 + ("<div>{}</div>",) * 2 + ("{}<br><br>",))
         body = self._several(lambda: self._article_part(line), self._random.choice((2, 6, 14)))
         ending = self._some(self._related, self._comments, self._footer, self._form, rate=0.08)
         return title.format(self._main_text(2, 12)) + self._wrapped(body, "section") + ending
@@ -162,7 +167,7 @@ class _Layout:
         return self._region("footer", links + self._several(lambda: self._line("footer"), 2))
 
     def _region(self, region: str, inner: str, is_declared: bool = False) -> str:
-        """Wrap a region in its own tag, under a telling name, or in a ``div`` that tells nothing."""
+        """Wrap a region in its own tag, under a telling name, or in a plain ``div``."""
         if self._is_table and region in ("header", "article", "footer") and self._chance(0.5):
             return f"<td>{inner}</td>"
         tags, names = (listed.split() for listed in REGIONS[region])

@@ -51,6 +51,9 @@ PAGES = {
         <form><label>Get our stories by mail</label><input><button>Send</button></form>
         <div class="share"><a href="/s">Share</a> <a href="/p">Print</a></div>
         <section class="comments">{_NAMED_COMMENTS}</section></article>""",
+    "misleading wrappers": f"""<form id="aspnetForm"><nav><ul>{_MENU}</ul></nav>
+        <div class="layout with-sidebar"><article class="post tag-ads has-comments">{_STORY}
+        </article><aside>{_ABOUT}</aside></div><footer>{_LEGAL}</footer></form>""",
     "no end tags": f"""<html><body><nav><ul>{_MENU.replace("</li>", "")}</ul></nav>
         <article>{_STORY.replace("</p>", "")}""",
     "nothing else": _STORY,
