@@ -1,12 +1,13 @@
 """Connected components: inside one task with NumPy, and across the cluster with joins."""
 
+from collections.abc import Callable
 from itertools import cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarwork.execution import stage
+from cellarwork.execution import Scratch, scratch_per_pass, stage
 from cellarwork.llm.joins import salted_join
 
 
@@ -27,13 +28,14 @@ def component_minimum(nodes: DataFrame, links: DataFrame, value: str) -> DataFra
 
     ``links`` has two columns of nodes. ``nodes`` is read more than once.
     """
-    rooted = nodes.select("node", value).join(_stars(links), "node", "left")
-    rooted = stage(rooted.withColumn("parent", F.coalesce("parent", "node")), "rooted")
+    with scratch_per_pass(nodes.sparkSession) as next_scratch:
+        rooted = nodes.select("node", value).join(_stars(links, next_scratch), "node", "left")
+        rooted = stage(rooted.withColumn("parent", F.coalesce("parent", "node")), "rooted")
     minima = rooted.groupBy("parent").agg(F.min(value).alias("minimum"))
     return salted_join(rooted.drop(value), minima, "parent", "node").select("node", "minimum")
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def _stars(links: DataFrame, next_scratch: Callable[[], Scratch]) -> DataFrame:
     """Rewire the links until every ``node`` has its component's smallest node as ``parent``.
 
     This alternates the small-star and large-star steps of Kiveris et al. (2014), which never add
@@ -44,8 +46,9 @@ def _stars(links: DataFrame) -> DataFrame:
     ends = links.toDF("left", "right").where("left != right")
     edges = ends.select(F.greatest("left", "right"), F.least("left", "right"))
     for step in cycle((_small_star, _large_star)):
-        edges = stage(edges.toDF("node", "parent").distinct(), "edges")
-        nodes = stage(_neighborhoods(edges), "neighborhoods")
+        scratch = next_scratch()
+        edges = scratch.stage(edges.toDF("node", "parent").distinct(), "edges")
+        nodes = scratch.stage(_neighborhoods(edges), "neighborhoods")
         if nodes.where("parents > 1 OR has_children").isEmpty():
             return edges
         edges = step(edges, nodes.select("node", "smallest"))

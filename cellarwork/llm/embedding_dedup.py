@@ -63,7 +63,8 @@ def embedding_groups(
     other and stay repeated. A null id is kept only in a component without another id.
     """
     vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
-    digest = F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(n), label, vector)), 16, "0") for n in (0, 1)))
+    hashes = (F.xxhash64(F.lit(seed), label, vector) for seed in (0, 1))
+    digest = F.concat(*(F.lpad(F.hex(half), 16, "0") for half in hashes))
     rows = embeddings.select(
         F.col(id_column).alias("id"),
         F.when(label.isNotNull() & _has_direction(vector), F.unhex(digest)).alias("node"),

@@ -120,7 +120,8 @@ def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
 
     def described(match: Column) -> Column:
         figures = [match[name].alias(name) for name in ("minus_shared", "minus_dice", "license")]
-        return F.when(-match["minus_dice"] >= min_dice, F.struct(*figures, passage.alias("passage")))
+        is_close = -match["minus_dice"] >= min_dice
+        return F.when(is_close, F.struct(*figures, passage.alias("passage")))
 
     nearest = bind(_words(passage), lambda words: bind(_bigrams(words), lambda x: best(words, x)))
     return bind(nearest, described)

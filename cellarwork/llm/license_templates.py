@@ -150,6 +150,7 @@ def _spoken_names() -> Iterator[tuple[str, str, str]]:
             yield f"{family}-{version}", f"the GNU {name} v{version}", "gnu"
     for kind in CREATIVE_COMMONS_KINDS:
         elements = "-".join(map(CREATIVE_COMMONS_ELEMENTS.get, kind.split("-")))
-        yield f"CC-{kind}-4.0", f"a Creative Commons {elements} 4.0 International License", "commons"
+        in_full = f"a Creative Commons {elements} 4.0 International License"
+        yield f"CC-{kind}-4.0", in_full, "commons"
         for version in ("3.0", "4.0"):
             yield f"CC-{kind}-{version}", f"CC {kind} {version}", "cc"

@@ -65,7 +65,7 @@ def cut_into_pieces(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` to rows with a ``length`` of 1 to ``capacity``.
+    """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``length`` 1 to ``capacity``.
 
     Other columns come along through one shuffle, and existing ones with these two names are
     replaced. Pieces of equal length are ordered by a hash of the row, so the result does not depend
@@ -81,8 +81,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     slots = _slots(rows.sparkSession, plan_sequences(counts, capacity))
     ranked = _ranked(rows, max(MIN_SALTS, sum(counts.values()) // PIECES_PER_SALT))
-    placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
-    return placed.selectExpr(
+    placed = ranked.join(F.broadcast(slots), "length")
+    return placed.where("rank BETWEEN first_rank AND last_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV each AS sequence_id",
         "first_offset + (rank - first_rank) % each * length AS offset",
@@ -111,7 +111,8 @@ def _pieces(encoded: pa.ListArray, capacity: int, end_id: int) -> tuple:
     lengths = np.minimum(ends, capacity)
     cuts = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
-    return doc, piece, ends - lengths, lengths, pa.Array.from_buffers(pa.binary(), len(doc), buffers)
+    piece_ids = pa.Array.from_buffers(pa.binary(), len(doc), buffers)
+    return doc, piece, ends - lengths, lengths, piece_ids
 
 
 def _ranked(rows: DataFrame, salts: int) -> DataFrame:
@@ -124,7 +125,10 @@ def _ranked(rows: DataFrame, salts: int) -> DataFrame:
 
 
 def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
-    """For each pattern and length, the range of ranks that goes there and where it begins."""
+    """For each pattern and length, the range of ranks that goes there and where it begins.
+
+    Like the plan, this has a few rows per distinct length, so it is small enough to broadcast.
+    """
     slots, placed, sequence = [], Counter(), 0
     for lengths, repeats in patterns:
         offset = 0

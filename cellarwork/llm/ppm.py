@@ -115,5 +115,5 @@ def _node_weights(windows: DataFrame, order: int) -> DataFrame:
         F.col("mass").alias("n"),
         F.col("backoff").alias("weight"),
     )
-    nodes = F.when(F.col("is_first"), F.array(byte_node, context_node)).otherwise(F.array(byte_node))
+    nodes = F.array_compact(F.array(byte_node, F.when(F.col("is_first"), context_node)))
     return paired.select(F.inline(nodes))

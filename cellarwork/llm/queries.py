@@ -38,13 +38,16 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. One too small to give every core a split is dealt out by its first column."""
     path = f"{data_dir}/{name}.parquet"
     rows, cores = read_table(spark, path), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and files.total_bytes(spark, path) < cores * SMALL_SPLIT_BYTES:
+    has_few_files = len(rows.inputFiles()) < cores
+    if has_few_files and files.total_bytes(spark, path) < cores * SMALL_SPLIT_BYTES:
         return rows.repartition(cores, rows.columns[0])
     return rows
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     docs = corpus_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
@@ -69,7 +72,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's number of near duplicates within its label, and whether it is the one to keep."""
+    """Each vector's number of near duplicates within its label, and whether it is kept."""
     return embedding_groups(read_table(spark, f"{data_dir}/embeddings.parquet"))
 
 
@@ -104,7 +107,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -36,7 +36,8 @@ WORD_MODEL_SCORES = f"""{WITH_WORDS},
 tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
         translate(
-            unnest(list_append(words, '')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            unnest(list_append(words, '')),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
         ) AS token
     FROM split
 ),

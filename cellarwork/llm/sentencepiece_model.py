@@ -16,7 +16,7 @@ MARKER = "▁"
 # Field numbers of the published sentencepiece_model.proto, by message.
 MODEL_FIELDS = {1: "piece", 2: "trainer", 3: "normalizer"}
 PIECE_FIELDS = {1: "text", 2: "score", 3: "kind"}
-TRAINER_FIELDS = {3: "algorithm", 24: "marker_is_suffix", 35: "byte_fallback", 44: "unknown_surface"}
+TRAINER_FIELDS = {3: "algorithm", 24: "marker_is_suffix", 35: "byte_fallback", 44: "unknown_text"}
 NORMALIZER_FIELDS = {2: "character_map", 3: "adds_prefix", 4: "squeezes", 5: "marks_spaces"}
 UNIGRAM, BPE = 1, 2
 # Protocol buffer wire types: a varint, and the widths of the fixed-size ones.
@@ -73,7 +73,7 @@ class SentencePieceModel:
             pieces,
             algorithm,
             byte_fallback=bool(options.get("byte_fallback", False)),
-            unknown_surface=options.get("unknown_surface", " ⁇ ".encode()),
+            unknown_surface=options.get("unknown_text", " ⁇ ".encode()),
             character_map=options.get("character_map", b""),
             adds_prefix=bool(options.get("adds_prefix", True)),
             squeezes_spaces=bool(options.get("squeezes", True)),

@@ -12,7 +12,7 @@ BUILD_BEAM = 40
 
 
 class SmallWorldGraph:
-    """The vectors must come in random order, as each layer holds the first nodes of the one below."""
+    """The vectors must be in random order, as a layer holds the first nodes of the one below."""
 
     def __init__(self, vectors: np.ndarray, degree: int) -> None:
         self.vectors = vectors.astype(np.float32)
@@ -27,7 +27,7 @@ class SmallWorldGraph:
             inserted += len(wave)
 
     def search(self, queries: np.ndarray, beam: int, hints: np.ndarray | None = None) -> np.ndarray:
-        """The ``beam`` nearest nodes found for each query. ``hints`` are more nodes to start from."""
+        """The ``beam`` nearest nodes found for each query. ``hints`` are further entry nodes."""
         queries = queries.astype(np.float32)
         nearest = np.zeros((len(queries), 1), int)
         for layer in self.layers[:0:-1]:

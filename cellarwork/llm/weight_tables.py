@@ -2,6 +2,7 @@
 
 The most frequent keys of a table, up to a fixed number, are broadcast and answer nearly all
 lookups in place. The others go through a join, so no key is ever dropped and no text is shuffled.
+Taking out the frequent keys is also what keeps that join balanced.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping

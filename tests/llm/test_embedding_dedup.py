@@ -34,7 +34,8 @@ def plain_groups(ids, vectors, labels):
 
 
 def test_the_graph_finds_nearest_neighbors_without_looking_at_everything():
-    vectors, probes = np.split(unit_vectors(np.random.default_rng(0).normal(size=(2200, 16))), [2000])
+    dice = np.random.default_rng(0)
+    vectors, probes = np.split(unit_vectors(dice.normal(size=(2200, 16))), [2000])
     graph = SmallWorldGraph(vectors, degree=8)
     assert [layer.shape for layer in graph.layers] == [(2000, 16), (250, 8), (31, 8), (3, 8)]
     nearest = np.argsort(-probes @ vectors.T, axis=1)[:, :10]

@@ -17,7 +17,7 @@ from cellarwork.llm.packing import assemble_sequences, cut_into_pieces, pack_pie
 from cellarwork.llm.packing_plan import best_fit, count_sequences, plan_sequences
 from tests.llm.corpus import documents, in_order, prose, with_odd_rows
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "a", "the", "é", "日本", "🙂", "\xa0", "\u2003", ".", "'s", "7"]
+FRAGMENTS = [*"  \n\taé🙂\xa0\u2003.7", "  ", "the", "日本", "'s"]
 
 
 def tokenizer_path():

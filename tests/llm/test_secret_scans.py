@@ -47,8 +47,8 @@ def plain_pattern_spans(text):
 
 
 def test_known_shapes_match_a_plain_search():
-    fragments = ["PassWord", "api_key", "token", "to\u212aen", "=", ": ", '"', " ", "🙂", "AKIA", "-"]
-    fragments += ["0123456789ab", "ABCDEFGH", "abc", "12345678", "."]
+    fragments = ["PassWord", "api_key", "token", "to\u212aen", "=", ": ", '"', " ", "🙂"]
+    fragments += ["AKIA", "-", "0123456789ab", "ABCDEFGH", "abc", "12345678", "."]
     dice, kinds = Random(0), set()
     for _ in range(3000):
         text = "".join(dice.choices(fragments, k=20))

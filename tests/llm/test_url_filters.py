@@ -67,4 +67,5 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 
 
 def test_the_sample_pages_match_sql(spark, data_dir):
-    assert_matches_sql(queries.url_verdicts(spark, data_dir).toArrow(), data_dir, LONGEST_SITE_RULES)
+    found = queries.url_verdicts(spark, data_dir).toArrow()
+    assert_matches_sql(found, data_dir, LONGEST_SITE_RULES)
