@@ -1,7 +1,7 @@
 """Category indexes and indicator vectors."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
@@ -72,17 +72,13 @@ class CategoryIndex:
     def vector_columns(self) -> list[str]:
         return [f"{name}_hot" for name in self.columns]
 
-    def at_least(self, rows: float) -> "CategoryIndex":
-        """The index of only the labels with that many rows."""
-        return replace(self, table=self.table.filter(pc.field("rows") >= rows))
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` and the sparse indicator vector ``<column>_hot``.
 
         A null or unseen label gets the index after the last one and a vector of zeros. ``rows``
         may be a stream.
         """
-        for indexer in self._indexers:
+        for indexer in self.indexers:
             rows = indexer.transform(rows)
         labeled = [name for name in self.columns if self.labels[name]]
         if labeled:
@@ -107,7 +103,8 @@ class CategoryIndex:
         return cls(columns, state.tables["labels"].toArrow()) if columns else cls.empty()
 
     @cached_property
-    def _indexers(self) -> list[StringIndexerModel]:
+    def indexers(self) -> list[StringIndexerModel]:
+        """An MLlib stage for each column that has labels."""
         return [
             StringIndexerModel.from_labels(labels, name, f"{name}_index", handleInvalid="keep")
             for name, labels in self.labels.items()

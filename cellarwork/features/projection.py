@@ -3,11 +3,10 @@
 MLlib's ``PCA`` builds and decomposes the whole covariance matrix. At 31,000 terms that is 8 GB and
 hours on one machine, and beyond 65,535 it refuses. Here only the ``EXACT_WIDTH`` slots of highest
 variance get a full covariance. If there are more, its axes are the start for a few passes that
-multiply by the whole covariance without forming it, with memory linear in the width.
+multiply by the whole covariance without forming it. Their vectors stay in a stored table, split by
+ranges of slots, and only their small matrices of dot products are decomposed in one place.
 """
 
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +18,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarwork.execution import staged
+from cellarwork.errors import NotConvergedError, TooLargeError
+from cellarwork.execution import scratch_per_pass, staged
 from cellarwork.features.sparse import (
     SparseRows,
     as_lists,
@@ -27,18 +27,21 @@ from cellarwork.features.sparse import (
     sparse_columns,
     sum_over_rows,
 )
+from cellarwork.features.tall_matrix import TallMatrix
 from cellarwork.functions.vectors import sized, vector_width
 from cellarwork.sources.state import State
 
-log = logging.getLogger(__name__)
-
 EXACT_WIDTH = 2048
 SPARE_AXES = 100
-MAX_PASSES = 20
+MAX_PASSES = 40
+# Every executor holds the axes. This admits 500 of them for the largest vocabulary.
+MAX_AXES_BYTES = 1 << 30
 # Refinement ends when no variance grows by more than this share in a pass.
 SETTLED_GROWTH = 0.003
 # A variance below this share of the total is floating-point noise.
 NEGLIGIBLE_SHARE = 1e-9
+# Unit vectors that some mix of the others matches to within this square add no direction.
+DEPENDENT_SQUARE = 1e-7
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,6 +59,7 @@ class Projection:
         count = min(components, width)
         if count == 0:
             return cls(np.zeros((width, 0)), np.zeros(0), 0.0)
+        _require_broadcast_size(width, count)
         if width <= max(EXACT_WIDTH, count + SPARE_AXES):
             return cls.of_covariance(_covariance(rows, vector, np.arange(width)), count)
         with staged(rows.select(vector), "vectors") as vectors:
@@ -133,10 +137,15 @@ class Projection:
 
     @cached_property
     def _shared_axes(self) -> Broadcast:
-        """Bounded by the vocabulary's size limit times the number of components."""
+        _require_broadcast_size(*self.axes.shape)
         return SparkSession.active().sparkContext.broadcast(self.axes)
 
 
+def _require_broadcast_size(width: int, components: int) -> None:
+    if 8 * width * components > MAX_AXES_BYTES:
+        raise TooLargeError(f"{components} axes of {width:,} slots are too large to broadcast.")
+
+
 def _moments(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean and sample covariance from the summed outer products of vectors extended by a 1."""
     count, sums = products[-1, -1], products[-1, :-1]
@@ -170,52 +179,44 @@ def _fit_wide(rows: DataFrame, vector: str, count: int) -> Projection:
     summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(vector))
     documents, mean, slot_variances = rows.select(summary).first()[0]
     mean, slot_variances = mean.toArray(), slot_variances.toArray()
-
-    def covariance_times(matrix: np.ndarray) -> np.ndarray:
-        shared = rows.sparkSession.sparkContext.broadcast(matrix)
-
-        def accumulate(total: np.ndarray, batch: SparseRows) -> None:
-            total += batch.transposed(len(total)).times(batch.times(shared.value))
-
-        products = sum_over_rows(rows, vector, matrix.shape, accumulate)
-        shared.destroy()
-        return (products - documents * np.outer(mean, mean @ matrix)) / max(documents - 1, 1)
-
-    carried = count + SPARE_AXES
+    total, carried = float(slot_variances.sum()), count + SPARE_AXES
+    noise, spark = NEGLIGIBLE_SHARE * total, rows.sparkSession
     busiest = np.sort(np.argsort(-slot_variances, kind="stable")[: max(EXACT_WIDTH, carried)])
-    start = np.zeros((len(mean), carried))
-    variances, start[busiest] = _leading(_covariance(rows, vector, busiest), carried)
-    total = float(slot_variances.sum())
-    variances, axes = _refine(start, variances, covariance_times, count, NEGLIGIBLE_SHARE * total)
-    return _finished(axes[:, :count], variances[:count], total)
-
-
-def _refine(
-    axes: np.ndarray,
-    variances: np.ndarray,
-    covariance_times: Callable[[np.ndarray], np.ndarray],
-    count: int,
-    noise: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Extend the axes by their residuals and keep that space's best axes, until they settle."""
-    image = covariance_times(axes)
-    for _ in range(MAX_PASSES):
-        fresh = _new_directions(_new_directions(image, axes, noise), axes, 0.5)
-        if not fresh.size:
-            break
-        axes, image = np.hstack([axes, fresh]), np.hstack([image, covariance_times(fresh)])
-        previous, (variances, rotation) = variances, _leading(axes.T @ image, len(variances))
-        axes, image = axes @ rotation, image @ rotation
-        if np.all((variances - previous <= SETTLED_GROWTH * variances + noise)[:count]):
-            break
-    else:
-        log.warning("The principal axes were still moving after %d passes.", MAX_PASSES)
-    return variances, axes
-
-
-def _new_directions(columns: np.ndarray, axes: np.ndarray, min_length: float) -> np.ndarray:
-    """A nearly orthonormal basis of what ``columns`` add to ``axes``. A second call polishes it."""
-    residuals = columns - axes @ (axes.T @ columns)
-    squares, mixes = np.linalg.eigh(residuals.T @ residuals)
-    kept = squares > max(min_length**2, squares.max(initial=0) * 1e-12)
-    return residuals @ (mixes[:, kept] / np.sqrt(squares[kept]))
+    _, start = _leading(_covariance(rows, vector, busiest), carried)
+    # Each pass gets axes, their images under the covariance, and their residuals. It adds the
+    # residuals' images, and keeps the best axes of the space that axes and residuals span.
+    matrix, variances = TallMatrix.of_rows(spark, len(mean), busiest, start), -np.inf
+    with scratch_per_pass(spark) as next_scratch:
+        for _ in range(MAX_PASSES):
+            scratch = next_scratch()
+            matrix = matrix.stored(scratch)
+            matrix = matrix.with_covariance_image(carried, rows, vector, mean, documents, scratch)
+            matrix = matrix.stored(next_scratch())
+            previous, (variances, to_axes) = variances, _best_axes(matrix, carried, noise)
+            if np.all((variances - previous <= SETTLED_GROWTH * variances + noise)[:count]):
+                final = matrix.times(to_axes[:, :count]).stored(next_scratch())
+                axes = np.hstack(list(final.panels(0, count)))[: len(mean)]
+                return _finished(axes, variances[:count], total)
+            to_images = np.roll(to_axes, carried, axis=0)
+            matrix = matrix.times(np.hstack([to_axes, to_images, to_images - to_axes * variances]))
+    raise NotConvergedError(f"The principal axes were still moving after {MAX_PASSES} passes.")
+
+
+def _best_axes(matrix: TallMatrix, count: int, noise: float) -> tuple[np.ndarray, np.ndarray]:
+    """The leading variances in a space, and the mixes of the matrix's columns that are their axes.
+
+    The matrix has ``count`` columns of each kind: axes and their images, and then perhaps residuals
+    and their images. Residuals no longer than ``noise`` are ignored.
+    """
+    basis = np.flatnonzero(np.arange(matrix.columns) // count % 2 == 0)
+    products = matrix.inner_products(basis)
+    overlaps, covariances = products[:, basis], products[:, basis + count]
+    lengths = np.sqrt(np.diag(overlaps))
+    scales = 1 / np.where((basis < count) | (lengths > noise), lengths, np.inf)
+    squares, mixes = np.linalg.eigh(overlaps * np.outer(scales, scales))
+    kept = squares > DEPENDENT_SQUARE
+    to_orthonormal = scales[:, None] * mixes[:, kept] / np.sqrt(squares[kept])
+    variances, rotation = _leading(to_orthonormal.T @ covariances @ to_orthonormal, count)
+    to_axes = np.zeros((matrix.columns, count))
+    to_axes[basis] = to_orthonormal @ rotation
+    return variances, to_axes

@@ -133,13 +133,19 @@ class FeatureSpace:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``tfidf``, ``tfidf_pca`` and ``features``. No shuffle; ``rows`` may be a stream."""
+        return self.join_features(self.reduce_text(rows))
+
+    def reduce_text(self, rows: DataFrame) -> DataFrame:
+        """Add ``tfidf`` and ``tfidf_pca``, which is nearly all the work of ``transform``."""
         require_columns(rows, self.input_columns)
-        rows = rows.drop("tfidf", "tfidf_pca", "features")
-        weighed = self.vocabulary.weigh(rows).drop("tf")
-        reduced = weighed.select("*", self.projection.project("tfidf", "tfidf_pca"))
+        weighed = self.vocabulary.weigh(rows.drop("tfidf", "tfidf_pca", "features")).drop("tf")
+        return weighed.select("*", self.projection.project("tfidf", "tfidf_pca"))
+
+    def join_features(self, reduced: DataFrame) -> DataFrame:
+        """Add ``features`` to rows that have their ``tfidf_pca``."""
         parts = [*self.numbers, *self.categories.vector_columns, "tfidf_pca"]
         assembled = assemble(self.categories.encode(reduced), parts, "features")
-        return assembled.select(*rows.columns, "tfidf", "tfidf_pca", "features")
+        return assembled.select(*reduced.columns, "features")
 
     def state(self) -> State:
         own = State({"numbers": self.numbers, "max_components": self.max_components})

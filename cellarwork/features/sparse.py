@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cellarwork.functions.vectors import stored_slots, stored_values
+from cellarwork.functions.vectors import sized, stored_slots, stored_values
 
 # Temporary arrays are kept to about this many numbers, so that they stay in the processor's cache.
 CHUNK_CELLS = 1 << 17
@@ -100,13 +102,47 @@ def as_vectors(values: pa.Array, slots: pa.Array | None = None, width: int = 0)
     )
 
 
+def folded(vector: str, width: int) -> Column:
+    """The sparse vector with each slot ``i`` added into slot ``i % width``."""
+
+    @F.arrow_udf(VectorUDT())
+    def fold(slots: pa.Array, values: pa.Array) -> pa.Array:
+        rows = SparseRows.from_arrow(slots, values)
+        cells, which = np.unique(rows.owners() * width + rows.slots % width, return_inverse=True)
+        offsets = np.searchsorted(cells, np.arange(len(rows) + 1) * width).astype(np.int32)
+        sums = np.bincount(which, rows.values).astype(np.float64)
+        places = pa.ListArray.from_arrays(offsets, (cells % width).astype(np.int32))
+        return as_vectors(pa.ListArray.from_arrays(offsets, sums), places, width)
+
+    return sized(fold(*sparse_columns(vector)), vector, width)
+
+
+def in_large_tasks(rows: DataFrame, vector: str) -> DataFrame:
+    """The ``sparse_columns``, several splits to a task, which keeps per-task matrices few."""
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select(*sparse_columns(vector)).coalesce(tasks)
+
+
 def sum_over_rows(
     rows: DataFrame,
     vector: str,
     shape: tuple[int, int],
     accumulate: Callable[[np.ndarray, SparseRows], None],
 ) -> np.ndarray:
-    """The matrix that ``accumulate`` builds when it adds in every batch of vectors.
+    """The matrix that ``accumulate`` builds when it adds in every batch of vectors."""
+
+    def add_vectors(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        accumulate(total, SparseRows.from_arrow(batch["slots"], batch["values"]))
+
+    return sum_over_batches(in_large_tasks(rows, vector), shape, add_vectors)
+
+
+def sum_over_batches(
+    rows: DataFrame,
+    shape: tuple[int, int],
+    accumulate: Callable[[np.ndarray, pa.RecordBatch], None],
+) -> np.ndarray:
+    """The matrix that ``accumulate`` builds when it adds in every batch of rows.
 
     Each task builds a partial matrix. Their non-zero cells are shuffled by slice and added up in
     parallel, so the application receives one matrix however many tasks there were.
@@ -115,7 +151,7 @@ def sum_over_rows(
     def partial_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape)
         for batch in batches:
-            accumulate(partial, SparseRows.from_arrow(batch["slots"], batch["values"]))
+            accumulate(partial, batch)
         for start in range(0, partial.size, SLICE_CELLS):
             yield _slice_row(start, partial.reshape(-1)[start : start + SLICE_CELLS])
 
@@ -128,10 +164,7 @@ def sum_over_rows(
             np.add.at(cells, parts.slots, parts.values)
         yield _slice_row(key[0].as_py(), cells)
 
-    vectors = rows.select(*sparse_columns(vector))
-    # Several splits per task keep the partial matrices small next to the input.
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    partials = vectors.coalesce(tasks).mapInArrow(partial_slices, SLICE_SCHEMA)
+    partials = rows.mapInArrow(partial_slices, SLICE_SCHEMA)
     slices = partials.groupBy("start").applyInArrow(summed_slice, SLICE_SCHEMA).toArrow()
     total = np.zeros(shape)
     for start, places, values in zip(*slices.columns):

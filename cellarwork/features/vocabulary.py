@@ -5,7 +5,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,10 +97,12 @@ class Vocabulary:
     def terms(self) -> list[str]:
         return self.table["term"].to_pylist()
 
-    def at_least(self, documents: float) -> "Vocabulary":
-        """The vocabulary of only the terms found in that many rows."""
-        common = self.table.filter(pc.field("doc_count") >= documents)
-        return replace(self, table=_numbered(common.drop_columns("term_index")))
+    def shares(self, max_terms: int) -> list["Vocabulary"]:
+        """The terms dealt in turn into as few vocabularies of at most ``max_terms`` as hold all."""
+        count = max(-(-len(self) // max_terms), 1)
+        terms = self.table.drop_columns("term_index")
+        dealt = (terms.take(np.arange(first, len(self), count)) for first in range(count))
+        return [replace(self, table=_numbered(share)) for share in dealt]
 
     def weigh(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vectors ``tf`` (counts) and ``tfidf``. ``rows`` may be a stream."""
@@ -109,7 +110,7 @@ class Vocabulary:
             return rows.select("*", *[sized(zero_vector(0), name, 0) for name in ("tf", "tfidf")])
         # Stop words need no removing, as the vocabulary does not hold them.
         weighed = rows.withColumn("_words", words(F.col(self.settings.column)))
-        for transformer in self._transformers:
+        for transformer in self.transformers:
             weighed = transformer.transform(weighed)
         vectors = [sized(F.col(name), name, len(self)) for name in ("tf", "tfidf")]
         return weighed.select(*rows.columns, *vectors)
@@ -147,7 +148,8 @@ class Vocabulary:
         return cls.from_state(load_state(spark, path, "vocabulary"))
 
     @cached_property
-    def _transformers(self) -> tuple[CountVectorizerModel, ElementwiseProduct]:
+    def transformers(self) -> tuple[CountVectorizerModel, ElementwiseProduct]:
+        """The MLlib stages that turn ``_words`` into ``tf`` and that into ``tfidf``."""
         idf = Vectors.dense(self.table["idf"].to_numpy())
         return (
             CountVectorizerModel.from_vocabulary(self.terms, "_words", "tf"),

@@ -11,12 +11,13 @@ from cellarwork.columns import CLEAN_COLUMNS, REQUIRED_COLUMNS
 from cellarwork.errors import MissingColumnsError, MissingStateError, TooLargeError
 from cellarwork.features import categories
 from cellarwork.features.space import FeatureSettings, FeatureSpace
-from cellarwork.jobs import merging
+from cellarwork.jobs import featurizing, merging
 from cellarwork.jobs.cleaning import CleaningRules, run_cleaning
 from cellarwork.jobs.featurizing import run_featurizing
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.plans.dataset import Dataset
 from cellarwork.plans.features import assemble_sparse_features
+from cellarwork.sources import tables
 from cellarwork.sources.state import State, load_state, save_state
 from tests.comparison import assert_same_table
 
@@ -70,6 +71,23 @@ def test_the_required_columns_are_enough(data, tmp_path):
     assert run.table.count() == clean.count() > 100
 
 
+def test_the_text_is_reduced_before_the_rows_meet_in_few_tasks(
+    cleaned, featurized, monkeypatch, capsys
+):
+    monkeypatch.setattr(featurizing, "write_table", lambda rows, path: rows.explain())
+    featurizing.write_features(cleaned.table, featurized.space, "unused")
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "ArrowEvalPython" in before and "ArrowEvalPython" not in after
+
+
+def test_row_groups_end_at_64_mebibytes(spark, tmp_path):
+    noise = "aggregate(sequence(1, 16), X'', (x, n) -> x || unhex(sha2(id || ' ' || n, 512)))"
+    tables.write_table(spark.range(0, 80_000, 1, 1).selectExpr(f"{noise} AS x"), str(tmp_path))
+    (stored,) = map(pq.read_metadata, tmp_path.glob("*.parquet"))
+    assert stored.num_row_groups == 2
+    assert stored.row_group(0).total_byte_size == pytest.approx(64 << 20, rel=0.05)
+
+
 def test_the_model_ready_table_has_eight_snappy_files(out, featurized):
     parts = [pq.ParquetFile(path) for path in Path(out.feature_table).glob("*.parquet")]
     assert len(parts) == 8

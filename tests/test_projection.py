@@ -2,13 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cellarwork.features import projection
+from cellarwork.errors import NotConvergedError, TooLargeError
+from cellarwork.features import portable, projection, tall_matrix
 from cellarwork.features.projection import Projection
+from cellarwork.features.space import FeatureSpace
 from cellarwork.functions.vectors import sized
+from cellarwork.jobs.layout import OutputLayout
 from cellarwork.plans import features, text
+from cellarwork.plans.dataset import Dataset
 from cellarwork.plans.text_sql import VOCABULARY
 from tests.comparison import run_sql, to_pandas, weight_matrix
 
@@ -72,6 +77,52 @@ def test_refinement_finds_an_axis_spread_over_many_quiet_slots(spark, monkeypatc
     assert fitted.axes.T @ fitted.axes == pytest.approx(np.eye(8), abs=1e-12)
 
 
+def test_a_wide_fit_is_accurate_in_panels_and_never_left_unsettled(spark, monkeypatch):
+    width, dice = 2600, np.random.default_rng(4)
+    topics = dice.random((12, width)) < 0.02
+    matrix = topics[dice.integers(0, 12, 500)] * dice.poisson(1, (500, width))
+    matrix += dice.random((500, width)) < 0.01
+    rows = [(Vectors.sparse(width, np.flatnonzero(row), row[row > 0]),) for row in matrix]
+    table = spark.createDataFrame(rows, ["vector"]).select(sized(F.col("vector"), "vector", width))
+    monkeypatch.setattr(tall_matrix, "PANEL_BYTES", 8 * width * 70)
+    fitted = Projection.fit(table, "vector", 20)
+    true = np.linalg.svd(matrix - matrix.mean(axis=0), compute_uv=False)[:20] ** 2 / 499
+    assert width > projection.EXACT_WIDTH
+    assert (matrix @ fitted.axes).var(axis=0, ddof=1) == pytest.approx(true, rel=0.01)
+    assert fitted.axes.T @ fitted.axes == pytest.approx(np.eye(20), abs=1e-10)
+
+    monkeypatch.setattr(projection, "MAX_PASSES", 0)
+    with pytest.raises(NotConvergedError):
+        Projection.fit(table, "vector", 20)
+    monkeypatch.setattr(projection, "MAX_AXES_BYTES", 1000)
+    with pytest.raises(TooLargeError):
+        fitted.project("vector", "reduced")
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "blank_dir"])
+def test_exported_models_are_stock_and_agree_with_the_saved_state(spark, request, tables, tmp_path):
+    folder, out = request.getfixturevalue(tables), OutputLayout(str(tmp_path))
+    own = to_pandas(features.featurize_new_reviews(spark, folder, out.root), "review_id")
+    shown = to_pandas(features.export_portable_models(spark, folder, out.root), "review_id")
+    space, weights = FeatureSpace.load(spark, out.feature_state), weight_matrix(folder, "new_clean")
+    lengths = np.linalg.norm(weights @ space.projection.axes, axis=1)
+    for result in (own, shown):
+        assert result["text_length"].to_numpy() == pytest.approx(lengths)
+        assert result["tfidf_length"].to_numpy() == pytest.approx(np.linalg.norm(weights, axis=1))
+    assert all(map(np.array_equal, shown["term_indexes"], map(np.flatnonzero, weights.values)))
+
+    rows = Dataset(spark, folder).clean(*space.input_columns, table="new_reviews")
+    expected = space.categories.encode(space.reduce_text(rows))
+    for name in portable.MODEL_NAMES:
+        model = PipelineModel.load(out.model(f"portable/{name}"))
+        assert {type(stage).__module__ for stage in model.stages} == {"pyspark.ml.feature"}
+        rows = model.transform(rows)
+    for found, wanted in zip(sorted(rows.collect()), sorted(expected.collect()), strict=True):
+        assert shown.loc[found.review_id, "country_index"] == wanted.country_norm_index
+        for name in ("tfidf", "tfidf_pca", *space.categories.vector_columns):
+            assert found[name].toArray() == pytest.approx(wanted[name].toArray(), abs=1e-6)
+
+
 def test_reviews_without_any_term_have_no_components(spark, blank_dir):
     assert text.reduce_text_pca(spark, blank_dir).collect() == [(1, 0, 0.0, [])]
     assert text.pca_explained_variance(spark, blank_dir).collect() == []
