@@ -9,6 +9,7 @@ from cellarwork.execution import concurrently
 from cellarwork.features.assembly import assemble
 from cellarwork.features.categories import CategoryIndex
 from cellarwork.features.space import Layout
+from cellarwork.features.sparse import folded
 from cellarwork.features.vocabulary import TextSettings, Vocabulary
 from cellarwork.functions.vectors import sized, zero_vector
 from cellarwork.operators.scaling import Scale, fit_scales
@@ -37,12 +38,14 @@ class InputEncoder:
     """Standardized numbers, category indicators and unreduced term weights, as a sparse vector.
 
     A row takes some 30 entries instead of 500 dense components, which is what every training pass
-    has to read.
+    has to read. With ``text_slots``, term ``i`` adds its weight to text slot ``i % text_slots``.
+    That bounds the width without leaving out a term, and changes nothing for a smaller vocabulary.
     """
 
     scales: dict[str, Scale]
     categories: CategoryIndex
     vocabulary: Vocabulary | None
+    text_slots: int | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, task: Task) -> "InputEncoder":
@@ -57,38 +60,38 @@ class InputEncoder:
 
     @property
     def layout(self) -> Layout:
-        terms = self.vocabulary.terms if self.vocabulary else []
+        """A slot that several terms share has the name of the most frequent one."""
+        terms = self.vocabulary.terms[: self.text_slots] if self.vocabulary else []
         return Layout.of({"number": list(self.scales), **self.categories.labels, "term": terms})
 
-    def at_least(self, rows: float) -> "InputEncoder":
-        """The encoder of only the labels and terms that occur in that many training rows."""
-        vocabulary = self.vocabulary.at_least(rows) if self.vocabulary else None
-        return InputEncoder(self.scales, self.categories.at_least(rows), vocabulary)
-
     def encode(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the vector. It is finite whatever the row holds, and at least one slot wide.
 
-        A missing number counts as the training mean, and one out of the training range as its end.
+        A missing number counts as the training mean.
         """
         if not self.layout.width:
             return rows.select("*", sized(zero_vector(1), output, 1))
         numbers = {
-            f"_{name}_z": F.zeroifnull(scale.standardized(scale.clip(F.col(name))))
+            f"_{name}_z": F.zeroifnull(scale.standardized(F.col(name)))
             for name, scale in self.scales.items()
         }
         parts = [*numbers, *self.categories.vector_columns]
         encoded = self.categories.encode(rows.withColumns(numbers))
         if self.vocabulary:
             encoded, parts = self.vocabulary.weigh(encoded), [*parts, "tfidf"]
+            if self.text_slots and len(self.vocabulary) > self.text_slots:
+                encoded = encoded.withColumn("tfidf", folded("tfidf", self.text_slots))
         return assemble(encoded, parts, output, name_slots=False).select(*rows.columns, output)
 
     def state(self) -> State:
-        scales = State({"scales": {name: asdict(scale) for name, scale in self.scales.items()}})
+        scales = {name: asdict(scale) for name, scale in self.scales.items()}
+        own = State({"scales": scales, "text_slots": self.text_slots})
         text = self.vocabulary.state() if self.vocabulary else State()
-        return scales | self.categories.state() | text
+        return own | self.categories.state() | text
 
     @classmethod
     def from_state(cls, state: State) -> "InputEncoder":
         scales = {name: Scale(**saved) for name, saved in state.parameters["scales"].items()}
         vocabulary = Vocabulary.from_state(state) if "vocabulary" in state.tables else None
-        return cls(scales, CategoryIndex.from_state(state), vocabulary)
+        text_slots = state.parameters.get("text_slots")
+        return cls(scales, CategoryIndex.from_state(state), vocabulary, text_slots)

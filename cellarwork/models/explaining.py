@@ -1,28 +1,53 @@
 """Reading a trained model by the names of its inputs. The tables have one row per input."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from cellarwork.features.space import Layout
-from cellarwork.models.predictor import Predictor
+from cellarwork.execution import scratch_path
+from cellarwork.models.learners import Learner
+from cellarwork.models.predictor import TREE_TEXT_SLOTS, Predictor, TrainingSet
 
 NAME = ["block", "name"]
 
 
-def ranked_importances(predictor: Predictor, all_inputs: Layout) -> pa.Table:
-    """For a tree model: each input's share of the error that a tree removes, averaged over trees.
+def ranked_importances(prepared: TrainingSet, forest: Learner) -> pa.Table:
+    """Each input's share of all the squared error that the splits of a regression forest remove.
 
-    Those of ``all_inputs`` that were too rare to be split on are listed with 0.
+    Terms must not share a slot here. So a large vocabulary is dealt into shares, each of which gets
+    trees of its own beside all other inputs, and the trees are pooled.
     """
-    used = predictor.encoder.layout.table().select(NAME)
-    model = predictor.model
-    shares = model.featureImportances.toArray()[: len(used)] if model else np.zeros(len(used))
-    listed = all_inputs.table().select(NAME).join(used.append_column("share", [shares]), NAME)
-    listed = listed.select(NAME).append_column("importance", listed["share"].fill_null(0.0))
+    spark, encoder = prepared.rows.sparkSession, prepared.encoder
+    shares = encoder.vocabulary.shares(TREE_TEXT_SLOTS) if encoder.vocabulary else [None]
+    sets = (replace(prepared, encoder=replace(encoder, vocabulary=share)) for share in shares)
+    gains = pa.concat_tables(removed_errors(spark, each.train(forest)) for each in sets)
+    pooled = gains.group_by(NAME).aggregate([("removed", "sum")])
+    removed = pooled["removed_sum"].to_numpy()
+    listed = pooled.select(NAME).append_column("importance", [removed / (removed.sum() or 1)])
     ranked = listed.sort_by([("importance", "descending"), *[(key, "ascending") for key in NAME]])
     return ranked.append_column("rank", [np.arange(1, len(ranked) + 1, dtype=np.int32)])
 
 
+def removed_errors(spark: SparkSession, predictor: Predictor) -> pa.Table:
+    """The squared error ``removed`` by the splits on each input, summed over all trees.
+
+    MLlib's own importances weigh all trees alike. Only its saved form shows each split's gain.
+    """
+    inputs = predictor.encoder.layout.table().select(NAME)
+    removed = np.zeros(len(inputs))
+    if predictor.model:
+        path = scratch_path(spark, "trees")
+        predictor.model.save(path)
+        splits = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+        by_slot = splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * impurityStats[0])"))
+        for slot, error in by_slot.collect():
+            removed[slot] = error
+    return inputs.append_column("removed", [removed])
+
+
 def linear_weights(predictor: Predictor) -> pa.Table:
     """For a linear regression: what one unit of a number, a label or a word's mention adds."""
     encoder, model = predictor.encoder, predictor.model

@@ -7,9 +7,9 @@ from pyspark.ml import Estimator, Model, classification, regression
 
 SEED = 42
 
-# A tree's leaf holds at least this share of the training rows.
-LEAF_SHARE = 0.01
-TREE = {"minWeightFractionPerNode": LEAF_SHARE, "seed": SEED}
+TREE = {"minInstancesPerNode": 3, "seed": SEED}
+# Linear fits end on the tolerance, which is relative to the loss. Reaching the limit is an error.
+UNTIL_SETTLED = {"maxIter": 1000, "tol": 1e-3}
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,10 @@ class Learner:
     def penalized(self, slots_per_row: float, label_deviation: float) -> "Learner":
         """The learner with a ridge that is strong on a small sample and fades as rows are added.
 
-        MLlib divides a regression's ``regParam`` by the label's deviation, which is undone here.
+        MLlib divides a regression's ``regParam`` by the label's deviation, which is undone here. A
+        learner that has its ``regParam`` already keeps it.
         """
-        if not self.penalty:
+        if not self.penalty or "regParam" in self.settings:
             return self
         ridge = {"regParam": self.penalty * slots_per_row * label_deviation}
         return replace(self, settings=self.settings | ridge)
@@ -37,13 +38,8 @@ class Learner:
         return issubclass(self.estimator, classification.Classifier)
 
     @property
-    def min_share(self) -> float:
-        """The share of rows in which a label or term must occur to be of any use.
-
-        A rarer one cannot fill a leaf, so no tree could split on it. Leaving those out matters:
-        MLlib's trees make every row dense, and this keeps the width from growing with the data.
-        """
-        return self.settings.get("minWeightFractionPerNode", 0.0)
+    def is_tree(self) -> bool:
+        return "maxDepth" in self.settings
 
 
 LINEAR = Learner(
@@ -51,7 +47,7 @@ LINEAR = Learner(
     regression.LinearRegression,
     regression.LinearRegressionModel,
     # The normal equations would be quadratic in the vocabulary size.
-    {"solver": "l-bfgs", "maxIter": 15, "tol": 1e-4},
+    UNTIL_SETTLED | {"solver": "l-bfgs"},
     penalty=0.5,
 )
 FOREST = Learner(
@@ -70,7 +66,7 @@ LOGISTIC = Learner(
     "logistic",
     classification.LogisticRegression,
     classification.LogisticRegressionModel,
-    {"maxIter": 12, "tol": 1e-4},
+    UNTIL_SETTLED | {"tol": 1e-2},
     penalty=0.25,
 )
 NAIVE_BAYES = Learner(
@@ -80,7 +76,7 @@ FOREST_CLASSIFIER = Learner(
     "forest_classifier",
     classification.RandomForestClassifier,
     classification.RandomForestClassificationModel,
-    TREE | {"numTrees": 12, "maxDepth": 12, "featureSubsetStrategy": "0.2"},
+    TREE | {"numTrees": 12, "maxDepth": 20, "featureSubsetStrategy": "0.2"},
 )
 BOOSTED_CLASSIFIER = Learner(
     "boosted_classifier",

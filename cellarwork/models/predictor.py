@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cellarwork.errors import NotConvergedError, TooLargeError
 from cellarwork.execution import collect_bounded, concurrently, for_iterating
 from cellarwork.functions.vectors import array_constant
 from cellarwork.models.encoding import InputEncoder, Task
@@ -18,6 +19,10 @@ from cellarwork.models.learners import LEARNERS, Learner
 from cellarwork.sources.state import State, load_state, save_state
 
 MAX_CLASSES = 100_000
+# The solver of a linear model keeps some twenty copies of its weights in one process.
+MAX_WEIGHTS = 1 << 26
+# MLlib's trees make every row dense, so for them a larger vocabulary is folded into this width.
+TREE_TEXT_SLOTS = 2048
 # Class scores this close to the best one tie with it, and the smallest name wins.
 SCORE_TOLERANCE = 1e-9
 
@@ -149,22 +154,36 @@ class TrainingSet:
         )
         return cls(labeled, encoder, labels)
 
+    def penalized(self, learner: Learner) -> Learner:
+        """The learner with the ridge that suits this set, which it then keeps for any other."""
+        slots_per_row = self.encoder.layout.width / max(self.labels.rows, 1)
+        return learner.penalized(slots_per_row, self.labels.deviation or 1.0)
+
     def train(self, learner: Learner) -> Predictor:
         return self.train_all([learner])[0]
 
     def train_all(self, learners: Sequence[Learner]) -> Sequence[Predictor]:
-        """Fit one model per learner, side by side and on the very same input vectors."""
-        labels = self.labels
-        encoder = self.encoder.at_least(labels.rows * max(each.min_share for each in learners))
+        """Fit one model per learner, side by side and on the very same input vectors.
+
+        Every label and every term is among the inputs, however rare it is.
+        """
+        labels, encoder = self.labels, self.encoder
+        if any(learner.is_tree for learner in learners):
+            encoder = replace(encoder, text_slots=TREE_TEXT_SLOTS)
         if labels.rows == 0 or len(labels.classes) == 1:
             return [Predictor(learner, encoder, labels, None) for learner in learners]
+        if len(labels.classes) * encoder.layout.width > MAX_WEIGHTS:
+            raise TooLargeError(f"A model of {labels.column} needs over {MAX_WEIGHTS:,} weights.")
 
         def fit(learner: Learner) -> Predictor:
-            learner = learner.penalized(encoder.layout.width / labels.rows, labels.deviation or 1.0)
+            learner = self.penalized(learner)
             estimator = learner.estimator(**learner.settings)
             estimator.setFeaturesCol("_inputs").setPredictionCol("_prediction")
             work = labels.rows * max(len(labels.classes) - 1, 1)
-            return Predictor(learner, encoder, labels, estimator.fit(for_iterating(examples, work)))
+            model = estimator.fit(for_iterating(examples, work))
+            if "tol" in learner.settings and model.summary.totalIterations >= model.getMaxIter():
+                raise NotConvergedError(f"The model of {labels.column} did not settle.")
+            return Predictor(learner, encoder, labels, model)
 
         examples = encoder.encode(self.rows, "_inputs").select(labels.encoded(), "_inputs")
         examples.persist(StorageLevel.MEMORY_AND_DISK)

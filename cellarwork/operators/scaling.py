@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarwork.operators.clipping import ClipBounds
-
 
 @dataclass(frozen=True)
 class Scale:
@@ -18,10 +16,6 @@ class Scale:
     minimum: float | None
     maximum: float | None
 
-    def clip(self, value: Column) -> Column:
-        """The value held within the fitted range."""
-        return ClipBounds(self.minimum, self.maximum).clip(value)
-
     def standardized(self, value: Column) -> Column:
         """Sample standard deviations from the mean; 0 throughout for a constant column."""
         if self.minimum == self.maximum or not self.deviation:

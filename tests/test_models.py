@@ -1,19 +1,29 @@
 """Held-out accuracy of the supervised models, and what they must not depend on."""
 
+from dataclasses import replace
+from itertools import product
+from pathlib import Path
+from string import ascii_lowercase
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cellarwork.errors import NotConvergedError
+from cellarwork.features.vocabulary import TextSettings
 from cellarwork.jobs import training
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.jobs.training import training_set
 from cellarwork.models import learners
-from cellarwork.models.predictor import Predictor
+from cellarwork.models.encoding import Task
+from cellarwork.models.explaining import ranked_importances, removed_errors
+from cellarwork.models.predictor import TREE_TEXT_SLOTS, Predictor, TrainingSet
 from cellarwork.plans import classification, regression
-from cellarwork.plans.cleaning_sql import CLEAN_NEW_REVIEWS, CLEAN_TABLE
+from cellarwork.plans.cleaning_sql import CLEAN_NEW_REVIEWS, CLEAN_TABLE, IS_TEST, WITH_CLEAN
 from cellarwork.plans.dataset import Dataset
 from cellarwork.plans.features_sql import WITH_SPACE
+from cellarwork.sources.state import load_state
 from tests.comparison import run_sql, to_pandas
 
 
@@ -21,6 +31,20 @@ def split(predictions):
     return predictions[~predictions["is_test"]], predictions[predictions["is_test"]]
 
 
+def assert_rows_and_split(predictions, folder, label):
+    colors = "SELECT variety FROM variety_colors WHERE color IN ('red', 'white')"
+    known_from = {"price_winsor": "price", "is_high": "points"}.get(label, label)
+    labeled = f"variety_canonical IN ({colors})" if label == "color" else f"{known_from} NOTNULL"
+    sql = f"{WITH_CLEAN} SELECT review_id, {IS_TEST} FROM clean WHERE {labeled}"
+    found = zip(predictions["review_id"], predictions["is_test"])
+    assert sorted(found) == sorted(zip(*run_sql(folder, sql).to_pydict().values()))
+
+
+def assert_same_settings(spark, paths):
+    first, *others = (load_state(spark, path, "model").parameters["settings"] for path in paths)
+    assert first["regParam"] > 0 and others == [first] * len(others)
+
+
 def mean_error(actual, predicted):
     return (actual - predicted).abs().mean()
 
@@ -48,7 +72,10 @@ def out(tmp_path):
 def test_regressors_beat_the_training_mean(spark, data_dir, query, label, ceiling):
     predictions = to_pandas(query(spark, data_dir))
     assert np.isfinite(predictions["prediction"]).all()
+    assert_rows_and_split(predictions, data_dir, label)
     train, test = split(predictions)
+    if query is regression.price_forest_regression:
+        assert predictions["prediction"].between(train[label].min(), train[label].max()).all()
     baseline = mean_error(test[label], train[label].mean())
     assert mean_error(test[label], test["prediction"]) <= ceiling * baseline
 
@@ -65,6 +92,7 @@ def test_regressors_beat_the_training_mean(spark, data_dir, query, label, ceilin
 )
 def test_classifiers_beat_the_most_frequent_class(spark, data_dir, query, label, lift):
     predictions = to_pandas(query(spark, data_dir))
+    assert_rows_and_split(predictions, data_dir, label)
     train, test = split(predictions)
     assert predictions["prediction"].isin(train[label]).all()
     if "probability" in predictions:
@@ -73,6 +101,114 @@ def test_classifiers_beat_the_most_frequent_class(spark, data_dir, query, label,
     assert (test[label] == test["prediction"]).mean() >= baseline + lift
 
 
+@pytest.mark.parametrize(
+    ("query", "floor"),
+    [(classification.high_score_logistic, 0.8), (classification.high_score_boosted, 0.75)],
+)
+def test_high_scores_are_told_from_low_ones(spark, data_dir, query, floor):
+    predictions = to_pandas(query(spark, data_dir))
+    assert_rows_and_split(predictions, data_dir, "is_high")
+    assert predictions["predicted_high"].equals(predictions["probability"] > 0.5)
+    assert area_under_curve(split(predictions)[1]) >= floor
+
+
+@pytest.fixture(scope="module")
+def rare_effects(spark, tmp_path_factory):
+    """Made-up reviews with more terms than trees have slots. A place and a word in 0.3% matter."""
+    dice, size = np.random.default_rng(5), 4000
+    words = ["".join(letters) for letters in product(ascii_lowercase[:13], repeat=3)]
+    number = np.arange(size)
+    in_rare_place, has_rare_word = number < 12, number >= size - 12
+    notes = [" ".join(dice.choice(words, 20)) + " quince" * int(rare) for rare in has_rare_word]
+    rows = {
+        "place": np.where(in_rare_place, "rare", dice.choice(["east", "west"], size)),
+        "country": np.where(has_rare_word, "rare", "usual"),
+        "description": notes,
+        "points": dice.normal(85, 1, size) + 15 * (in_rare_place | has_rare_word),
+    }
+    path = tmp_path_factory.mktemp("rare") / "rows.parquet"
+    pd.DataFrame(rows).to_parquet(path)
+    return spark.read.parquet(str(path))
+
+
+def test_compared_models_share_complete_inputs_and_use_rare_ones(spark, rare_effects, tmp_path):
+    prepared = TrainingSet.prepare(rare_effects, Task("points", (), ("place",), TextSettings()))
+    predictors = prepared.train_all([learners.LINEAR, learners.FOREST, learners.BOOSTED])
+    (encoder,) = {predictor.encoder for predictor in predictors}
+    assert encoder.vocabulary.terms.index("quince") >= TREE_TEXT_SLOTS
+    assert encoder.layout.width == 3 + TREE_TEXT_SLOTS
+    predictors[2].save(spark, str(tmp_path))
+    for predictor in (*predictors[:2], Predictor.load(spark, str(tmp_path))):
+        found = to_pandas(predictor.predict(rare_effects.where("points > 95")))
+        assert found.groupby("country")["prediction"].mean().min() > 88
+
+    ranked = ranked_importances(prepared, learners.FOREST).to_pydict()
+    assert ranked["name"][:2] == ["rare", "quince"]
+    assert len(ranked["name"]) == 3 + len(encoder.vocabulary)
+
+
+def test_a_forest_predicts_a_rare_country_by_its_word(rare_effects):
+    prepared = TrainingSet.prepare(rare_effects, Task("country", text=TextSettings()))
+    found = to_pandas(prepared.train(learners.FOREST_CLASSIFIER).predict(rare_effects))
+    assert (found["prediction"] == found["country"]).groupby(found["country"]).mean().min() > 0.8
+
+
+def test_removed_errors_add_up_to_what_the_trees_explain(spark, rare_effects):
+    same_trees = {"bootstrap": False, "featureSubsetStrategy": "all", "numTrees": 2}
+    learner = replace(learners.FOREST, settings=learners.FOREST.settings | same_trees)
+    task = Task("points", categories=("place", "country"))
+    predictor = TrainingSet.prepare(rare_effects, task).train(learner)
+    found = to_pandas(predictor.predict(rare_effects))
+    explained = len(found) * found["prediction"].var(ddof=0)
+    removed = removed_errors(spark, predictor)["removed"].to_numpy()
+    assert removed.sum() == pytest.approx(2 * explained)
+
+
+def test_a_linear_fit_that_does_not_settle_is_an_error(rare_effects):
+    hasty = replace(learners.LINEAR, settings=learners.LINEAR.settings | {"maxIter": 1})
+    with pytest.raises(NotConvergedError):
+        TrainingSet.prepare(rare_effects, Task("points", categories=("place",))).train(hasty)
+
+
+def ridge_errors(train, test, stop_words, penalty):
+    """The absolute errors on ``test`` of the closed-form ridge fit on ``train``."""
+
+    def inputs(rows):
+        tokens = rows["description"].fillna("").str.findall("[A-Za-z]+").explode().str.lower()
+        counts = pd.get_dummies(tokens).groupby(level=0).sum()
+        labels = pd.get_dummies(rows[list(training.PRICE.categories)])
+        points = rows["points"].fillna(train["points"].mean()).rename("_points")
+        return pd.concat([points, labels], axis=1), counts.drop(columns=stop_words, errors="ignore")
+
+    structured, counts = inputs(train)
+    seen = pd.concat([structured, counts.loc[:, (counts > 0).sum() >= 10]], axis=1).astype(float)
+    seen = seen.loc[:, seen.nunique() > 1]
+    unseen = pd.concat(inputs(test), axis=1).astype(float).reindex(columns=seen.columns).fillna(0)
+    known, asked = (((x - seen.mean()) / seen.std(ddof=0)).to_numpy() for x in (seen, unseen))
+    label = train["price_winsor"]
+    normal = known.T @ known + len(known) * penalty * np.eye(known.shape[1])
+    weights = np.linalg.solve(normal, known.T @ (label - label.mean()))
+    return (asked @ weights + label.mean() - test["price_winsor"]).abs()
+
+
+def test_tuning_matches_closed_form_ridge_fits(spark, data_dir, out):
+    folder = str(Path(data_dir).with_name("sf0.001"))
+    sql = f"{WITH_CLEAN} SELECT *, {IS_TEST} AS is_test FROM clean WHERE price NOTNULL"
+    train, test = split(run_sql(folder, sql).to_pandas())
+    stop_words = pd.read_parquet(f"{folder}/stop_words.parquet")["word"]
+    fold = train["fingerprint"].map(lambda digits: int(digits[0], 16) % 4)
+    tuned = regression.tune_price_model(spark, folder, out.root).collect()
+    for row in tuned:
+        pairs = ((train[fold != x], train[fold == x]) for x in range(4))
+        errors = pd.concat(ridge_errors(*pair, stop_words, row.penalty) for pair in pairs)
+        assert (row.train_rows, row.cv_mae) == pytest.approx((len(train), errors.mean()), rel=0.005)
+    (best,) = (row for row in tuned if row.chosen or row.test_mae is not None)
+    assert best.cv_mae == min(row.cv_mae for row in tuned)
+    held_out = ridge_errors(train, test, stop_words, best.penalty).mean()
+    assert best.test_mae == pytest.approx(held_out, rel=0.005)
+    assert Predictor.load(spark, out.model("tuned_price")).labels.rows == len(train)
+
+
 def test_high_score_metrics_follow_from_the_stored_predictions(spark, data_dir, out):
     measured = to_pandas(classification.high_score_metrics(spark, data_dir, out.root), "model")
     for name, floor in (("logistic", 0.8), ("boosted", 0.75)):
@@ -113,15 +249,17 @@ def test_separability_follows_from_the_stored_predictions(spark, data_dir, out):
         assert row.confused_with == (mistakes.mode()[0] if len(mistakes) else None)
 
 
-def test_every_kind_of_input_helps_with_the_price(spark, data_dir):
-    errors = to_pandas(regression.text_contribution_to_price(spark, data_dir), "inputs")
+def test_every_kind_of_input_helps_with_the_price(spark, data_dir, out):
+    errors = to_pandas(regression.text_contribution_to_price(spark, data_dir, out.root), "inputs")
+    assert_same_settings(spark, [out.model(f"price_from_{name}") for name in errors.index])
     assert errors.index.tolist() == ["both", "structured", "text"]
     assert (errors["mae"] < errors["baseline_mae"]).all()
     assert errors["gain"].equals(errors.loc["structured", "mae"] - errors["mae"])
 
 
-def test_more_training_rows_lower_the_error(spark, data_dir):
-    errors = to_pandas(regression.error_by_sample_size(spark, data_dir), "percent")
+def test_more_training_rows_lower_the_error(spark, data_dir, out):
+    errors = to_pandas(regression.error_by_sample_size(spark, data_dir, out.root), "percent")
+    assert_same_settings(spark, [out.model(f"points_from_{x}_percent") for x in errors.index])
     rows = errors.loc[100, "train_rows"]
     assert errors.loc[100, "sample_rows"] == rows
     assert ((errors["sample_rows"] - rows * errors.index / 100).abs() < 2.5 * rows**0.5).all()
@@ -205,6 +343,7 @@ def test_one_class_or_no_inputs_still_give_predictions(spark, odd_dir):
         (regression.compare_regressors, 6, "mae"),
         (regression.text_contribution_to_price, 3, "gain"),
         (regression.error_by_sample_size, 4, "mae"),
+        (regression.tune_price_model, 4, "cv_mae"),
         (regression.score_new_reviews, 1, "predicted_points"),
         (classification.high_score_metrics, 2, "auc"),
         (classification.high_score_logistic, 0, "probability"),
