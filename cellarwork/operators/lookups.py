@@ -26,6 +26,11 @@ class Lookup:
         head = table.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
             return cls(table.sparkSession.createDataFrame(head, table.schema), True)
+        return cls.stored(table)
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Lookup":
+        """Hold the table in shared storage. This is for rows too wide to fetch on trial."""
         return cls(stage(table, "lookup"), False)
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "Lookup":

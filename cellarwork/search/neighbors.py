@@ -6,21 +6,24 @@ each run of adjacent vectors is compared by a small matrix product. The work is
 and a frequent term or a mass of equal texts just spans more runs and partitions.
 
 The result is measured against exact neighbors of some probe rows, and the search is widened until
-it is good enough. Rows left short of neighbors are searched exactly.
+it is good enough, keeping what it has found. Rows left short of neighbors are then given the
+heaviest holders of each of their terms. No step compares all rows with all rows.
 """
 
 import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarwork.errors import NotConvergedError
 from cellarwork.execution import concurrently, stage
 from cellarwork.functions.vectors import array_constant
-from cellarwork.operators.deduplication import keep_first
 from cellarwork.operators.lookups import Lookup
+from cellarwork.operators.ranking import top_per_group
 from cellarwork.search.exact import exact_neighbors
 from cellarwork.search.scoring import MATCH_SCHEMA, best_matches, nonzero, rank_matches
 
@@ -36,7 +39,8 @@ class Effort(NamedTuple):
 
 EFFORTS = (Effort(3, 512), Effort(6, 1024), Effort(12, 2048), Effort(24, 4096))
 PROBES = 200
-MIN_QUALITY = 0.9
+# The search aims above what it promises, as the probes only estimate its quality.
+MIN_QUALITY, QUALITY_MARGIN = 0.85, 0.05
 FURTHER_TERMS = 3
 
 
@@ -50,7 +54,7 @@ def approximate_neighbors(
 
     Without ``queries``, every stored vector looks for others. ``min_quality`` is the share of the
     best possible summed similarity that the probes must reach. If even the widest search misses
-    it, all rows are searched exactly. Both tables are read several times.
+    it, that is an error. Both tables are read several times.
     """
     is_self_search = queries is None
     stored = nonzero(stored)
@@ -69,15 +73,20 @@ def approximate_neighbors(
         best = exact_neighbors(queries.where(is_probe), stored, count, is_self_search)
         return probe_similarity(best)
 
-    searches = (stage(_search(rows, count, each, is_self_search), "matches") for each in EFFORTS)
-    target, found = concurrently(stored.sparkSession, best_possible, lambda: next(searches))
-    while found is not None:
+    def search(effort: Effort, earlier: DataFrame | None = None) -> DataFrame:
+        pairs = _search(rows, count, effort, is_self_search)
+        return stage(_best_of(pairs, earlier, count), "matches")
+
+    first, *wider = EFFORTS
+    target, found = concurrently(stored.sparkSession, best_possible, lambda: search(first))
+    while True:
         quality = probe_similarity(found) / target if target else 1.0
         log.info("The probes reach %.1f%% of their best possible similarity.", 100 * quality)
-        if quality >= min_quality:
+        if quality >= min_quality + (QUALITY_MARGIN if wider else 0):
             return _complete_short_lists(found, queries, stored, count, is_self_search)
-        found = next(searches, None)
-    return exact_neighbors(queries, stored, count, is_self_search)
+        if not wider:
+            raise NotConvergedError(f"The widest search reaches only {quality:.1%} of the best.")
+        found = search(wider.pop(0), found)
 
 
 def _with_roles(vectors: DataFrame, asks: bool, is_stored: bool) -> DataFrame:
@@ -108,16 +117,27 @@ def _search(rows: DataFrame, count: int, effort: Effort, skip_own_id: bool) -> D
                 recent = [stored]
                 asking = run.filter(run["asks"])
                 if len(asking) and len(stored):
-                    yield best_matches(asking, stored, count, skip_own_id)
+                    yield best_matches(_once_each(asking), _once_each(stored), count, skip_own_id)
 
     order = ["term", "further", F.xxhash64("term", "id")]
-    pairs = (
+    return (
         _file_under_terms(rows, effort.terms)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .drop("term", "further")
         .mapInArrow(matches, MATCH_SCHEMA)
     )
+
+
+def _once_each(vectors: pa.RecordBatch) -> pa.RecordBatch:
+    """A run that spans several terms can hold a vector twice, which would crowd out others."""
+    return vectors.take(np.unique(vectors["id"].to_numpy(), return_index=True)[1])
+
+
+def _best_of(pairs: DataFrame, earlier: DataFrame | None, count: int) -> DataFrame:
+    """Rank new pairs together with the ``earlier`` matches."""
+    if earlier is not None:
+        pairs = pairs.unionByName(earlier.drop("rank"))
     # One shuffle by id serves both the merging of repeated pairs and the ranking.
     merged = pairs.repartition("id").groupBy("id", "neighbor_id")
     return rank_matches(merged.agg(F.max("similarity").alias("similarity")), count)
@@ -126,18 +146,27 @@ def _search(rows: DataFrame, count: int, effort: Effort, skip_own_id: bool) -> D
 def _complete_short_lists(
     found: DataFrame, queries: DataFrame, stored: DataFrame, count: int, skip_own_id: bool
 ) -> DataFrame:
-    """Replace lists of fewer than ``count`` with exact ones, searching once per distinct vector."""
+    """Fill lists of fewer than ``count`` from an index of each term's heaviest holders.
+
+    The index has one holder per term to spare for the row itself, however frequent the term is. So
+    a list stays short only if no further stored vector shares a term with it.
+    """
     complete = found.where(F.col("rank") == count).select("id")
     short_ids = Lookup.of(queries.select("id").join(complete, "id", "left_anti"))
     if short_ids.table.isEmpty():
         return found
-    digest = F.sha2(F.to_json(F.struct("slots", "values")), 256)
-    short = stage(short_ids.join_to(queries, ["id"], "inner").withColumn("digest", digest), "short")
-    distinct = keep_first(short, "digest", ["id"])
-    # One spare neighbor makes up for the row itself.
-    exact = exact_neighbors(distinct, stored, count + 1).join(distinct.select("id", "digest"), "id")
-    by_digest = Lookup.of(exact.select("digest", "neighbor_id", "similarity"))
-    matches = by_digest.join_to(short.select("id", "digest"), ["digest"], "inner")
+    postings = stored.select("id", F.inline(F.arrays_zip("slots", "values")))
+    postings = postings.toDF("id", "term", "weight")
+    holders = Lookup.of(top_per_group(postings, ["term"], [F.desc("weight"), "id"], count + 1))
+    index = holders.join_to(stored, ["id"], "inner").select(
+        "term", F.col("id").alias("neighbor_id"), F.map_from_arrays("slots", "values").alias("held")
+    )
+    asking = short_ids.join_to(queries, ["id"], "inner").withColumn("term", F.explode("slots"))
+    products = F.zip_with("slots", "values", lambda at, x: x * F.zeroifnull(F.col("held")[at]))
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    pairs = Lookup.stored(index).join_to(asking, ["term"], "inner")
+    pairs = pairs.select("id", "neighbor_id", cosine.alias("similarity")).where("similarity > 0")
     if skip_own_id:
-        matches = matches.where(F.col("id") != F.col("neighbor_id"))
-    return short_ids.join_to(found, ["id"], "left_anti").union(rank_matches(matches, count))
+        pairs = pairs.where(F.col("id") != F.col("neighbor_id"))
+    filled = _best_of(pairs, short_ids.join_to(found, ["id"], "inner"), count)
+    return short_ids.join_to(found, ["id"], "left_anti").union(filled)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cellarwork.errors import NotConvergedError
 from cellarwork.plans import similarity
 from cellarwork.search import exact, neighbors
 from tests.comparison import to_pandas, unit_rows, weight_matrix
@@ -69,13 +70,29 @@ def test_exact_search_splits_queries_beyond_the_broadcast_bound(spark, monkeypat
     assert quality(found, cosines(vectors)) == pytest.approx(1)
 
 
-def test_a_poor_search_is_widened_and_in_the_end_exact(spark, monkeypatch, caplog):
-    monkeypatch.setattr(neighbors, "EFFORTS", (neighbors.Effort(1, 4), neighbors.Effort(1, 8)))
-    vectors = random_vectors(600, seed=2)
-    with caplog.at_level(logging.INFO, "cellarwork"):
-        found = neighbors.approximate_neighbors(as_table(spark, vectors), 5, min_quality=0.99)
-    assert caplog.text.count("The probes reach") == 2
-    assert quality(found, cosines(vectors)) == pytest.approx(1)
+def test_widening_keeps_earlier_finds_and_a_missed_floor_is_an_error(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbors, "EFFORTS", (neighbors.Effort(1, 16), neighbors.Effort(2, 3)))
+    table = as_table(spark, random_vectors(600, seed=2))
+    with caplog.at_level(logging.INFO, "cellarwork"), pytest.raises(NotConvergedError):
+        neighbors.approximate_neighbors(table, 5, min_quality=0.99)
+    first, with_a_poorer_pass = (record.args[0] for record in caplog.records)
+    assert first < with_a_poorer_pass
+
+
+@pytest.mark.parametrize("rows", [900, 4500])
+def test_the_floor_holds_with_a_third_of_the_rows_equal(spark, monkeypatch, rows):
+    asked = []
+
+    def counted(queries, *others):
+        asked.append(queries.count())
+        return exact.exact_neighbors(queries, *others)
+
+    monkeypatch.setattr(neighbors, "exact_neighbors", counted)
+    vectors = random_vectors(rows, seed=rows)
+    vectors.iloc[: rows // 3] = vectors.iloc[0].to_numpy()
+    found = neighbors.approximate_neighbors(as_table(spark, vectors), 5)
+    assert quality(found, cosines(vectors)) > 0.85
+    assert asked == [neighbors.PROBES]
 
 
 def test_a_mass_of_equal_queries_is_served_in_full(spark, monkeypatch, setting):
