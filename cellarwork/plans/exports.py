@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from cellarwork.columns import CLEAN_COLUMNS, REVIEW_COLUMNS
 from cellarwork.execution import scratch_path
 from cellarwork.features.space import FeatureSettings
+from cellarwork.jobs.manifest import build_manifest
 from cellarwork.jobs.preprocessing import preprocess
 from cellarwork.plans.dataset import Dataset, outputs
 from cellarwork.sources import exports
-from cellarwork.sources.csv_files import write_csv
+from cellarwork.sources.csv_files import parse_files, read_files, write_csv
+from cellarwork.sources.own_columns import describe_columns
+from cellarwork.sources.tables import write_table
 
 
 def _export_folder(data: Dataset) -> str:
@@ -19,12 +22,29 @@ def _export_folder(data: Dataset) -> str:
     return folder
 
 
+def _export_files(data: Dataset) -> DataFrame:
+    """The unpacked exports as read from their folder: ``file_id``, ``part`` and ``content``."""
+    files = read_files(data.spark, _export_folder(data), allow_empty=True)
+    file_id = F.col("file_id") if "file_id" in files.columns else F.lit(None)
+    return files.select(file_id.cast("long").alias("file_id"), "part", "content")
+
+
 def read_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the CSV exports as raw reviews, each file read by its own header."""
-    folder = _export_folder(Dataset(spark, data_dir))
-    records = exports.read_exports(spark, folder, allow_empty=True)
-    file_id = F.col("file_id") if "file_id" in records.columns else F.lit(None)
-    return records.select(file_id.cast("long").alias("file_id"), *REVIEW_COLUMNS)
+    records = parse_files(_export_files(Dataset(spark, data_dir)), REVIEW_COLUMNS)
+    return records.select("file_id", *REVIEW_COLUMNS)
+
+
+def read_csv_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every export file, with its inferred type and how much it holds."""
+    return describe_columns(_export_files(Dataset(spark, data_dir)))
+
+
+def export_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each export file's checksum, and how many of its records are new, repeated or old."""
+    archive = Dataset(spark, data_dir).table("review_exports")
+    manifest = build_manifest(archive, read_review_csv(spark, data_dir))
+    return write_table(manifest, outputs(spark, output_dir).table("export_manifest"))
 
 
 def validate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,32 +7,33 @@ kept exactly, and a large file is read by many tasks.
 Files travel as a table with a ``content`` column. Any other columns identify the file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.errors import MissingInputError
-from cellarwork.execution import stage
-from cellarwork.operators.lookups import Lookup
+from cellarwork.sources.csv_parts import cut_into_parts
+from cellarwork.sources.csv_syntax import FIELD, NEXT_RECORD
+from cellarwork.sources.files import change_suffixes
 from cellarwork.sources.tables import require_input
 
-# A doubled quote closes one quoted stretch and opens the next. Quotes count only at the start of a
-# field, so a stray one harms nothing. Possessive quantifiers keep long fields off the stack.
-FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-# The next record, after any byte order mark and empty lines.
-NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?(?:\n|\z))*+(?!\z)({FIELD}(?:,{FIELD})*+)\n?"
-
 WHOLE_FILE_BYTES = 32 << 20
-PART_LINES = 4096
-RUN_KEY = ("file_path", "file_block_start", "run")
+# Unlike Spark's defaults, these keep every value as it is.
+WRITE_OPTIONS = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_files(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame:
     """The files at ``path`` as ``file_path``, ``part`` and ``content``.
 
     A file over ``WHOLE_FILE_BYTES`` comes as several ascending parts, each a CSV text with the
-    file's header. Folders named ``key=value`` add their keys as columns.
+    file's header, which together have the records of the whole. Folders named ``key=value`` add
+    their keys as columns.
     """
     require_input(spark, path)
     listed = spark.read.text(path, wholetext=True)
@@ -42,7 +43,7 @@ def read_files(spark: SparkSession, path: str, allow_empty: bool = False) -> Dat
     whole = as_files(listed.where(~is_large))
     if not _selects_files(listed.where(is_large)):
         return whole
-    return whole.unionByName(_cut_into_parts(spark.read.text(path, lineSep="\n").where(is_large)))
+    return whole.unionByName(cut_into_parts(spark.read.text(path, lineSep="\n").where(is_large)))
 
 
 def as_files(whole_texts: DataFrame) -> DataFrame:
@@ -74,6 +75,12 @@ def fields_of(record: Column) -> Column:
     return F.transform(raw_fields_of(record), unquoted)
 
 
+def header_names(files: DataFrame) -> DataFrame:
+    """Each ``name`` in the header of each file or part."""
+    header = fields_of(F.regexp_extract("content", NEXT_RECORD, 1))
+    return files.select(F.explode(header).alias("name"))
+
+
 def split_header(files: DataFrame) -> DataFrame:
     """Replace ``content`` with ``header``, the column names, and the data ``records`` as text."""
     identity = [name for name in files.columns if name != "content"]
@@ -113,78 +120,34 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, num_files: int | None = 1) -> None:
     """Overwrite ``path`` with UTF-8 CSV files that keep every value but the null/empty difference.
 
-    Each file is written by one task. With ``None`` for ``num_files`` there is one per input split
-    and no shuffle, which suits a large table.
+    The rows are formatted in as many tasks as they have splits, and each file's task only copies
+    lines. With ``None`` for ``num_files`` there is one file per split and no shuffle, which suits a
+    large table.
     """
-    merged = rows.repartition(num_files) if num_files else rows
-    merged.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        emptyValue="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    if not num_files:
+        rows.write.options(**WRITE_OPTIONS).csv(path, "overwrite", header=True, lineSep="\n")
+        return
+    headers = rows.sparkSession.range(num_files).select(
+        _as_line(map(F.lit, rows.columns)), F.col("id").alias("file"), F.lit(False).alias("is_data")
     )
+    lines = rows.select(_as_line(rows[place] for place in range(len(rows.columns))))
+    dealt = lines.select("line", F.pmod(F.hash("line"), F.lit(num_files)), F.lit(True))
+    merged = headers.union(dealt).repartitionById(num_files, F.col("file").cast("int"))
+    merged.sortWithinPartitions("is_data").select("line").write.mode("overwrite").text(path)
+    change_suffixes(rows.sparkSession, path, ".txt", ".csv")
 
 
-def _selects_files(scan: DataFrame) -> bool:
-    """Whether any file is left after filtering on file metadata. Nothing is read."""
-    return scan.rdd.getNumPartitions() > 0
+def _as_line(values: Iterable[Column]) -> Column:
+    """One record. A lone empty field is quoted, as an empty line would be skipped."""
 
+    def as_field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted), text, F.lit(""))
 
-def _cut_into_parts(text_lines: DataFrame) -> DataFrame:
-    """Regroup the lines of large files into parts that hold the header and whole records.
+    line = F.concat_ws(",", *[as_field(value.cast("string")) for value in values])
+    return F.regexp_replace(line, r"\A\z", '""').alias("line")
 
-    Lines are first cut into runs of ``PART_LINES``. A run starts inside a quoted field if an odd
-    number of quotes precedes it in the file. Its lines up to the first one that evens the count
-    then belong to the part before.
-    """
-    identity = [name for name in text_lines.columns if name != "value"] + ["file_path"]
-    numbered = text_lines.select(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    marks = {
-        "run": F.expr(f"line div {PART_LINES}"),
-        "is_odd": quotes % 2 == 1,
-        "has_text": ~F.col("value").isin("", "\r"),
-    }
-    lines = stage(numbered.withColumns(marks), "csv-lines")
-
-    continues = F.col("starts_inside") & (F.col("line") <= F.coalesce("first_odd_line", "line"))
-    part = F.when(continues, F.col("open_part")).otherwise(F.col("own_part"))
-    sorted_lines = F.sort_array(F.collect_list(F.struct("own_part", "line", "value")))
-    parts = (
-        Lookup.of(_describe_runs(lines))
-        .join_to(lines, RUN_KEY, "inner")
-        .groupBy(*identity, part.alias("part"))
-        .agg(F.array_join(sorted_lines["value"], "\n").alias("body"))
-    )
-    header = F.regexp_extract("body", NEXT_RECORD, 1).alias("header")
-    headers = Lookup.of(parts.where(F.col("part") == 1).select("file_path", header))
-    content = F.concat_ws("\n", F.when(F.col("part") > 1, F.col("header")), "body")
-    return headers.join_to(parts, ["file_path"]).select(*identity, "part", content.alias("content"))
-
-
-def _describe_runs(lines: DataFrame) -> DataFrame:
-    """Per run from a file's header on: whether it ``starts_inside`` quotes, and its two parts."""
-    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "run")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    runs = lines.groupBy(*RUN_KEY).agg(
-        F.count_if("is_odd").alias("odd_lines"),
-        F.min(F.when(F.col("is_odd"), F.col("line"))).alias("first_odd_line"),
-        F.bool_or("has_text").alias("has_text"),
-    )
-    opens_part = ~F.col("starts_inside") | F.isnotnull("first_odd_line")
-    return (
-        runs.withColumn("has_begun", F.bool_or("has_text").over(in_order))
-        .where("has_begun")
-        .withColumn("own_part", F.row_number().over(in_order))
-        .withColumn("starts_inside", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1)
-        .withColumn("open_part", F.max(F.when(opens_part, F.col("own_part"))).over(earlier))
-    )
+
+def _selects_files(scan: DataFrame) -> bool:
+    """Whether any file is left after filtering on file metadata. Nothing is read."""
+    return scan.rdd.getNumPartitions() > 0

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarwork.columns import CORE_COLUMNS, INDEX_COLUMNS, REVIEW_COLUMNS
+from cellarwork.columns import CORE_COLUMNS, INDEX_COLUMNS, REQUIRED_COLUMNS, REVIEW_COLUMNS
+from cellarwork.errors import MissingColumnsError
 from cellarwork.sources import csv_files
 
 
@@ -21,6 +22,17 @@ def read_exports(spark: SparkSession, path: str, allow_empty: bool = False) -> D
     return csv_files.parse_files(csv_files.read_files(spark, path, allow_empty), REVIEW_COLUMNS)
 
 
+def require_review_headers(spark: SparkSession, path: str) -> None:
+    """Fail if a column that cleaning needs is in none of the files' headers.
+
+    ``read_exports`` would fill it with nulls, and all reviews might then pass for copies of one.
+    """
+    names = csv_files.header_names(csv_files.read_files(spark, path))
+    present = names.where(F.col("name").isin(*REQUIRED_COLUMNS)).agg(F.collect_set("name"))
+    if absent := sorted(set(REQUIRED_COLUMNS) - set(present.first()[0])):
+        raise MissingColumnsError(f"The input lacks required columns: {', '.join(absent)}.")
+
+
 def delivery_order(records: DataFrame) -> list[str]:
     """The columns that sort the rows of ``read_exports`` by file, then by place in the file."""
     file_order = ["file_id"] if "file_id" in records.columns else []

@@ -48,6 +48,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to ``folder`` another ending."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        if (name := status.getPath().toString()).endswith(old):
+            system.rename(status.getPath(), _locate(spark, name.removesuffix(old) + new)[1])
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent``. That folder alone goes when the application exits."""
     path = f"{parent.rstrip('/')}/cellarwork-{uuid.uuid4().hex}"

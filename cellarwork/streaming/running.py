@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellarwork.sources.csv_files import as_files
@@ -12,6 +13,7 @@ from cellarwork.sources.tables import parquet_options, read_table, require_input
 
 # A backlog is worked off in micro-batches of this much input per core.
 BATCH_BYTES_PER_CORE = 256 << 20
+MAX_WATCHED_FILE_BYTES = 256 << 20
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,11 +35,14 @@ def watch_table(spark: SparkSession, path: str) -> DataFrame:
 def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files that arrive in a folder as a stream, with the columns of ``read_files``.
 
-    Each file is read whole by one task. Files of more than some hundred MB need the batch reader.
+    Each file is read whole by one task. A file over ``MAX_WATCHED_FILE_BYTES`` stops the stream by
+    name before it is read; it needs the batch reader.
     """
     require_input(spark, path)
     reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-    return as_files(reader.text(path, wholetext=True))
+    fits = F.col("_metadata.file_size") <= MAX_WATCHED_FILE_BYTES
+    refusal = F.concat("_metadata.file_path", F.lit(" is too large for a stream."))
+    return as_files(reader.text(path, wholetext=True).where(F.assert_true(fits, refusal).isNull()))
 
 
 @dataclass(frozen=True)

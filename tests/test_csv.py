@@ -1,19 +1,29 @@
 """CSV reading against Python's parser, and exact round trips. The broken files are made up."""
 
 import csv
+import hashlib
 import io
+import math
+import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from cellarwork.columns import CORE_COLUMNS, INDEX_COLUMNS, REVIEW_COLUMNS
 from cellarwork.errors import MissingInputError
+from cellarwork.jobs.cleaning import first_copies, standardize
 from cellarwork.plans import exports, streams
 from cellarwork.plans.cleaning_sql import WITH_CLEAN
 from cellarwork.plans.features_sql import FEATURE_WIDTH, TEXT_WIDTH, WITH_SPACE
-from cellarwork.sources import csv_files
+from cellarwork.sources import csv_files, csv_parts
+from cellarwork.sources.csv_syntax import MAX_FIELD_BREAKS
 from cellarwork.sources.exports import delivery_order, read_exports, validate_exports
+from cellarwork.sources.own_columns import read_own_columns
+from cellarwork.streaming import running
 from tests import sample_tables
 from tests.comparison import assert_same_table, run_sql
 
@@ -108,7 +118,7 @@ def test_a_large_file_is_read_in_parts_and_in_order(spark, odd_dir, tmp_path, mo
     (tmp_path / "a_large.csv").write_bytes(content.encode())
     (tmp_path / "b_small.csv").write_text("title\nlast")
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(csv_files, "PART_LINES", 8)
+    monkeypatch.setattr(csv_parts, "PART_LINES", 8)
     setting("spark.sql.files.maxPartitionBytes", "2000")
 
     records = read_exports(spark, str(tmp_path))
@@ -120,6 +130,119 @@ def test_a_large_file_is_read_in_parts_and_in_order(spark, odd_dir, tmp_path, mo
     assert sorted(row.records for row in checked.collect()) == [1, len(expected) - 1]
 
 
+def test_broken_quoting_reads_the_same_whole_and_in_parts(spark, tmp_path, monkeypatch, setting):
+    dice = random.Random(0)
+    soup = ['"', '""', ",", ",", "\n", "\n", "\r\n", "text", '5" tall', ',"a\nb",', "é"]
+    bodies = ["".join(dice.choices(soup, k=4000)) for _ in range(3)]
+    bodies.append('5" tall,1\n' + "plain,2\n" * 1500)
+    bodies.append('5" tall,1\n' + '"two\nlines",2\n"ends in a break\n",3\n' * 300)
+    for breaks in (MAX_FIELD_BREAKS, MAX_FIELD_BREAKS + 1):
+        gap = "\n" * breaks
+        bodies.append(f'"far{gap}apart",1\n"never closed,2{gap[:9000]}end,3')
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(f"title,price\n{body}".encode())
+
+    def read():
+        records = read_exports(spark, str(tmp_path))
+        rows = sorted(records.select(*delivery_order(records), "title", "price").collect())
+        return [(row.file_path, row.title, row.price) for row in rows], max(x.place for x in rows)
+
+    whole, _ = read()
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_parts, "PART_LINES", 50)
+    setting("spark.sql.files.maxPartitionBytes", "4000")
+    in_parts, longest_part = read()
+    assert in_parts == whole
+    assert longest_part < 50
+    checked = validate_exports(csv_files.read_files(spark, str(tmp_path)))
+    assert sum(row.records for row in checked.collect()) == len(whole)
+
+
+def test_a_large_file_without_cut_records_is_not_shuffled(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "large.csv").write_text('title\n5" tall\n' + "plain\n" * 100)
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+    read_exports(spark, str(tmp_path)).explain()
+    assert not re.search(r"\bExchange\b", capsys.readouterr().out)
+
+
+def test_a_stream_refuses_a_file_too_large_for_one_task(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "huge.csv").write_text("title\n" * 10)
+    monkeypatch.setattr(running, "MAX_WATCHED_FILE_BYTES", 10)
+    files = running.watch_csv_folder(spark, str(tmp_path / "in"))
+    stream = running.Schedule(str(tmp_path / "progress")).append(files, str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException, match="huge.csv is too large"):
+        stream.awaitTermination()
+
+
+def type_and_total(values):
+    decimal = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
+    finite = [float(x) for x in values if decimal.fullmatch(x) and math.isfinite(float(x))]
+    named = [x for x in values if x in ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")]
+    if not values or len(finite) + len(named) < len(values):
+        return "string", None
+    for name, bits in (("int", 31), ("bigint", 63)):
+        if all(re.fullmatch("[+-]?[0-9]+", x) and -(2**bits) <= int(x) < 2**bits for x in values):
+            return name, sum(finite)
+    return "double", sum(finite) if finite else None
+
+
+def test_own_columns_match_pythons_parser(spark, folder):
+    expected, totals = [], []
+    for file in export_files(folder):
+        header, records = parse(file["content"])
+        uses = Counter(name.lower() for name in header)
+        for at, name in enumerate(header):
+            values = [record[at] for record in records if record[at:] and record[at]]
+            unique = f"{name or '_c'}{at}" if not name or uses[name.lower()] > 1 else name
+            kind, total = type_and_total(values)
+            sizes = len(records), len(values), sum(map(len, values))
+            expected.append((file["file_id"], at, unique, kind, *sizes))
+            totals.append(total and pytest.approx(total))
+    found = sorted(exports.read_csv_own_columns(spark, folder).collect())
+    assert [row[:-1] for row in found] == expected
+    assert [row.total for row in found] == totals
+
+
+def test_one_file_is_delivered_with_its_own_columns_and_can_be_cleaned(spark, tmp_path):
+    header = ["", "description", "points", "price", "variety", "winery", "x", "X"]
+    rows = [[1 << 31, "Oaky", "+88", " 1e2", "Syrah", "7", "-Inf"], [0, "Dry", "", "5", "", "B"]]
+    (tmp_path / "old.csv").write_text(sample_tables.as_csv([header, *rows]))
+    table = read_own_columns(spark, str(tmp_path / "old.csv"))
+    assert table.columns == ["_c0", *header[1:6], "x6", "X7"]
+    assert [kind for _, kind in table.dtypes[:4]] == ["bigint", "string", "int", "double"]
+    assert table.first() == (1 << 31, "Oaky", 88, 100.0, "Syrah", "7", -math.inf, None)
+    cleaned = standardize(first_copies(table))
+    assert cleaned.count() == 2 and not {"title", "taster_name_norm"} & set(cleaned.columns)
+
+
+def test_the_manifest_accounts_for_every_record(spark, folder, tmp_path):
+    files = export_files(folder)
+    files += [file | {"file_id": (1 << 60) + at} for at, file in enumerate(files[:1] + files[-1:])]
+    expected, seen, originals = [], set(), {}
+    for file_id, name, content in map(dict.values, files):
+        keys = [
+            "||".join([x["title"] or "", x["winery"] or "", note.lower()])
+            for x in reviews_in(content)
+            for note in [re.sub("[^A-Za-z0-9]+", " ", x["description"] or "")]
+        ]
+        checksum = hashlib.sha256(content.encode()).hexdigest()
+        old, kept = sum(key in seen for key in keys), len(set(keys) - seen)
+        described = file_id, name, len(content.encode()), checksum, originals.get(checksum)
+        expected.append((*described, len(keys), old, len(keys) - old - kept, kept))
+        seen.update(keys)
+        originals.setdefault(checksum, file_id)
+    with_copies = sample_tables.write(tmp_path, {"review_exports": files})
+    assert sorted(exports.export_manifest(spark, with_copies).collect()) == expected
+
+
+def test_records_are_formatted_before_they_meet_in_one_task(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, path: writer._df.explain())
+    csv_files.write_csv(spark.range(9).selectExpr("id", "id + 1"), str(tmp_path), num_files=1)
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "concat_ws" in before and "concat_ws" not in after
+
+
 def test_broken_quoting_spares_the_other_records(spark, tmp_path):
     content = '\ufefftitle,price\n5" tall,1\n"a"b,2\nfine,3\n"never closed,4\nlast,5\n'
     (tmp_path / "broken.csv").write_bytes(content.encode() + b"\xff\xfe,6")
