@@ -61,6 +61,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "where to write"},
     "--report": {"help": "write the result here as Parquet instead of printing its first rows"},
     "--synonyms": {"help": "Parquet table of canonical and aliases; default: eight common grapes"},
+    "--all-scripts": {"action": "store_true", "help": "spell names of every script in ASCII"},
     "--stop-words": {"help": "Parquet table with a column word; default: Spark's English list"},
     "--files": {
         "type": count,
@@ -92,6 +93,7 @@ PATH_OPTIONS = (
 
 def preprocess(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn CSV exports into the clean table, the model-ready table and fitted state."""
+    exports.require_review_headers(spark, options.input)
     return preprocessing.preprocess(
         spark,
         options.input,
@@ -113,8 +115,9 @@ def validate(spark: SparkSession, options: Namespace) -> DataFrame:
 def clean(spark: SparkSession, options: Namespace) -> None:
     """Write the clean table and save the rules it was cleaned by."""
     raw, order = _raw_reviews(spark, options)
-    state_path = layout.cleaning_state(options.state)
-    cleaning.run_cleaning(raw, _synonyms(spark, options), options.clean, state_path, order)
+    paths = options.clean, layout.cleaning_state(options.state)
+    synonyms = _synonyms(spark, options)
+    cleaning.run_cleaning(raw, synonyms, *paths, order, all_scripts=options.all_scripts)
 
 
 def featurize(spark: SparkSession, options: Namespace) -> None:
@@ -188,7 +191,7 @@ _FEATURES = ("--model-ready", "--state", "--stop-words", "--files", "--sample-fr
 COMMANDS = {
     preprocess: ("--input", "--clean", *_FEATURES, "--synonyms", "--report"),
     validate: ("--input", "--report"),
-    clean: (*_RAW, "--clean", "--state", "--synonyms"),
+    clean: (*_RAW, "--clean", "--state", "--synonyms", "--all-scripts"),
     featurize: ("--clean", *_FEATURES),
     apply: (*_RAW, "--state", "--output", "--files"),
     merge: (*_RAW, "--state", "--clean", "--origin"),
@@ -243,6 +246,7 @@ def _raw_reviews(spark: SparkSession, options: Namespace) -> tuple[DataFrame, li
     """The input, and the order that decides between copies if it is not that of ``review_id``."""
     if options.format == "parquet":
         return read_table(spark, options.input), None
+    exports.require_review_headers(spark, options.input)
     records = exports.read_exports(spark, options.input)
     return records, exports.delivery_order(records)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.columns import CLEAN_COLUMNS, NAME_COLUMNS, PRICE_GROUP, REQUIRED_COLUMNS
+from cellarwork.errors import SettingError
 from cellarwork.execution import concurrently, staged
 from cellarwork.functions import numbers
 from cellarwork.functions.names import normalize_name
@@ -17,6 +18,7 @@ from cellarwork.operators.deduplication import keep_first
 from cellarwork.operators.imputation import GroupMedians
 from cellarwork.operators.lookups import Lookup
 from cellarwork.operators.synonyms import canonicalize
+from cellarwork.operators.transliteration import transliterate
 from cellarwork.sources.state import State, load_state, save_state
 from cellarwork.sources.tables import require_columns, select_present, write_table
 
@@ -63,18 +65,28 @@ def repair_numbers(reviews: DataFrame) -> DataFrame:
     return typed.withColumn("price", numbers.positive(F.col("price")))
 
 
-def normalize_names(reviews: DataFrame) -> DataFrame:
-    """Add ``<name>_norm`` for each name column that exists."""
-    present = [name for name in NAME_COLUMNS if name in reviews.columns]
-    return reviews.withColumns({f"{name}_norm": normalize_name(F.col(name)) for name in present})
+def normalize_names(reviews: DataFrame, all_scripts: bool = False) -> DataFrame:
+    """Add ``<name>_norm`` for each name column that exists.
+
+    With ``all_scripts``, names in other scripts are spelled in ASCII too, so that they merge with
+    their Latin spellings. That takes a pass of its own, which a stream cannot give.
+    """
+    outputs = {name: f"{name}_norm" for name in NAME_COLUMNS if name in reviews.columns}
+    if not all_scripts:
+        return reviews.withColumns({new: normalize_name(F.col(x)) for x, new in outputs.items()})
+    if reviews.isStreaming:
+        raise SettingError("Names of all scripts can be spelled in ASCII only in batch jobs.")
+    return transliterate(reviews, outputs)
 
 
-def standardize(reviews: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
+def standardize(
+    reviews: DataFrame, synonyms: DataFrame | None = None, all_scripts: bool = False
+) -> DataFrame:
     """Apply the rules that need only the row itself. Absent columns are skipped.
 
     ``variety_canonical`` is added when there are ``synonyms``. ``reviews`` may be a stream.
     """
-    rows = normalize_names(repair_numbers(reviews))
+    rows = normalize_names(repair_numbers(reviews), all_scripts)
     if synonyms is None:
         return rows
     return canonicalize(rows, "variety_norm", "variety_canonical", synonyms, BLEND_SUFFIX)
@@ -136,10 +148,11 @@ class CleaningRules:
 
     synonyms: DataFrame
     prices: PriceRules
+    all_scripts: bool = False
 
     def apply(self, reviews: DataFrame) -> DataFrame:
         """Clean each row on its own; nothing is learned from them. They may be a stream."""
-        return self.prices.apply(standardize(reviews, self.synonyms))
+        return self.prices.apply(standardize(reviews, self.synonyms, self.all_scripts))
 
     def clean_batch(self, raw: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
         """The first copy of each review in ``raw``, with the columns of the clean table."""
@@ -152,7 +165,11 @@ class CleaningRules:
             "medians": medians.coalesce(1) if groups.medians.fits_broadcast else medians,
             "synonyms": self.synonyms,
         }
-        parameters = {"median_keys": groups.keys, "bounds": asdict(bounds)}
+        parameters = {
+            "median_keys": groups.keys,
+            "bounds": asdict(bounds),
+            "all_scripts": self.all_scripts,
+        }
         save_state(spark, path, "cleaning", State(parameters, tables))
 
     @classmethod
@@ -161,7 +178,7 @@ class CleaningRules:
         keys = tuple(state.parameters["median_keys"])
         groups = GroupMedians(keys, Lookup.of(state.tables["medians"]))
         prices = PriceRules(groups, ClipBounds(**state.parameters["bounds"]))
-        return cls(state.tables["synonyms"], prices)
+        return cls(state.tables["synonyms"], prices, state.parameters.get("all_scripts", False))
 
 
 @dataclass(frozen=True)
@@ -181,6 +198,7 @@ def run_cleaning(
     state_path: str,
     order_by: Sequence[str] | None = None,
     clip_percents: tuple[int, int] = CLIP_PERCENTS,
+    all_scripts: bool = False,
 ) -> CleaningRun:
     """Overwrite the clean table and the saved rules.
 
@@ -188,7 +206,7 @@ def run_cleaning(
     the staged survivors, and are joined back without another shuffle.
     """
     spark = raw.sparkSession
-    distinct = standardize(first_copies(raw, order_by=order_by), synonyms)
+    distinct = standardize(first_copies(raw, order_by=order_by), synonyms, all_scripts)
     with staged(select_present(distinct, [*STORED_COLUMNS, "copies"]), "survivors") as survivors:
         prices, (raw_rows, distinct_rows) = concurrently(
             spark,
@@ -196,7 +214,7 @@ def run_cleaning(
             survivors.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first,
         )
         log.info("Deduplication kept %d of %d rows.", distinct_rows, raw_rows)
-        rules = CleaningRules(synonyms, prices)
+        rules = CleaningRules(synonyms, prices, all_scripts)
         clean = select_present(prices.apply(survivors), STORED_COLUMNS)
         table, _ = concurrently(
             spark, lambda: write_table(clean, table_path), lambda: rules.save(spark, state_path)

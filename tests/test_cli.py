@@ -46,6 +46,21 @@ def test_a_first_delivery_and_a_later_one(run, tmp_path, caplog):
     assert len(table("ready")) == len(table("staging")) == len(table("clean"))
 
 
+def test_a_wrong_header_is_refused_and_other_scripts_can_be_folded(run, tmp_path, caplog):
+    header = "description,points,price,variety,winery\n"
+    records = "Oaky,88,9,Syrah,Массандра\nDry,89,8,Syrah,Massandra\n"
+    (tmp_path / "good.csv").write_bytes((header + records).encode())
+    (tmp_path / "wrong.csv").write_bytes((header.title() + records).encode())
+    stored = "--clean @clean --state @state"
+    assert run(f"clean --input @good.csv {stored} --all-scripts") == 0
+    assert run(f"clean --input @wrong.csv {stored}") == 1
+    assert run(f"preprocess --input @wrong.csv {stored} --model-ready @ready") == 1
+    assert "lacks required columns: description, points" in caplog.text
+    (tmp_path / "later.csv").write_bytes(f"{header}Sweet,90,7,Syrah,МАССАНДРА".encode())
+    assert run(f"merge --input @later.csv {stored}") == 0
+    assert pd.read_parquet(tmp_path / "clean")["winery_norm"].tolist() == ["massandra"] * 3
+
+
 def test_queries_run_by_name(run, odd_dir, capsys):
     assert run(f"query top_varieties --data {odd_dir}") == 0
     assert "syrah" in capsys.readouterr().out
