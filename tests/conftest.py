@@ -17,6 +17,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The supplied tables, at the smallest scale on which the models can learn."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

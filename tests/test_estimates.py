@@ -9,6 +9,7 @@ from cellarwork.columns import NAME_COLUMNS
 from cellarwork.plans import cleaning, features, reports
 from cellarwork.plans.cleaning_sql import CLEAN_TABLE, WITH_CLEAN
 from cellarwork.plans.text_sql import WITH_WEIGHTS
+from tests import sample_tables
 from tests.comparison import run_sql, to_pandas
 
 
@@ -34,6 +35,17 @@ def test_medians_of_small_groups_are_exact(spark, folder):
     assert set(map(tuple, reports.approx_group_medians(spark, folder).collect())) == expected
 
 
+def test_the_median_of_a_large_group_is_near_its_rank(spark, tmp_path):
+    prices = [1 + at * 7919 % 30_011 for at in range(30_000)]
+    rows = [
+        sample_tables.review(at, title=str(at), country="c", variety="v", price=str(price))
+        for at, price in enumerate(prices)
+    ]
+    folder = sample_tables.write(tmp_path, {"raw_reviews": rows})
+    (group,) = reports.approx_group_medians(spark, folder).collect()
+    assert group[-1] in near_rank(sorted(prices), 0.5)
+
+
 def test_price_quantiles_are_near_their_ranks(spark, folder):
     clean = run_sql(folder, CLEAN_TABLE)
     estimates = reports.approx_price_quantiles(spark, folder).collect()
