@@ -18,6 +18,7 @@ from cellarwork.errors import SettingError, TooLargeError
 from cellarwork.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCOPE_PROPERTY = "cellarwork.scratch"
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
 SMALL_TABLE_TASKS = 8
@@ -53,19 +54,36 @@ def _session_scratch(spark: SparkSession, parent: str) -> Scratch:
     return Scratch(files.make_temporary_folder(spark, parent))
 
 
+def _current_scratch(spark: SparkSession) -> Scratch:
+    scoped = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+    return Scratch(scoped) if scoped else _session_scratch(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, for data that may vanish with the application."""
-    return _session_scratch(spark, shared_folder(spark)).path(name)
+    """An unused path in the shared folder, which lasts as long as a staged table."""
+    return _current_scratch(spark).path(name)
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and continue from there, until the application ends.
+    """Write ``rows`` to the shared folder and continue from there.
 
     Later passes read only the columns they need, and a lost executor costs them one file split
-    instead of the whole lineage.
+    instead of the whole lineage. The table goes with its ``scratch_scope``, or the application.
     """
-    spark = rows.sparkSession
-    return _session_scratch(spark, shared_folder(spark)).stage(rows, name)
+    return _current_scratch(rows.sparkSession).stage(rows, name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread and its helpers stage in the block. Store results before it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    with temporary_scratch(spark) as scratch:
+        context.setLocalProperty(SCOPE_PROPERTY, scratch.folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SCOPE_PROPERTY, outer)
 
 
 @contextmanager

@@ -31,6 +31,17 @@ def test_a_loop_keeps_only_its_last_two_passes_and_then_nothing(spark):
     assert not any(files.exists(spark, folder) for folder in folders)
 
 
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
+    def staged_file():
+        return execution.stage(spark.range(1), "numbers").inputFiles()[0]
+
+    paths = [staged_file()]
+    with execution.scratch_scope(spark):
+        paths += [staged_file(), *execution.concurrently(spark, staged_file)]
+    paths.append(staged_file())
+    assert [files.exists(spark, path) for path in paths] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
