@@ -26,7 +26,7 @@ from cellarwork.llm.word_cache import TEXT_SLICE_BYTES, WordCache
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 MIN_SALTS = 256
-PIECES_PER_SALT = 1_000_000
+PIECES_PER_SALT = 20_000
 
 
 def cut_into_pieces(
