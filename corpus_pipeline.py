@@ -3,7 +3,8 @@
     spark-submit --py-files cellarwork.zip corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` is a folder with ``documents.parquet`` and ``labels.parquet``. Each stage gets all that
-the one before it kept, and its result is stored as Parquet before the next one starts.
+the one before it kept, and its result is stored as Parquet before the next one starts. Texts are
+read whole, an empty table stays empty, and extra columns come along until the packing.
 """
 
 import argparse
@@ -11,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarwork.execution import scratch_path
+from cellarwork.execution import scratch_path, scratch_scope
 from cellarwork.llm.packing import cut_into_pieces, pack_pieces
 from cellarwork.llm.quality_rules import drop_low_quality
 from cellarwork.llm.queries import BYTE_LEVEL_TOKENIZER, corpus_table
@@ -23,22 +24,34 @@ from cellarwork.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, with cutoffs certified on the labelled documents."""
+    """Drop what the quality rules reject, with cutoffs certified on the labelled documents.
+
+    Null and empty texts go. A null language is a language of its own, and repeated rows stay.
+    """
     return drop_low_quality(docs, read_table(spark, f"{data_dir}/labels.parquet"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of SimHash near duplicates, keep the document with the smallest id."""
+    """Of each group of SimHash near duplicates, keep the document with the smallest id.
+
+    Repeated rows are one group, and so are all texts without words. A null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count ``n_chars`` anew. No document is dropped."""
+    """Replace every secret by a placeholder and count ``n_chars`` anew.
+
+    No row is dropped, repeated or not. A null text stays null, and so does its ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece: its token ``ids`` with their checksum, and its place in a sequence."""
+    """One row per piece: its token ``ids`` with their checksum, and its place in a sequence.
+
+    A null or empty text is just the id that ends a document. Repeated rows are packed repeatedly.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
@@ -62,7 +75,8 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     folder = output_dir or scratch_path(spark, "corpus")
     docs = corpus_table(spark, data_dir, "documents")
     for name, apply_stage in STAGES:
-        apply_stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            apply_stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
