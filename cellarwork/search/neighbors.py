@@ -42,6 +42,7 @@ PROBES = 200
 # The search aims above what it promises, as the probes only estimate its quality.
 MIN_QUALITY, QUALITY_MARGIN = 0.85, 0.05
 FURTHER_TERMS = 3
+HOLDERS_PER_NEIGHBOR = 4
 
 
 def approximate_neighbors(
@@ -148,8 +149,8 @@ def _complete_short_lists(
 ) -> DataFrame:
     """Fill lists of fewer than ``count`` from an index of each term's heaviest holders.
 
-    The index has one holder per term to spare for the row itself, however frequent the term is. So
-    a list stays short only if no further stored vector shares a term with it.
+    The index has a few times ``count`` holders of a term, however frequent the term is. So a list
+    stays short only if no further stored vector shares a term with it.
     """
     complete = found.where(F.col("rank") == count).select("id")
     short_ids = Lookup.of(queries.select("id").join(complete, "id", "left_anti"))
@@ -157,7 +158,8 @@ def _complete_short_lists(
         return found
     postings = stored.select("id", F.inline(F.arrays_zip("slots", "values")))
     postings = postings.toDF("id", "term", "weight")
-    holders = Lookup.of(top_per_group(postings, ["term"], [F.desc("weight"), "id"], count + 1))
+    heaviest = [F.desc("weight"), "id"]
+    holders = Lookup.of(top_per_group(postings, ["term"], heaviest, HOLDERS_PER_NEIGHBOR * count))
     index = holders.join_to(stored, ["id"], "inner").select(
         "term", F.col("id").alias("neighbor_id"), F.map_from_arrays("slots", "values").alias("held")
     )
