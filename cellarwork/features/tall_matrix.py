@@ -17,6 +17,8 @@ from cellarwork.execution import Scratch
 from cellarwork.features.sparse import SparseRows, in_large_tasks, sum_over_batches
 
 BLOCK_ROWS = 256
+# Each task ships a whole matrix of dot products, so it should have this many blocks to show for it.
+BLOCKS_PER_SUM = 16
 PANEL_BYTES = 64 << 20
 COLUMN_BYTES = 8 * BLOCK_ROWS
 # A tile holds adjacent columns of one block, column by column. The last block ends in zeros.
@@ -63,7 +65,8 @@ class TallMatrix:
             for _, _, cells in _tiles_in(batch):
                 total += cells[:, left].T @ cells
 
-        return sum_over_batches(self.tiles, (len(left), self.columns), accumulate)
+        tiles = self.tiles.coalesce(1 + self.blocks // BLOCKS_PER_SUM)
+        return sum_over_batches(tiles, (len(left), self.columns), accumulate)
 
     def panels(self, start: int, stop: int) -> Iterator[np.ndarray]:
         """Fetch the columns from ``start`` to ``stop``, at most ``PANEL_BYTES`` at a time."""
