@@ -115,12 +115,15 @@ def scratch_per_pass(spark: SparkSession) -> Iterator[Callable[[], Scratch]]:
         yield next_scratch
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. Large scans are not shuffled.
+
+    If ``rows`` were derived from a ``scan``, its splits decide.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * (rows if scan is None else scan).rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, key)
 
 
 def for_iterating(rows: DataFrame, work: int) -> DataFrame:
