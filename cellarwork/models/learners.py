@@ -8,8 +8,8 @@ from pyspark.ml import Estimator, Model, classification, regression
 SEED = 42
 
 TREE = {"minInstancesPerNode": 3, "seed": SEED}
-# Linear fits end on the tolerance, which is relative to the loss. Reaching the limit is an error.
-UNTIL_SETTLED = {"maxIter": 1000, "tol": 1e-3}
+# Linear fits end once the gradient is this small beside the loss. Reaching the limit is an error.
+UNTIL_SETTLED = {"maxIter": 1000, "tol": 1e-2}
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ LOGISTIC = Learner(
     "logistic",
     classification.LogisticRegression,
     classification.LogisticRegressionModel,
-    UNTIL_SETTLED | {"tol": 1e-2},
+    UNTIL_SETTLED,
     penalty=0.25,
 )
 NAIVE_BAYES = Learner(
