@@ -20,8 +20,6 @@ from cellarwork.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SCOPE_PROPERTY = "cellarwork.scratch"
 MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 1_000_000
-SMALL_TABLE_TASKS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -134,12 +132,6 @@ def for_iterating(rows: DataFrame, work: int) -> DataFrame:
     return rows.coalesce(min(1 + work // MIN_TASK_ROWS, 1 << 30))
 
 
-def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Arrange ``count`` rows by key alone, so that a seeded fit is the same on any cluster."""
-    partitions = max(min(1 + count // MIN_TASK_ROWS, SMALL_TABLE_TASKS), count // MAX_TASK_ROWS)
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
-
-
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a model-sized table whole, or fail without fetching more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()
