@@ -3,16 +3,23 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarwork.execution import stage
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
+# A wider row is not fetched before its whole table has been measured.
+TRIAL_ROW_BYTES = 256
 SALTS = 16
 
 
+def _row_bytes() -> Column:
+    """The size of a row written as text, which suits columns of any type."""
+    return F.octet_length(F.struct("*").cast("string"))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that has been computed and measured, ready to be joined any number of times."""
@@ -22,15 +29,24 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Hold the table in memory if it is within the broadcast bounds, else in shared storage."""
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            return cls(table.sparkSession.createDataFrame(head, table.schema), True)
-        return cls.stored(table)
+        """Hold a small table of narrow rows in memory, and any other in shared storage.
+
+        The trial fetch is bounded in rows and in bytes, as wide rows come back as nulls.
+        """
+        row = F.struct("*").cast(table.schema.toNullable())
+        narrow = F.when(_row_bytes() <= TRIAL_ROW_BYTES, row).alias("row")
+        head = table.select(narrow).limit(BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+            return cls.stored(table)
+        if head["row"].null_count:
+            stored = stage(table, "lookup")
+            return cls(stored, stored.select(F.sum(_row_bytes())).first()[0] <= BROADCAST_BYTES)
+        whole = head.flatten().rename_columns(table.columns)
+        return cls(table.sparkSession.createDataFrame(whole, table.schema), True)
 
     @classmethod
     def stored(cls, table: DataFrame) -> "Lookup":
-        """Hold the table in shared storage. This is for rows too wide to fetch on trial."""
+        """Hold the table in shared storage, and never broadcast it."""
         return cls(stage(table, "lookup"), False)
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "Lookup":

@@ -117,3 +117,21 @@ def test_missing_rules_are_parameters(spark):
     rows = spark.createDataFrame([(1, None), (None, "x")], "number int, text string")
     assert fill_or_drop(rows, ["number"], {"text": "?"}).collect() == [(1, "?")]
     assert fill_or_drop(rows, [], {}).collect() == rows.collect()
+
+
+@pytest.mark.parametrize(("width", "fits"), [(10, True), (1000, True), (100_000, False)])
+def test_wide_lookup_rows_are_measured_without_being_fetched(spark, monkeypatch, width, fits):
+    table = spark.range(20).withColumn("note", F.repeat(F.lit("x"), width))
+    fetch, fetched = type(table).toArrow, []
+
+    def recorded(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(type(table), "toArrow", recorded)
+    lookup = lookups.Lookup.of(table)
+    assert lookup.fits_broadcast == fits
+    assert sum(part.nbytes for part in fetched) <= 20 * lookups.TRIAL_ROW_BYTES
+    joined = lookup.join_to(spark.range(19, 21), ["id"])
+    assert sorted(joined.collect()) == [(19, "x" * width), (20, None)]
