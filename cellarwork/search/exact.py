@@ -1,21 +1,24 @@
 """Exact nearest neighbors for a moderate number of queries."""
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cellarwork.execution import stage
-from cellarwork.functions.draws import uniform_draw
 from cellarwork.search.scoring import MATCH_SCHEMA, best_matches, nonzero, rank_matches
 
-# About 100 MB of query vectors go to the executors at a time.
+# About 100 MB of query vectors go to a task at a time.
 BROADCAST_ENTRIES = 1 << 23
 QUERIES_PER_PRODUCT = 256
+CANDIDATES_PER_PRODUCT = 10_000
+
+Matcher = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def exact_neighbors(
@@ -24,34 +27,51 @@ def exact_neighbors(
     """The ``count`` most similar stored unit vectors of each query.
 
     The stored vectors stay where they are: the queries are broadcast, and only each batch's best
-    matches are shuffled. Queries beyond the broadcast bound are split into shares, one scan each.
-    ``queries`` is read more than once, so it should be cheap to read.
+    matches are shuffled. Queries beyond the broadcast bound stay on the executors too, and meet the
+    stored vectors block by block. ``queries`` is read twice, so it should be cheap to read.
     """
-    context = stored.sparkSession.sparkContext
-    queries = nonzero(queries)
-    entries = queries.agg(F.zeroifnull(F.sum(F.size("slots")))).first()[0]
-    shares = math.ceil(entries / BROADCAST_ENTRIES)
-    if shares <= 1:
-        shared = context.broadcast(queries.toArrow())
-        return rank_matches(_scan(stored, shared, count, skip_own_id), count)
-
-    results = []
-    for number in range(shares):
-        share = queries.where(F.floor(uniform_draw(0, "id") * shares) == number)
-        shared = context.broadcast(share.toArrow())
-        matches = rank_matches(_scan(stored, shared, count, skip_own_id), count)
-        results.append(stage(matches, "matches"))
-        shared.destroy()
-    return reduce(DataFrame.union, results)
-
-
-def _scan(stored: DataFrame, queries: Broadcast, count: int, skip_own_id: bool) -> DataFrame:
-    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = queries.value.combine_chunks().to_batches(QUERIES_PER_PRODUCT)
-        for batch in batches:
-            # Zero vectors are dropped here: a filter in the plan would compute each vector twice.
-            candidates = batch.drop_null()
-            for group in groups if len(candidates) else ():
-                yield best_matches(group, candidates, count, skip_own_id)
-
-    return stored.select("id", "slots", "values").mapInArrow(matches, MATCH_SCHEMA)
+    match = partial(_matches, count=count, skip_own_id=skip_own_id)
+    queries, stored = nonzero(queries), stored.select("id", "slots", "values")
+    if (query_blocks := _block_count(queries)) > 1:
+        return rank_matches(_match_blocks(queries, query_blocks, stored, match), count)
+    shared = stored.sparkSession.sparkContext.broadcast(queries.toArrow())
+    matches = stored.mapInArrow(lambda batches: match(shared.value, batches), MATCH_SCHEMA)
+    return rank_matches(matches, count)
+
+
+def _block_count(vectors: DataFrame) -> int:
+    entries = vectors.agg(F.sum(F.size("slots"))).first()[0]
+    return math.ceil((entries or 1) / BROADCAST_ENTRIES)
+
+
+def _match_blocks(
+    queries: DataFrame, query_blocks: int, stored: DataFrame, match: Matcher
+) -> DataFrame:
+    """Deal both sides into bounded blocks by id, and match each pair of blocks in one call."""
+    stored = nonzero(stage(stored, "stored-vectors"))
+    blocks = {"query_block": query_blocks, "stored_block": _block_count(stored)}
+    schema = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
+
+    def dealt(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        placed = vectors.withColumn(own, F.pmod(F.hash("id"), F.lit(blocks[own])))
+        partners = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return placed.withColumn(other, partners).groupBy(*blocks)
+
+    def match_pair(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        batches = offered.to_batches(CANDIDATES_PER_PRODUCT)
+        return pa.Table.from_batches(match(asking, batches), schema)
+
+    asking = dealt(queries, "query_block", "stored_block")
+    offered = dealt(stored, "stored_block", "query_block")
+    return asking.cogroup(offered).applyInArrow(match_pair, MATCH_SCHEMA)
+
+
+def _matches(
+    queries: pa.Table, batches: Iterable[pa.RecordBatch], count: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    groups = queries.combine_chunks().to_batches(QUERIES_PER_PRODUCT)
+    for batch in batches:
+        # Zero vectors are dropped here: a filter in the plan would compute each vector twice.
+        candidates = batch.drop_null()
+        for group in groups if len(candidates) else ():
+            yield best_matches(group, candidates, count, skip_own_id)

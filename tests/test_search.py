@@ -66,7 +66,9 @@ def test_exact_search_splits_queries_beyond_the_broadcast_bound(spark, monkeypat
     monkeypatch.setattr(exact, "BROADCAST_ENTRIES", 600)
     vectors = random_vectors(300, seed=1)
     table = as_table(spark, vectors)
-    found = exact.exact_neighbors(table, table, 5, skip_own_id=True)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(table), "toArrow", lambda _: pytest.fail("Vectors were fetched."))
+        found = exact.exact_neighbors(table, table, 5, skip_own_id=True)
     assert quality(found, cosines(vectors)) == pytest.approx(1)
 
 
