@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarwork.columns import CLEAN_COLUMNS, NAME_COLUMNS, PRICE_GROUP, REQUIRED_COLUMNS
 from cellarwork.errors import SettingError
-from cellarwork.execution import concurrently, staged
+from cellarwork.execution import concurrently, stage, staged
 from cellarwork.functions import numbers
 from cellarwork.functions.names import normalize_name
 from cellarwork.functions.text import fingerprint, ignoring_punctuation
@@ -239,8 +239,11 @@ def audit(reviews: DataFrame) -> DataFrame:
 
 
 def conflicts_among_copies(raw: DataFrame) -> DataFrame:
-    """One row per review with several copies, on how they differ in note, score or price."""
-    copies = _packed(with_fingerprint(repair_numbers(raw))).select(
+    """One row per review with several copies, on how they differ in note, score or price.
+
+    The repeated fingerprints are found first, so only their rows pay for the distinct counts.
+    """
+    rows = _packed(with_fingerprint(repair_numbers(raw))).select(
         "fingerprint",
         "review_id",
         "points",
@@ -248,6 +251,9 @@ def conflicts_among_copies(raw: DataFrame) -> DataFrame:
         # The digest tells notes apart without carrying them through the shuffle.
         F.unhex(F.sha2("description", 256)).alias("note"),
     )
+    rows = stage(rows, "fingerprints")
+    repeated = rows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    copies = Lookup.of(repeated).join_to(rows, ["fingerprint"], "inner")
     groups = copies.groupBy("fingerprint").agg(
         F.min("review_id").alias("survivor_id"),
         F.count("*").alias("copies"),
@@ -260,4 +266,4 @@ def conflicts_among_copies(raw: DataFrame) -> DataFrame:
             "price_discarded"
         ),
     )
-    return _unpacked(groups.where(F.col("copies") > 1))
+    return _unpacked(groups)
