@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -20,8 +20,8 @@ def salted_join(
     return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
-def filter_by_ids(rows: DataFrame, id_column: str, ids: DataFrame, keep: bool) -> DataFrame:
-    """Keep or drop the rows whose id, null included, is in the one-column table ``ids``.
+def filter_by_ids(rows: DataFrame, row_id: Column, ids: DataFrame, keep: bool) -> DataFrame:
+    """Keep or drop the rows whose ``row_id``, null included, is in the one-column table ``ids``.
 
     ``ids`` is counted first, so it should be cheap to read twice. Up to ``MAX_BROADCAST_IDS`` are
     broadcast, which spares the rows a shuffle.
@@ -29,5 +29,5 @@ def filter_by_ids(rows: DataFrame, id_column: str, ids: DataFrame, keep: bool) -
     listed = ids.toDF("listed_id")
     if listed.count() <= MAX_BROADCAST_IDS:
         listed = F.broadcast(listed)
-    is_listed = rows[id_column].eqNullSafe(listed["listed_id"])
+    is_listed = row_id.eqNullSafe(listed["listed_id"])
     return rows.join(listed, is_listed, "left_semi" if keep else "left_anti")

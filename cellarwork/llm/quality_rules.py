@@ -98,28 +98,14 @@ def judge_quality(
     rule applies. A signal equal to its cutoff passes, null is a stratum like any other, and
     repeated rows stay repeated.
     """
-    measured = stage(measure_quality(docs, settings, id_column, text_column), "quality-signals")
-    levels = stage(calibrate(measured, labels.select(id_column, label_column), settings), "levels")
-    pooled = levels.where("stratum IS NULL").first() if settings.borrow_pooled else None
-    own = levels.where("stratum IS NOT NULL AND has_enough_labels")
-    own = own.select("stratum", "has_enough_labels", "level")
-    if own.count() <= MAX_BROADCAST_STRATA:
-        rows = measured.join(F.broadcast(own), "stratum", "left")
-    else:
-        rows = salted_join(measured, own, "stratum", "id", "left")
-
-    is_own = F.col("has_enough_labels").isNotNull()
-    level = F.when(is_own, F.col("level")).otherwise(pooled["level"] if pooled else None)
-    failed = F.map_keys(F.map_filter("levels_failed", lambda _, levels: levels > level))
-    guarantee = F.when(level.isNull(), "none").when(is_own, "stratum").otherwise("pooled")
-    return rows.select(
+    return _verdicts(docs, labels, settings, id_column, text_column, label_column).select(
         F.col("id").alias(id_column),
         "counts.*",
         "base_failed",
-        (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"),
-        F.array_join(failed, ",").alias("failed_rules"),
-        level.alias("level"),
-        guarantee.alias("guarantee"),
+        "kept",
+        "failed_rules",
+        "level",
+        "guarantee",
     )
 
 
@@ -133,10 +119,54 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all of their columns.
 
-    Rows that share an id, null included, stay only if all of them are kept.
+    Rows that share an id, null included, each get the verdict on their own text and stratum.
     """
-    verdicts = judge_quality(docs, labels, settings, id_column, text_column, label_column)
-    return filter_by_ids(docs, id_column, verdicts.where("NOT kept").select(id_column), keep=False)
+
+    def identity(doc_id: Column, stratum: Column, text_hash: Column) -> Column:
+        return F.struct(doc_id.alias("id"), F.xxhash64(stratum, text_hash).alias("content"))
+
+    verdicts = _verdicts(docs, labels, settings, id_column, text_column, label_column)
+    rejected = verdicts.where("NOT kept").select(
+        identity(F.col("id"), F.col("stratum"), F.col("text_hash"))
+    )
+    own = identity(F.col(id_column), _stratum(settings), F.xxhash64(text_or_empty(text_column)))
+    return filter_by_ids(docs, own, rejected, keep=False)
+
+
+def _verdicts(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: QualitySettings,
+    id_column: str,
+    text_column: str,
+    label_column: str,
+) -> DataFrame:
+    """The rows of ``measure_quality``, each with its verdict and the reasons."""
+    measured = stage(measure_quality(docs, settings, id_column, text_column), "quality-signals")
+    levels = stage(calibrate(measured, labels.select(id_column, label_column), settings), "levels")
+    pooled = levels.where("stratum IS NULL").first() if settings.borrow_pooled else None
+    own = levels.where("stratum IS NOT NULL AND has_enough_labels")
+    own = own.select("stratum", "has_enough_labels", "level")
+    if own.count() <= MAX_BROADCAST_STRATA:
+        rows = measured.join(F.broadcast(own), "stratum", "left")
+    else:
+        rows = salted_join(measured, own, "stratum", "id", "left")
+
+    is_own = F.col("has_enough_labels").isNotNull()
+    level = F.when(is_own, F.col("level")).otherwise(pooled["level"] if pooled else None)
+    failed = F.map_keys(F.map_filter("levels_failed", lambda _, levels: levels > level))
+    return rows.withColumns(
+        {
+            "kept": ~F.col("base_failed") & (F.size(failed) == 0),
+            "failed_rules": F.array_join(failed, ","),
+            "level": level,
+            "guarantee": F.when(level.isNull(), "none").when(is_own, "stratum").otherwise("pooled"),
+        }
+    )
+
+
+def _stratum(settings: QualitySettings) -> Column:
+    return F.to_json(F.struct(*settings.strata))
 
 
 def measure_quality(
@@ -146,7 +176,7 @@ def measure_quality(
     text = text_or_empty(text_column)
     counted = docs.select(
         F.col(id_column).alias("id"),
-        F.to_json(F.struct(*settings.strata)).alias("stratum"),
+        _stratum(settings).alias("stratum"),
         F.xxhash64(text).alias("text_hash"),
         F.explode(F.array(text_counts(text))).alias("counts"),
     )

@@ -77,12 +77,12 @@ def drop_near_duplicates(
     verdicts = stage(verdicts.select("id", "node", is_first.alias("is_first")), "verdicts")
     by_id = verdicts.groupBy("id").agg(F.count("*").alias("n"), F.max("is_first").alias("wins"))
     doubtful = stage(by_id.where("n > 1 OR NOT wins"), "doubtful")
-    kept = filter_by_ids(docs, id_column, doubtful.select("id"), keep=False)
+    kept = filter_by_ids(docs, docs[id_column], doubtful.select("id"), keep=False)
     shared_ids = doubtful.where("wins").select("id")
     if shared_ids.isEmpty():
         return kept
     # An id that several rows share does not say which of them won, so these are hashed again.
-    sharing = filter_by_ids(docs, id_column, shared_ids, keep=True).select(
+    sharing = filter_by_ids(docs, docs[id_column], shared_ids, keep=True).select(
         F.struct(
             F.col(id_column).alias("id"),
             fingerprint(text_column, settings.shingle_words).alias("node"),

@@ -50,5 +50,5 @@ def test_listed_ids_are_filtered_alike_with_and_without_a_broadcast(spark, monke
     ids = spark.sql("SELECT explode(array(2, NULL))")
     for bound in (10, 0):
         monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", bound)
-        kept = joins.filter_by_ids(rows, "key", ids, keep=False)
+        kept = joins.filter_by_ids(rows, rows["key"], ids, keep=False)
         assert sorted(kept.collect()) == [(1, 0), (3, 0)]
