@@ -95,8 +95,10 @@ def test_rejected_rows_go_and_the_others_keep_their_columns(spark):
     good = prose(0, 80)
     rows = [(1, good), (1, good), (2, None), (3, good), (3, "short"), (None, good), (None, "")]
     labels = spark.createDataFrame([(1, 1), (None, 0)], LABELS)
-    kept = drop_low_quality(documents(spark, rows, "lang", "listed_id"), labels).collect()
-    assert in_order(kept) == in_order((key, good, "extra", "extra") for key in (1, 1, 3, None))
+    kept = drop_low_quality(documents(spark, rows, "lang", "listed_id"), labels)
+    expected = [(doc_id, good, "extra", "extra") for doc_id in (1, 1, 3, None)]
+    assert in_order(kept.collect()) == in_order(expected)
+    assert "NestedLoop" not in corpus.physical_plan(kept)
     assert drop_low_quality(documents(spark, [], "lang"), labels).collect() == []
 
 
