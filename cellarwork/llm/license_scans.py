@@ -25,6 +25,11 @@ SPELLINGS = {"licenc": "licens", "https": "http"}
 WORD = r"[\p{L}\p{N}]+"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 SENTENCE_BREAK = r"(?<=[.!?])\s+"
+# A template of this many bigrams is usually set in several lines. A line counts as one of them if
+# that share of its bigrams is the template's, which leaves room for names and years.
+MIN_WRAPPED_BIGRAMS = 16
+MIN_LINE_SHARE = 1 / 3
+OTHER_LINE = "\uffff"
 TEMPLATES_TYPE = (
     "array<struct<license: string, bigrams: array<string>, anchors: array<string>, "
     "min_size: int, max_size: int>>"
@@ -41,18 +46,22 @@ def scan_licenses(
     """Each row's id, its main ``license`` with that match's ``dice``, and all of its ``matches``.
 
     The passages compared are the whole text, the run of lines from the first anchor word to the
-    last, and every paragraph, line and sentence. Case, punctuation, comment marks and line breaks
-    do not count. A passage matches its most similar template, if that reaches ``min_dice``.
+    last, every run of lines in the wording of one template, and every paragraph, line and sentence.
+    Case, punctuation, comment marks and line breaks do not count. A passage matches its most
+    similar template, if that reaches ``min_dice``.
+
     ``matches`` has each licence once, with the ``passage`` that shares the most bigrams, in falling
-    order of that number, then of similarity, and then by name. A text without a match, such as a
-    null or empty one, has a null licence and no matches. Repeated rows stay repeated.
+    order of that number, then of similarity, and then by name. A licence is left out if it matches
+    only a part of an earlier one's wording. A text without a match, such as a null or empty one,
+    has a null licence and no matches. Repeated rows stay repeated.
     """
     given = default_templates() if templates is None else templates
     if not (given and 0 < min_dice <= 1):
         raise SettingError("A licence scan needs a template, and a threshold above 0 and up to 1.")
     prepared = [_prepare(template, min_dice) for template in given]
     anchors = sorted({word for template in prepared for word in template["anchors"]})
-    table = F.from_json(F.lit(json.dumps(prepared)), TEMPLATES_TYPE)
+    table = _as_constant(prepared)
+    wrapped = _as_constant([x for x in prepared if len(x["bigrams"]) >= MIN_WRAPPED_BIGRAMS])
 
     def has_anchor(text: Column) -> Column:
         return F.exists(_words(text), lambda word: word.isin(anchors))
@@ -64,6 +73,7 @@ def scan_licenses(
 
         passages = F.concat(
             F.array(text, bind(F.split(text, "\n"), from_first_to_last)),
+            _runs_of_wording(text, wrapped),
             *(F.split(text, gap) for gap in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK)),
         )
         candidates = F.filter(F.array_distinct(passages), has_anchor)
@@ -97,6 +107,33 @@ def _join_lines(lines: Column, first: Column, last: Column) -> Column:
     return F.array_join(F.slice(lines, first, last - first + 1), "\n")
 
 
+def _runs_of_wording(text: Column, templates: Column) -> Column:
+    """The runs of lines that are worded like one template, which part a file of many notices.
+
+    No passage shares more with a template than the whole text does, so most templates need no look.
+    """
+
+    def within_reach(bigrams: Column) -> Column:
+        return F.filter(templates, lambda x: F.size(_shared(bigrams, x)) >= x["min_size"])
+
+    def runs(template: Column) -> Column:
+        def is_worded_alike(bigrams: Column) -> Column:
+            return F.size(_shared(bigrams, template)) >= MIN_LINE_SHARE * F.size(bigrams)
+
+        def marked(line: Column) -> Column:
+            belongs = bind(bind(_words(line), _bigrams), is_worded_alike)
+            return F.when(belongs, line).otherwise(OTHER_LINE)
+
+        lines = F.transform(F.split(text, "\n"), marked)
+        return F.split(F.array_join(lines, "\n"), f"\n?{OTHER_LINE}\n?")
+
+    return F.flatten(F.transform(bind(bind(_words(text), _bigrams), within_reach), runs))
+
+
+def _shared(bigrams: Column, template: Column) -> Column:
+    return F.array_intersect(bigrams, template["bigrams"])
+
+
 def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
     """Null, or the passage's match, with negated figures so that the best one sorts first."""
 
@@ -108,18 +145,20 @@ def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
         def compare(template: Column) -> Column:
             sizes = F.size(bigrams) + F.size(template["bigrams"])
             return bind(
-                F.size(F.array_intersect(template["bigrams"], bigrams)),
+                _shared(bigrams, template),
                 lambda shared: F.struct(
-                    (-2 * shared / sizes).alias("minus_dice"),
-                    (-shared).alias("minus_shared"),
+                    (-2 * F.size(shared) / sizes).alias("minus_dice"),
+                    (-F.size(shared)).alias("minus_shared"),
                     template["license"].alias("license"),
+                    shared.alias("shared"),
                 ),
             )
 
         return F.array_min(F.transform(F.filter(templates, is_candidate), compare))
 
     def described(match: Column) -> Column:
-        figures = [match[name].alias(name) for name in ("minus_shared", "minus_dice", "license")]
+        names = ("minus_shared", "minus_dice", "license", "shared")
+        figures = [match[name].alias(name) for name in names]
         is_close = -match["minus_dice"] >= min_dice
         return F.when(is_close, F.struct(*figures, passage.alias("passage")))
 
@@ -132,7 +171,7 @@ def _first_per_license(ranked: Column) -> Column:
         return F.filter(ranked, lambda match: match["license"] == name)[0]
 
     return F.transform(
-        F.transform(F.array_distinct(ranked["license"]), first),
+        bind(F.transform(F.array_distinct(ranked["license"]), first), _without_parts),
         lambda match: F.struct(
             match["license"].alias("license"),
             (-match["minus_dice"]).alias("dice"),
@@ -141,6 +180,23 @@ def _first_per_license(ranked: Column) -> Column:
     )
 
 
+def _without_parts(ranked: Column) -> Column:
+    """Licences share clauses: the disclaimer of one BSD licence is no sign of a second one."""
+
+    def stands_alone(match: Column, at: Column) -> Column:
+        def explains(earlier: Column) -> Column:
+            adds_nothing = F.size(F.array_except(match["shared"], earlier["shared"])) == 0
+            return adds_nothing & earlier["passage"].contains(match["passage"])
+
+        return ~F.exists(F.slice(ranked, 1, at), explains)
+
+    return F.filter(ranked, stands_alone)
+
+
+def _as_constant(prepared: list[dict]) -> Column:
+    return F.from_json(F.lit(json.dumps(prepared)), TEMPLATES_TYPE)
+
+
 def _prepare(template: LicenseTemplate, min_dice: float) -> dict:
     """A template's bigrams, its anchors, and the sizes of the sets that can match it."""
     plain = template.text.lower()

@@ -1,6 +1,7 @@
 import re
 from itertools import pairwise
 from random import Random
+from textwrap import fill
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,22 @@ def test_licences_are_found_wherever_and_however_they_are_set(spark):
     assert "Exchange" not in plan and not PYTHON_NODE.search(plan)
 
 
+def test_each_licence_of_a_file_of_notices_is_found_and_no_other(spark):
+    two = known.BSD_GRANT + known.BSD_DISCLAIMER
+    three = "\n".join([known.BSD_GRANT, known.BSD_THIRD_CLAUSE, known.BSD_DISCLAIMER])
+    three = three.replace("the copyright holder", "Made Up Inc.")
+    notices = (known.MIT_GRANT + known.MIT_TERMS, two, known.MPL_NOTICE)
+    expected = {
+        f"\n{prose(0, 40)}\n".join(map(fill, notices)): ["BSD-2-Clause", "MIT", "MPL-2.0"],
+        "".join(notices): ["BSD-2-Clause", "MIT", "MPL-2.0"],
+        three: ["BSD-3-Clause"],
+        f"{three}{prose(1, 40)}\n{two}": ["BSD-2-Clause", "BSD-3-Clause"],
+    }
+    found = sorted(scan_licenses(documents(spark, list(enumerate(expected)))).collect())
+    assert [sorted(x.license for x in row.matches) for row in found] == list(expected.values())
+    assert all(x.passage in text for row, text in zip(found, expected) for x in row.matches)
+
+
 def test_every_template_is_recognized_as_its_own_licence(spark):
     templates = default_templates()
     found = scan_licenses(documents(spark, [(at, x.text) for at, x in enumerate(templates)]))
