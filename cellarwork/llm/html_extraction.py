@@ -11,7 +11,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.llm.batches import map_texts
@@ -20,7 +20,10 @@ from cellarwork.llm.block_labeller import BlockLabeller
 from cellarwork.llm.expressions import text_or_empty
 from cellarwork.llm.html_blocks import Block, parse_blocks
 from cellarwork.llm.html_layouts import MAIN_MARK, REGIONS, random_page
+from cellarwork.llm.saved_models import save_model
+from cellarwork.sources.state import State, load_state
 
+STATE_KIND = "block labeller"
 SLICE_BYTES = 1 << 20
 MIN_LAYOUT_WORDS = 2000
 BOILERPLATE_PATHS = frozenset(("nav", "aside", "footer", "form", "dialog")) | {
@@ -84,6 +87,18 @@ def train_labeller(
     return BlockLabeller.train(examples, settings.epochs, settings.seed)
 
 
+def save_labeller(spark: SparkSession, labeller: BlockLabeller, path: str) -> None:
+    """Store the weights in a new folder, so that every crawl is cut by the same labeller."""
+    weights = {name: values.tolist() for name, values in labeller.weights.items()}
+    save_model(spark, path, STATE_KIND, State(weights))
+
+
+def load_labeller(spark: SparkSession, path: str) -> BlockLabeller:
+    """The labeller that ``save_labeller`` stored."""
+    weights = load_state(spark, path, STATE_KIND).parameters
+    return BlockLabeller({name: np.array(values, np.float32) for name, values in weights.items()})
+
+
 def extract_main_text(
     pages: DataFrame,
     labeller: BlockLabeller,

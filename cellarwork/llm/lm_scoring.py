@@ -6,15 +6,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarwork.execution import stage
-from cellarwork.llm.ppm import MAX_BROADCAST_NODES, UNIFORM_WEIGHT, train_ppm
+from cellarwork.llm.ppm import MAX_BROADCAST_NODES, UNIFORM_WEIGHT, context_trie, train_ppm
+from cellarwork.llm.saved_models import save_model
 from cellarwork.llm.weight_tables import WeightTable, count_items, sum_weights
+from cellarwork.sources.state import State, load_state
 
 ORDER = 4
 MAX_BROADCAST_WORDS = 1 << 18
+STATE_KIND = "language model"
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,7 @@ class CorpusModel:
     them, ``distinct_tokens`` different ones.
     """
 
+    order: int
     trie: WeightTable
     words: WeightTable
     train_tokens: int
@@ -42,9 +46,30 @@ class CorpusModel:
         """Count all whole texts, repeated rows included. The two bounds do not change any score."""
         counts = count_items(docs, text_column, _tokens, "string")
         counts = stage(counts.withColumn("weight", F.log10(F.col("n") + 1)), "word-counts")
-        words = WeightTable(counts, _tokens, lambda tokens: tokens[:, None], max_broadcast_words)
         totals = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-        return cls(train_ppm(docs, order, text_column, max_broadcast_nodes), words, *totals)
+        trie = train_ppm(docs, order, text_column, max_broadcast_nodes)
+        return cls(order, trie, _word_table(counts, max_broadcast_words), *totals)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Its tables are written by the tasks that read them."""
+        totals = [self.train_tokens, self.distinct_tokens]
+        tables = {"trie": self.trie.weights, "words": self.words.weights}
+        save_model(spark, path, STATE_KIND, State({"order": self.order, "totals": totals}, tables))
+
+    @classmethod
+    def load(
+        cls,
+        spark: SparkSession,
+        path: str,
+        max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+        max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    ) -> "CorpusModel":
+        """A saved model, such as one of trusted texts by which each new crawl is scored."""
+        state = load_state(spark, path, STATE_KIND)
+        order = state.parameters["order"]
+        trie = context_trie(state.tables["trie"], order, max_broadcast_nodes)
+        words = _word_table(state.tables["words"], max_broadcast_words)
+        return cls(order, trie, words, *state.parameters["totals"])
 
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -70,6 +95,10 @@ class CorpusModel:
         )
 
 
+def _word_table(counts: DataFrame, max_broadcast_words: int) -> WeightTable:
+    return WeightTable(counts, _tokens, lambda tokens: tokens[:, None], max_broadcast_words)
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of each text, and the empty string for its end, which a trailing space leaves."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)

@@ -44,10 +44,15 @@ def train_ppm(
     """The trie of all contexts of up to ``order`` bytes, with A-Z read as lower case."""
     if not 0 <= order <= MAX_ORDER:
         raise SettingError(f"The order must be 0 to {MAX_ORDER}.")
-    split = partial(_byte_windows, order=order)
-    nodes = _node_weights(count_items(docs, text_column, split, "long"), order)
-    keys_of = partial(_visited_nodes, order=order)
-    return WeightTable(stage(nodes, "context-trie"), split, keys_of, max_broadcast_nodes)
+    windows = count_items(docs, text_column, partial(_byte_windows, order=order), "long")
+    nodes = stage(_node_weights(windows, order), "context-trie")
+    return context_trie(nodes, order, max_broadcast_nodes)
+
+
+def context_trie(nodes: DataFrame, order: int, max_broadcast_nodes: int) -> WeightTable:
+    """The model whose stored ``nodes`` were trained at that ``order``."""
+    split, keys_of = partial(_byte_windows, order=order), partial(_visited_nodes, order=order)
+    return WeightTable(nodes, split, keys_of, max_broadcast_nodes)
 
 
 def _byte_windows(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:

@@ -15,7 +15,9 @@ from cellarwork.llm.html_extraction import (
     TrainingSettings,
     extract_main_text,
     fit_labeller,
+    load_labeller,
     main_texts,
+    save_labeller,
 )
 from tests.llm.corpus import in_order, physical_plan, prose
 from tests.llm.sample_pages import ARTICLE, PAGES
@@ -101,6 +103,12 @@ def test_odd_pages_are_extracted_whole_without_a_shuffle(spark, labeller):
     assert extract_main_text(spark.createDataFrame([], COLUMNS), labeller).collect() == []
 
 
+def test_a_saved_labeller_gives_the_same_odds(spark, labeller, tmp_path):
+    save_labeller(spark, labeller, path := str(tmp_path / "labeller"))
+    features = features_of(*PAGES.values())
+    assert np.array_equal(load_labeller(spark, path).logits(features), labeller.logits(features))
+
+
 def test_given_main_texts_teach_a_sites_own_convention(spark):
     page = "<div class='hay'>{}</div><aside class='needle'>{}</aside>"
     rows = [(page.format(prose(-n, 40), prose(n, 9)), prose(n, 9)) for n in range(1, 61)]

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from cellarwork.errors import MissingStateError, SettingError
+from cellarwork.execution import scratch_scope
 from cellarwork.llm import queries
 from cellarwork.llm.lm_scoring import CorpusModel
 from cellarwork.llm.queries_sql import WORD_MODEL_SCORES
@@ -77,6 +79,21 @@ def test_a_model_of_nothing_is_uniform_and_an_empty_table_has_no_scores(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_model_outlives_its_scratch_tables_and_is_not_overwritten(spark, tmp_path):
+    training = documents(spark, [(seed, prose(seed, 40)) for seed in range(20)])
+    later, path = documents(spark, [(1, prose("unseen", 50))]), str(tmp_path / "model")
+    with scratch_scope(spark):
+        model = CorpusModel.fit(training, order=2)
+        (expected,) = model.score(later).collect()
+        model.save(spark, path)
+    loaded = CorpusModel.load(spark, path)
+    with pytest.raises(SettingError, match="exists already"):
+        loaded.save(spark, path)
+    assert loaded.score(later).collect() == [pytest.approx(tuple(expected))]
+    with pytest.raises(MissingStateError):
+        CorpusModel.load(spark, str(tmp_path))
+
+
 def test_the_sample_corpus_matches_sql_and_held_out_prose_is_predictable(spark, data_dir):
     found = queries.language_model_scores(spark, data_dir).toArrow()
     corpus.assert_matches_sql(found, data_dir, WORD_MODEL_SCORES)
