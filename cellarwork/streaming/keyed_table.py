@@ -1,6 +1,6 @@
 """A Parquet table whose rows a stream keeps replacing by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +31,14 @@ class KeyedTable:
         spark = changed.sparkSession
         self._write(changed, "changes", batch_id)
         is_due = (batch_id + 1) % SNAPSHOT_EVERY == 0
-        if is_due and batch_id not in self._complete(spark, "snapshots"):
+        if is_due and not self._is_complete(spark, "snapshots", batch_id):
             self._write(self.read(spark), "snapshots", batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. A batch that is still being written is not seen."""
-        snapshots, changes = self._complete(spark, "snapshots"), self._complete(spark, "changes")
-        base = max(snapshots, default=-1)
-        folders = [folder for batch_id, folder in changes.items() if batch_id > base]
-        folders += [snapshots[base]] if snapshots else []
+        base = next(self._complete(spark, "snapshots"), -1)
+        folders = [self._folder("changes", x) for x in self._complete(spark, "changes", after=base)]
+        folders += [self._folder("snapshots", base)] if base >= 0 else []
         if not folders:
             return spark.createDataFrame([], self.schema)
         stored = StructType(list(self.schema)).add("batch_id", "long")
@@ -50,11 +49,18 @@ class KeyedTable:
         return versions.groupBy(*self.keys).agg(latest).select("latest.*")
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder, version = f"{self.path}/{kind}/{batch_id}", F.lit(batch_id).cast("long")
+        folder, version = self._folder(kind, batch_id), F.lit(batch_id).cast("long")
         write_table(rows.select(*self.schema.names, version.alias("batch_id")), folder)
         files.write_text(rows.sparkSession, f"{folder}/{MARKER}", "")
 
-    def _complete(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        markers = files.matching(spark, f"{self.path}/{kind}/*/{MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(folder.rpartition("/")[2]): folder for folder in folders}
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/{batch_id}"
+
+    def _is_complete(self, spark: SparkSession, kind: str, batch_id: int) -> bool:
+        return files.exists(spark, f"{self._folder(kind, batch_id)}/{MARKER}")
+
+    def _complete(self, spark: SparkSession, kind: str, after: int = -1) -> Iterator[int]:
+        """The finished batches, latest first. One listing spares a look into each old folder."""
+        names = (path.rpartition("/")[2] for path in files.matching(spark, f"{self.path}/{kind}/*"))
+        batch_ids = sorted((int(name) for name in names if name.isdigit()), reverse=True)
+        return (x for x in batch_ids if x > after and self._is_complete(spark, kind, x))

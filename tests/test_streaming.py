@@ -1,12 +1,14 @@
 """Streams give the batch result whatever the order, the batching and the restarts."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.plans import streams, streams_sql
+from cellarwork.sources import files
 from cellarwork.streaming import keyed_table
 from cellarwork.streaming.reviews import stage_exports
 from cellarwork.streaming.running import Schedule, watch_csv_folder
@@ -50,6 +52,22 @@ def test_late_rows_and_replayed_batches_change_nothing(
     assert_same_table(result.toArrow(), run_sql(odd_dir, sql))
 
 
+def test_readers_skip_superseded_and_unfinished_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+    batches = [spark.sql(f"SELECT {number % 3} AS key, {number} AS value") for number in range(5)]
+    table = keyed_table.KeyedTable(str(tmp_path), ["key"], batches[0].schema)
+    assert table.read(spark).collect() == []
+    for batch_id, changed in enumerate(batches):
+        table.update(changed, batch_id)
+    for kind in ("changes", "snapshots"):
+        (tmp_path / kind / "5").mkdir()
+
+    monkeypatch.setattr(files, "exists", exists := Mock(wraps=files.exists))
+    assert sorted(table.read(spark).collect()) == [(0, 3), (1, 4), (2, 2)]
+    visited = {Path(call.args[1]).parent.relative_to(tmp_path) for call in exists.call_args_list}
+    assert visited == set(map(Path, ("snapshots/3", "snapshots/5", "changes/4", "changes/5")))
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     inbox, table = tmp_path / "inbox", str(tmp_path / "staging")
     schedule = Schedule(str(tmp_path / "checkpoint"))
