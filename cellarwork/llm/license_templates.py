@@ -1,7 +1,7 @@
-"""The built-in licence templates: short licences, standard notices and one-line statements.
+"""The built-in licence templates: short licences, standard notices, titles and statements.
 
-Names are SPDX identifiers where there is one. Long licences are recognized by their notices; to
-match their full texts, pass those to the scan as further templates.
+Names are SPDX identifiers where there is one. Long licences are recognized by their titles and
+notices; to compare their full texts, pass those to the scan as further templates.
 """
 
 from collections.abc import Iterator
@@ -78,9 +78,25 @@ If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/.
 """
 UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
+# The published headings of licences that run over many pages. The first word is the keyword.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
 
 GNU_FAMILIES = {
-    "GPL": ("General Public License", ("2.0", "3.0")),
+    "GPL": ("General Public License", ("1.0", "2.0", "3.0")),
     "LGPL": ("Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("Affero General Public License", ("3.0",)),
 }
@@ -111,6 +127,7 @@ def default_templates() -> list[LicenseTemplate]:
         ("Apache-2.0", APACHE_GRANT),
         ("Apache-2.0", APACHE_GRANT + APACHE_TERMS),
         ("Apache-2.0", APACHE_CONTRIBUTION),
+        ("LGPL-2.0", GNU_GRANT.format(name="Library General Public License", version="2")),
         ("MPL-2.0", MPL_NOTICE),
         ("Unlicense", UNLICENSE_GRANT),
         ("All-Rights-Reserved", "All rights reserved."),
@@ -128,7 +145,8 @@ def default_templates() -> list[LicenseTemplate]:
         LicenseTemplate(name, f"SPDX-License-Identifier: {name}", name.split("-")[0].lower())
         for name in dict.fromkeys(statement.license for statement in statements)
     ]
-    return [LicenseTemplate(*text) for text in texts] + statements + tags
+    titles = [LicenseTemplate(name, text, text.split()[0].lower()) for name, text in TITLES.items()]
+    return [LicenseTemplate(*text) for text in texts] + titles + statements + tags
 
 
 def _spoken_names() -> Iterator[tuple[str, str, str]]:

@@ -55,6 +55,20 @@ def test_each_licence_of_a_file_of_notices_is_found_and_no_other(spark):
     assert all(x.passage in text for row, text in zip(found, expected) for x in row.matches)
 
 
+def test_long_licences_and_their_versions_are_known_by_title_or_notice(spark):
+    apache = "Apache License\n  Version 2.0, January 2004\n  https://www.apache.org/licenses/"
+    expected = {
+        apache: "Apache-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+        known.GNU_GRANT.format(name="General Public License", version="1"): "GPL-1.0",
+        known.GNU_GRANT.format(name="Library General Public License", version="2"): "LGPL-2.0",
+    }
+    rows = [(at, f"{opening}\n\n{prose(at, 900)}") for at, opening in enumerate(expected)]
+    found = sorted(scan_licenses(documents(spark, rows)).collect())
+    assert [match.license for row in found for match in row.matches] == list(expected.values())
+
+
 def test_every_template_is_recognized_as_its_own_licence(spark):
     templates = default_templates()
     found = scan_licenses(documents(spark, [(at, x.text) for at, x in enumerate(templates)]))
