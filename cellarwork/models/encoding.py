@@ -5,11 +5,11 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarwork.errors import MissingStateError
 from cellarwork.execution import concurrently
 from cellarwork.features.assembly import assemble
 from cellarwork.features.categories import CategoryIndex
 from cellarwork.features.space import Layout
-from cellarwork.features.sparse import folded
 from cellarwork.features.vocabulary import TextSettings, Vocabulary
 from cellarwork.functions.vectors import sized, zero_vector
 from cellarwork.operators.scaling import Scale, fit_scales
@@ -38,14 +38,12 @@ class InputEncoder:
     """Standardized numbers, category indicators and unreduced term weights, as a sparse vector.
 
     A row takes some 30 entries instead of 500 dense components, which is what every training pass
-    has to read. With ``text_slots``, term ``i`` adds its weight to text slot ``i % text_slots``.
-    That bounds the width without leaving out a term, and changes nothing for a smaller vocabulary.
+    has to read. Each term has its own slot, however large the vocabulary is.
     """
 
     scales: dict[str, Scale]
     categories: CategoryIndex
     vocabulary: Vocabulary | None
-    text_slots: int | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, task: Task) -> "InputEncoder":
@@ -60,8 +58,7 @@ class InputEncoder:
 
     @property
     def layout(self) -> Layout:
-        """A slot that several terms share has the name of the most frequent one."""
-        terms = self.vocabulary.terms[: self.text_slots] if self.vocabulary else []
+        terms = self.vocabulary.terms if self.vocabulary else []
         return Layout.of({"number": list(self.scales), **self.categories.labels, "term": terms})
 
     def encode(self, rows: DataFrame, output: str) -> DataFrame:
@@ -79,13 +76,11 @@ class InputEncoder:
         encoded = self.categories.encode(rows.withColumns(numbers))
         if self.vocabulary:
             encoded, parts = self.vocabulary.weigh(encoded), [*parts, "tfidf"]
-            if self.text_slots and len(self.vocabulary) > self.text_slots:
-                encoded = encoded.withColumn("tfidf", folded("tfidf", self.text_slots))
         return assemble(encoded, parts, output, name_slots=False).select(*rows.columns, output)
 
     def state(self) -> State:
         scales = {name: asdict(scale) for name, scale in self.scales.items()}
-        own = State({"scales": scales, "text_slots": self.text_slots})
+        own = State({"scales": scales})
         text = self.vocabulary.state() if self.vocabulary else State()
         return own | self.categories.state() | text
 
@@ -94,4 +89,6 @@ class InputEncoder:
         scales = {name: Scale(**saved) for name, saved in state.parameters["scales"].items()}
         vocabulary = Vocabulary.from_state(state) if "vocabulary" in state.tables else None
         text_slots = state.parameters.get("text_slots")
-        return cls(scales, CategoryIndex.from_state(state), vocabulary, text_slots)
+        if text_slots and vocabulary and len(vocabulary) > text_slots:
+            raise MissingStateError("This model was saved with terms sharing slots. Fit it again.")
+        return cls(scales, CategoryIndex.from_state(state), vocabulary)

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from cellarwork.execution import scratch_path
 from cellarwork.models.learners import Learner
-from cellarwork.models.predictor import TREE_TEXT_SLOTS, Predictor, TrainingSet
+from cellarwork.models.predictor import Predictor, TrainingSet
 
 NAME = ["block", "name"]
+TERMS_PER_SHARE = 2048
 
 
 def ranked_importances(prepared: TrainingSet, forest: Learner) -> pa.Table:
     """Each input's share of all the squared error that the splits of a regression forest remove.
 
-    Terms must not share a slot here. So a large vocabulary is dealt into shares, each of which gets
-    trees of its own beside all other inputs, and the trees are pooled.
+    MLlib's trees make every row dense. So a large vocabulary is dealt into shares, each of which
+    gets trees of its own beside all other inputs, and the trees are pooled.
     """
     spark, encoder = prepared.rows.sparkSession, prepared.encoder
-    shares = encoder.vocabulary.shares(TREE_TEXT_SLOTS) if encoder.vocabulary else [None]
+    shares = encoder.vocabulary.shares(TERMS_PER_SHARE) if encoder.vocabulary else [None]
     sets = (replace(prepared, encoder=replace(encoder, vocabulary=share)) for share in shares)
     gains = pa.concat_tables(removed_errors(spark, each.train(forest)) for each in sets)
     pooled = gains.group_by(NAME).aggregate([("removed", "sum")])

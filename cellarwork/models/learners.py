@@ -37,10 +37,6 @@ class Learner:
     def classifies(self) -> bool:
         return issubclass(self.estimator, classification.Classifier)
 
-    @property
-    def is_tree(self) -> bool:
-        return "maxDepth" in self.settings
-
 
 LINEAR = Learner(
     "linear",

@@ -21,8 +21,6 @@ from cellarwork.sources.state import State, load_state, save_state
 MAX_CLASSES = 100_000
 # The solver of a linear model keeps some twenty copies of its weights in one process.
 MAX_WEIGHTS = 1 << 26
-# MLlib's trees make every row dense, so for them a larger vocabulary is folded into this width.
-TREE_TEXT_SLOTS = 2048
 # Class scores this close to the best one tie with it, and the smallest name wins.
 SCORE_TOLERANCE = 1e-9
 
@@ -165,11 +163,10 @@ class TrainingSet:
     def train_all(self, learners: Sequence[Learner]) -> Sequence[Predictor]:
         """Fit one model per learner, side by side and on the very same input vectors.
 
-        Every label and every term is among the inputs, however rare it is.
+        Every label and every term is an input of its own, however rare it is. MLlib's trees keep
+        four bytes per row and input while they train, and spill them to disk if need be.
         """
         labels, encoder = self.labels, self.encoder
-        if any(learner.is_tree for learner in learners):
-            encoder = replace(encoder, text_slots=TREE_TEXT_SLOTS)
         if labels.rows == 0 or len(labels.classes) == 1:
             return [Predictor(learner, encoder, labels, None) for learner in learners]
         if len(labels.classes) * encoder.layout.width > MAX_WEIGHTS:

@@ -10,20 +10,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cellarwork.errors import NotConvergedError
+from cellarwork.errors import MissingStateError, NotConvergedError
 from cellarwork.features.vocabulary import TextSettings
 from cellarwork.jobs import training
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.jobs.training import training_set
 from cellarwork.models import learners
-from cellarwork.models.encoding import Task
-from cellarwork.models.explaining import ranked_importances, removed_errors
-from cellarwork.models.predictor import TREE_TEXT_SLOTS, Predictor, TrainingSet
+from cellarwork.models.encoding import InputEncoder, Task
+from cellarwork.models.explaining import TERMS_PER_SHARE, ranked_importances, removed_errors
+from cellarwork.models.predictor import Predictor, TrainingSet
 from cellarwork.plans import classification, regression
 from cellarwork.plans.cleaning_sql import CLEAN_NEW_REVIEWS, CLEAN_TABLE, IS_TEST, WITH_CLEAN
 from cellarwork.plans.dataset import Dataset
 from cellarwork.plans.features_sql import WITH_SPACE
-from cellarwork.sources.state import load_state
+from cellarwork.sources.state import State, load_state
 from tests.comparison import run_sql, to_pandas
 
 
@@ -114,7 +114,7 @@ def test_high_scores_are_told_from_low_ones(spark, data_dir, query, floor):
 
 @pytest.fixture(scope="module")
 def rare_effects(spark, tmp_path_factory):
-    """Made-up reviews with more terms than trees have slots. A place and a word in 0.3% matter."""
+    """Made-up reviews with some 2,200 terms. A place and a word in 0.3% matter."""
     dice, size = np.random.default_rng(5), 4000
     words = ["".join(letters) for letters in product(ascii_lowercase[:13], repeat=3)]
     number = np.arange(size)
@@ -135,8 +135,8 @@ def test_compared_models_share_complete_inputs_and_use_rare_ones(spark, rare_eff
     prepared = TrainingSet.prepare(rare_effects, Task("points", (), ("place",), TextSettings()))
     predictors = prepared.train_all([learners.LINEAR, learners.FOREST, learners.BOOSTED])
     (encoder,) = {predictor.encoder for predictor in predictors}
-    assert encoder.vocabulary.terms.index("quince") >= TREE_TEXT_SLOTS
-    assert encoder.layout.width == 3 + TREE_TEXT_SLOTS
+    assert encoder.vocabulary.terms.index("quince") >= TERMS_PER_SHARE
+    assert encoder.layout.width == 3 + len(encoder.vocabulary)
     predictors[2].save(spark, str(tmp_path))
     for predictor in (*predictors[:2], Predictor.load(spark, str(tmp_path))):
         found = to_pandas(predictor.predict(rare_effects.where("points > 95")))
@@ -147,6 +147,26 @@ def test_compared_models_share_complete_inputs_and_use_rare_ones(spark, rare_eff
     assert len(ranked["name"]) == 3 + len(encoder.vocabulary)
 
 
+def test_no_other_term_is_taken_for_the_one_that_matters(spark, rare_effects):
+    prepared = TrainingSet.prepare(rare_effects, Task("points", (), ("place",), TextSettings()))
+    notes = [("east", term) for term in prepared.encoder.vocabulary.terms]
+    rows = spark.createDataFrame(notes, ["place", "description"])
+    compared = prepared.train_all([learners.LINEAR, learners.BOOSTED])
+    alone, linear, boosted = (
+        to_pandas(predictor.predict(rows), "description")["prediction"]
+        for predictor in (prepared.train(learners.LINEAR), *compared)
+    )
+    assert boosted[boosted > 92].index.tolist() == ["quince"]
+    assert np.allclose(linear, alone)
+
+
+def test_inputs_saved_with_shared_slots_are_refused(spark, rare_effects):
+    state = InputEncoder.fit(rare_effects, Task("points", text=TextSettings())).state()
+    tables = {name: spark.createDataFrame(table) for name, table in state.tables.items()}
+    with pytest.raises(MissingStateError, match="sharing slots"):
+        InputEncoder.from_state(state | State({"text_slots": 2048}, tables))
+
+
 def test_a_forest_predicts_a_rare_country_by_its_word(rare_effects):
     prepared = TrainingSet.prepare(rare_effects, Task("country", text=TextSettings()))
     found = to_pandas(prepared.train(learners.FOREST_CLASSIFIER).predict(rare_effects))
