@@ -72,7 +72,7 @@ class Battery:
 
 def infer_encoding(token: str) -> str | None:
     """The smallest alphabet that spells the token. Plain words and numbers have none."""
-    if token.isdigit() or token.isalpha() and (token[1:].islower() or token.isupper()):
+    if token.isdigit() or token.isalpha() and _is_plain_word(token):
         return None
     used = set(token)
     return next((name for name, alphabet in ALPHABETS.items() if used.issubset(alphabet)), None)
@@ -113,6 +113,13 @@ def random_tokens(tokens: Sequence[str], false_discovery_rate: float) -> set[str
     return {token for _, token in ranked[: max(passing, default=0)]}
 
 
+def _is_plain_word(letters: str) -> bool:
+    """A short base32 key may have no digit, so capitals are a word only if most are common ones."""
+    if letters.isupper():
+        return 2 * sum(letter in COMMON_LETTERS for letter in letters.lower()) > len(letters)
+    return letters[1:].islower()
+
+
 def _normal_score(chi_squared: float, freedom: float) -> float:
     """The Wilson-Hilferty transform of a chi-squared value to a standard normal one."""
     variance = 2 / (9 * freedom)

@@ -26,9 +26,10 @@ ASSIGNMENT = re.compile(
 )
 MIN_ASSIGNED_CHARACTERS = 6
 KEY_SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
+# Below 16 characters, the tests take too many ordinary identifiers for keys.
 # Every match of a key shape lies within such a token, so only tokens need a closer look.
-LONG_TOKEN = re.compile("(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})(?:==?(?![A-Za-z0-9\"']))?")
-LONG_SEGMENT = re.compile("([A-Za-z0-9]{20,})")
+LONG_TOKEN = re.compile("(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})(?:==?(?![A-Za-z0-9\"']))?")
+LONG_SEGMENT = re.compile("([A-Za-z0-9]{16,})")
 
 
 class Span(NamedTuple):
@@ -46,9 +47,10 @@ def scan_secrets(
     """Each row's id and ``secrets``: its spans in code points, by start and then in kind order.
 
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
-    (an access key id), ``hex`` (24 or more hex digits) and ``random`` (any other token that the
-    randomness tests single out, at the given rate of false discoveries per text). Spans of
-    different kinds may overlap. Null and empty texts have none; repeated rows stay repeated.
+    (an access key id), ``hex`` (24 or more hex digits) and ``random`` (any other token of 16 or
+    more characters that the randomness tests single out, at the given rate of false discoveries per
+    text). Spans of different kinds may overlap. Null and empty texts have none; repeated rows stay
+    repeated.
     """
 
     def scan(texts: pa.Array) -> list[list]:

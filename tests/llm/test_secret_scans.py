@@ -27,6 +27,10 @@ ORDINARY_TOKENS = [
     "Aa1Aa1Aa1Aa1Aa1Aa1Aa1Aa1Aa1",
     "31415926535897932384626",
     "-" * 40,
+    "getElementsByName",
+    "DEFAULT_PAGE_SIZE",
+    "PROGRAMMATICALLY",
+    "release-notes-2019",
 ]
 
 
@@ -84,6 +88,21 @@ def test_weak_evidence_counts_alone_but_not_among_many_candidates():
     assert random_tokens([short, KEY + KEY.swapcase(), *crowd], rate) == {KEY + KEY.swapcase()}
 
 
+@pytest.mark.parametrize("length", range(16, 20))
+def test_short_keys_are_found_bare_and_inside_a_path(length):
+    dice = Random(length)
+    keys = ["".join(dice.choices(ALPHABETS["base32"], k=length)) for _ in range(500)]
+    found = [find_secrets(f"see {key} here") == [("random", 4, 4 + length)] for key in keys]
+    assert np.mean(found) > 0.85
+    path = "services/incoming/notifications/"
+    assert find_secrets(path + KEY[:length]) == [("random", len(path), len(path) + length)]
+
+
+def test_a_short_key_is_redacted(spark):
+    redacted = redact_secrets(documents(spark, [(0, f"enter {KEY[:16]} in the app")]))
+    assert redacted.first().text == "enter [SECRET] in the app"
+
+
 def test_a_key_is_found_inside_a_readable_path():
     text = f"🙂 https://example.com/services/incoming/notifications/{KEY} and secret={KEY}"
     assert [(kind, text[start:end]) for kind, start, end in find_secrets(text)] == [
