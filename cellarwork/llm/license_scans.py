@@ -23,6 +23,7 @@ MIN_DICE = 0.8
 ROUNDING_MARGIN = 1e-9
 SPELLINGS = {"licenc": "licens", "https": "http"}
 WORD = r"[\p{L}\p{N}]+"
+WORD_AND_GAP = WORD + r"[^\p{L}\p{N}]*"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 SENTENCE_BREAK = r"(?<=[.!?])\s+"
 # A template of this many bigrams is usually set in several lines. A line counts as one of them if
@@ -32,7 +33,7 @@ MIN_LINE_SHARE = 1 / 3
 OTHER_LINE = "\uffff"
 TEMPLATES_TYPE = (
     "array<struct<license: string, bigrams: array<string>, anchors: array<string>, "
-    "min_size: int, max_size: int>>"
+    "min_size: int, max_size: int, length: int>>"
 )
 
 
@@ -47,8 +48,9 @@ def scan_licenses(
 
     The passages compared are the whole text, the run of lines from the first anchor word to the
     last, every run of lines in the wording of one template, and every paragraph, line and sentence.
-    Case, punctuation, comment marks and line breaks do not count. A passage matches its most
-    similar template, if that reaches ``min_dice``.
+    So are the windows of as many words as a template has that are similar enough to it, which finds
+    a statement inside a longer sentence. Case, punctuation, comment marks and line breaks do not
+    count. A passage matches its most similar template, if that reaches ``min_dice``.
 
     ``matches`` has each licence once, with the ``passage`` that shares the most bigrams, in falling
     order of that number, then of similarity, and then by name. A licence is left out if it matches
@@ -60,6 +62,7 @@ def scan_licenses(
         raise SettingError("A licence scan needs a template, and a threshold above 0 and up to 1.")
     prepared = [_prepare(template, min_dice) for template in given]
     anchors = sorted({word for template in prepared for word in template["anchors"]})
+    wording = sorted({bigram for template in prepared for bigram in template["bigrams"]})
     table = _as_constant(prepared)
     wrapped = _as_constant([x for x in prepared if len(x["bigrams"]) >= MIN_WRAPPED_BIGRAMS])
 
@@ -77,7 +80,11 @@ def scan_licenses(
             *(F.split(text, gap) for gap in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK)),
         )
         candidates = F.filter(F.array_distinct(passages), has_anchor)
-        found = F.transform(candidates, lambda passage: _best_match(passage, table, min_dice))
+        windows = _windows(text, table, wording, min_dice)
+        found = F.concat(
+            F.transform(candidates, lambda x: _best_match(x, table, min_dice, is_window=False)),
+            F.transform(windows, lambda x: _best_match(x, table, min_dice, is_window=True)),
+        )
         return F.when(has_anchor(text), F.sort_array(F.array_compact(found))).otherwise(F.array())
 
     ranked = bind(text_or_empty(text_column), lambda text: bind(matches(text), _first_per_license))
@@ -91,16 +98,24 @@ def scan_licenses(
     )
 
 
-def _words(text: Column) -> Column:
+def _plain(text: Column) -> Column:
     plain = F.lower(text)
     for variant, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
-    return F.regexp_extract_all(plain, F.lit(WORD), 0)
+    return plain
 
 
-def _bigrams(words: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_plain(text), F.lit(WORD), 0)
+
+
+def _pairs(words: Column) -> Column:
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(pairs)
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
 
 
 def _join_lines(lines: Column, first: Column, last: Column) -> Column:
@@ -113,9 +128,6 @@ def _runs_of_wording(text: Column, templates: Column) -> Column:
     No passage shares more with a template than the whole text does, so most templates need no look.
     """
 
-    def within_reach(bigrams: Column) -> Column:
-        return F.filter(templates, lambda x: F.size(_shared(bigrams, x)) >= x["min_size"])
-
     def runs(template: Column) -> Column:
         def is_worded_alike(bigrams: Column) -> Column:
             return F.size(_shared(bigrams, template)) >= MIN_LINE_SHARE * F.size(bigrams)
@@ -127,15 +139,87 @@ def _runs_of_wording(text: Column, templates: Column) -> Column:
         lines = F.transform(F.split(text, "\n"), marked)
         return F.split(F.array_join(lines, "\n"), f"\n?{OTHER_LINE}\n?")
 
-    return F.flatten(F.transform(bind(bind(_words(text), _bigrams), within_reach), runs))
+    reached = bind(bind(_words(text), _bigrams), lambda x: _within_reach(x, templates))
+    return F.flatten(F.transform(reached, runs))
+
+
+def _windows(text: Column, templates: Column, wording: list[str], min_dice: float) -> Column:
+    """The distinct template-sized stretches that reach the threshold, as they are written.
+
+    Of those that begin at one word, only the one that shares the most is kept: a licence's name
+    without its version is no second statement.
+    """
+
+    def places(pairs: Column) -> Column:
+        def of_hits(hits: Column) -> Column:
+            bigrams = F.array_distinct(F.transform(hits, lambda at: F.element_at(pairs, at)))
+            reached = bind(bigrams, lambda x: _within_reach(x, templates))
+            return F.flatten(F.transform(reached, lambda x: _places(pairs, hits, x, min_dice)))
+
+        numbers = F.transform(pairs, lambda pair, at: F.when(pair.isin(wording), at + 1))
+        return F.sort_array(bind(F.array_compact(numbers), of_hits))
+
+    def best_per_start(ranked: Column) -> Column:
+        return F.filter(ranked, lambda x, at: ~x.start.eqNullSafe(F.get(ranked, at - 1).start))
+
+    def quoted(words: Column, spaced: Column) -> Column:
+        def quote(place: Column) -> Column:
+            opening = F.array_join(F.slice(spaced, place.start, place.length - 1), "")
+            return F.concat(opening, F.element_at(words, place.start + place.length - 1))
+
+        # Lowering a letter can part a word, so the words are lowered only after they are found.
+        pairs = bind(F.split(_plain(F.array_join(words, " ")), " "), _pairs)
+        return F.array_distinct(F.transform(bind(bind(pairs, places), best_per_start), quote))
+
+    written, spaced = (F.regexp_extract_all(text, F.lit(x), 0) for x in (WORD, WORD_AND_GAP))
+    return bind(written, lambda words: bind(spaced, lambda x: quoted(words, x)))
+
+
+def _places(pairs: Column, hits: Column, template: Column, min_dice: float) -> Column:
+    """One template's matching windows. ``hits`` are the numbers of the pairs that any template has.
+
+    A window loses no shared bigram by moving on to its first one, or to the end of the text.
+    """
+    span = template["length"] - 1
+    last_start = F.size(pairs) - span + 1
+
+    def starts(own: Column) -> Column:
+        dense = F.filter(own, lambda at, n: F.get(own, n + template["min_size"] - 1) < at + span)
+        return F.array_distinct(F.transform(dense, lambda at: F.least(at, last_start)))
+
+    def judged(start: Column, bigrams: Column) -> Column:
+        def described(shared: Column) -> Column:
+            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+            figures = {"start": start, "minus_shared": -shared, "length": template["length"]}
+            return F.when(dice >= min_dice, F.struct(*(x.alias(n) for n, x in figures.items())))
+
+        return bind(F.size(_shared(bigrams, template)), described)
+
+    def window(start: Column) -> Column:
+        return bind(F.array_distinct(F.slice(pairs, start, span)), lambda x: judged(start, x))
+
+    def has_anchor(place: Column) -> Column:
+        words = F.split(F.array_join(F.slice(pairs, place.start, span), " "), " ")
+        return F.arrays_overlap(words, template["anchors"])
+
+    own = F.filter(hits, lambda at: F.array_contains(template["bigrams"], F.element_at(pairs, at)))
+    fitting = F.filter(bind(own, starts), lambda start: start > 0)
+    return F.filter(F.array_compact(F.transform(fitting, window)), has_anchor)
+
+
+def _within_reach(bigrams: Column, templates: Column) -> Column:
+    return F.filter(templates, lambda x: F.size(_shared(bigrams, x)) >= x["min_size"])
 
 
 def _shared(bigrams: Column, template: Column) -> Column:
     return F.array_intersect(bigrams, template["bigrams"])
 
 
-def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
-    """Null, or the passage's match, with negated figures so that the best one sorts first."""
+def _best_match(passage: Column, templates: Column, min_dice: float, is_window: bool) -> Column:
+    """Null, or the passage's match, with negated figures so that the best one sorts first.
+
+    A window sorts after a whole line or sentence that matches as well.
+    """
 
     def best(words: Column, bigrams: Column) -> Column:
         def is_candidate(template: Column) -> Column:
@@ -159,6 +243,7 @@ def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
     def described(match: Column) -> Column:
         names = ("minus_shared", "minus_dice", "license", "shared")
         figures = [match[name].alias(name) for name in names]
+        figures.append(F.lit(is_window).alias("is_window"))
         is_close = -match["minus_dice"] >= min_dice
         return F.when(is_close, F.struct(*figures, passage.alias("passage")))
 
@@ -221,4 +306,5 @@ def _prepare(template: LicenseTemplate, min_dice: float) -> dict:
         "anchors": [template.keyword] if template.keyword else anchors,
         "min_size": min_size,
         "max_size": math.floor(len(bigrams) / ratio + ROUNDING_MARGIN),
+        "length": len(words),
     }

@@ -14,9 +14,23 @@ from cellarwork.llm.license_templates import LicenseTemplate, default_templates
 from tests.llm.corpus import PYTHON_NODE, documents, in_order, physical_plan, prose, with_odd_rows
 
 
-def plain_dice(first, second):
-    a, b = (set(pairwise(re.findall(r"\w+", text.lower()))) for text in (first, second))
-    return 2 * len(a & b) / (len(a) + len(b))
+def plain_match(first, second):
+    a, b = (set(pairwise(words)) for words in (first, second))
+    return 2 * len(a & b) / (len(a) + len(b)), len(a & b)
+
+
+def plain_dice(line, templates, min_dice):
+    """The main match's similarity, from the line and all its windows against every template."""
+    texts = (line, *(template.text for template in templates))
+    words, *wordings = (re.findall(r"\w+", text.lower()) for text in texts)
+    windows = [
+        words[at : at + len(wording)]
+        for wording in wordings
+        for at in range(len(words) - len(wording) + 1)
+        if plain_match(words[at : at + len(wording)], wording)[0] >= min_dice
+    ]
+    nearest = (max(plain_match(x, wording) for wording in wordings) for x in (words, *windows))
+    return max(((n, dice) for dice, n in nearest if dice >= min_dice), default=(0, None))[1]
 
 
 def test_licences_are_found_wherever_and_however_they_are_set(spark):
@@ -39,6 +53,23 @@ def test_licences_are_found_wherever_and_however_they_are_set(spark):
     assert "Exchange" not in plan and not PYTHON_NODE.search(plan)
 
 
+def test_statements_inside_longer_sentences_are_found(spark):
+    # The notices are made up for the test.
+    mit = "This project is licensed under the MIT License"
+    lesser = "released under the GNU Lesser\n# General Public Licence, version 2.1"
+    reserved = ("All-Rights-Reserved", "all rights reserved")
+    expected = {
+        f"{mit} - see the LICENSE file for details.": [("MIT", mit)],
+        "Copyright 2024 Acme, all rights reserved.": [reserved],
+        f"İzmir {prose(0, 50)} {lesser} {prose(1, 50)}": [("LGPL-2.1", lesser)],
+        f"{mit} but for the logo, with all rights reserved by Acme": [("MIT", mit), reserved],
+        f"{prose(2, 50)}\n{mit}.": [("MIT", f"{mit}.")],
+        "All the rights that MIT has reserved are licensed under the Acme License.": [],
+    }
+    found = sorted(scan_licenses(documents(spark, list(enumerate(expected)))).collect())
+    assert [[(x.license, x.passage) for x in row.matches] for row in found] == [*expected.values()]
+
+
 def test_each_licence_of_a_file_of_notices_is_found_and_no_other(spark):
     two = known.BSD_GRANT + known.BSD_DISCLAIMER
     three = "\n".join([known.BSD_GRANT, known.BSD_THIRD_CLAUSE, known.BSD_DISCLAIMER])
@@ -85,8 +116,7 @@ def test_pruning_loses_no_match_of_comparing_with_every_template(spark, min_dice
         kept = [word for word in words if dice.random() > 0.05][dice.randrange(len(words)) // 2 :]
         texts.append(" ".join([*kept, prose(-number, dice.randrange(len(words)) // 2)]))
     found = scan_licenses(documents(spark, list(enumerate(texts))), templates, min_dice).collect()
-    best = [max(plain_dice(text, template.text) for template in templates) for text in texts]
-    expected = [value if value >= min_dice else None for value in best]
+    expected = [plain_dice(text, templates, min_dice) for text in texts]
     assert [row.dice for row in sorted(found)] == expected
     assert 5 < expected.count(None) < 350
 
