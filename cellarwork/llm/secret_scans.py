@@ -43,6 +43,7 @@ def scan_secrets(
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
     id_column: str = "doc_id",
     text_column: str = "text",
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Each row's id and ``secrets``: its spans in code points, by start and then in kind order.
 
@@ -50,11 +51,12 @@ def scan_secrets(
     (an access key id), ``hex`` (24 or more hex digits) and ``random`` (any other token of 16 or
     more characters that the randomness tests single out, at the given rate of false discoveries per
     text). Spans of different kinds may overlap. Null and empty texts have none; repeated rows stay
-    repeated.
+    repeated. With ``whole_assignments``, an ``assign`` span starts at the name, not at the value.
     """
 
     def scan(texts: pa.Array) -> list[list]:
-        return [[find_secrets(text, false_discovery_rate) for text in texts.to_pylist()]]
+        plain = texts.to_pylist()
+        return [[find_secrets(text, false_discovery_rate, whole_assignments) for text in plain]]
 
     columns = "secrets array<struct<kind: string, start: long, end: long>>"
     return map_texts(docs, id_column, text_column, scan, columns)
@@ -88,7 +90,9 @@ def redact_secrets(
     return docs.withColumn(text_column, redacted(F.make_valid_utf8(text_column)))
 
 
-def find_secrets(text: str, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> list[Span]:
+def find_secrets(
+    text: str, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_assignments: bool = False
+) -> list[Span]:
     """The ordered spans of one text."""
     tokens = list(LONG_TOKEN.finditer(text))
     spans = [
@@ -99,7 +103,7 @@ def find_secrets(text: str, false_discovery_rate: float = FALSE_DISCOVERY_RATE)
     ]
     if "=" in text or ":" in text:
         assigned = (m for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED_CHARACTERS)
-        spans += [Span("assign", *match.span(2)) for match in assigned]
+        spans += [Span("assign", *match.span(0 if whole_assignments else 2)) for match in assigned]
     if tokens:
         spans += _not_covered(_random_spans(text, tokens, false_discovery_rate), spans)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))

@@ -34,7 +34,7 @@ ORDINARY_TOKENS = [
 ]
 
 
-def plain_pattern_spans(text):
+def plain_pattern_spans(text, whole_matches=False):
     names = "(?i:(password|passwd|secret|token|api_?key))"
     shapes = [
         ("assign", names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -42,7 +42,7 @@ def plain_pattern_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, fewest in shapes
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= fewest
@@ -133,6 +133,24 @@ def test_the_sample_corpus_matches_sql_and_a_plain_search(spark, data_dir):
     assert_matches_sql(found, data_dir, SECRET_PATTERN_COUNTS)
     texts = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     for row, text in zip(found.to_pylist(), texts):
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in plain_pattern_spans(text)]
+        matches = plain_pattern_spans(text, whole_matches=True)
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row["spans"].split(","))
+
+
+def test_findings_list_whole_matches_by_code_point(spark, tmp_path):
+    expected = {
+        "🙂 Api_Key' = 'hunter22'": "assign:2:22",
+        "token=short passwd:sixsix": "assign:12:25",
+        "token: secret: abcdefg": "assign:0:13",
+        "secret=AKIA" + "0" * 24: "assign:0:35,access:7:35,hex:11:35",
+        "AKIA" + "B" * 15 + " " + "a" * 23: "",
+        None: "",
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, spans in zip(found, expected.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+        assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
