@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarwork.errors import MissingStateError
@@ -61,6 +61,14 @@ class InputEncoder:
         terms = self.vocabulary.terms if self.vocabulary else []
         return Layout.of({"number": list(self.scales), **self.categories.labels, "term": terms})
 
+    @property
+    def numbers(self) -> dict[str, Column]:
+        """The standardized numbers, which take the leading slots."""
+        return {
+            f"_{name}_z": F.zeroifnull(scale.standardized(F.col(name)))
+            for name, scale in self.scales.items()
+        }
+
     def encode(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the vector. It is finite whatever the row holds, and at least one slot wide.
 
@@ -68,10 +76,7 @@ class InputEncoder:
         """
         if not self.layout.width:
             return rows.select("*", sized(zero_vector(1), output, 1))
-        numbers = {
-            f"_{name}_z": F.zeroifnull(scale.standardized(F.col(name)))
-            for name, scale in self.scales.items()
-        }
+        numbers = self.numbers
         parts = [*numbers, *self.categories.vector_columns]
         encoded = self.categories.encode(rows.withColumns(numbers))
         if self.vocabulary:

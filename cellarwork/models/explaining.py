@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellarwork.execution import scratch_path
 from cellarwork.models.learners import Learner
 from cellarwork.models.predictor import Predictor, TrainingSet
+from cellarwork.models.trees import TreeModel
 
 NAME = ["block", "name"]
 TERMS_PER_SHARE = 2048
@@ -35,11 +36,13 @@ def ranked_importances(prepared: TrainingSet, forest: Learner) -> pa.Table:
 def removed_errors(spark: SparkSession, predictor: Predictor) -> pa.Table:
     """The squared error ``removed`` by the splits on each input, summed over all trees.
 
-    MLlib's own importances weigh all trees alike. Only its saved form shows each split's gain.
+    Trees that were loaded in MLlib's form show each split's gain only in their saved files.
     """
     inputs = predictor.encoder.layout.table().select(NAME)
     removed = np.zeros(len(inputs))
-    if predictor.model:
+    if isinstance(predictor.model, TreeModel):
+        removed += predictor.model.gains_by_slot()[: len(inputs)]
+    elif predictor.model:
         path = scratch_path(spark, "trees")
         predictor.model.save(path)
         splits = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")

@@ -1,10 +1,18 @@
 """The baseline algorithms and their settings."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Estimator, Model, classification, regression
 
+from cellarwork.errors import NotConvergedError
+from cellarwork.models.examples import INPUTS, Examples
+from cellarwork.models.trees import TreeModel, fit_boosted, fit_forest
+
+FittedModel = Model | TreeModel
+
 SEED = 42
 
 TREE = {"minInstancesPerNode": 3, "seed": SEED}
@@ -14,10 +22,13 @@ UNTIL_SETTLED = {"maxIter": 1000, "tol": 1e-2}
 
 @dataclass(frozen=True)
 class Learner:
-    """An MLlib algorithm with its settings. ``penalty`` is the ridge strength of a linear one."""
+    """An algorithm with its settings. ``penalty`` is the ridge strength of a linear one.
+
+    The settings have MLlib's names, and ``model`` reads a model that was saved in MLlib's form.
+    """
 
     name: str
-    estimator: type[Estimator]
+    fit: Callable[[Examples, dict[str, Any]], FittedModel]
     model: type[Model]
     settings: dict[str, Any] = field(default_factory=dict)
     penalty: float = 0.0
@@ -35,12 +46,21 @@ class Learner:
 
     @property
     def classifies(self) -> bool:
-        return issubclass(self.estimator, classification.Classifier)
+        return issubclass(self.model, classification.ClassificationModel)
+
+
+def fit_mllib(kind: type[Estimator], examples: Examples, settings: dict[str, Any]) -> Model:
+    examples.cache()
+    estimator = kind(**settings).setFeaturesCol(INPUTS).setPredictionCol("_prediction")
+    model = estimator.fit(examples.in_tasks())
+    if "tol" in settings and model.summary.totalIterations >= model.getMaxIter():
+        raise NotConvergedError(f"The model did not settle in {model.getMaxIter()} iterations.")
+    return model
 
 
 LINEAR = Learner(
     "linear",
-    regression.LinearRegression,
+    partial(fit_mllib, regression.LinearRegression),
     regression.LinearRegressionModel,
     # The normal equations would be quadratic in the vocabulary size.
     UNTIL_SETTLED | {"solver": "l-bfgs"},
@@ -48,35 +68,38 @@ LINEAR = Learner(
 )
 FOREST = Learner(
     "forest",
-    regression.RandomForestRegressor,
+    fit_forest,
     regression.RandomForestRegressionModel,
     TREE | {"numTrees": 16, "maxDepth": 7},
 )
 BOOSTED = Learner(
     "boosted",
-    regression.GBTRegressor,
+    fit_boosted,
     regression.GBTRegressionModel,
     TREE | {"maxIter": 8, "maxDepth": 5, "stepSize": 0.5},
 )
 LOGISTIC = Learner(
     "logistic",
-    classification.LogisticRegression,
+    partial(fit_mllib, classification.LogisticRegression),
     classification.LogisticRegressionModel,
     UNTIL_SETTLED,
     penalty=0.25,
 )
 NAIVE_BAYES = Learner(
-    "naive_bayes", classification.NaiveBayes, classification.NaiveBayesModel, {"smoothing": 1.0}
+    "naive_bayes",
+    partial(fit_mllib, classification.NaiveBayes),
+    classification.NaiveBayesModel,
+    {"smoothing": 1.0},
 )
 FOREST_CLASSIFIER = Learner(
     "forest_classifier",
-    classification.RandomForestClassifier,
+    fit_forest,
     classification.RandomForestClassificationModel,
     TREE | {"numTrees": 12, "maxDepth": 20, "featureSubsetStrategy": "0.2"},
 )
 BOOSTED_CLASSIFIER = Learner(
     "boosted_classifier",
-    classification.GBTClassifier,
+    fit_boosted,
     classification.GBTClassificationModel,
     TREE | {"maxIter": 8, "maxDepth": 5, "stepSize": 0.3},
 )

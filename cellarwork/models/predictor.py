@@ -4,18 +4,20 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cellarwork.errors import NotConvergedError, TooLargeError
-from cellarwork.execution import collect_bounded, concurrently, for_iterating
+from cellarwork.errors import TooLargeError
+from cellarwork.execution import collect_bounded, concurrently
 from cellarwork.functions.vectors import array_constant
+from cellarwork.models.conditions import Conditions
 from cellarwork.models.encoding import InputEncoder, Task
-from cellarwork.models.learners import LEARNERS, Learner
+from cellarwork.models.examples import INPUTS, Examples
+from cellarwork.models.learners import LEARNERS, FittedModel, Learner
+from cellarwork.models.trees import TreeModel
 from cellarwork.sources.state import State, load_state, save_state
 
 MAX_CLASSES = 100_000
@@ -61,7 +63,7 @@ class Predictor:
     learner: Learner
     encoder: InputEncoder
     labels: LabelSummary
-    model: Model | None
+    model: FittedModel | None
 
     @property
     def name(self) -> str:
@@ -92,27 +94,32 @@ class Predictor:
             "labels": asdict(self.labels),
             "trained": self.model is not None,
         }
+        state = State(parameters) | self.encoder.state()
+        if not isinstance(self.model, Model | None):
+            state |= self.model.state()
 
         def save_model() -> None:
-            if self.model is not None:
+            if isinstance(self.model, Model):
                 self.model.write().overwrite().save(f"{path}/mllib")
 
-        save_state(spark, path, "model", State(parameters) | self.encoder.state(), save_model)
+        save_state(spark, path, "model", state, save_model)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":
         state = load_state(spark, path, "model")
         saved = state.parameters
         learner = replace(LEARNERS[saved["learner"]], settings=saved["settings"])
-        encoder, model = concurrently(
-            spark,
-            lambda: InputEncoder.from_state(state),
-            lambda: learner.model.load(f"{path}/mllib") if saved["trained"] else None,
-        )
+
+        def load_model() -> FittedModel | None:
+            if "trees" in saved:
+                return TreeModel.from_state(state)
+            return learner.model.load(f"{path}/mllib") if saved["trained"] else None
+
+        encoder, model = concurrently(spark, lambda: InputEncoder.from_state(state), load_model)
         return cls(learner, encoder, LabelSummary(**saved["labels"]), model)
 
     def _apply(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(self.encoder.encode(rows, "_inputs"))
+        return self.model.transform(self.encoder.encode(rows, INPUTS))
 
     def _classify(self, rows: DataFrame, output: str) -> DataFrame:
         if self.model is None:
@@ -163,8 +170,8 @@ class TrainingSet:
     def train_all(self, learners: Sequence[Learner]) -> Sequence[Predictor]:
         """Fit one model per learner, side by side and on the very same input vectors.
 
-        Every label and every term is an input of its own, however rare it is. MLlib's trees keep
-        four bytes per row and input while they train, and spill them to disk if need be.
+        Every label and every term is an input of its own, however rare it is. A forest draws its
+        samples by a hash of each row, so rows that are equal in all columns are drawn together.
         """
         labels, encoder = self.labels, self.encoder
         if labels.rows == 0 or len(labels.classes) == 1:
@@ -174,17 +181,15 @@ class TrainingSet:
 
         def fit(learner: Learner) -> Predictor:
             learner = self.penalized(learner)
-            estimator = learner.estimator(**learner.settings)
-            estimator.setFeaturesCol("_inputs").setPredictionCol("_prediction")
-            work = labels.rows * max(len(labels.classes) - 1, 1)
-            model = estimator.fit(for_iterating(examples, work))
-            if "tol" in learner.settings and model.summary.totalIterations >= model.getMaxIter():
-                raise NotConvergedError(f"The model of {labels.column} did not settle.")
-            return Predictor(learner, encoder, labels, model)
-
-        examples = encoder.encode(self.rows, "_inputs").select(labels.encoded(), "_inputs")
-        examples.persist(StorageLevel.MEMORY_AND_DISK)
+            return Predictor(learner, encoder, labels, learner.fit(examples, learner.settings))
+
+        key = F.xxhash64(F.struct(*self.rows.columns).cast("string")).alias("key")
+        rows = encoder.encode(self.rows, INPUTS).select(labels.encoded(), key, INPUTS)
+        width, conditions = encoder.layout.width or 1, partial(Conditions.fit, self.rows, encoder)
+        examples = Examples(rows, labels.rows, len(labels.classes), width, conditions)
         try:
-            return concurrently(examples.sparkSession, *[partial(fit, each) for each in learners])
+            if len(learners) > 1:
+                examples.cache()
+            return concurrently(rows.sparkSession, *[partial(fit, each) for each in learners])
         finally:
-            examples.unpersist()
+            rows.unpersist()
