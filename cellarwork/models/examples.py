@@ -1,9 +1,10 @@
 """Encoded training rows, and their cached blocks for fits that pass over them many times."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cellarwork.execution import for_iterating
 from cellarwork.features.sparse import SparseRows, as_lists, as_vectors, sparse_columns
+from cellarwork.functions.vectors import sized
 from cellarwork.models.conditions import Conditions
 
 INPUTS = "_inputs"
@@ -40,6 +42,19 @@ class Examples:
         if not self.rows.is_cached:
             self.rows.persist(StorageLevel.MEMORY_AND_DISK)
 
+    def within(self, kept: np.ndarray, conditions: Callable[[], Conditions]) -> "Examples":
+        """The same rows with only the ascending ``kept`` slots, which are numbered anew."""
+
+        @F.arrow_udf(VectorUDT())
+        def narrowed(slots: pa.Array, values: pa.Array) -> pa.Array:
+            own = SparseRows.from_arrow(slots, values).within(kept)
+            listed = partial(pa.ListArray.from_arrays, np.int32(np.append(0, np.cumsum(own.sizes))))
+            return as_vectors(listed(own.values), listed(np.int32(own.slots)), len(kept))
+
+        inputs = sized(narrowed(*sparse_columns(INPUTS)), INPUTS, len(kept))
+        rows = self.rows.select("label", "key", inputs)
+        return Examples(rows, self.size, self.classes, len(kept), conditions)
+
     def in_tasks(self) -> DataFrame:
         return for_iterating(self.rows, self.size * max(self.classes - 1, 1))
 
@@ -73,7 +88,7 @@ def cached_blocks(
         blocks.unpersist()
 
 
-def arrays_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+def arrays_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
     """In a task over ``cached_blocks``: the arrays of one block after the other."""
     return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["arrays"])
 

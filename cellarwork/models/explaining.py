@@ -1,7 +1,5 @@
 """Reading a trained model by the names of its inputs. The tables have one row per input."""
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -19,13 +17,11 @@ TERMS_PER_SHARE = 2048
 def ranked_importances(prepared: TrainingSet, forest: Learner) -> pa.Table:
     """Each input's share of all the squared error that the splits of a regression forest remove.
 
-    MLlib's trees make every row dense. So a large vocabulary is dealt into shares, each of which
-    gets trees of its own beside all other inputs, and the trees are pooled.
+    A large vocabulary is dealt into shares, each of which gets trees of its own beside all other
+    inputs, and the trees are pooled.
     """
-    spark, encoder = prepared.rows.sparkSession, prepared.encoder
-    shares = encoder.vocabulary.shares(TERMS_PER_SHARE) if encoder.vocabulary else [None]
-    sets = (replace(prepared, encoder=replace(encoder, vocabulary=share)) for share in shares)
-    gains = pa.concat_tables(removed_errors(spark, each.train(forest)) for each in sets)
+    spark, forests = prepared.rows.sparkSession, prepared.train_on_shares(forest, TERMS_PER_SHARE)
+    gains = pa.concat_tables(removed_errors(spark, each) for each in forests)
     pooled = gains.group_by(NAME).aggregate([("removed", "sum")])
     removed = pooled["removed_sum"].to_numpy()
     listed = pooled.select(NAME).append_column("importance", [removed / (removed.sum() or 1)])

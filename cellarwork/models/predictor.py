@@ -1,9 +1,11 @@
 """A trained model together with the state that turns reviews into its inputs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,7 +176,7 @@ class TrainingSet:
         samples by a hash of each row, so rows that are equal in all columns are drawn together.
         """
         labels, encoder = self.labels, self.encoder
-        if labels.rows == 0 or len(labels.classes) == 1:
+        if self._teaches_nothing:
             return [Predictor(learner, encoder, labels, None) for learner in learners]
         if len(labels.classes) * encoder.layout.width > MAX_WEIGHTS:
             raise TooLargeError(f"A model of {labels.column} needs over {MAX_WEIGHTS:,} weights.")
@@ -183,13 +185,41 @@ class TrainingSet:
             learner = self.penalized(learner)
             return Predictor(learner, encoder, labels, learner.fit(examples, learner.settings))
 
+        with self._examples(is_shared=len(learners) > 1) as examples:
+            fits = [partial(fit, each) for each in learners]
+            return concurrently(self.rows.sparkSession, *fits)
+
+    def train_on_shares(self, learner: Learner, max_terms: int) -> Sequence[Predictor]:
+        """One model per share of the vocabulary, beside all other inputs. Rows are encoded once."""
+        vocabulary, width = self.encoder.vocabulary, self.encoder.layout.width
+        if not vocabulary or len(vocabulary) <= max_terms or self._teaches_nothing:
+            return [self.train(learner)]
+        shares, structured, trained = vocabulary.shares(max_terms), width - len(vocabulary), []
+        with self._examples(is_shared=True) as examples:
+            for first, share in enumerate(shares, structured):
+                own = replace(self, encoder=replace(self.encoder, vocabulary=share))
+                slots = np.append(np.arange(structured), np.arange(first, width, len(shares)))
+                penalized = own.penalized(learner)
+                model = penalized.fit(examples.within(slots, own._conditions), penalized.settings)
+                trained.append(Predictor(penalized, own.encoder, self.labels, model))
+        return trained
+
+    @property
+    def _teaches_nothing(self) -> bool:
+        return self.labels.rows == 0 or len(self.labels.classes) == 1
+
+    def _conditions(self) -> Conditions:
+        return Conditions.fit(self.rows, self.encoder)
+
+    @contextmanager
+    def _examples(self, is_shared: bool) -> Iterator[Examples]:
+        labels, width = self.labels, self.encoder.layout.width or 1
         key = F.xxhash64(F.struct(*self.rows.columns).cast("string")).alias("key")
-        rows = encoder.encode(self.rows, INPUTS).select(labels.encoded(), key, INPUTS)
-        width, conditions = encoder.layout.width or 1, partial(Conditions.fit, self.rows, encoder)
-        examples = Examples(rows, labels.rows, len(labels.classes), width, conditions)
+        rows = self.encoder.encode(self.rows, INPUTS).select(labels.encoded(), key, INPUTS)
+        examples = Examples(rows, labels.rows, len(labels.classes), width, self._conditions)
         try:
-            if len(learners) > 1:
+            if is_shared:
                 examples.cache()
-            return concurrently(rows.sparkSession, *[partial(fit, each) for each in learners])
+            yield examples
         finally:
             rows.unpersist()

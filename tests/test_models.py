@@ -184,6 +184,15 @@ def test_removed_errors_add_up_to_what_the_trees_explain(spark, rare_effects):
     assert removed.sum() == pytest.approx(2 * explained)
 
 
+def test_all_shares_of_the_vocabulary_come_from_one_encoding(rare_effects, monkeypatch):
+    prepared = TrainingSet.prepare(rare_effects, Task("points", text=TextSettings()))
+    encode, calls = InputEncoder.encode, []
+    monkeypatch.setattr(InputEncoder, "encode", lambda *given: calls.append(1) or encode(*given))
+    ranked = ranked_importances(prepared, learners.FOREST)
+    assert len(ranked) > TERMS_PER_SHARE and len(calls) == 1
+    assert ranked["name"][0].as_py() == "quince"
+
+
 def test_a_linear_fit_that_does_not_settle_is_an_error(rare_effects):
     hasty = replace(learners.LINEAR, settings=learners.LINEAR.settings | {"maxIter": 1})
     with pytest.raises(NotConvergedError):
