@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import classification
+from pyspark.ml import classification, regression
 from pyspark.ml.linalg import Vectors
 
 from cellarwork.features.vocabulary import TextSettings
@@ -65,3 +65,12 @@ def test_a_forest_finds_the_one_telling_slot_in_a_million(spark):
     model = learner.fit(wide, learner.settings | SAME_TREES)
     assert np.flatnonzero(model.gains_by_slot()).tolist() == [width - 1]
     assert all(row.probability[1] == row.label for row in model.transform(table).collect())
+
+
+def test_compared_trees_share_inputs_and_do_not_depend_on_partitions(notes):
+    task, found = Task("points", ("price",), (), TextSettings()), []
+    short = replace(learners.BOOSTED, settings=learners.BOOSTED.settings | {"maxIter": 2})
+    for rows in (notes, notes.repartition(3, "id")):
+        models = TrainingSet.prepare(rows, task).train_all([learners.FOREST, short])
+        found.append([to_pandas(model.predict(notes), "id")["prediction"] for model in models])
+    assert np.allclose(*found)
