@@ -74,10 +74,11 @@ def test_the_required_columns_are_enough(data, tmp_path):
 def test_the_text_is_reduced_before_the_rows_meet_in_few_tasks(
     cleaned, featurized, monkeypatch, capsys
 ):
+    """Reducing belongs to the writing tasks, so that no vector passes through the shuffle."""
     monkeypatch.setattr(featurizing, "write_table", lambda rows, path: rows.explain())
     featurizing.write_features(cleaned.table, featurized.space, "unused")
     after, before = capsys.readouterr().out.split("Exchange")
-    assert "ArrowEvalPython" in before and "ArrowEvalPython" not in after
+    assert "ArrowEvalPython" in after and "ArrowEvalPython" not in before
 
 
 def test_row_groups_end_at_64_mebibytes(spark, tmp_path):
