@@ -74,3 +74,9 @@ def test_compared_trees_share_inputs_and_do_not_depend_on_partitions(notes):
         models = TrainingSet.prepare(rows, task).train_all([learners.FOREST, short])
         found.append([to_pandas(model.predict(notes), "id")["prediction"] for model in models])
     assert np.allclose(*found)
+
+
+def test_classifying_boosted_trees_give_the_chances_of_mllib(notes, monkeypatch, tmp_path):
+    learner, kind = learners.BOOSTED_CLASSIFIER, classification.GBTClassifier
+    settings = {"maxIter": 3, "maxDepth": 2}
+    assert_predicts_as_mllib(notes, monkeypatch, tmp_path, "is_high", learner, kind, settings)
