@@ -80,3 +80,9 @@ def test_classifying_boosted_trees_give_the_chances_of_mllib(notes, monkeypatch,
     learner, kind = learners.BOOSTED_CLASSIFIER, classification.GBTClassifier
     settings = {"maxIter": 3, "maxDepth": 2}
     assert_predicts_as_mllib(notes, monkeypatch, tmp_path, "is_high", learner, kind, settings)
+
+
+def test_boosted_regression_gives_the_values_of_mllib(notes, monkeypatch, tmp_path):
+    learner, kind = learners.BOOSTED, regression.GBTRegressor
+    settings = {"maxIter": 3, "maxDepth": 2}
+    assert_predicts_as_mllib(notes, monkeypatch, tmp_path, "points", learner, kind, settings)
