@@ -86,3 +86,8 @@ def test_boosted_regression_gives_the_values_of_mllib(notes, monkeypatch, tmp_pa
     learner, kind = learners.BOOSTED, regression.GBTRegressor
     settings = {"maxIter": 3, "maxDepth": 2}
     assert_predicts_as_mllib(notes, monkeypatch, tmp_path, "points", learner, kind, settings)
+
+
+def test_a_regression_forest_splits_as_mllib_does(notes, monkeypatch, tmp_path):
+    learner, kind = learners.FOREST, regression.RandomForestRegressor
+    assert_predicts_as_mllib(notes, monkeypatch, tmp_path, "points", learner, kind, SAME_TREES)
