@@ -44,3 +44,15 @@ def test_rare_classes_reach_the_lowest_loss_in_few_passes(skewed):
     assert not found.weights[0].any()
     with pytest.raises(NotConvergedError):
         learners.LOGISTIC.fit(examples, SETTINGS | {"maxIter": 1})
+
+
+def test_a_loaded_model_of_many_classes_gives_the_same_chances(spark, data_dir, tmp_path):
+    data, problem = Dataset(spark, data_dir), training.VARIETY
+    rows = data.labeled(problem)
+    trained = training.training_set(rows, problem.task(data.text_settings)).train(learners.LOGISTIC)
+    trained.save(spark, str(tmp_path))
+    loaded, held_out = Predictor.load(spark, str(tmp_path)), training.held_out_rows(rows)
+    assert np.array_equal(loaded.model.weights, trained.model.weights)
+    found = sorted(loaded.predict(held_out).collect())
+    assert found == sorted(trained.predict(held_out).collect())
+    assert np.allclose([sum(row.chances) for row in found], 1)
