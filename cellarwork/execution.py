@@ -20,6 +20,7 @@ from cellarwork.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SCOPE_PROPERTY = "cellarwork.scratch"
 MIN_TASK_ROWS = 10_000
+MAX_SIDE_BY_SIDE_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -147,6 +148,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
         return tuple(step.result() for step in running)
 
 
+def run_fits(spark: SparkSession, rows: int, *fits: Callable[[], Any]) -> tuple:
+    """Run fits that each cache a copy of some ``rows``, in turns if those are many.
+
+    Then one fit keeps all cores busy, and several would push each other's copies out to disk.
+    """
+    if rows > MAX_SIDE_BY_SIDE_ROWS:
+        return tuple(fit() for fit in fits)
+    return concurrently(spark, *fits)
+
+
 def stack_results(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> DataFrame:
     """Run the steps ``concurrently`` and return their tables as one."""
     return reduce(DataFrame.unionByName, concurrently(spark, *steps))

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarwork.execution import concurrently
+from cellarwork.execution import run_fits
 from cellarwork.models.encoding import Task
 from cellarwork.models.learners import LINEAR
-from cellarwork.models.predictor import Predictor, TrainingSet
+from cellarwork.models.predictor import Predictor, TrainingSet, predict_all
 
 FOLDS = 4
 PENALTIES = (0.01, 0.1, 1.0, 10.0)
@@ -45,12 +45,12 @@ def cross_validated_errors(
 
     def summed_errors(fold: int) -> Sequence[float]:
         prepared = TrainingSet.prepare(training.where(F.col("fold") != fold), task)
-        rows = training.where(F.col("fold") == fold)
-        for predictor, output in zip(fit_ridges(prepared, penalties), outputs):
-            rows = predictor.predict(rows, output)
+        ridges = dict(zip(outputs, fit_ridges(prepared, penalties)))
+        rows = predict_all(ridges, training.where(F.col("fold") == fold))
         return rows.agg(*[F.sum(F.abs(F.col(x) - F.col(task.label))) for x in outputs]).first()
 
-    by_fold = concurrently(training.sparkSession, *[partial(summed_errors, x) for x in sizes])
+    folds = [partial(summed_errors, fold) for fold in sizes]
+    by_fold = run_fits(training.sparkSession, sum(sizes.values()), *folds)
     return {x: sum(errors) / sum(sizes.values()) for x, errors in zip(penalties, zip(*by_fold))}
 
 

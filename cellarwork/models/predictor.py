@@ -1,6 +1,6 @@
 """A trained model together with the state that turns reviews into its inputs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cellarwork.errors import TooLargeError
-from cellarwork.execution import collect_bounded, concurrently
+from cellarwork.execution import collect_bounded, concurrently, run_fits
 from cellarwork.functions.vectors import array_constant
 from cellarwork.models.conditions import Conditions
 from cellarwork.models.encoding import InputEncoder, Task
@@ -145,6 +145,18 @@ class Predictor:
         )
 
 
+def predict_all(regressors: Mapping[str, Predictor], rows: DataFrame) -> DataFrame:
+    """Add each regressor's prediction under its name. They share one encoder, which runs once."""
+    (encoder,) = {predictor.encoder for predictor in regressors.values()}
+    scored = encoder.encode(rows, INPUTS)
+    for name, predictor in regressors.items():
+        if predictor.model is None:
+            scored = predictor.predict(scored, name)
+        else:
+            scored = predictor.model.transform(scored).withColumnRenamed("_prediction", name)
+    return scored.drop(INPUTS)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labeled rows with their inputs fitted, on which any number of models can be trained."""
@@ -173,7 +185,7 @@ class TrainingSet:
         return self.train_all([learner])[0]
 
     def train_all(self, learners: Sequence[Learner]) -> Sequence[Predictor]:
-        """Fit one model per learner, side by side and on the very same input vectors.
+        """Fit one model per learner, on the very same input vectors.
 
         Every label and every term is an input of its own, however rare it is. A forest draws its
         samples by a hash of each row, so rows that are equal in all columns are drawn together.
@@ -190,7 +202,7 @@ class TrainingSet:
 
         with self._examples(is_shared=len(learners) > 1) as examples:
             fits = [partial(fit, each) for each in learners]
-            return concurrently(self.rows.sparkSession, *fits)
+            return run_fits(self.rows.sparkSession, labels.rows, *fits)
 
     def train_on_shares(self, learner: Learner, max_terms: int) -> Sequence[Predictor]:
         """One model per share of the vocabulary, beside all other inputs. Rows are encoded once."""
