@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cellarwork.errors import NotConvergedError, TooLargeError
+from cellarwork.execution import Scratch
 from cellarwork.features import portable, projection, tall_matrix
 from cellarwork.features.projection import Projection
 from cellarwork.features.space import FeatureSpace
@@ -127,3 +128,26 @@ def test_reviews_without_any_term_have_no_components(spark, blank_dir):
     assert text.reduce_text_pca(spark, blank_dir).collect() == [(1, 0, 0.0, [])]
     assert text.pca_explained_variance(spark, blank_dir).collect() == []
     assert text.pca_component_terms(spark, blank_dir).collect() == []
+
+
+@pytest.fixture
+def wide_vectors(spark, monkeypatch):
+    """Made-up counts in four splits, with 1,024 slots of which 200 get a full covariance."""
+    monkeypatch.setattr(projection, "EXACT_WIDTH", 200)
+    matrix = np.random.default_rng(6).poisson(20 / np.arange(20, 1044), (300, 1024))
+    table = spark.createDataFrame([(Vectors.dense(row),) for row in matrix], ["vector"])
+    return table.select(sized(F.col("vector"), "vector", 1024))
+
+
+def test_a_wide_fit_stores_sums_and_not_every_tasks_share(wide_vectors, monkeypatch):
+    stage, tiles = Scratch.stage, []
+
+    def counting(scratch, rows, name):
+        stored = stage(scratch, rows, name)
+        if "block" in stored.columns:
+            tiles.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "stage", counting)
+    Projection.fit(wide_vectors, "vector", 5)
+    assert set(tiles) == {1024 // tall_matrix.BLOCK_ROWS}
