@@ -189,7 +189,8 @@ def _fit_wide(rows: DataFrame, vector: str, count: int) -> Projection:
     with scratch_per_pass(spark) as next_scratch:
         for _ in range(MAX_PASSES):
             scratch = next_scratch()
-            matrix = matrix.stored(scratch)
+            # The new columns only say where to look, so rounding them costs no accuracy.
+            matrix = matrix.rounded(carried).stored(scratch)
             matrix = matrix.with_covariance_image(carried, rows, vector, mean, documents, scratch)
             matrix = matrix.stored(next_scratch())
             previous, (variances, to_axes) = variances, _best_axes(matrix, carried, noise)

@@ -6,6 +6,7 @@ products, and panels of columns whose size is bounded.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,14 +69,35 @@ class TallMatrix:
         tiles = self.tiles.coalesce(1 + self.blocks // BLOCKS_PER_SUM)
         return sum_over_batches(tiles, (len(left), self.columns), accumulate)
 
-    def panels(self, start: int, stop: int) -> Iterator[np.ndarray]:
-        """Fetch the columns from ``start`` to ``stop``, at most ``PANEL_BYTES`` at a time."""
+    def rounded(self, count: int) -> "TallMatrix":
+        """The matrix with its last ``count`` columns rounded to single precision."""
+
+        def round_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, _, cells in (tile for batch in batches for tile in _tiles_in(batch)):
+                kept, last = np.hsplit(cells, [cells.shape[1] - count])
+                yield _tile(block, 0, np.hstack([kept, last.astype(np.float32)]))
+
+        return replace(self, tiles=self.tiles.mapInArrow(round_off, TILE_SCHEMA))
+
+    def panels(self, start: int, stop: int, sent_as: type = float) -> Iterator[np.ndarray]:
+        """Fetch the columns from ``start`` to ``stop``, at most ``PANEL_BYTES`` at a time.
+
+        They travel as numbers of the type ``sent_as``, and blocks of zeros not at all.
+        """
         step = max(PANEL_BYTES // (self.blocks * COLUMN_BYTES), 1)
+
+        def cut(wanted: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, _, cells in (tile for batch in batches for tile in _tiles_in(batch)):
+                if (part := cells[:, wanted]).any():
+                    yield _tile(block, 0, part.astype(sent_as))
+
         for first in range(start, stop, step):
-            size = min(step, stop - first) * COLUMN_BYTES
-            wanted = F.substring("cells", 1 + first * COLUMN_BYTES, size)
-            tiles = self.tiles.withColumn("cells", wanted).toArrow().sort_by("block")
-            yield np.vstack([cells for _, _, cells in _tiles_in(tiles)])
+            wanted = range(first, min(first + step, stop))
+            tiles = self.tiles.mapInArrow(partial(cut, wanted), TILE_SCHEMA).toArrow()
+            panel = np.zeros((self.blocks, BLOCK_ROWS, len(wanted)))
+            for block, _, cells in _tiles_in(tiles, sent_as):
+                panel[block] = cells
+            yield panel.reshape(-1, len(wanted))
 
     def with_covariance_image(
         self,
@@ -89,11 +111,12 @@ class TallMatrix:
         """Append the covariance of ``size`` sparse ``rows`` times the last ``count`` columns.
 
         The rows are read once for each panel of those columns, and the covariance is never formed.
+        The columns must be ``rounded``, as they are fetched in single precision.
         """
         mean = np.pad(mean, (0, self.blocks * BLOCK_ROWS - len(mean)))
         parts, along_mean, old, new = self.tiles, [], self.columns, self.columns + count
-        for panel in self.panels(old - count, old):
-            shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(panel))
+        for panel in self.panels(old - count, old, np.float32):
+            shared = rows.sparkSession.sparkContext.broadcast(panel)
             products = _partial_products(rows, vector, shared, old + len(along_mean))
             sums = products.groupBy("block").applyInArrow(_added_up, TILE_SCHEMA)
             parts = parts.union(scratch.stage(sums, "products"))
@@ -142,7 +165,9 @@ def _tile(block: int, first_column: int, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _tiles_in(table: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+def _tiles_in(
+    table: pa.RecordBatch | pa.Table, kind: type = float
+) -> Iterator[tuple[int, int, np.ndarray]]:
     for block, first_column, cells in zip(*table.columns):
-        by_column = np.frombuffer(cells.as_buffer()).reshape(-1, BLOCK_ROWS)
+        by_column = np.frombuffer(cells.as_buffer(), kind).reshape(-1, BLOCK_ROWS)
         yield block.as_py(), first_column.as_py(), by_column.T

@@ -151,3 +151,18 @@ def test_a_wide_fit_stores_sums_and_not_every_tasks_share(wide_vectors, monkeypa
     monkeypatch.setattr(Scratch, "stage", counting)
     Projection.fit(wide_vectors, "vector", 5)
     assert set(tiles) == {1024 // tall_matrix.BLOCK_ROWS}
+
+
+def test_a_wide_fit_fetches_four_bytes_per_searched_cell(wide_vectors, monkeypatch):
+    to_arrow, fetched = type(wide_vectors).toArrow, []
+
+    def measuring(rows):
+        table = to_arrow(rows)
+        if "cells" in table.column_names:
+            fetched.append(sum(map(len, table["cells"].to_pylist())))
+        return table
+
+    monkeypatch.setattr(type(wide_vectors), "toArrow", measuring)
+    Projection.fit(wide_vectors, "vector", 5)
+    (start, *residuals, axes), cells = fetched, 1024 * (5 + projection.SPARE_AXES)
+    assert start < 4 * cells and set(residuals) == {4 * cells} and axes == 8 * 1024 * 5
