@@ -16,7 +16,7 @@ from cellarwork.search.scoring import to_unit_length
 
 def note_vectors(rows: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """Each row's term weights at length 1, in the form that the searches take."""
-    weighed = vocabulary.weigh(rows)
+    weighed = vocabulary.weigh_in_batches(rows)
     ids = F.col(key).cast("long").alias("id")
     return to_unit_length(weighed.select(ids, *sparse_columns("tfidf")))
 

@@ -13,6 +13,8 @@ from cellarwork.functions.vectors import euclidean_length
 from cellarwork.operators.ranking import SCORE_STEPS, falling, top_per_group
 
 MATCH_SCHEMA = "id long, neighbor_id long, similarity double"
+# A slot that more than this share of both batches holds is multiplied faster in dense form.
+DENSE_SHARE = 1 / 16
 
 
 def to_unit_length(vectors: DataFrame) -> DataFrame:
@@ -34,15 +36,14 @@ def best_matches(
     candidates = candidates.sort_by("id")
     query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
     wanted = SparseRows.from_arrow(queries["slots"], queries["values"])
-    used_slots, places = np.unique(wanted.slots, return_inverse=True)
-    dense = np.zeros((len(used_slots), len(wanted)))
-    dense[places, wanted.owners()] = wanted.values
     offered = SparseRows.from_arrow(candidates["slots"], candidates["values"])
-    cosines = np.ascontiguousarray(offered.within(used_slots).times(dense).T)
+    cosines = _dot_products(wanted, offered)
     if skip_own_id:
         cosines[query_ids[:, None] == candidate_ids] = 0
 
-    scores = np.where(cosines > 0, np.floor(cosines * SCORE_STEPS + 0.5), -1)
+    scores = cosines * SCORE_STEPS + 0.5
+    np.floor(scores, out=scores)
+    scores -= cosines <= 0
     rows, columns = [], []
     for _ in range(count):
         best = scores.argmax(axis=1)
@@ -57,6 +58,27 @@ def best_matches(
     )
 
 
+def _dot_products(left: SparseRows, right: SparseRows) -> np.ndarray:
+    """Every left row times every right one. A rare slot costs only the pairs that share it."""
+    width = 1 + max(left.slots.max(initial=0), right.slots.max(initial=0))
+    in_left, in_right = (np.bincount(side.slots, minlength=width) for side in (left, right))
+    is_dense = (in_left > DENSE_SHARE * len(left)) & (in_right > DENSE_SHARE * len(right))
+
+    def dense(side: SparseRows) -> np.ndarray:
+        matrix, kept = np.zeros((len(side), is_dense.sum())), side.within(np.flatnonzero(is_dense))
+        matrix[kept.owners(), kept.slots] = kept.values
+        return matrix
+
+    products, holders = dense(left) @ dense(right).T, right.transposed(width)
+    partners = np.where(is_dense, 0, in_right)[left.slots]
+    entries = np.repeat(np.cumsum(in_right)[left.slots] - np.cumsum(partners), partners)
+    entries += np.arange(len(entries))
+    cells = np.repeat(left.owners() * len(right), partners) + holders.slots[entries]
+    shares = np.repeat(left.values, partners) * holders.values[entries]
+    np.add.at(products.reshape(-1), cells, shares)
+    return products
+
+
 def rank_matches(matches: DataFrame, count: int) -> DataFrame:
     """Each id's best ``count`` matches, with their ``rank``."""
     ranked = top_per_group(matches, ["id"], [falling(matches.similarity), "neighbor_id"], count)

@@ -388,3 +388,15 @@ def test_without_labels_no_input_matters(spark, blank_dir):
     importances = regression.tree_feature_importance(spark, blank_dir).collect()
     assert importances == [("number", "price_winsor", 0.0, 1)]
     assert regression.price_model_weights(spark, blank_dir).collect() == [("number", "points", 0.0)]
+
+
+def test_both_high_score_models_share_one_encoding(spark, odd_dir, monkeypatch):
+    examples, encodings = TrainingSet._examples, []
+
+    def counting(prepared, is_shared):
+        encodings.append(is_shared)
+        return examples(prepared, is_shared)
+
+    monkeypatch.setattr(TrainingSet, "_examples", counting)
+    assert classification.high_score_metrics(spark, odd_dir).count() == 2
+    assert encodings == [True]

@@ -166,3 +166,18 @@ def test_a_wide_fit_fetches_four_bytes_per_searched_cell(wide_vectors, monkeypat
     Projection.fit(wide_vectors, "vector", 5)
     (start, *residuals, axes), cells = fetched, 1024 * (5 + projection.SPARE_AXES)
     assert start < 4 * cells and set(residuals) == {4 * cells} and axes == 8 * 1024 * 5
+
+
+def test_a_wide_fit_fetches_only_half_of_each_symmetric_matrix(wide_vectors, monkeypatch):
+    to_arrow, fetched = type(wide_vectors).toArrow, []
+
+    def measuring(rows):
+        table = to_arrow(rows)
+        if "start" in table.column_names:
+            fetched.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(wide_vectors), "toArrow", measuring)
+    Projection.fit(wide_vectors, "vector", 5)
+    (covariance, *passes), searched = fetched, 2 * (5 + projection.SPARE_AXES)
+    assert covariance < 4.5 * 200**2 and max(passes) < 4.5 * 2 * searched**2

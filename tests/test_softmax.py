@@ -9,7 +9,8 @@ from cellarwork.errors import NotConvergedError
 from cellarwork.jobs import training
 from cellarwork.models import learners
 from cellarwork.models.examples import INPUTS, Examples
-from cellarwork.models.predictor import Predictor
+from cellarwork.models.predictor import SCORE_TOLERANCE, Predictor
+from cellarwork.models.softmax import SoftmaxModel
 from cellarwork.plans.dataset import Dataset
 
 RIDGE = 0.005
@@ -56,3 +57,11 @@ def test_a_loaded_model_of_many_classes_gives_the_same_chances(spark, data_dir,
     found = sorted(loaded.predict(held_out).collect())
     assert found == sorted(trained.predict(held_out).collect())
     assert np.allclose([sum(row.chances) for row in found], 1)
+
+
+def test_the_winner_is_the_first_class_that_ties_with_the_best(spark):
+    model = SoftmaxModel(np.array([[0, 1, 1 + 1e-12], [0, 0, 2], [0.5, 0, 0]]))
+    rows = [(Vectors.dense(row),) for row in ([0, 0], [1, 0], [0, 1])]
+    scored = model.transform(spark.createDataFrame(rows, [INPUTS]))
+    for place, row in enumerate(scored.withColumn("won", model.winner(SCORE_TOLERANCE)).collect()):
+        assert row.won == (max(row.rawPrediction), place, row.probability[place])
