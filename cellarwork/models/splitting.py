@@ -6,7 +6,7 @@ slot too while the nodes are few, and the application gets only the winning spli
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,8 @@ NO_SPLIT = -1
 # Up to this many possible keys are summed in place, and more by sorting.
 DENSE_KEYS = 1 << 21
 MERGED_KEYS = 1 << 21
+# A task that chooses splits can take this many combinations of node, slot and class.
+SHARE_KEYS = 1 << 19
 # So many rows' conditions stay in the processor's cache while they are counted.
 COUNTED_ROWS = 512
 # A gain below this share of a node's summed squares is floating-point noise.
@@ -56,6 +58,14 @@ class Level:
     shares: int
     seed: tuple[int, ...]
 
+    def with_nodes(self, nodes: int, cores: int) -> "Level":
+        """A level of so many ``nodes``, in no more shares than its sums or the ``cores`` call for.
+
+        Every block sends a row to every share, so a share per block would cost the rows squared.
+        """
+        needed = -(-nodes * self.offered * self.classes // SHARE_KEYS)
+        return replace(self, nodes=nodes, shares=min(self.shares, max(needed, cores)))
+
     def best_splits(
         self, blocks: DataFrame, locate: Callable[[Block], tuple[np.ndarray, np.ndarray]]
     ) -> pa.Table:

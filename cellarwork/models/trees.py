@@ -260,8 +260,9 @@ def _grow(
     def note_means(numbers: np.ndarray, found: pa.Table, side: str) -> None:
         means.append(pa.table({"node": numbers, "classes": found["classes"], "mean": found[side]}))
 
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
     for _ in range(depth):
-        level = replace(top, nodes=len(gains) - first, seed=(*top.seed, first + 1))
+        level = replace(top.with_nodes(len(gains) - first, cores), seed=(*top.seed, first + 1))
         found = level.best_splits(blocks, locate)
         numbers = first + found["node"].to_numpy()
         is_split = found["condition"].to_numpy() != NO_SPLIT

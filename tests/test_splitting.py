@@ -34,3 +34,12 @@ def peak_bytes_per_entry(count):
 
 def test_a_boosted_tree_is_counted_without_a_number_per_entry():
     assert peak_bytes_per_entry(counter(np.ones(ROWS, np.uint8), WIDTH)) < 8
+
+
+def test_the_tasks_that_choose_splits_follow_the_nodes_and_not_the_rows():
+    def shares(blocks, nodes):
+        top = splitting.Level(1, 30_000, 30_000, 1, 3, blocks, (0,))
+        return top.with_nodes(nodes, cores=12).shares
+
+    assert [shares(blocks, nodes=16) for blocks in (1, 50, 5000)] == [1, 12, 12]
+    assert [shares(blocks, nodes=4096) for blocks in (1, 50, 5000)] == [1, 50, 235]
