@@ -98,13 +98,37 @@ def renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def computed_vector(compute: Callable[[SparseRows], np.ndarray]) -> Column:
-    """The dense vector that ``compute`` gives for each row's ``INPUTS``."""
+    """The dense vector that ``compute`` gives for each row's ``INPUTS``.
+
+    Those are the function's only argument, so one worker can both encode and score a row.
+    """
 
     @F.arrow_udf(VectorUDT())
-    def computed(slots: pa.Array, values: pa.Array) -> pa.Array:
-        return as_vectors(as_lists(compute(SparseRows.from_arrow(slots, values))))
+    def computed(vectors: pa.Array) -> pa.Array:
+        return as_vectors(as_lists(compute(SparseRows.from_vectors(vectors))))
+
+    return computed(INPUTS)
+
+
+def computed_winner(
+    compute: Callable[[SparseRows], np.ndarray],
+    to_chances: Callable[[np.ndarray], np.ndarray],
+    tolerance: float,
+) -> Column:
+    """The top ``score``, and ``place`` and ``probability`` of the first class that close to it.
+
+    It is found in the batch, so a row's scores for all classes never have to be handed over.
+    """
+
+    @F.arrow_udf("struct<score: double, place: int, probability: double>")
+    def winner(vectors: pa.Array) -> pa.Array:
+        scores = compute(SparseRows.from_vectors(vectors))
+        top = scores.max(axis=1)
+        places = (scores >= top[:, None] - tolerance).argmax(axis=1).astype(np.int32)
+        fields = [top, places, to_chances(scores)[np.arange(len(top)), places]]
+        return pa.StructArray.from_arrays(fields, ["score", "place", "probability"])
 
-    return computed(*sparse_columns(INPUTS))
+    return winner(INPUTS)
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:

@@ -133,8 +133,8 @@ class Predictor:
             scored = self._apply(rows)
             scores, chances = vector_to_array("rawPrediction"), vector_to_array("probability")
         scored = scored.withColumns({"_scores": scores, "chances": chances})
-        is_softmax = isinstance(self.model, SoftmaxModel)
-        winner = self.model.winner(SCORE_TOLERANCE) if is_softmax else _winner("_scores", "chances")
+        is_own = isinstance(self.model, SoftmaxModel | TreeModel)
+        winner = self.model.winner(SCORE_TOLERANCE) if is_own else _winner("_scores", "chances")
         names = array_constant(self.labels.classes, "string")
         return (
             scored.select(*rows.columns, "chances", winner.alias("_winner"))

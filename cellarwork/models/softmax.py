@@ -14,22 +14,15 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cellarwork.errors import NotConvergedError
-from cellarwork.features.sparse import (
-    SLICE_CELLS,
-    SparseRows,
-    as_lists,
-    sparse_columns,
-    sum_over_batches,
-)
+from cellarwork.features.sparse import SLICE_CELLS, SparseRows, as_lists, sum_over_batches
 from cellarwork.models.examples import (
-    INPUTS,
     Arrays,
     Examples,
     arrays_in,
     computed_vector,
+    computed_winner,
     renumbered,
 )
 from cellarwork.sources.state import State
@@ -55,20 +48,7 @@ class SoftmaxModel:
         return rows.withColumns(added)
 
     def winner(self, tolerance: float) -> Column:
-        """The top ``score``, and ``place`` and ``probability`` of the first class that close to it.
-
-        It is found in the batch, so a row's scores for all classes never have to be handed over.
-        """
-
-        @F.arrow_udf("struct<score: double, place: int, probability: double>")
-        def winner(slots: pa.Array, values: pa.Array) -> pa.Array:
-            scores = self._scores(SparseRows.from_arrow(slots, values))
-            top = scores.max(axis=1)
-            places = (scores >= top[:, None] - tolerance).argmax(axis=1).astype(np.int32)
-            fields = [top, places, _chances(scores)[np.arange(len(top)), places]]
-            return pa.StructArray.from_arrays(fields, ["score", "place", "probability"])
-
-        return winner(*sparse_columns(INPUTS))
+        return computed_winner(self._scores, _chances, tolerance)
 
     def _scores(self, inputs: SparseRows) -> np.ndarray:
         return inputs.times(self.weights) + self.weights[-1]

@@ -13,13 +13,19 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cellarwork.errors import SettingError
 from cellarwork.features.sparse import SparseRows
 from cellarwork.functions.vectors import stored_values
 from cellarwork.models.conditions import BINS, Conditions
-from cellarwork.models.examples import Arrays, Examples, computed_vector, renumbered
+from cellarwork.models.examples import (
+    Arrays,
+    Examples,
+    computed_vector,
+    computed_winner,
+    renumbered,
+)
 from cellarwork.models.splitting import NO_SPLIT, Block, Level
 from cellarwork.sources.state import State
 
@@ -100,19 +106,23 @@ class TreeModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``_prediction``, or a classifier's ``rawPrediction`` and ``probability``."""
-
-        def scores(inputs: SparseRows) -> np.ndarray:
-            sizes, met = self.conditions.met_by(inputs)
-            total = self.summed(self.nodes.leaves(sizes, *renumbered(met)))
-            return np.hstack([-total, total]) if self.output == "margin" else total
-
-        raw = chances = computed_vector(scores)
+        raw = computed_vector(self._scores)
         if self.output == "number":
             return rows.withColumn("_prediction", stored_values(raw)[0])
-        if self.output == "margin":
-            chances = computed_vector(lambda inputs: (1 + np.tanh(scores(inputs))) / 2)
+        chances = computed_vector(lambda inputs: self._chances(self._scores(inputs)))
         return rows.withColumns({"rawPrediction": raw, "probability": chances})
 
+    def winner(self, tolerance: float) -> Column:
+        return computed_winner(self._scores, self._chances, tolerance)
+
+    def _scores(self, inputs: SparseRows) -> np.ndarray:
+        sizes, met = self.conditions.met_by(inputs)
+        total = self.summed(self.nodes.leaves(sizes, *renumbered(met)))
+        return np.hstack([-total, total]) if self.output == "margin" else total
+
+    def _chances(self, scores: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh(scores)) / 2 if self.output == "margin" else scores
+
     def gains_by_slot(self) -> np.ndarray:
         splits = self.nodes.conditions != NO_SPLIT
         slots = self.nodes.conditions[splits] // BINS

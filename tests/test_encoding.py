@@ -1,11 +1,15 @@
 """Input vectors that are built a batch at a time. All rows are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from cellarwork.features.assembly import assemble
 from cellarwork.features.vocabulary import TextSettings
+from cellarwork.models import learners
 from cellarwork.models.encoding import InputEncoder, Task
+from cellarwork.models.predictor import TrainingSet
 
 TEXT = TextSettings(min_documents=1)
 TASK = Task("points", ("price",), ("country", "province", "variety"), TEXT)
@@ -43,3 +47,11 @@ def test_inputs_equal_those_of_mllib_without_its_stages_per_row(reviews, capsys)
     assert np.array_equal(written_out(encoded, "inputs"), written_out(stock, "inputs"))
     assert "UDF(" in plan_of(stock, capsys)
     assert "UDF(" not in plan_of(encoded, capsys)
+
+
+def test_one_worker_encodes_a_row_and_walks_the_trees(reviews, capsys):
+    exact = learners.BOOSTED.settings | {"maxIter": 1, "minInstancesPerNode": 1}
+    predictor = TrainingSet.prepare(reviews, TASK).train(replace(learners.BOOSTED, settings=exact))
+    predicted = predictor.predict(reviews)
+    assert plan_of(predicted, capsys).count("ArrowEvalPython") == 1
+    assert [row.prediction for row in sorted(predicted.collect())] == [85, 91, 88, 90, 93, 87]
