@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from cellarwork.features.assembly import assemble
+from cellarwork.features.space import FeatureSettings
 from cellarwork.features.vocabulary import TextSettings
 from cellarwork.models import learners
+from cellarwork.models.clustering import PointSpace
 from cellarwork.models.encoding import InputEncoder, Task
 from cellarwork.models.predictor import TrainingSet
 
@@ -55,3 +57,14 @@ def test_one_worker_encodes_a_row_and_walks_the_trees(reviews, capsys):
     predicted = predictor.predict(reviews)
     assert plan_of(predicted, capsys).count("ArrowEvalPython") == 1
     assert [row.prediction for row in sorted(predicted.collect())] == [85, 91, 88, 90, 93, 87]
+
+
+def test_points_are_made_in_one_step_with_text_of_length_one(reviews, capsys):
+    space = PointSpace.fit(reviews, FeatureSettings(TEXT, TASK.numbers, TASK.categories, 2))
+    points = space.embed(reviews)
+    structured, text = np.hsplit(written_out(points, "point"), [space.structured_width])
+    stock = InputEncoder(space.scales, space.features.categories, None).encode(reviews, "inputs")
+    assert np.array_equal(structured, written_out(stock, "inputs"))
+    lengths = np.linalg.norm(text @ space.features.projection.axes, axis=1)
+    assert np.allclose(lengths, [1, 1, 0, 0, 1, 1], rtol=1e-12)
+    assert "UDF(" not in plan_of(points, capsys)
