@@ -1,6 +1,6 @@
 """The yes-or-no questions that a tree can ask about an input vector."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,10 @@ class Conditions:
         return cls(thresholds, units if len(units) else np.zeros(1))
 
     def met_by(self, inputs: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """How many conditions each row meets, and those of all rows end to end."""
+        """How many conditions are listed for each row, and those of all rows end to end.
+
+        Only the highest one that a slot meets is listed, as it implies those below it.
+        """
         units = np.where(self.units > 0, self.units, np.inf)
         bins = np.rint(inputs.values / units[inputs.slots]).clip(0, BINS - 1).astype(np.int64)
         numbers, owners = len(self.thresholds), inputs.owners()
@@ -46,11 +49,11 @@ class Conditions:
             own = inputs.slots == slot
             values = np.bincount(owners[own], inputs.values[own], len(inputs))
             number_bins[:, slot] = np.searchsorted(thresholds, values)
-        sizes = np.bincount(owners, bins, len(inputs)).astype(np.int64) + number_bins.sum(axis=1)
-        starts = np.repeat(np.cumsum(inputs.sizes) - inputs.sizes, numbers)
-        slots = np.insert(inputs.slots, starts, np.tile(np.arange(numbers), len(inputs)))
-        bins = np.insert(bins, starts, number_bins.ravel())
-        return sizes, np.repeat(slots * BINS - np.cumsum(bins) + bins, bins) + np.arange(bins.sum())
+        number_slots = np.indices(number_bins.shape)[1]
+        binned = replace(inputs, values=bins).preceded_by(number_slots, number_bins, 0)
+        is_met = binned.values > 0
+        sizes = np.bincount(binned.owners()[is_met], minlength=len(inputs))
+        return sizes, (binned.slots * BINS + binned.values - 1)[is_met]
 
     def state(self) -> State:
         units = pa.table({"slot": np.arange(len(self.units)), "unit": self.units})

@@ -1,8 +1,9 @@
 """The best split of every open node of some trees, from one pass and one shuffle.
 
-Tasks add up their rows by node, condition and class. Only conditions that a row meets are counted,
-as the other side of a split follows from the node's totals. The sums are shuffled by node, and by
-slot too while the nodes are few, and the application gets only the winning splits.
+Tasks add up their rows by node, condition and class. Only the highest condition that a row meets in
+a slot is counted. The lower ones follow from the sums, and the other side of a split from the
+node's totals. The sums are shuffled by node, and by slot too while the nodes are few, and the
+application gets only the winning splits.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,7 +34,7 @@ SPLIT_SCHEMA = (
 
 
 class Block(NamedTuple):
-    """Rows with ``weights`` per tree. Each meets ``sizes`` of the ``conditions``, by place."""
+    """Rows with ``weights`` per tree. Each lists ``sizes`` of the ``conditions``, by place."""
 
     labels: np.ndarray
     weights: np.ndarray
@@ -90,7 +91,7 @@ class Level:
                 if waiting > max(MERGED_KEYS, len(parts[0][0])):
                     parts, waiting = [_merged(parts)], 0
             if parts:
-                yield self._winners(*_merged(parts))
+                yield self._winners(*self._with_implied(*_merged(parts)))
 
         histograms = blocks.mapInArrow(count, "share int, cells binary")
         if self.shares > 1:
@@ -172,6 +173,13 @@ class Level:
         packed = [_packed(keys[part], sums[:, part]) for part in parts]
         return pa.record_batch({"share": filled, "cells": packed})
 
+    def _with_implied(self, keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums once each condition's rows also count for the lower ones of its slot."""
+        copies = keys // self.classes % (self._always + 1) % BINS + 1
+        cells = np.repeat(np.arange(len(keys)), copies)
+        steps_down = np.repeat(np.cumsum(copies), copies) - 1 - np.arange(len(cells))
+        return _sums_by_key(keys[cells] - steps_down * self.classes, list(sums[:, cells]))
+
     def _winners(self, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         """Each node's best split among the complete sums of one share."""
         pairs, classes = np.divmod(keys, self.classes)

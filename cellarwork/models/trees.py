@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,19 @@ TREE_SETTINGS = {"maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "se
 DRAWN_AT_MOST = np.cumsum([1 / math.e / math.factorial(times) for times in range(16)])
 
 
+class Answers(NamedTuple):
+    """How many thresholds some ``rows`` pass, as a flat ``table`` with a line per asked slot.
+
+    By node: where its line ``starts``, and the ``bars`` above which rows go right. No row gets
+    above that of a leaf.
+    """
+
+    table: np.ndarray
+    rows: int
+    starts: np.ndarray
+    bars: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class Nodes:
     """The nodes of several trees. A right child follows the left one; a leaf is its own left."""
@@ -50,26 +63,33 @@ class Nodes:
         return Nodes(self.roots, np.append(self.conditions, np.full(count, NO_SPLIT)), lefts)
 
     def leaves(self, sizes: np.ndarray, conditions: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Per tree, the leaf of each row, given the conditions that it meets as in a ``Block``."""
-        asked, node_columns = renumbered(self.conditions - NO_SPLIT)
-        met, width = conditions - NO_SPLIT, len(asked) + 1
-        columns = np.where(np.isin(met, asked), np.searchsorted(asked, met), len(asked))
-        step = min(1 + LOOKUP_BYTES // width, LOOKUP_ROWS)
-        is_met, bounds = np.zeros(step * width, bool), np.append(0, np.cumsum(sizes))
+        """Per tree, the leaf of each row, given the conditions that it lists as in a ``Block``."""
+        asked, node_lines = renumbered(self.conditions // BINS - NO_SPLIT)
+        slots, passed = conditions // BINS - NO_SPLIT, (conditions % BINS + 1).astype(np.uint8)
+        step = min(1 + LOOKUP_BYTES // len(asked), LOOKUP_ROWS)
+        is_asked, line_starts = np.isin(slots, asked), np.searchsorted(asked, slots) * step
+        starts, bars = node_lines * np.int64(step), (self.conditions % BINS).astype(np.uint8)
+        table, bounds = np.zeros(len(asked) * step, np.uint8), np.append(0, np.cumsum(sizes))
         leaves = np.empty((len(self.roots), len(sizes)), np.int64)
         for first in range(0, len(sizes), step):
             last = min(first + step, len(sizes))
-            bases = np.arange(last - first) * width
-            cells = columns.take(places[bounds[first] : bounds[last]])
-            cells += np.repeat(bases, sizes[first:last])
-            is_met[cells] = True
-            nodes, above = self.roots[:, None], None
-            while not np.array_equal(nodes, above):
-                goes_right = is_met.take(bases + node_columns.take(nodes))
-                above, nodes = nodes, self.lefts.take(nodes) + goes_right
-            leaves[:, first:last], is_met[cells] = nodes, False
+            listed = places[bounds[first] : bounds[last]]
+            entries = np.flatnonzero(is_asked.take(listed))
+            owners = np.repeat(np.arange(last - first, dtype=np.int32), sizes[first:last])
+            cells = line_starts.take(listed[entries]) + owners[entries]
+            table[cells] = passed.take(listed[entries])
+            leaves[:, first:last] = self._walked(Answers(table, last - first, starts, bars))
+            table[cells] = 0
         return leaves
 
+    def _walked(self, answers: Answers) -> np.ndarray:
+        """The leaves, found by moving every row down a level at a time."""
+        nodes, above, rows = self.roots[:, None], None, np.arange(answers.rows)
+        while not np.array_equal(nodes, above):
+            passed = answers.table.take(answers.starts.take(nodes) + rows)
+            above, nodes = nodes, self.lefts.take(nodes) + (passed > answers.bars.take(nodes))
+        return nodes
+
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:

@@ -4,8 +4,9 @@ import tracemalloc
 
 import numpy as np
 
+from cellarwork.features.sparse import SparseRows
 from cellarwork.models import splitting
-from cellarwork.models.conditions import BINS
+from cellarwork.models.conditions import BINS, Conditions
 
 ROWS, ENTRIES, WIDTH, NODES = 20_000, 30, 90, 4
 
@@ -43,3 +44,10 @@ def test_the_tasks_that_choose_splits_follow_the_nodes_and_not_the_rows():
 
     assert [shares(blocks, nodes=16) for blocks in (1, 50, 5000)] == [1, 12, 12]
     assert [shares(blocks, nodes=4096) for blocks in (1, 50, 5000)] == [1, 50, 235]
+
+
+def test_a_slot_takes_one_entry_however_many_thresholds_it_passes():
+    conditions = Conditions([[-1.0, 0.5, 1.0, 2.0]], np.array([0, 0.5, 0]))
+    rows = SparseRows(np.array([3, 0, 1]), np.array([0, 1, 2, 0]), np.array([3, 1.5, 0, -2]))
+    sizes, listed = conditions.met_by(rows)
+    assert (sizes.tolist(), listed.tolist()) == ([2, 1, 0], [3, BINS + 2, 0])
