@@ -32,6 +32,9 @@ from cellarwork.sources.state import State
 BLOCK_ROWS = 1 << 17
 LOOKUP_BYTES = 8 << 20
 LOOKUP_ROWS = 2048
+# Up to this many nodes a tree, it is faster to put each node's question to all rows.
+SMALL_TREE_NODES = 256
+SIFTED_ROWS = 1 << 15
 TREE_SETTINGS = {"maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "seed"}
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
 DRAWN_AT_MOST = np.cumsum([1 / math.e / math.factorial(times) for times in range(16)])
@@ -66,7 +69,9 @@ class Nodes:
         """Per tree, the leaf of each row, given the conditions that it lists as in a ``Block``."""
         asked, node_lines = renumbered(self.conditions // BINS - NO_SPLIT)
         slots, passed = conditions // BINS - NO_SPLIT, (conditions % BINS + 1).astype(np.uint8)
-        step = min(1 + LOOKUP_BYTES // len(asked), LOOKUP_ROWS)
+        is_small = len(self.lefts) <= SMALL_TREE_NODES * len(self.roots)
+        find, max_rows = (self._sifted, SIFTED_ROWS) if is_small else (self._walked, LOOKUP_ROWS)
+        step = min(1 + LOOKUP_BYTES // len(asked), max_rows)
         is_asked, line_starts = np.isin(slots, asked), np.searchsorted(asked, slots) * step
         starts, bars = node_lines * np.int64(step), (self.conditions % BINS).astype(np.uint8)
         table, bounds = np.zeros(len(asked) * step, np.uint8), np.append(0, np.cumsum(sizes))
@@ -78,10 +83,28 @@ class Nodes:
             owners = np.repeat(np.arange(last - first, dtype=np.int32), sizes[first:last])
             cells = line_starts.take(listed[entries]) + owners[entries]
             table[cells] = passed.take(listed[entries])
-            leaves[:, first:last] = self._walked(Answers(table, last - first, starts, bars))
+            leaves[:, first:last] = find(Answers(table, last - first, starts, bars))
             table[cells] = 0
         return leaves
 
+    def _sifted(self, answers: Answers) -> np.ndarray:
+        """The leaves, found from the bottom up: a node picks, row by row, one of its children's."""
+        leaves = np.empty((len(self.roots), answers.rows), np.int64)
+        lefts, starts = self.lefts.tolist(), answers.starts.tolist()
+        for tree, root in enumerate(self.roots.tolist()):
+            members = [root]
+            for node in members:
+                if lefts[node] != node:
+                    members += [lefts[node], lefts[node] + 1]
+            numbers = np.arange(len(members), dtype=np.min_scalar_type(len(members)))
+            reached = dict(zip(members, numbers))
+            for node in (node for node in reversed(members) if lefts[node] != node):
+                left, right = reached.pop(lefts[node]), reached.pop(lefts[node] + 1)
+                goes_right = answers.table[starts[node] :][: answers.rows] > answers.bars[node]
+                reached[node] = left ^ (left ^ right) * goes_right.view(np.uint8)
+            leaves[tree] = np.take(members, reached[root])
+        return leaves
+
     def _walked(self, answers: Answers) -> np.ndarray:
         """The leaves, found by moving every row down a level at a time."""
         nodes, above, rows = self.roots[:, None], None, np.arange(answers.rows)

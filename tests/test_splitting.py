@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 
 from cellarwork.features.sparse import SparseRows
-from cellarwork.models import splitting
+from cellarwork.models import splitting, trees
 from cellarwork.models.conditions import BINS, Conditions
 
 ROWS, ENTRIES, WIDTH, NODES = 20_000, 30, 90, 4
@@ -51,3 +51,18 @@ def test_a_slot_takes_one_entry_however_many_thresholds_it_passes():
     rows = SparseRows(np.array([3, 0, 1]), np.array([0, 1, 2, 0]), np.array([3, 1.5, 0, -2]))
     sizes, listed = conditions.met_by(rows)
     assert (sizes.tolist(), listed.tolist()) == ([2, 1, 0], [3, BINS + 2, 0])
+
+
+def test_small_trees_find_the_leaves_of_a_walk_without_walking(monkeypatch):
+    dice, splits, slots = np.random.default_rng(9), 30, 5
+    asked = np.append(dice.integers(slots * BINS, size=splits), [splitting.NO_SPLIT] * 33)
+    lefts = np.append(2 + 2 * np.arange(splits), np.arange(splits, len(asked)))
+    nodes = trees.Nodes(np.array([0, 1, len(asked) - 1]), asked, lefts)
+    passed = dice.integers(BINS, size=(2 * ROWS, slots))
+    listed = (np.arange(slots) * BINS + passed - 1)[passed > 0]
+    rows = (passed > 0).sum(axis=1), np.arange(slots * BINS), listed
+    with monkeypatch.context() as patch:
+        patch.setattr(trees, "SMALL_TREE_NODES", 0)
+        walked = nodes.leaves(*rows)
+    monkeypatch.delattr(trees.Nodes, "_walked")
+    assert np.array_equal(nodes.leaves(*rows), walked) and len(np.unique(walked)) > 10
