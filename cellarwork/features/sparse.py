@@ -89,6 +89,17 @@ class SparseRows:
             product[rows] = (values[:, None, :] @ matrix[slots])[:, 0]
         return product
 
+    def dense_chunks(self, width: int, max_cells: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Ranges of rows, each written out as a matrix of about ``max_cells``."""
+        step, starts = 1 + max_cells // max(width, 1), np.cumsum(self.sizes) - self.sizes
+        for first in range(0, len(self), step):
+            sizes = self.sizes[first : first + step]
+            cells = np.repeat(np.arange(len(sizes)) * width, sizes)
+            entries = slice(starts[first], starts[first] + len(cells))
+            dense = np.zeros((len(sizes), width), self.values.dtype)
+            dense.reshape(-1)[cells + self.slots[entries]] = self.values[entries]
+            yield slice(first, first + step), dense
+
     def add_outer_products(self, total: np.ndarray) -> None:
         """Add each row's outer product with itself to a square matrix."""
         for _, slots, values in self._rectangles(lambda size: size * size):

@@ -28,6 +28,11 @@ from cellarwork.models.examples import (
 from cellarwork.sources.state import State
 
 BLOCK_SCORES = 1 << 21
+# A slot that more than this share of a block's rows hold is multiplied faster in dense form.
+DENSE_SHARE = 1 / 64
+DENSE_CELLS = 1 << 18
+# A block with fewer entries costs less than starting its task, and stays sparse.
+MIN_DENSE_ENTRIES = 1 << 17
 REMEMBERED_STEPS = 6
 SMALLEST_STEP = 1e-9
 # Gradients reach the application with two bytes per weight, which supports no finer tolerance.
@@ -77,10 +82,6 @@ def fit_softmax(examples: Examples, settings: dict[str, Any]) -> SoftmaxModel:
     """Minimize the mean log loss plus half of ``regParam`` times the squared scaled weights."""
     size, ridge = examples.size, settings["regParam"]
 
-    def prepare(labels: np.ndarray, _: np.ndarray, inputs: SparseRows) -> Arrays:
-        values = inputs.values.astype(np.float32)
-        return labels.astype(np.int32), inputs.sizes, *renumbered(inputs.slots), values
-
     def uncentered(centered: np.ndarray) -> np.ndarray:
         return np.vstack([centered[:-1], centered[-1] - mean @ centered[:-1]])
 
@@ -95,7 +96,7 @@ def fit_softmax(examples: Examples, settings: dict[str, Any]) -> SoftmaxModel:
         squares = np.einsum("ij,ij->i", gradient, gradient)
         return np.sqrt(squares @ _inverse(np.append(variance, 1))) <= settings["tol"] * loss
 
-    with examples.blocks(prepare, 1 + BLOCK_SCORES // examples.classes) as blocks:
+    with examples.blocks(_as_block, 1 + BLOCK_SCORES // examples.classes) as blocks:
         priors, mean, variance, curvature = _moments(blocks, examples, ridge)
         start = np.zeros_like(curvature)
         start[-1] = np.log(priors)
@@ -103,6 +104,23 @@ def fit_softmax(examples: Examples, settings: dict[str, Any]) -> SoftmaxModel:
     return SoftmaxModel(uncentered(best - best.mean(axis=1, keepdims=True)))
 
 
+def _as_block(labels: np.ndarray, _: np.ndarray, inputs: SparseRows) -> Arrays:
+    """The labels, and the ``_parts`` of the inputs."""
+    is_frequent = (np.bincount(inputs.slots) > DENSE_SHARE * len(inputs))[inputs.slots]
+    is_frequent &= len(inputs.slots) >= MIN_DENSE_ENTRIES
+    block, owners = [labels.astype(np.int32)], inputs.owners()
+    for kept in (is_frequent, ~is_frequent):
+        sizes = np.bincount(owners[kept], minlength=len(inputs)).astype(np.int32)
+        slots, places = renumbered(inputs.slots[kept])
+        block += [slots, sizes, places, inputs.values[kept].astype(np.float32)]
+    return tuple(block)
+
+
+def _parts(block: Arrays) -> list[tuple[np.ndarray, SparseRows]]:
+    """A block's frequent slots and its rare ones, each with the rows' entries by place in them."""
+    return [(slots, SparseRows(*entries)) for slots, *entries in (block[1:5], block[5:])]
+
+
 def _moments(blocks: DataFrame, examples: Examples, ridge: float) -> list[np.ndarray]:
     """The classes' shares, each slot's mean and variance, and a guess of each weight's curvature.
 
@@ -110,10 +128,12 @@ def _moments(blocks: DataFrame, examples: Examples, ridge: float) -> list[np.nda
     """
 
     def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for labels, sizes, slots, places, values in arrays_in([batch]):
-            cells = slots[places] * total.shape[1] + np.repeat(labels, sizes)
-            np.add.at(total.reshape(-1), cells, values.astype(float) ** 2)
-            total[slots, -1] += np.bincount(places, values)
+        for block in arrays_in([batch]):
+            labels = block[0]
+            for slots, part in _parts(block):
+                cells = slots[part.slots] * total.shape[1] + np.repeat(labels, part.sizes)
+                np.add.at(total.reshape(-1), cells, part.values.astype(float) ** 2)
+                total[slots, -1] += np.bincount(part.slots, part.values)
             total[-1] += np.bincount(labels, minlength=total.shape[1])
 
     size, shape = examples.size, (examples.width + 1, examples.classes + 1)
@@ -138,19 +158,8 @@ def _summed_loss(blocks: DataFrame, weights: np.ndarray) -> tuple[float, np.ndar
         return pa.record_batch(row)
 
     def differentiate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loss, gradient = 0.0, np.zeros_like(shared.value)
-        for labels, sizes, slots, places, values in arrays_in(batches):
-            inputs, own = SparseRows(sizes, places, values), (np.arange(len(labels)), labels)
-            scores = inputs.times(shared.value[slots])
-            scores += shared.value[-1]
-            scores -= scores.max(axis=1, keepdims=True)
-            errors = np.exp(scores)
-            odds = errors.sum(axis=1)
-            loss += (np.log(odds) - scores[own]).sum(dtype=float)
-            errors /= odds[:, None]
-            errors[own] -= 1
-            gradient[slots] += inputs.transposed(len(slots)).times(errors)
-            gradient[-1] += errors.sum(axis=0, dtype=float)
+        gradient = np.zeros_like(shared.value)
+        loss = sum((_add_gradient(gradient, x, shared.value) for x in arrays_in(batches)), 0.0)
         for number in range(slices):
             yield as_row(number, gradient.reshape(-1)[number * SLICE_CELLS :][:SLICE_CELLS], loss)
 
@@ -169,6 +178,29 @@ def _summed_loss(blocks: DataFrame, weights: np.ndarray) -> tuple[float, np.ndar
     return summed["loss"][0], bits.view(np.float32).reshape(weights.shape)
 
 
+def _add_gradient(gradient: np.ndarray, block: Arrays, weights: np.ndarray) -> float:
+    """Add a block's share to the ``gradient``, and return its log loss."""
+    labels, ((frequent_slots, frequent), (rare_slots, rare)) = block[0], _parts(block)
+    loss, own_weights = 0.0, weights[frequent_slots]
+    own_gradient, rare_scores = np.zeros_like(own_weights), rare.times(weights[rare_slots])
+    errors = np.empty_like(rare_scores)
+    for rows, dense in frequent.dense_chunks(len(frequent_slots), DENSE_CELLS):
+        scores, own = dense @ own_weights, (np.arange(len(dense)), labels[rows])
+        scores += rare_scores[rows]
+        scores += weights[-1]
+        scores -= scores.max(axis=1, keepdims=True)
+        own_errors = np.exp(scores, out=errors[rows])
+        odds = own_errors.sum(axis=1)
+        loss += (np.log(odds) - scores[own]).sum(dtype=float)
+        own_errors /= odds[:, None]
+        own_errors[own] -= 1
+        own_gradient += dense.T @ own_errors
+    gradient[frequent_slots] += own_gradient
+    gradient[rare_slots] += rare.transposed(len(rare_slots)).times(errors)
+    gradient[-1] += errors.sum(axis=0, dtype=float)
+    return loss
+
+
 def _minimize(
     evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
     is_settled: Callable[[float, np.ndarray], bool],

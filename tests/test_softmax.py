@@ -6,8 +6,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from cellarwork.errors import NotConvergedError
+from cellarwork.features.sparse import SparseRows
 from cellarwork.jobs import training
-from cellarwork.models import learners
+from cellarwork.models import learners, softmax
 from cellarwork.models.examples import INPUTS, Examples
 from cellarwork.models.predictor import SCORE_TOLERANCE, Predictor
 from cellarwork.models.softmax import SoftmaxModel
@@ -47,6 +48,11 @@ def test_rare_classes_reach_the_lowest_loss_in_few_passes(skewed):
         learners.LOGISTIC.fit(examples, SETTINGS | {"maxIter": 1})
 
 
+def test_a_fit_with_dense_slots_reaches_the_lowest_loss_too(skewed, monkeypatch):
+    monkeypatch.setattr(softmax, "MIN_DENSE_ENTRIES", 0)
+    test_rare_classes_reach_the_lowest_loss_in_few_passes(skewed)
+
+
 def test_a_loaded_model_of_many_classes_gives_the_same_chances(spark, data_dir, tmp_path):
     data, problem = Dataset(spark, data_dir), training.VARIETY
     rows = data.labeled(problem)
@@ -65,3 +71,23 @@ def test_the_winner_is_the_first_class_that_ties_with_the_best(spark):
     scored = model.transform(spark.createDataFrame(rows, [INPUTS]))
     for place, row in enumerate(scored.withColumn("won", model.winner(SCORE_TOLERANCE)).collect()):
         assert row.won == (max(row.rawPrediction), place, row.probability[place])
+
+
+@pytest.mark.parametrize("frequent, rare", [(10, 40), (10, 0), (0, 40)])
+def test_only_rare_slots_are_gathered_and_the_gradient_is_whole(monkeypatch, frequent, rare):
+    monkeypatch.setattr(softmax, "DENSE_CELLS", 3000)
+    monkeypatch.setattr(softmax, "MIN_DENSE_ENTRIES", 0)
+    dice = np.random.default_rng(3)
+    matrix = dice.poisson([0.5] * frequent + [0.003] * rare, (2000, frequent + rare))
+    labels, weights = dice.integers(5, size=2000), dice.random((frequent + rare + 1, 5), np.float32)
+    inputs = SparseRows((matrix > 0).sum(axis=1), np.nonzero(matrix)[1], matrix[matrix > 0])
+    block, gradient = softmax._as_block(labels, labels, inputs), np.zeros_like(weights)
+    loss = softmax._add_gradient(gradient, block, weights)
+
+    extended = np.column_stack([matrix, np.ones(len(matrix))])
+    odds, truth = np.exp(extended @ weights), np.eye(5)[labels]
+    chances = odds / odds.sum(axis=1, keepdims=True)
+    assert loss == pytest.approx(-(truth * np.log(chances)).sum())
+    assert gradient == pytest.approx(extended.T @ (chances - truth), abs=1e-3)
+    _, (_, gathered) = softmax._parts(block)
+    assert len(gathered.values) == np.count_nonzero(matrix[:, frequent:])
