@@ -7,7 +7,8 @@ import pytest
 
 from cellarwork.features.assembly import assemble
 from cellarwork.features.space import FeatureSettings
-from cellarwork.features.vocabulary import TextSettings
+from cellarwork.features.terms import term_totals
+from cellarwork.features.vocabulary import TextSettings, Vocabulary
 from cellarwork.models import learners
 from cellarwork.models.clustering import PointSpace
 from cellarwork.models.encoding import InputEncoder, Task
@@ -68,3 +69,11 @@ def test_points_are_made_in_one_step_with_text_of_length_one(reviews, capsys):
     lengths = np.linalg.norm(text @ space.features.projection.axes, axis=1)
     assert np.allclose(lengths, [1, 1, 0, 0, 1, 1], rtol=1e-12)
     assert "UDF(" not in plan_of(points, capsys)
+
+
+def test_term_totals_need_no_regular_expression_per_row(reviews, capsys):
+    vocabulary = Vocabulary.fit(reviews, TEXT)
+    totals, oak = term_totals(reviews, ["country"], vocabulary), vocabulary.terms.index("oak")
+    found = sorted(totals.where(totals.term_index == oak).collect())
+    assert found == [("Alba", oak, 1, 2 * np.log(7 / 3)), ("Cora", oak, 1, np.log(7 / 3))]
+    assert "regexp_replace" not in plan_of(totals, capsys)
