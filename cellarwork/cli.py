@@ -66,7 +66,8 @@ OPTIONS = {
     "--files": {
         "type": count,
         "default": featurizing.FEATURE_FILES,
-        "help": "files of the model-ready table; 0 for one per input split (default: %(default)s)",
+        "help": "files of the model-ready table; 0 for one per input split (default: "
+        f"{featurizing.FEATURE_FILES}; preprocess writes more for a large table)",
     },
     "--csv-files": {"type": count, "default": 1, "help": "files to write; 0 for one per split"},
     "--sample-fraction": {"type": fraction, "default": 1.0, "help": "featurize only this share"},
@@ -230,6 +231,7 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for flag in flags:
             command.add_argument(flag, **OPTIONS[flag])
+    commands.choices["preprocess"].set_defaults(files=featurizing.FILES_BY_SIZE)
     return parser
 
 

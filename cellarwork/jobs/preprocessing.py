@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarwork.execution import concurrently
 from cellarwork.features.space import FeatureSettings
 from cellarwork.jobs.cleaning import run_cleaning
-from cellarwork.jobs.featurizing import FEATURE_FILES, run_featurizing
+from cellarwork.jobs.featurizing import FILES_BY_SIZE, run_featurizing
 from cellarwork.jobs.layout import cleaning_state, feature_state
 from cellarwork.operators.missing import missing_report
 from cellarwork.sources.exports import delivery_order, read_exports
@@ -26,7 +26,7 @@ def preprocess(
     models_path: str,
     synonyms: DataFrame,
     settings: FeatureSettings,
-    num_files: int | None = FEATURE_FILES,
+    num_files: int | None = FILES_BY_SIZE,
     sample_fraction: float = 1.0,
     allow_empty: bool = False,
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from cellarwork.jobs.cleaning import CleaningRules, run_cleaning
 from cellarwork.jobs.featurizing import run_featurizing
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.plans.dataset import Dataset
+from cellarwork.plans.exports import preprocess_csv_exports
 from cellarwork.plans.features import assemble_sparse_features
 from cellarwork.sources import tables
 from cellarwork.sources.state import State, load_state, save_state
@@ -160,3 +161,12 @@ def test_refused_rows_are_listed_with_what_they_lack(spark, odd_dir, cleaned, tm
         for row in cleaned.table.collect()
     }
     assert refused == {review_id: names for review_id, names in lacking.items() if names}
+
+
+def test_the_batch_job_shares_a_large_table_among_more_tasks(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(featurizing, "FILE_ROWS", 4)
+    summary = preprocess_csv_exports(spark, odd_dir, str(tmp_path)).first()
+    parts = Path(OutputLayout(str(tmp_path)).feature_table).glob("*.parquet")
+    sizes = [pq.read_metadata(part).num_rows for part in parts]
+    assert featurizing.FEATURE_FILES < len(sizes) <= -(-summary.dedup_rows // 4)
+    assert sum(sizes) == summary.final_rows == summary.dedup_rows
