@@ -185,20 +185,20 @@ def _fit_wide(vectors: OuterProducts, slot_variances: np.ndarray, count: int) ->
     # Each pass gets axes, their images under the covariance, and their residuals. It adds the
     # residuals' images, and keeps the best axes of the space that axes and residuals span.
     # Start and residuals only say where to look, so rounding them costs no accuracy.
-    matrix, variances = TallMatrix.of_rows(spark, len(mean), busiest, np.float32(start)), -np.inf
+    searched = TallMatrix.of_rows(spark, len(mean), busiest, np.float32(start))
+    kept, variances = None, -np.inf
     with scratch_per_pass(spark) as next_scratch:
         for _ in range(MAX_PASSES):
             scratch = next_scratch()
-            matrix = matrix.stored(scratch).with_covariance_image(carried, vectors, scratch)
-            matrix = matrix.stored(next_scratch())
+            matrix = searched.stored(scratch).with_covariance_image(carried, vectors, scratch, kept)
             previous, (variances, to_axes) = variances, _best_axes(matrix, carried, noise)
             if np.all((variances - previous <= SETTLED_GROWTH * variances + noise)[:count]):
                 final = matrix.times(to_axes[:, :count]).stored(next_scratch())
                 axes = np.hstack(list(final.panels(0, count)))[: len(mean)]
                 return _finished(axes, variances[:count], total)
             to_images = np.roll(to_axes, carried, axis=0)
-            to_residuals = to_images - to_axes * variances
-            matrix = matrix.times(np.hstack([to_axes, to_images, to_residuals]), rounded=carried)
+            kept = matrix.times(np.hstack([to_axes, to_images]))
+            searched = matrix.times(to_images - to_axes * variances, rounded=carried)
     raise NotConvergedError(f"The principal axes were still moving after {MAX_PASSES} passes.")
 
 

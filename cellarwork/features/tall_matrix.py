@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarwork.execution import Scratch
 from cellarwork.features.outer_products import BLOCK_ROWS, OuterProducts, pieces_in
@@ -99,22 +100,28 @@ class TallMatrix:
             yield panel.reshape(-1, len(wanted))
 
     def with_covariance_image(
-        self, count: int, vectors: OuterProducts, scratch: Scratch
+        self,
+        count: int,
+        vectors: OuterProducts,
+        scratch: Scratch,
+        behind: "TallMatrix | None" = None,
     ) -> "TallMatrix":
-        """Append the covariance of the ``vectors`` times the last ``count`` columns.
+        """Append the covariance of the ``vectors`` times the last ``count`` columns, and store it.
 
         Their sums are read once for each panel of those columns, and the vectors themselves not at
-        all. The columns must be rounded, as they are fetched in single precision.
+        all. The columns must be rounded, as they are fetched in single precision. The result can
+        go ``behind`` the columns of another matrix, which is read once and so need not be stored.
         """
         mean = np.pad(vectors.mean, (0, self.blocks * BLOCK_ROWS - len(vectors.mean)))
-        size, old, new = vectors.size, self.columns, self.columns + count
-        parts, along_mean = self.tiles, []
-        for panel in self.panels(old - count, old, np.float32):
-            shared = self.tiles.sparkSession.sparkContext.broadcast(panel)
-            products = _partial_products(vectors.pieces, shared, old + len(along_mean))
-            sums = products.groupBy("block").applyInArrow(_added_up, TILE_SCHEMA)
-            parts = parts.union(scratch.stage(sums, "products"))
-            shared.destroy()
+        size, old, parts = vectors.size, self.columns, self.tiles
+        if behind:
+            parts = behind.tiles.union(parts.withColumn("first_column", F.lit(behind.columns)))
+            old += behind.columns
+        new, along_mean, shared = old + count, [], []
+        for panel in self.panels(self.columns - count, self.columns, np.float32):
+            shared.append(self.tiles.sparkSession.sparkContext.broadcast(panel))
+            products = _partial_products(vectors.pieces, shared[-1], old + len(along_mean))
+            parts = parts.union(products)
             along_mean.extend(mean @ panel)
 
         def summed(
@@ -128,7 +135,10 @@ class TallMatrix:
             yield _tile(block, 0, total)
 
         tiles = parts.groupBy("block").applyInArrow(summed, TILE_SCHEMA)
-        return TallMatrix(tiles, self.blocks, new)
+        extended = TallMatrix(tiles, self.blocks, new).stored(scratch)
+        for panel in shared:
+            panel.destroy()
+        return extended
 
 
 def _partial_products(pieces: DataFrame, panel: Broadcast, first: int) -> DataFrame:
@@ -141,14 +151,6 @@ def _partial_products(pieces: DataFrame, panel: Broadcast, first: int) -> DataFr
     return pieces.mapInArrow(multiply, TILE_SCHEMA)
 
 
-def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of tiles that have the same block and columns."""
-    total = 0.0
-    for block, first, cells in (tile for batch in batches for tile in _tiles_in(batch)):
-        total += cells
-    yield _tile(block, first, total)
-
-
 def _tile(block: int, first_column: int, cells: np.ndarray) -> pa.RecordBatch:
     columns = {"block": [block], "first_column": [first_column], "cells": [cells.tobytes("F")]}
     return pa.record_batch(columns)

@@ -181,3 +181,18 @@ def test_a_wide_fit_fetches_only_half_of_each_symmetric_matrix(wide_vectors, mon
     Projection.fit(wide_vectors, "vector", 5)
     (covariance, *passes), searched = fetched, 2 * (5 + projection.SPARE_AXES)
     assert covariance < 4.5 * 200**2 and max(passes) < 4.5 * 2 * searched**2
+
+
+def test_a_pass_stores_its_axes_and_images_only_once(wide_vectors, monkeypatch):
+    stage, columns = Scratch.stage, []
+
+    def measuring(scratch, rows, name):
+        stored = stage(scratch, rows, name)
+        if "cells" in stored.columns:
+            columns.append(len(stored.first().cells) // tall_matrix.COLUMN_BYTES)
+        return stored
+
+    monkeypatch.setattr(Scratch, "stage", measuring)
+    Projection.fit(wide_vectors, "vector", 5)
+    carried = 5 + projection.SPARE_AXES
+    assert columns == [carried, 2 * carried, *[carried, 4 * carried] * (len(columns) // 2 - 1), 5]
