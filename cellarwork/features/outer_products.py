@@ -11,9 +11,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellarwork.execution import Scratch
-from cellarwork.features.sparse import SparseRows, in_large_tasks, mirrored, sum_over_batches
+from cellarwork.features.sparse import (
+    SparseRows,
+    VectorSource,
+    in_large_tasks,
+    mirrored,
+    sparse_columns,
+    sum_over_batches,
+    vectors_in,
+)
 
 # A piece is where a block of rows meets a strip of columns.
 BLOCK_ROWS = 256
@@ -66,11 +75,30 @@ class OuterProducts:
     def store(
         cls, rows: DataFrame, vector: str, size: int, mean: np.ndarray, scratch: Scratch
     ) -> "OuterProducts":
+        """The sums of a vector column."""
+        columns = rows.select(*sparse_columns(vector))
+        return cls.of_source(VectorSource(columns, vectors_in, size, mean), scratch)
+
+    @classmethod
+    def of_source(cls, source: VectorSource, scratch: Scratch) -> "OuterProducts":
         """Add up the lower triangle and then mirror it, so no task gets a frequent slot's pairs."""
-        shares = in_large_tasks(rows, vector).mapInArrow(_lower_triangle, PIECE_SCHEMA)
+        rows, read = in_large_tasks(source.rows), source.read
+        shares = rows.mapInArrow(lambda batches: _lower_triangle(map(read, batches)), PIECE_SCHEMA)
         halves = shares.groupBy("block", "strip").applyInArrow(_with_mirror_image, PIECE_SCHEMA)
         by_piece = halves.repartition("block").groupBy("block", "strip")
-        return cls(scratch.stage(by_piece.applyInArrow(_joined, PIECE_SCHEMA), "pairs"), size, mean)
+        pieces = scratch.stage(by_piece.applyInArrow(_joined, PIECE_SCHEMA), "pairs")
+        return cls(pieces, source.size, source.mean)
+
+    def variances(self) -> np.ndarray:
+        """The sample variance of every slot."""
+
+        def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for rows, columns, sums in map(Piece.cells, pieces_in([batch])):
+                total[0, rows[rows == columns]] = sums[rows == columns]
+
+        on_diagonal = F.col("strip") == F.floor(F.col("block") * BLOCK_ROWS / STRIP_COLUMNS)
+        squares = sum_over_batches(self.pieces.where(on_diagonal), (1, len(self.mean)), accumulate)
+        return (squares[0] - self.size * self.mean**2).clip(min=0) / max(self.size - 1, 1)
 
     def covariance(self, slots: np.ndarray) -> np.ndarray:
         """The sample covariance of a few ascending ``slots``."""
@@ -94,11 +122,10 @@ def pieces_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         yield Piece(block.as_py(), strip.as_py(), rows, columns, np.frombuffer(sums.as_buffer()))
 
 
-def _lower_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lower_triangle(batches: Iterator[SparseRows]) -> Iterator[pa.RecordBatch]:
     """A task's sums. Those of the leading slots, where the frequent terms are, add up in place."""
     leading, held = np.zeros((STRIP_COLUMNS, STRIP_COLUMNS)), []
-    for batch in batches:
-        vectors = SparseRows.from_arrow(batch["slots"], batch["values"])
+    for vectors in batches:
         vectors.within(np.arange(STRIP_COLUMNS)).add_outer_products(leading)
         for pairs in _pairs_of_later_slots(vectors):
             held.append(pairs)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cellarwork.errors import NotConvergedError, TooLargeError
 from cellarwork.execution import Scratch, scratch_per_pass, temporary_scratch
 from cellarwork.features.outer_products import OuterProducts
-from cellarwork.features.sparse import SparseRows, as_lists, as_vectors, sum_over_rows
+from cellarwork.features.sparse import SparseRows, VectorSource, as_lists, as_vectors, sum_over_rows
 from cellarwork.features.tall_matrix import TallMatrix
 from cellarwork.functions.vectors import sized, vector_width
 from cellarwork.sources.state import State
@@ -49,8 +49,13 @@ class Projection:
     total_variance: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, vector: str, components: int) -> "Projection":
-        """The leading axes of the sample covariance; as many as the width, if that is smaller."""
+    def fit(
+        cls, rows: DataFrame, vector: str, components: int, source: VectorSource | None = None
+    ) -> "Projection":
+        """The leading axes of the sample covariance; as many as the width, if that is smaller.
+
+        Given a ``source`` of the same vectors, a wide fit reads them once and stores no copy.
+        """
         width = vector_width(rows, vector)
         count = min(components, width)
         if count == 0:
@@ -59,7 +64,7 @@ class Projection:
         if width <= max(EXACT_WIDTH, count + SPARE_AXES):
             return cls.of_covariance(_covariance(rows, vector, width), count)
         with temporary_scratch(rows.sparkSession) as scratch:
-            return _fit_wide(*_summarize(rows, vector, scratch), count)
+            return _fit_wide(*_summarize(rows, vector, source, scratch), count)
 
     @classmethod
     def of_covariance(cls, covariance: np.ndarray, count: int) -> "Projection":
@@ -169,8 +174,13 @@ def _finished(axes: np.ndarray, variances: np.ndarray, total: float) -> Projecti
     return Projection(np.ascontiguousarray(axes * np.sign(largest)), kept, total)
 
 
-def _summarize(rows: DataFrame, vector: str, scratch: Scratch) -> tuple[OuterProducts, np.ndarray]:
+def _summarize(
+    rows: DataFrame, vector: str, source: VectorSource | None, scratch: Scratch
+) -> tuple[OuterProducts, np.ndarray]:
     """All that a wide fit needs of the rows: their summed products and each slot's variance."""
+    if source:
+        products = OuterProducts.of_source(source, scratch)
+        return products, products.variances()
     rows = scratch.stage(rows.select(vector), "vectors")
     summary = Summarizer.metrics("count", "mean", "variance").summary(F.col(vector))
     size, mean, variances = rows.select(summary).first()[0]

@@ -112,7 +112,8 @@ class FeatureSpace:
         def fit_text() -> tuple[Vocabulary, Projection]:
             terms = Vocabulary.fit(rows, settings.text)
             weighed = terms.weigh_in_batches(rows.select(settings.text.column))
-            return terms, Projection.fit(weighed, "tfidf", settings.components)
+            source = terms.training_vectors(rows)
+            return terms, Projection.fit(weighed, "tfidf", settings.components, source)
 
         categories, (vocabulary, projection) = concurrently(
             rows.sparkSession, lambda: CategoryIndex.fit(rows, settings.categories), fit_text

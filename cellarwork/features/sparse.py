@@ -119,6 +119,21 @@ class SparseRows:
                 yield rows, self.slots[entries], self.values[entries]
 
 
+@dataclass(frozen=True, eq=False)
+class VectorSource:
+    """``size`` vectors with a known ``mean``, which tasks ``read`` from batches of ``rows``."""
+
+    rows: DataFrame
+    read: Callable[[pa.RecordBatch], SparseRows]
+    size: int
+    mean: np.ndarray
+
+
+def vectors_in(batch: pa.RecordBatch) -> SparseRows:
+    """The vectors of a batch that has the ``sparse_columns``."""
+    return SparseRows.from_arrow(batch["slots"], batch["values"])
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One Arrow list per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -139,10 +154,9 @@ def as_vectors(values: pa.Array, slots: pa.Array | None = None, width: int = 0)
     )
 
 
-def in_large_tasks(rows: DataFrame, vector: str) -> DataFrame:
-    """The ``sparse_columns``, several splits to a task, which keeps per-task matrices few."""
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select(*sparse_columns(vector)).coalesce(tasks)
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """Several splits to a task, which keeps per-task matrices few."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def sum_over_rows(
@@ -154,9 +168,10 @@ def sum_over_rows(
     """The matrix that ``accumulate`` builds when it adds in every batch of vectors."""
 
     def add_vectors(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        accumulate(total, SparseRows.from_arrow(batch["slots"], batch["values"]))
+        accumulate(total, vectors_in(batch))
 
-    return sum_over_batches(in_large_tasks(rows, vector), shape, add_vectors)
+    vectors = in_large_tasks(rows.select(*sparse_columns(vector)))
+    return sum_over_batches(vectors, shape, add_vectors)
 
 
 def sum_over_batches(

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarwork.features.sparse import SparseRows
+from cellarwork.features.sparse import SparseRows, VectorSource
 from cellarwork.functions.text import words, words_in
 from cellarwork.functions.vectors import (
     array_constant,
@@ -157,6 +157,13 @@ class Vocabulary:
 
         return weigh
 
+    def training_vectors(self, rows: DataFrame) -> VectorSource:
+        """The weights of the very ``rows`` that were fitted. Their mean follows from the counts."""
+        weigh, texts = self.batch_weigher(), rows.select(F.col(self.settings.column).cast("string"))
+        idf = self.table["idf"].to_numpy()
+        mean = self.table["total_count"].to_numpy() * idf / max(self.documents, 1)
+        return VectorSource(texts, lambda batch: weigh(batch.column(0)), self.documents, mean)
+
     def term_at(self, index: Column) -> Column:
         return F.get(array_constant(self.terms, "string"), index)
 

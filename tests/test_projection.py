@@ -10,7 +10,8 @@ from cellarwork.errors import NotConvergedError, TooLargeError
 from cellarwork.execution import Scratch
 from cellarwork.features import portable, projection, tall_matrix
 from cellarwork.features.projection import Projection
-from cellarwork.features.space import FeatureSpace
+from cellarwork.features.space import FeatureSettings, FeatureSpace
+from cellarwork.features.vocabulary import TextSettings
 from cellarwork.functions.vectors import sized
 from cellarwork.jobs.layout import OutputLayout
 from cellarwork.plans import features, text
@@ -196,3 +197,31 @@ def test_a_pass_stores_its_axes_and_images_only_once(wide_vectors, monkeypatch):
     Projection.fit(wide_vectors, "vector", 5)
     carried = 5 + projection.SPARE_AXES
     assert columns == [carried, 2 * carried, *[carried, 4 * carried] * (len(columns) // 2 - 1), 5]
+
+
+@pytest.fixture
+def wide_notes(spark, monkeypatch):
+    """Notes of 300 made-up words, of which 200 get a full covariance, and settings for 5 axes."""
+    monkeypatch.setattr(projection, "EXACT_WIDTH", 200)
+    words = [first + second for first in "abcdefghijklmno" for second in "abcdefghijklmnopqrst"]
+    counts = np.random.default_rng(9).poisson(20 / np.arange(20, 320), (200, 300))
+    notes = [(None,), ("",), *[(" ".join(np.repeat(words, row)),) for row in counts]]
+    settings = FeatureSettings(TextSettings(min_documents=2), (), (), components=5)
+    return spark.createDataFrame(notes, "description string").coalesce(2), settings
+
+
+def test_a_wide_fit_of_notes_stores_no_vector_per_row(wide_notes, monkeypatch):
+    (notes, settings), stage, columns = wide_notes, Scratch.stage, []
+
+    def noting(scratch, rows, name):
+        columns.append(rows.columns[0])
+        return stage(scratch, rows, name)
+
+    monkeypatch.setattr(Scratch, "stage", noting)
+    space = FeatureSpace.fit(notes, settings)
+    assert set(columns) == {"block"}
+    weights = np.array([row.tfidf.toArray() for row in space.vocabulary.weigh(notes).collect()])
+    fitted, true = space.projection, eigenvalues(weights)
+    assert fitted.total_variance == pytest.approx(true.sum(), rel=1e-10)
+    assert fitted.variances == pytest.approx((weights @ fitted.axes).var(axis=0, ddof=1), rel=1e-10)
+    assert fitted.variances == pytest.approx(true[:5], rel=0.01)
