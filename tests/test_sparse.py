@@ -1,10 +1,13 @@
 """What tasks exchange about vectors and matrices. All numbers are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
 from cellarwork.features.projection import Projection
 from cellarwork.features.space import FeatureSettings, FeatureSpace
+from cellarwork.features.sparse import SparseRows
 from cellarwork.features.vocabulary import TextSettings
 
 
@@ -22,3 +25,20 @@ def test_one_python_worker_both_weighs_and_projects(spark, capsys):
     space.transform(notes).drop("tfidf").explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and "projected(weights(" in plan
+
+
+def sparse_rows(matrix):
+    return SparseRows((matrix != 0).sum(axis=1), np.nonzero(matrix)[1], matrix[matrix != 0])
+
+
+def test_rows_are_scaled_without_holding_all_their_projections(spark):
+    dice = np.random.default_rng(1)
+    matrix, axes = dice.poisson(0.1, (5000, 40)).astype(float), dice.random((40, 500))
+    scale, batch = Projection(axes, np.ones(500), 500.0).unit_scaler(), sparse_rows(matrix)
+    scale(batch)
+    tracemalloc.start()
+    scaled = scale(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(np.linalg.norm(scaled.times(axes), axis=1), matrix.any(axis=1), rtol=1e-12)
+    assert peak < (matrix @ axes).nbytes / 4
