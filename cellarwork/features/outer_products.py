@@ -126,7 +126,7 @@ def _lower_triangle(batches: Iterator[SparseRows]) -> Iterator[pa.RecordBatch]:
     """A task's sums. Those of the leading slots, where the frequent terms are, add up in place."""
     leading, held = np.zeros((STRIP_COLUMNS, STRIP_COLUMNS)), []
     for vectors in batches:
-        vectors.within(np.arange(STRIP_COLUMNS)).add_outer_products(leading)
+        vectors.below(STRIP_COLUMNS).add_lower_products(leading)
         for pairs in _pairs_of_later_slots(vectors):
             held.append(pairs)
             if sum(len(rows) for rows, _, _ in held) >= HELD_PAIRS:

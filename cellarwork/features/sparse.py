@@ -61,6 +61,13 @@ class SparseRows:
         sizes = np.bincount(self.owners()[kept], minlength=len(self))
         return SparseRows(sizes, np.searchsorted(kept_slots, self.slots[kept]), self.values[kept])
 
+    def below(self, width: int) -> "SparseRows":
+        """The rows restricted to their first ``width`` slots."""
+        kept = self.slots < width
+        losers = np.searchsorted(np.cumsum(self.sizes), np.flatnonzero(~kept), side="right")
+        sizes = self.sizes - np.bincount(losers, minlength=len(self))
+        return SparseRows(sizes, self.slots[kept], self.values[kept])
+
     def preceded_by(self, slots: np.ndarray, values: np.ndarray, width: int) -> "SparseRows":
         """The rows moved back by ``width``, behind the non-zero entries of two matrices' rows."""
         kept = values != 0
@@ -114,6 +121,16 @@ class SparseRows:
             products = values[:, :, None] * values[:, None, :]
             np.add.at(total.reshape(-1), cells.reshape(-1), products.reshape(-1))
 
+    def add_lower_products(self, total: np.ndarray) -> None:
+        """The lower triangle of ``add_outer_products``, for rows whose slots ascend."""
+        own = other = np.zeros(0, int)
+        for _, slots, values in self._rectangles(lambda size: size * size):
+            if len(own) != slots.shape[1] * (slots.shape[1] + 1) // 2:
+                own, other = np.tril_indices(slots.shape[1])
+            slots, values = slots.T.astype(np.int64, order="C"), np.ascontiguousarray(values.T)
+            cells = (slots * total.shape[1])[own] + slots[other]
+            np.add.at(total.reshape(-1), cells.ravel(), (values[own] * values[other]).ravel())
+
     def _products(self, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Chunks of the rows that have entries, as row numbers with their products."""
         # ``take`` gathers faster than indexing, but would copy a scattered matrix in every call.

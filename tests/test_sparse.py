@@ -42,3 +42,10 @@ def test_rows_are_scaled_without_holding_all_their_projections(spark):
     tracemalloc.stop()
     assert np.allclose(np.linalg.norm(scaled.times(axes), axis=1), matrix.any(axis=1), rtol=1e-12)
     assert peak < (matrix @ axes).nbytes / 4
+
+
+def test_each_pair_of_leading_slots_is_multiplied_once():
+    matrix = np.random.default_rng(2).poisson(0.1, (500, 40)).astype(float)
+    total, leading = np.zeros((25, 25)), matrix[:, :25]
+    sparse_rows(matrix).below(25).add_lower_products(total)
+    assert np.array_equal(total, np.tril(leading.T @ leading))
