@@ -29,6 +29,8 @@ BLOCK_ROWS = 256
 STRIP_COLUMNS = 2048
 PIECE_CELLS = BLOCK_ROWS * STRIP_COLUMNS
 PIECE_SCHEMA = "block long, strip long, places binary, sums binary"
+# The type of a piece's sums, by the bytes that it has for each place.
+SUM_TYPES = {1: np.uint8, 2: np.uint16, 4: np.uint32, 8: np.float64}
 # A task adds up about this many products of rare slots before it passes them on.
 HELD_PAIRS = 1 << 19
 # A column with this many cells in a piece is multiplied faster in dense form.
@@ -77,16 +79,25 @@ class OuterProducts:
     ) -> "OuterProducts":
         """The sums of a vector column."""
         columns = rows.select(*sparse_columns(vector))
-        return cls.of_source(VectorSource(columns, vectors_in, size, mean), scratch)
+        source = VectorSource(columns, vectors_in, size, mean, np.ones(len(mean)))
+        return cls.of_source(source, scratch)
 
     @classmethod
     def of_source(cls, source: VectorSource, scratch: Scratch) -> "OuterProducts":
-        """Add up the lower triangle and then mirror it, so no task gets a frequent slot's pairs."""
-        rows, read = in_large_tasks(source.rows), source.read
+        """Add up the lower triangle and then mirror it, so no task gets a frequent slot's pairs.
+
+        The scales come last, so products of counts cross both shuffles as small whole numbers.
+        """
+        rows, read, scales = in_large_tasks(source.rows), source.read, source.scales
+
+        def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, other, sums = _summed(batches)
+            yield from _as_pieces((own, other, sums * (scales[own] * scales[other])))
+
         shares = rows.mapInArrow(lambda batches: _lower_triangle(map(read, batches)), PIECE_SCHEMA)
         halves = shares.groupBy("block", "strip").applyInArrow(_with_mirror_image, PIECE_SCHEMA)
         by_piece = halves.repartition("block").groupBy("block", "strip")
-        pieces = scratch.stage(by_piece.applyInArrow(_joined, PIECE_SCHEMA), "pairs")
+        pieces = scratch.stage(by_piece.applyInArrow(joined, PIECE_SCHEMA), "pairs")
         return cls(pieces, source.size, source.mean)
 
     def variances(self) -> np.ndarray:
@@ -119,7 +130,8 @@ class OuterProducts:
 def pieces_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
     for block, strip, places, sums in (row for batch in batches for row in zip(*batch.columns)):
         rows, columns = np.divmod(np.frombuffer(places.as_buffer(), np.int32), STRIP_COLUMNS)
-        yield Piece(block.as_py(), strip.as_py(), rows, columns, np.frombuffer(sums.as_buffer()))
+        sums = np.frombuffer(sums.as_buffer(), SUM_TYPES[sums.as_buffer().size // len(rows)])
+        yield Piece(block.as_py(), strip.as_py(), rows, columns, sums.astype(float, copy=False))
 
 
 def _lower_triangle(batches: Iterator[SparseRows]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +172,16 @@ def _as_pieces(*parts: Cells) -> Iterator[pa.RecordBatch]:
     keys, owners = np.unique(keys, return_inverse=True)
     starts = np.flatnonzero(np.diff(keys // PIECE_CELLS, prepend=-1))
     blocks, own_strips = np.divmod(keys[starts] // PIECE_CELLS, strips)
-    flat = {"places": (keys % PIECE_CELLS).astype(np.int32), "sums": np.bincount(owners, values)}
-    packed = {name: [x.tobytes() for x in np.split(flat[name], starts[1:])] for name in flat}
-    yield pa.record_batch({"block": blocks, "strip": own_strips} | packed)
+    places = [x.tobytes() for x in np.split((keys % PIECE_CELLS).astype(np.int32), starts[1:])]
+    sums = [_narrowed(x).tobytes() for x in np.split(np.bincount(owners, values), starts[1:])]
+    yield pa.record_batch({"block": blocks, "strip": own_strips, "places": places, "sums": sums})
+
+
+def _narrowed(sums: np.ndarray) -> np.ndarray:
+    """The sums in the smallest of the ``SUM_TYPES`` that holds all of them exactly."""
+    if sums.min() >= 0 and sums.max() < 1 << 32 and np.array_equal(sums, np.rint(sums)):
+        return sums.astype(np.min_scalar_type(int(sums.max())))
+    return sums
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Cells:
@@ -179,7 +198,3 @@ def _with_mirror_image(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     below = rows > columns
     yield from _as_pieces((rows, columns, sums))
     yield from _as_pieces((columns[below], rows[below], sums[below]))
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _as_pieces(_summed(batches))

@@ -152,12 +152,16 @@ class SparseRows:
 
 @dataclass(frozen=True, eq=False)
 class VectorSource:
-    """``size`` vectors with a known ``mean``, which tasks ``read`` from batches of ``rows``."""
+    """``size`` vectors with a known ``mean``, which tasks ``read`` from batches of ``rows``.
+
+    What is read has yet to be multiplied by each slot's factor in ``scales``.
+    """
 
     rows: DataFrame
     read: Callable[[pa.RecordBatch], SparseRows]
     size: int
     mean: np.ndarray
+    scales: np.ndarray
 
 
 def vectors_in(batch: pa.RecordBatch) -> SparseRows:

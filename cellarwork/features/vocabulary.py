@@ -145,24 +145,28 @@ class Vocabulary:
 
     def batch_weigher(self) -> Callable[[pa.Array], SparseRows]:
         """A function for tasks that gives the term weights of a batch of texts."""
-        idf = self.table["idf"].to_numpy()
+        return self._batch_counter(self.table["idf"].to_numpy())
+
+    def _batch_counter(self, scales: np.ndarray) -> Callable[[pa.Array], SparseRows]:
+        """A function for tasks that gives each term's count in a text times that term's scale."""
         terms = self.table["term"].combine_chunks().cast(pa.large_string())
 
-        def weigh(texts: pa.Array) -> SparseRows:
+        def count(texts: pa.Array) -> SparseRows:
             owners, found = words_in(texts)
             slots = pc.index_in(found, terms).fill_null(-1).to_numpy()
             is_term = slots >= 0
             owners, slots, counts = _count_per_row(owners[is_term], slots[is_term], len(terms))
-            return SparseRows(np.bincount(owners, minlength=len(texts)), slots, counts * idf[slots])
+            sizes = np.bincount(owners, minlength=len(texts))
+            return SparseRows(sizes, slots, counts * scales[slots])
 
-        return weigh
+        return count
 
     def training_vectors(self, rows: DataFrame) -> VectorSource:
         """The weights of the very ``rows`` that were fitted. Their mean follows from the counts."""
-        weigh, texts = self.batch_weigher(), rows.select(F.col(self.settings.column).cast("string"))
-        idf = self.table["idf"].to_numpy()
+        count, idf = self._batch_counter(np.ones(len(self))), self.table["idf"].to_numpy()
+        texts = rows.select(F.col(self.settings.column).cast("string"))
         mean = self.table["total_count"].to_numpy() * idf / max(self.documents, 1)
-        return VectorSource(texts, lambda batch: weigh(batch.column(0)), self.documents, mean)
+        return VectorSource(texts, lambda batch: count(batch.column(0)), self.documents, mean, idf)
 
     def term_at(self, index: Column) -> Column:
         return F.get(array_constant(self.terms, "string"), index)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from cellarwork.execution import Scratch, staged
+from cellarwork.features import outer_products
 from cellarwork.features.outer_products import STRIP_COLUMNS, OuterProducts
 from cellarwork.features.tall_matrix import TallMatrix
 
@@ -34,3 +35,13 @@ def test_the_covariance_is_applied_without_the_rows(spark, stored):
 def test_any_slots_get_their_exact_covariance(stored):
     (matrix, sums, _), slots = stored, np.arange(0, WIDTH, 7)
     assert np.allclose(sums.covariance(slots), np.cov(matrix[:, slots], rowvar=False), rtol=1e-10)
+
+
+@pytest.mark.parametrize(
+    ("value", "size"), [(255, 1), (256, 2), (1 << 16, 4), (1 << 32, 8), (0.5, 8), (-1, 8)]
+)
+def test_sums_travel_exactly_and_in_as_few_bytes_as_they_need(value, size):
+    (batch,) = outer_products._as_pieces((np.array([3, 4]), np.array([1, 2]), np.array([1, value])))
+    (piece,) = outer_products.pieces_in([batch])
+    assert piece.sums.tolist() == [1, value]
+    assert len(batch["sums"][0].as_py()) == 2 * size
