@@ -11,12 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FINGERPRINT_SEPARATOR = "||"
+# A run of anything but letters and digits, unless it is a lone space, as most are.
+IRREGULAR_GAP = r"\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 _LETTER_OR_SPACE = bytes(x if bytes([x]).isalpha() else ord(" ") for x in range(256)).lower()
 
 
 def ignoring_punctuation(text: Column) -> Column:
     """Lower-case ASCII letters and digits, with one space for each run of anything else."""
-    return F.lower(F.regexp_replace(text, r"\P{Alnum}+", " "))
+    return F.lower(F.regexp_replace(text, IRREGULAR_GAP, " "))
 
 
 def fingerprint(*parts: Column) -> Column:

@@ -1,6 +1,8 @@
 """Column expressions, on made-up and deliberately dirty text."""
 
+import re
 import unicodedata
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -104,3 +106,11 @@ def test_transliteration_changes_only_what_normalizing_leaves_foreign(spark, req
     normalized = to_pandas(normalize_text_columns(spark, folder), "review_id").to_numpy().ravel()
     for new, old in zip(spelled, normalized, strict=True):
         assert new == old if old is None or old.isascii() else new.isascii()
+
+
+def test_only_gaps_that_are_not_one_space_are_rewritten(evaluate):
+    notes = ["".join(signs) for size in range(6) for signs in product("A1 ,\n🍷", repeat=size)]
+    expected = {note: re.sub("[^A-Za-z0-9]+", " ", note).lower() for note in notes}
+    assert evaluate(text.ignoring_punctuation, notes) == expected
+    gaps = {"ripe red fruit": 0, "ripe,  red fruit!": 2}
+    assert evaluate(lambda note: F.regexp_count(note, F.lit(text.IRREGULAR_GAP)), gaps) == gaps
