@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarwork.features.sparse import SparseRows
+from cellarwork.features.sparse import CHUNK_CELLS, SparseRows
 from cellarwork.functions.vectors import euclidean_length
 from cellarwork.operators.ranking import SCORE_STEPS, falling, top_per_group
 
@@ -39,23 +39,52 @@ def best_matches(
     offered = SparseRows.from_arrow(candidates["slots"], candidates["values"])
     cosines = _dot_products(wanted, offered)
     if skip_own_id:
-        cosines[query_ids[:, None] == candidate_ids] = 0
+        first, end = (np.searchsorted(candidate_ids, query_ids, side) for side in ("left", "right"))
+        rows = np.repeat(np.arange(len(query_ids)), end - first)
+        cosines[rows, (end - np.cumsum(end - first))[rows] + np.arange(len(rows))] = 0
+    columns, similarities = _highest(cosines, count)
+    found = similarities > 0
+    return pa.record_batch(
+        [query_ids[np.nonzero(found)[1]], candidate_ids[columns[found]], similarities[found]],
+        ["id", "neighbor_id", "similarity"],
+    )
+
+
+def _highest(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per rank and row, the column and its cosine. Ties in whole steps go to the first column.
+
+    Only the leaders are rounded, unless a row's last place is tied with one that is left out.
+    """
+    columns, found = _take_leaders(cosines, count + 1)
+    scores = _in_steps(found)
+    tied = np.flatnonzero((scores[-1] == scores[-2]) & (found[-1] > 0))
+    order = np.lexsort((columns, -scores), axis=0)[:count]
+    cosines[tied, columns[:, tied]] = found[:, tied]
+    columns, found = (np.take_along_axis(part, order, axis=0) for part in (columns, found))
+    columns[:, tied], _ = _take_leaders(_in_steps(cosines[tied]), count)
+    found[:, tied] = cosines[tied, columns[:, tied]]
+    return columns, found
+
 
+def _in_steps(cosines: np.ndarray) -> np.ndarray:
+    """Comparable scores, which are negative where the cosine is not positive."""
     scores = cosines * SCORE_STEPS + 0.5
     np.floor(scores, out=scores)
     scores -= cosines <= 0
-    rows, columns = [], []
-    for _ in range(count):
-        best = scores.argmax(axis=1)
-        found = np.flatnonzero(scores[np.arange(len(best)), best] >= 0)
-        scores[found, best[found]] = -1
-        rows.append(found)
-        columns.append(best[found])
-    rows, columns = np.concatenate(rows), np.concatenate(columns)
-    return pa.record_batch(
-        [query_ids[rows], candidate_ids[columns], cosines[rows, columns]],
-        ["id", "neighbor_id", "similarity"],
-    )
+    return scores
+
+
+def _take_leaders(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per rank and row, the column and value of the largest cells, which are then set to -1."""
+    columns, values = np.empty((count, len(matrix)), int), np.empty((count, len(matrix)))
+    step = 1 + CHUNK_CELLS // matrix.shape[1]
+    for first in range(0, len(matrix), step):
+        chunk = matrix[rows := slice(first, first + step)]
+        for rank in range(count):
+            cells = np.arange(len(chunk)), chunk.argmax(axis=1)
+            columns[rank, rows], values[rank, rows] = cells[1], chunk[cells]
+            chunk[cells] = -1
+    return columns, values
 
 
 def _dot_products(left: SparseRows, right: SparseRows) -> np.ndarray:
@@ -63,15 +92,21 @@ def _dot_products(left: SparseRows, right: SparseRows) -> np.ndarray:
     width = 1 + max(left.slots.max(initial=0), right.slots.max(initial=0))
     in_left, in_right = (np.bincount(side.slots, minlength=width) for side in (left, right))
     is_dense = (in_left > DENSE_SHARE * len(left)) & (in_right > DENSE_SHARE * len(right))
-
-    def dense(side: SparseRows) -> np.ndarray:
-        matrix, kept = np.zeros((len(side), is_dense.sum())), side.within(np.flatnonzero(is_dense))
-        matrix[kept.owners(), kept.slots] = kept.values
-        return matrix
-
-    products, holders = dense(left) @ dense(right).T, right.transposed(width)
-    partners = np.where(is_dense, 0, in_right)[left.slots]
-    entries = np.repeat(np.cumsum(in_right)[left.slots] - np.cumsum(partners), partners)
+    places = np.cumsum(is_dense) - 1
+
+    def parted(side: SparseRows) -> tuple[np.ndarray, SparseRows]:
+        matrix, owners = np.zeros((len(side), places[-1] + 1)), side.owners()
+        common, rare = np.flatnonzero(is_dense[side.slots]), np.flatnonzero(~is_dense[side.slots])
+        matrix[owners[common], places[side.slots[common]]] = side.values[common]
+        sizes = np.bincount(owners[rare], minlength=len(side))
+        # Slots of two bytes are sorted in linear time.
+        slots = side.slots[rare].astype(np.min_scalar_type(width))
+        return matrix, SparseRows(sizes, slots, side.values[rare])
+
+    (dense_left, left), (dense_right, right) = parted(left), parted(right)
+    products, holders = dense_left @ dense_right.T, right.transposed(width)
+    partners = holders.sizes[left.slots]
+    entries = np.repeat(np.cumsum(holders.sizes)[left.slots] - np.cumsum(partners), partners)
     entries += np.arange(len(entries))
     cells = np.repeat(left.owners() * len(right), partners) + holders.slots[entries]
     shares = np.repeat(left.values, partners) * holders.values[entries]

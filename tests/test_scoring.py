@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cellarwork.search.scoring import best_matches
 
@@ -22,3 +23,33 @@ def test_rare_terms_are_matched_without_being_written_out():
     assert found["neighbor_id"] == [*(np.arange(size) ^ 1), 2, 2, *[0] * (size - 2)]
     assert np.allclose(found["similarity"], np.repeat([1, 1 / (own + 1)], size), rtol=1e-12)
     assert peak < 4 * size * (size // 2 * own)
+
+
+def as_batch(matrix, ids):
+    slots, values = [np.flatnonzero(row) for row in matrix], [row[row != 0] for row in matrix]
+    return pa.record_batch({"id": ids, "slots": slots, "values": values})
+
+
+def test_the_best_are_picked_without_a_second_matrix_of_scores():
+    dice, size = np.random.default_rng(1), 1500
+    vectors = as_batch(dice.random((size, 20)) * (dice.random((size, 20)) < 0.5), np.arange(size))
+    best_matches(vectors, vectors, 5, True)
+    tracemalloc.start()
+    best_matches(vectors, vectors, 5, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * 8 * size**2
+
+
+@pytest.mark.parametrize("size", [3, 12, 150])
+def test_near_ties_go_to_the_lowest_id_and_never_to_the_own(size):
+    dice = np.random.default_rng(size)
+    matrix = dice.poisson(0.5, (size, 6)) * (1 + 1e-13 * dice.random((size, 6)))
+    ids, cosines = dice.integers(0, size, size), matrix @ matrix.T
+    ranked = [
+        sorted((-round(x, 9), other) for x, other in zip(row, ids) if x > 0 and other != own)
+        for own, row in zip(ids, cosines)
+    ]
+    expected = [(own, x[at][1]) for at in range(5) for own, x in zip(ids, ranked) if at < len(x)]
+    found = best_matches(as_batch(matrix, ids), as_batch(matrix, ids), 5, True).to_pydict()
+    assert list(zip(found["id"], found["neighbor_id"])) == expected
