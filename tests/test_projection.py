@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellarwork.errors import NotConvergedError, TooLargeError
 from cellarwork.execution import Scratch
-from cellarwork.features import portable, projection, tall_matrix
+from cellarwork.features import portable, projection, tall_matrix, terms
 from cellarwork.features.projection import Projection
 from cellarwork.features.space import FeatureSettings, FeatureSpace
 from cellarwork.features.vocabulary import TextSettings
@@ -225,3 +225,13 @@ def test_a_wide_fit_of_notes_stores_no_vector_per_row(wide_notes, monkeypatch):
     assert fitted.total_variance == pytest.approx(true.sum(), rel=1e-10)
     assert fitted.variances == pytest.approx((weights @ fitted.axes).var(axis=0, ddof=1), rel=1e-10)
     assert fitted.variances == pytest.approx(true[:5], rel=0.01)
+
+
+def test_the_strongest_terms_are_found_without_fetching_the_axes(wide_notes, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(projection.StagedAxes, "fetch", lambda _: pytest.fail("Axes were fetched."))
+        space = FeatureSpace.fit(*wide_notes, fetch_axes=False)
+        staged = space.projection
+        found = {x: terms.component_terms(space.vocabulary, staged, x) for x in (3, 1000)}
+    whole = Projection(staged.axes, staged.variances, staged.total_variance)
+    assert found == {x: terms.component_terms(space.vocabulary, whole, x) for x in found}
