@@ -235,3 +235,9 @@ def test_the_strongest_terms_are_found_without_fetching_the_axes(wide_notes, mon
         found = {x: terms.component_terms(space.vocabulary, staged, x) for x in (3, 1000)}
     whole = Projection(staged.axes, staged.variances, staged.total_variance)
     assert found == {x: terms.component_terms(space.vocabulary, whole, x) for x in found}
+
+
+def test_variances_are_reported_without_fetching_the_axes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(projection, "EXACT_WIDTH", 800)
+    monkeypatch.setattr(projection, "_oriented", lambda _: pytest.fail("Axes were fetched."))
+    assert text.pca_explained_variance(spark, data_dir).count() == 500
