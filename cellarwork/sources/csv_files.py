@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cellarwork.errors import MissingInputError
 from cellarwork.sources.csv_parts import cut_into_parts
 from cellarwork.sources.csv_syntax import FIELD, NEXT_RECORD
-from cellarwork.sources.files import change_suffixes
+from cellarwork.sources.files import change_suffixes, mounted_path
+from cellarwork.sources.merged_files import write_merged
 from cellarwork.sources.tables import require_input
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -120,21 +121,31 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, num_files: int | None = 1) -> None:
     """Overwrite ``path`` with UTF-8 CSV files that keep every value but the null/empty difference.
 
-    The rows are formatted in as many tasks as they have splits, and each file's task only copies
-    lines. With ``None`` for ``num_files`` there is one file per split and no shuffle, which suits a
-    large table.
+    The rows are formatted in as many tasks as they have splits. On a mounted file system, many
+    tasks then fill each file, without a shuffle. Other stores take a file only from start to end,
+    so there one task per file copies its lines. With ``None`` for ``num_files`` there is one file
+    per split and nothing is copied, which suits a large table in such a store.
     """
     if not num_files:
         rows.write.options(**WRITE_OPTIONS).csv(path, "overwrite", header=True, lineSep="\n")
         return
-    headers = rows.sparkSession.range(num_files).select(
-        _as_line(map(F.lit, rows.columns)), F.col("id").alias("file"), F.lit(False).alias("is_data")
-    )
+    spark, header = rows.sparkSession, _as_line(map(F.lit, rows.columns))
     lines = rows.select(_as_line(rows[place] for place in range(len(rows.columns))))
-    dealt = lines.select("line", F.pmod(F.hash("line"), F.lit(num_files)), F.lit(True))
-    merged = headers.union(dealt).repartitionById(num_files, F.col("file").cast("int"))
+    dealt = lines.withColumn("file", F.pmod(F.hash("line"), F.lit(num_files)))
+    if folder := mounted_path(spark, path):
+        write_merged(dealt, folder, num_files, spark.range(1).select(header).first().line, ".csv")
+    else:
+        _write_by_one_task_each(dealt, path, num_files, header)
+
+
+def _write_by_one_task_each(lines: DataFrame, path: str, num_files: int, header: Column) -> None:
+    headers = lines.sparkSession.range(num_files).select(
+        header, F.col("id").alias("file"), F.lit(False).alias("is_data")
+    )
+    both = headers.union(lines.withColumn("is_data", F.lit(True)))
+    merged = both.repartitionById(num_files, F.col("file").cast("int"))
     merged.sortWithinPartitions("is_data").select("line").write.mode("overwrite").text(path)
-    change_suffixes(rows.sparkSession, path, ".txt", ".csv")
+    change_suffixes(lines.sparkSession, path, ".txt", ".csv")
 
 
 def _as_line(values: Iterable[Column]) -> Column:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """Where Python finds ``path``, or ``None`` if it lies in a store that only Spark can open."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return Path(address.getPath()) if address.getScheme() == "file" else None
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

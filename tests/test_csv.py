@@ -239,8 +239,9 @@ def test_the_manifest_accounts_for_every_record(spark, folder, tmp_path):
 def test_records_are_formatted_before_they_meet_in_one_task(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(DataFrameWriter, "text", lambda writer, path: writer._df.explain())
     csv_files.write_csv(spark.range(9).selectExpr("id", "id + 1"), str(tmp_path), num_files=1)
-    after, before = capsys.readouterr().out.split("Exchange")
+    _, before, after = capsys.readouterr().out.split("== Physical Plan ==")
     assert "concat_ws" in before and "concat_ws" not in after
+    assert "Exchange" not in before + after and "Sort" not in before
 
 
 def test_broken_quoting_spares_the_other_records(spark, tmp_path):
@@ -268,3 +269,53 @@ def test_other_programs_read_the_export_exactly(spark, tmp_path, num_files):
     assert [header for header, _ in parts] == [table.columns] * num_files
     read = [(a, float(number), b) for _, records in parts for a, number, b in records]
     assert sorted(read) == sorted(rows)
+
+
+def test_no_task_handles_all_lines_of_a_merged_file(spark, tmp_path):
+    context, folder = spark.sparkContext, tmp_path / "50% of all"
+    context.setLocalProperty("spark.jobGroup.id", "merging")
+    try:
+        csv_files.write_csv(spark.range(0, 6000, 1, 6), str(folder))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("merging")]
+    assert {len(stages) for stages in jobs} == {1}
+    assert [tracker.getStageInfo(stage).numTasks for (stage,) in jobs].count(6) == 2
+    (file,) = folder.glob("*.csv")
+    assert file.read_text() == "".join(f"{line}\n" for line in ["id", *range(6000)])
+    assert list(tmp_path.iterdir()) == [folder]
+
+
+@pytest.mark.parametrize(("size", "num_files"), [(0, 1), (1, 3), (50, 1), (50, 2)])
+def test_merged_pieces_replace_an_earlier_export(spark, tmp_path, monkeypatch, size, num_files):
+    monkeypatch.setattr("cellarwork.sources.merged_files.PIECE_LINES", 4)
+    csv_files.write_csv(spark.range(5), str(tmp_path / "out"), 4)
+    table = spark.range(size).selectExpr("repeat('é\n', id % 7) AS `ü,1`")
+    csv_files.write_csv(table, f"file://{tmp_path}/out/", num_files)
+    parts = [parse(path.read_bytes().decode()) for path in tmp_path.glob("out/[!._]*")]
+    assert [header for header, _ in parts] == [["ü,1"]] * num_files
+    read = sorted(record for _, records in parts for record in records)
+    assert read == sorted(["é\n" * (number % 7)] for number in range(size))
+
+
+def test_a_failed_export_keeps_the_earlier_one(spark, tmp_path):
+    csv_files.write_csv(spark.range(1), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="unreadable"):
+        failing = spark.range(9).selectExpr("if(id = 5, raise_error('unreadable'), id)")
+        csv_files.write_csv(failing, str(tmp_path / "out"))
+    assert [path.read_text() for path in tmp_path.glob("*/*.csv")] == ["id\n0\n"]
+
+
+def test_a_store_that_only_spark_opens_gets_the_same_file(spark, tmp_path, monkeypatch, capsys):
+    mount = "fs.viewfs.mounttable.exports.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    table, path = spark.range(9).selectExpr("id", "id + 1 AS next"), "viewfs://exports/shared/out"
+    csv_files.write_csv(table, path)
+    ((header, records),) = [parse(file.read_text()) for file in tmp_path.glob("out/*.csv")]
+    assert [header, *sorted(records)] == [table.columns, *([f"{x}", f"{x + 1}"] for x in range(9))]
+
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, path: writer._df.explain())
+    csv_files.write_csv(table, path)
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "concat_ws" in before and "concat_ws" not in after
