@@ -3,12 +3,16 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
+from cellarwork.features import sparse
 from cellarwork.features.projection import Projection
 from cellarwork.features.space import FeatureSettings, FeatureSpace
 from cellarwork.features.sparse import SparseRows
 from cellarwork.features.vocabulary import TextSettings
+from cellarwork.plans import clusters, text
 
 
 def test_dense_and_sparse_vectors_are_projected_alike(spark):
@@ -49,3 +53,44 @@ def test_each_pair_of_leading_slots_is_multiplied_once():
     total, leading = np.zeros((25, 25)), matrix[:, :25]
     sparse_rows(matrix).below(25).add_lower_products(total)
     assert np.array_equal(total, np.tril(leading.T @ leading))
+
+
+def test_one_python_worker_both_weighs_and_sums_a_narrow_fit(spark, monkeypatch, capsys):
+    sum_over_batches = sparse.sum_over_batches
+
+    def explaining(rows, shape, accumulate):
+        rows.explain()
+        return sum_over_batches(rows, shape, accumulate)
+
+    monkeypatch.setattr(sparse, "sum_over_batches", explaining)
+    notes = spark.createDataFrame([("oak plum oak",), ("lime oak",), (None,)], ["description"])
+    space = FeatureSpace.fit(notes, FeatureSettings.text_only(TextSettings(min_documents=1)))
+    plan = capsys.readouterr().out
+    assert "description" in plan and "ArrowEvalPython" not in plan
+    of_column = Projection.fit(space.vocabulary.weigh(notes), "tfidf", 3)
+    assert np.allclose(space.projection.variances, of_column.variances, rtol=1e-12)
+
+
+def test_a_batch_is_projected_without_holding_all_its_projections(spark, monkeypatch):
+    dice, functions, arrow_udf = np.random.default_rng(3), [], F.arrow_udf
+    matrix, axes = dice.poisson(0.1, (10_000, 40)).astype(float), dice.random((40, 500))
+
+    def keeping(kind):
+        return lambda function: functions.append(function) or arrow_udf(function, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", keeping)
+    Projection(axes, np.ones(500), 500.0).project("vector", "reduced")
+    (projected,), vectors = functions, sparse_rows(matrix).as_vectors(40)
+    tracemalloc.start()
+    slices = (part.field("values").flatten().to_numpy() for part in projected(iter([vectors])))
+    sums = np.concatenate([cells.reshape(-1, 500).sum(axis=1) for cells in slices])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(sums, (matrix @ axes).sum(axis=1), rtol=1e-12)
+    assert peak < (matrix @ axes).nbytes / 3
+
+
+@pytest.mark.parametrize("query", [text.reduce_text_pca, clusters.cluster_map])
+def test_columns_beside_a_projection_need_no_second_worker(spark, odd_dir, query, capsys):
+    query(spark, odd_dir).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
