@@ -15,6 +15,7 @@ from pyspark.ml.feature import (
     SQLTransformer,
     VectorAssembler,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import SparkSession
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 
 from cellarwork.execution import concurrently
 from cellarwork.features.categories import CategoryIndex
-from cellarwork.features.projection import Projection
+from cellarwork.features.projection import Projection, StagedAxes
 from cellarwork.features.space import FeatureSpace
 from cellarwork.features.vocabulary import Vocabulary
+from cellarwork.functions.vectors import array_constant
 
 MODEL_NAMES = ("text", "category", "projection")
+PCA_UID = "pca"
 
 
 def export_models(spark: SparkSession, space: FeatureSpace, path: str) -> None:
@@ -41,6 +44,8 @@ def export_models(spark: SparkSession, space: FeatureSpace, path: str) -> None:
         for name, own in zip(MODEL_NAMES, stages)
     ]
     concurrently(spark, *saves)
+    if isinstance(space.projection.loadings, StagedAxes):
+        _write_staged_axes(space.projection, f"{path}/projection")
 
 
 def load_models(spark: SparkSession, path: str) -> PipelineModel:
@@ -81,11 +86,28 @@ def _category_stages(spark: SparkSession, categories: CategoryIndex) -> list[Tra
 
 
 def _projection_stage(projection: Projection) -> Transformer:
-    """PySpark can make a ``PCAModel`` only by fitting one, so this calls its JVM constructor."""
+    """PySpark can make a ``PCAModel`` only by fitting one, so this calls its JVM constructor.
+
+    Staged axes are left out. ``_write_staged_axes`` adds them to the saved model.
+    """
     if not projection.components:
         return _empty_vector("tfidf_pca")
-    axes = DenseMatrix(*projection.axes.shape, projection.axes.ravel("F"))
-    shares = DenseVector(projection.variances / (projection.total_variance or 1))
-    model = JavaWrapper._new_java_obj("org.apache.spark.ml.feature.PCAModel", "pca", axes, shares)
+    if isinstance(projection.loadings, StagedAxes):
+        axes = DenseMatrix(0, projection.components, [])
+    else:
+        axes = DenseMatrix(*projection.axes.shape, projection.axes.ravel("F"))
+    shares = DenseVector(_variance_shares(projection))
+    model = JavaWrapper._new_java_obj("org.apache.spark.ml.feature.PCAModel", PCA_UID, axes, shares)
     model.set("k", projection.components)
     return PCAModel(model).setInputCol("tfidf").setOutputCol("tfidf_pca")
+
+
+def _write_staged_axes(projection: Projection, path: str) -> None:
+    """Have a task write the one row of data that a saved ``PCAModel`` has."""
+    shares = array_to_vector(array_constant(_variance_shares(projection), "double"))
+    data = projection.loadings.as_table("pc").withColumn("explainedVariance", shares)
+    data.write.parquet(f"{path}/stages/0_{PCA_UID}/data", "overwrite")
+
+
+def _variance_shares(projection: Projection) -> list[float]:
+    return (projection.variances / (projection.total_variance or 1)).tolist()

@@ -165,8 +165,8 @@ def test_a_wide_fit_fetches_four_bytes_per_searched_cell(wide_vectors, monkeypat
 
     monkeypatch.setattr(type(wide_vectors), "toArrow", measuring)
     Projection.fit(wide_vectors, "vector", 5)
-    (start, *residuals, axes), cells = fetched, 1024 * (5 + projection.SPARE_AXES)
-    assert start < 4 * cells and set(residuals) == {4 * cells} and axes == 8 * 1024 * 5
+    *searched, axes = fetched
+    assert searched == [] and axes == 8 * 1024 * 5
 
 
 def test_a_wide_fit_fetches_only_half_of_each_symmetric_matrix(wide_vectors, monkeypatch):
@@ -241,3 +241,25 @@ def test_variances_are_reported_without_fetching_the_axes(spark, data_dir, monke
     monkeypatch.setattr(projection, "EXACT_WIDTH", 800)
     monkeypatch.setattr(projection, "_oriented", lambda _: pytest.fail("Axes were fetched."))
     assert text.pca_explained_variance(spark, data_dir).count() == 500
+
+
+def test_staged_axes_are_exported_without_fetching_them(spark, wide_notes, monkeypatch, tmp_path):
+    with monkeypatch.context() as patched:
+        patched.setattr(tall_matrix.TallMatrix, "panels", lambda *_: pytest.fail("Cells fetched."))
+        space = FeatureSpace.fit(*wide_notes, fetch_axes=False)
+        for _ in range(2):
+            portable.export_models(spark, space, str(tmp_path))
+    (model,), fitted = PipelineModel.load(str(tmp_path / "projection")).stages, space.projection
+    assert np.array_equal(model.pc.toArray(), fitted.axes)
+    assert np.array_equal(model.explainedVariance, fitted.variances / fitted.total_variance)
+    rows = portable.load_models(spark, str(tmp_path)).transform(wide_notes[0]).collect()
+    weights = np.array([row.tfidf.toArray() for row in rows])
+    reduced = np.array([row.tfidf_pca.toArray() for row in rows])
+    assert reduced == pytest.approx(weights @ fitted.axes, abs=1e-12)
+
+
+def test_portable_models_are_made_without_fetching_the_axes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(projection, "EXACT_WIDTH", 800)
+    monkeypatch.setattr(projection.StagedAxes, "fetch", lambda _: pytest.fail("Axes were fetched."))
+    widths = features.export_portable_models(spark, data_dir).select("text_width").distinct()
+    assert widths.collect() == [(500,)]
